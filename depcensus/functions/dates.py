@@ -65,6 +65,11 @@ def iso_millis(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), F.unix_millis(instant))
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as a zoneless timestamp."""
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def at_hour(day: Column, hour: Column) -> Column:
     """The zoneless timestamp at which an hour of a day starts."""
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from depcensus.operators import documents, intervals
 from depcensus.plans.ingest import load_package_files
 from depcensus.queries import inputs
-from depcensus.sources.package_files import data_files
+from depcensus.sources.package_files import matching_files
 from depcensus.sources.tables import load_table
 from depcensus.storage import new_work_folder
 
 
 def read_package_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten document files of any layout to events, and quarantine the unreadable ones."""
-    files = data_files(load_table(spark, data_dir, "package_files"))
+    files = matching_files(load_table(spark, data_dir, "package_files"))
     loaded = load_package_files(files, new_work_folder(spark, "files"))
     return documents.flatten_documents(loaded, "file_path", "doc_no")
 

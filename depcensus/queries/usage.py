@@ -12,7 +12,7 @@ from depcensus.plans import ingest, publish
 from depcensus.queries import inputs
 from depcensus.queries.inputs import REPORT_DAY
 from depcensus.sinks.usage_table import UsageTable
-from depcensus.sources.package_files import data_files
+from depcensus.sources.package_files import matching_files
 from depcensus.sources.tables import load_table
 from depcensus.storage import new_work_folder
 
@@ -29,7 +29,7 @@ def ingest_usage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
 def ingest_package_files(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Store the last three days of usage from document files, by the pair rule."""
     table = UsageTable.working_copy(spark)
-    files = data_files(load_table(spark, data_dir, "package_files"))
+    files = matching_files(load_table(spark, data_dir, "package_files"))
     ingest.ingest_files(files, new_work_folder(spark, "ingest"), table, day)
     return table.read()
 

@@ -1,9 +1,10 @@
 """The landing folder of a crawl: `<owner>/<name>/` with one file per commit and one of metadata."""
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depcensus.functions.dates import in_utc
 from depcensus.functions.file_names import path_tail
 
 SNAPSHOT_PATTERN = "/*/*/package_*.json"
@@ -19,26 +20,34 @@ def read_snapshot_folder(
     They are restored from the scan's own list of paths, with a null `landed_at`.
     """
     scan = spark.read.text(source + pattern, wholetext=True)
-    modified = F.col("_metadata.file_modification_time")
-    filled = scan.select(
-        path_tail("_metadata.file_path", 3).alias("path"),
-        F.col("value").alias("body"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
-    )
     listed = spark.createDataFrame(pd.DataFrame({"uri": scan.inputFiles()}), "uri string")
     # Without its content column, the binary reader opens no file.
     not_empty = spark.read.format("binaryFile").load(source + pattern)
-    empty = listed.select(path_tail("uri", 3).alias("path"), F.lit("").alias("body")).join(
-        not_empty.select(path_tail("_metadata.file_path", 3).alias("path")), "path", "left_anti"
-    )
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.substring_index("path", "/", 2).alias("repo"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "body",
-        "landed_at",
+    empty = listed.select(*_place("uri"), F.lit("").alias("body")).join(
+        not_empty.select(*_place("_metadata.file_path")), ["repo", "file_name"], "left_anti"
     )
+    return _as_rows(scan).unionByName(empty, allowMissingColumns=True)
+
+
+def stream_snapshot_folder(
+    spark: SparkSession, source: str, pattern: str = SNAPSHOT_PATTERN
+) -> DataFrame:
+    """The files that land in a folder, as a stream. Files of no bytes do not appear in it."""
+    return _as_rows(spark.readStream.text(source + pattern, wholetext=True))
 
 
 def read_metadata_folder(spark: SparkSession, source: str) -> DataFrame:
     """Read each repository's metadata file as a row: repo, body and landed_at."""
     return read_snapshot_folder(spark, source, METADATA_PATTERN).drop("file_name")
+
+
+def _as_rows(scan: DataFrame) -> DataFrame:
+    landed_at = in_utc(F.col("_metadata.file_modification_time"))
+    return scan.select(
+        *_place("_metadata.file_path"), F.col("value").alias("body"), landed_at.alias("landed_at")
+    )
+
+
+def _place(uri: str) -> list[Column]:
+    repo = F.substring_index(path_tail(uri, 3), "/", 2)
+    return [repo.alias("repo"), path_tail(uri, 1).alias("file_name")]

@@ -4,6 +4,8 @@ A file may hold one document, an array of them, JSON lines, or indented document
 other. Spark's JSON reader would keep only the first document of the last kind.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,7 @@ from depcensus.functions.encoding import WHITE_SPACE
 from depcensus.functions.json_values import STRICT_OPTIONS, STRING_LITERAL
 from depcensus.operators.layout import computed_once
 
-DATA_FILE_PREFIX = "part-"
-DOCUMENT_PATTERN = f"/{DATA_FILE_PREFIX}*"
+DOCUMENT_PATTERN = "/part-*"
 
 # Text up to a closing bracket that an opening one follows, outside strings. Inside a well-formed
 # value a comma would stand between the two, so in a good file these are the top-level values.
@@ -29,9 +30,13 @@ def read_package_folder(
     return files.select("_metadata.file_path", F.col("value").alias("body"))
 
 
-def data_files(files: DataFrame) -> DataFrame:
-    """Leave out the markers and hidden leftovers that lie among the data files of a run."""
-    return files.where(F.substring_index("file_path", "/", -1).startswith(DATA_FILE_PREFIX))
+def matching_files(files: DataFrame, pattern: str = DOCUMENT_PATTERN) -> DataFrame:
+    """The rows whose path ends like `pattern`, in which * stands for any part of one name.
+
+    The default leaves out the markers and hidden leftovers among the data files of a run.
+    """
+    tail = "[^/]*".join(re.escape(piece) for piece in pattern.lstrip("/").split("*"))
+    return files.where(F.col("file_path").rlike(rf"(^|/){tail}\z"))
 
 
 def parse_package_files(files: DataFrame) -> DataFrame:

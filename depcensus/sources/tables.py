@@ -21,6 +21,16 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
+def stream_table(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the schema of table `name`."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def read_watch_list(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Crawl requests for one code host from a text file with one `owner/name` per line."""
     lines = spark.read.text(path).where(F.trim("value") != "")

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their sources, their folder and how they are started."""
+"""What the streaming jobs share: their folder, how they start, and replaying history."""
 
 import math
 from abc import ABC, abstractmethod
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depcensus import schemas
 from depcensus.session import temporary_settings
+from depcensus.sources.tables import stream_table
 from depcensus.storage import new_work_folder, work_scope
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -66,16 +66,6 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def stream_table(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema of table `name`."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
 def replay(rows: DataFrame, name: str, arrival: Column, batches: int = 3) -> DataFrame:
     """Feed the stored rows of table `name` to a stream, in batches of ascending `arrival`.
 
