@@ -71,7 +71,7 @@ def _by_rarity(links: DataFrame, sets: DataFrame) -> DataFrame:
     kept = join_skewed(links, sets.select("src_key", "size"), "src_key")
     users = links.groupBy("dst_key").agg(F.count("*").alias("users"))
     ranked = Groups.measure(links, "src_key").in_order(
-        join_skewed(kept, users, "dst_key"), ["users", "dst_key"]
+        join_skewed(kept, users, "dst_key"), ["users", "dst_key"], position="position"
     )
     return materialize(ranked.drop("users"))
 

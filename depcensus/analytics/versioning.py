@@ -25,13 +25,13 @@ def version_share(events: DataFrame, day: date) -> DataFrame:
         .agg(F.count("*").alias("edge_count"))
     )
     ranked = Groups.measure(counts, "library").in_order(
-        counts.withColumn("rarity", -F.col("edge_count")), ["rarity", "version"]
+        counts.withColumn("rarity", -F.col("edge_count")), ["rarity", "version"], position="ahead"
     )
     totals = counts.groupBy("library").agg(F.sum("edge_count").alias("total"))
     return join_skewed(ranked, totals, "library").select(
         *counts.columns,
         (F.col("edge_count") / F.col("total")).alias("share"),
-        (F.col("position") + 1).cast("int").alias("place"),
+        (F.col("ahead") + 1).cast("int").alias("place"),
     )
 
 
@@ -83,7 +83,9 @@ def upgrade_lag(events: DataFrame) -> DataFrame:
     lines = arrivals.groupBy(*line).agg(
         F.min("arrival").alias("first_seen"), F.count("*").alias("package_count")
     )
-    ranked = Groups.measure(arrivals, *line).in_order(arrivals, ["arrival", "user"])
+    ranked = Groups.measure(arrivals, *line).in_order(
+        arrivals, ["arrival", "user"], position="position"
+    )
 
     def lag_at(percent: int) -> Column:
         wanted = F.col("position") + 1 == F.ceil(F.col("package_count") * percent / 100)

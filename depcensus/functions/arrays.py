@@ -1,4 +1,4 @@
-"""Statistics of short arrays."""
+"""Array operations that Spark lacks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,29 @@ def array_median(numbers: Column) -> Column:
         return (lower.cast("double") + upper) / 2
 
     return let(F.sort_array(F.array_compact(numbers)), middle)
+
+
+def count_below(ascending: Column, size: int, value: Column) -> Column:
+    """How many of the `size` elements of a sorted array are below `value`, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(size.bit_length() or 1))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def map_of_last(keys: Column, values: Column) -> Column:
+    """A map from two parallel arrays, in which the last value of a repeated key counts."""
+
+    def keep_last(by_key: Column) -> Column:
+        last = F.filter(by_key, lambda entry, i: ~entry.key.eqNullSafe(F.get(by_key, i + 1).key))
+        return F.map_from_arrays(last.key, last.value)
+
+    entries = F.arrays_zip(
+        keys.alias("key"), F.sequence(F.lit(1), F.size(keys)).alias("place"), values.alias("value")
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, let(F.sort_array(entries), keep_last)).otherwise(
+        F.map_from_arrays(keys, values)
+    )

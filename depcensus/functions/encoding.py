@@ -1,75 +1,25 @@
-"""Base64 and JSON layout."""
+"""Strict base64."""
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
-
-from depcensus.functions.binding import let
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
-def from_base64(text: Column) -> Column:
-    """Decode padded standard base64, ignoring white space; null if it is anything else."""
-    # Wrapped content holds nothing but line feeds, so the slower regex is only the second try.
-    return let(
-        F.replace(text, F.lit("\n")),
-        lambda joined: F.coalesce(
-            _from_unbroken_base64(joined),
-            let(F.regexp_replace(joined, f"{WHITE_SPACE}+", ""), _from_unbroken_base64),
-        ),
-    )
+def with_base64_decoded(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the bytes of padded standard base64, ignoring white space; null for anything else."""
+    fully_padded = F.octet_length("_digits") == F.ceil(F.octet_length("_bytes") / 3) * 4
+    rows = rows.withColumn(name, F.lit(None).cast("binary"))
+    # Wrapped content mostly holds nothing but line feeds, so the slower regex is the second try.
+    for digits in F.replace(text, F.lit("\n")), F.regexp_replace(text, f"{WHITE_SPACE}+", ""):
+        rows = (
+            rows.withColumn("_digits", F.when(F.col(name).isNull(), digits))
+            .withColumn("_bytes", F.try_to_binary("_digits", F.lit("base64")))
+            .withColumn(name, F.coalesce(name, F.when(fully_padded, F.col("_bytes"))))
+        )
+    return rows.drop("_digits", "_bytes")
 
 
 def to_base64(data: Column | str) -> Column:
     """Padded standard base64 on a single line."""
     return F.replace(F.base64(data), F.lit("\r\n"))
-
-
-def _from_unbroken_base64(text: Column) -> Column:
-    def if_fully_padded(data: Column) -> Column:
-        return F.when(F.octet_length(text) == F.ceil(F.octet_length(data) / 3) * 4, data)
-
-    return let(F.try_to_binary(text, F.lit("base64")), if_fully_padded)
-
-
-@F.pandas_udf(BinaryType())
-def pretty_json(texts: pd.Series) -> pd.Series:
-    """Valid JSON as UTF-8 with one member per line, indented two spaces per level.
-
-    Spark can indent only documents of a fixed schema, which is why this runs in Python.
-    """
-    return texts.map(_indented, na_action="ignore")
-
-
-class _Verbatim(str):
-    """Output that needs no quoting: punctuation, and numbers with the digits they came with."""
-
-
-_DECODER = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim)
-_ENCODER = json.JSONEncoder(ensure_ascii=False)
-
-
-def _indented(text: str) -> bytes:
-    # A stack in place of recursion, so that no nesting depth can fail a task.
-    pending = [("", _DECODER.decode(text), "\n")]
-    output = []
-    while pending:
-        lead, value, margin = pending.pop()
-        if not (value and isinstance(value, dict | list)):
-            output += lead, value if isinstance(value, _Verbatim) else _ENCODER.encode(value)
-            continue
-        if isinstance(value, dict):
-            brackets = "{}"
-            members = [(f"{_ENCODER.encode(key)}: ", item) for key, item in value.items()]
-        else:
-            brackets = "[]"
-            members = [("", item) for item in value]
-        output += lead, brackets[0]
-        pending.append((margin, _Verbatim(brackets[1]), margin))
-        for position, (label, item) in reversed(list(enumerate(members))):
-            pending.append((f"{',' if position else ''}{margin}  {label}", item, f"{margin}  "))
-    return "".join(output).encode("utf-8", "backslashreplace")

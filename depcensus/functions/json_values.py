@@ -7,8 +7,6 @@ accept only whole, well-formed documents and only values of the type asked for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.functions.binding import let
-
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # One string literal. The possessive loops keep the regex engine's stack flat on long texts.
@@ -24,13 +22,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(whole & is_object(pair, "$[0]"), value_at(pair, "$[0]"))
-
-    return rows.withColumn(name, let(sealed, unseal))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    whole = (F.try_variant_get(name, "$[1]", "bigint") == seal) & is_object(name, "$[0]")
+    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(
+        name, F.when(whole, value_at(name, "$[0]"))
+    )
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -58,25 +54,6 @@ def boolean_at(document: Column | str, path: str) -> Column:
     return _typed_at(document, path, "BOOLEAN")
 
 
-def last_of_each_key(members: Column) -> Column:
-    """Resolve the repeated keys that `from_json` leaves in a map: the last one counts."""
-    repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
-    return F.when(repeats, map_of_last_entries(F.map_entries(members))).otherwise(members)
-
-
-def map_of_last_entries(entries: Column) -> Column:
-    """A map from (key, value) entries in which the last entry of each key counts."""
-
-    def keep_last(by_key: Column) -> Column:
-        last = F.filter(by_key, lambda entry, i: ~entry.key.eqNullSafe(F.get(by_key, i + 1).key))
-        return F.map_from_arrays(last.key, last.value)
-
-    def numbered(entry: Column, position: Column) -> Column:
-        return F.struct(entry.key.alias("key"), position.alias("position"), entry.value.alias("value"))
-
-    return let(F.sort_array(F.transform(entries, numbered)), keep_last)
-
-
 def remove_outside_strings(text: Column, pattern: str) -> Column:
     """Remove every match of `pattern` that does not lie inside a string literal."""
     return F.regexp_replace(text, f"({STRING_LITERAL})|{pattern}", "$1")

@@ -59,7 +59,9 @@ def _popular_choices(links: DataFrame, places: int) -> DataFrame:
     libraries = materialize(
         links.groupBy("dst_key").agg((-F.count("*")).alias("rarity"), F.lit(0).alias("chart"))
     )
-    chart = Groups.measure(libraries, "chart").in_order(libraries, ["rarity", "dst_key"])
+    chart = Groups.measure(libraries, "chart").in_order(
+        libraries, ["rarity", "dst_key"], position="position"
+    )
     wanted = links.groupBy("src_key").agg(
         F.explode(F.sequence(F.lit(0), F.count("*") + places)).alias("position")
     )

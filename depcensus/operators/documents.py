@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depcensus import schemas
-from depcensus.operators.history import with_package
-from depcensus.operators.skew import Groups
+from depcensus.operators.skew import Groups, join_skewed
+from depcensus.session import shuffle_partitions
+from depcensus.storage import materialize
 
 # A document is one row, and Spark cannot hold a row beyond 2 GB. A package with more events than
 # this continues in further documents of the same name, which every reader pools.
@@ -24,23 +25,21 @@ _BY_COMMIT = ("commit", "time", "event", "version")
 def build_documents(
     events: DataFrame, names: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS
 ) -> DataFrame:
-    """One document per package name from its repositories' events, sorted by time.
+    """One document per package name from its repositories' events, in order of name.
 
-    `source` is that of the repository that carried the name first.
+    Events are sorted by time. `source` is that of the repository that carried the name first.
     """
     sources = names.groupBy("package").agg(
         F.min_by("source", F.struct("named_at", "commit_id", "repo")).alias("source")
     )
-    flat = with_package(events, names).select(
-        "package",
-        "dependency",
-        "version",
-        "event",
-        F.col("commit_time").alias("time"),
-        F.col("commit_id").alias("commit"),
-        F.lit(True).alias("is_event"),
+    filed_under = materialize(join_skewed(names.select("repo", "package"), sources, "package"))
+    flat = (
+        join_skewed(events, filed_under, "repo")
+        .unionByName(filed_under, allowMissingColumns=True)
+        .withColumnsRenamed({"commit_time": "time", "commit_id": "commit"})
+        .withColumn("is_event", F.col("event").isNotNull())
     )
-    return _nest(sources, flat, _BY_TIME, max_events)
+    return _nest(flat, _BY_TIME, max_events)
 
 
 def merge_documents(documents: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS) -> DataFrame:
@@ -48,14 +47,14 @@ def merge_documents(documents: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS)
 
     Events are kept as they are, repeats included, and sorted by commit.
     """
-    named = documents.where(F.col("name").isNotNull())
-    sources = named.groupBy(F.col("name").alias("package")).agg(F.min("source").alias("source"))
     flat = (
-        dependency_entries(documents)
-        .select("package", "dependency", F.explode_outer("usage").alias("listed"))
-        .select("package", "dependency", "listed.*", F.col("listed").isNotNull().alias("is_event"))
+        documents.where(F.col("name").isNotNull())
+        .select(F.col("name").alias("package"), "source", F.inline_outer("dependencies"))
+        .withColumnRenamed("name", "dependency")
+        .withColumn("listed", F.explode_outer("usage"))
+        .select("*", "listed.*", F.col("listed").isNotNull().alias("is_event"))
     )
-    return _nest(sources, flat, _BY_COMMIT, max_events)
+    return _nest(flat, _BY_COMMIT, max_events)
 
 
 def dependency_entries(documents: DataFrame) -> DataFrame:
@@ -120,27 +119,38 @@ def document_stats(documents: DataFrame) -> DataFrame:
     )
 
 
-def _nest(sources: DataFrame, flat: DataFrame, order: Sequence[str], max_events: int) -> DataFrame:
-    """Nest events under every package of `sources`, with at most `max_events` to a document."""
-    parts = (
-        Groups.measure(flat, "package")
-        .in_order(flat, ["dependency", *order])
-        .withColumn("part", F.floor(F.col("position") / max_events))
-    )
+def _nest(flat: DataFrame, order: Sequence[str], max_events: int) -> DataFrame:
+    """Nest rows into documents of at most `max_events` events, in order of name.
+
+    A row that is no event only makes its package, or its dependency, appear. One range shuffle
+    serves both levels of grouping and the final order.
+    """
+    rows = flat.select("package", "source", "dependency", *order, "is_event")
+    document = ["package", "part"]
     events = F.sort_array(F.collect_list(F.when(F.col("is_event"), F.struct(*order))))
     usage = F.transform(
         events, lambda event: F.struct(*(event[c].cast("string").alias(c) for c in _EVENT_FIELDS))
     )
-    entry = F.struct(F.col("dependency").alias("name"), "usage")
-    nested = (
-        parts.groupBy("package", "part", "dependency")
-        .agg(usage.alias("usage"))
-        .groupBy("package", "part")
-        .agg(F.sort_array(F.collect_list(entry)).alias("dependencies"))
-    )
-    # The planner takes a nested row for a small one; a merge join keeps it from broadcasting them.
-    return sources.join(nested.hint("merge"), "package", "left").select(
-        F.col("package").alias("name"),
-        "source",
-        F.coalesce("dependencies", F.array()).cast(schemas.DEPENDENCIES).alias("dependencies"),
+    entry = F.when(F.col("dependency").isNotNull(), F.struct("dependency", "usage"))
+    entries = F.sort_array(F.collect_list(entry)).cast(schemas.DEPENDENCIES)
+    return (
+        _with_part(rows, order, max_events)
+        .repartitionByRange(shuffle_partitions(flat.sparkSession), *document)
+        .groupBy(*document, "dependency")
+        .agg(F.min("source").alias("source"), usage.alias("usage"))
+        .groupBy(*document)
+        .agg(F.min("source").alias("source"), entries.alias("dependencies"))
+        .sortWithinPartitions(*document)
+        .select(F.col("package").alias("name"), "source", "dependencies")
     )
+
+
+def _with_part(rows: DataFrame, order: Sequence[str], max_events: int) -> DataFrame:
+    """Add which of its package's documents each row goes to, as `part`."""
+    packages = Groups.measure(rows, "package")
+    if packages.largest <= max_events:
+        return rows.withColumn("part", F.lit(0))
+    # Equal events all stay, so they are numbered to tell them apart, and stored to stay numbered.
+    copies = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    placed = packages.in_order(copies, ["dependency", *order, "copy"], position="position")
+    return placed.select(*rows.columns, F.floor(F.col("position") / max_events).alias("part"))

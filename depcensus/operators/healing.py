@@ -7,10 +7,11 @@ conventions. Every change is named in `repairs`, and nothing is guessed for a fi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.functions.encoding import from_base64, to_base64
+from depcensus.functions.arrays import map_of_last
+from depcensus.functions.binding import let
+from depcensus.functions.encoding import to_base64, with_base64_decoded
 from depcensus.functions.json_values import (
     is_object,
-    map_of_last_entries,
     remove_outside_strings,
     string_at,
     value_at,
@@ -68,9 +69,11 @@ def heal_manifests(files: DataFrame) -> DataFrame:
 
 def _recover_text(rows: DataFrame) -> DataFrame:
     """Undo damage to the encoding and the syntax, and parse again."""
-    digits = F.regexp_replace(F.translate("encoded", "-_", "+/"), "[^A-Za-z0-9+/]", "")
+    undecoded = F.when(F.col("content").isNull(), F.col("encoded"))
+    digits = F.regexp_replace(F.translate(undecoded, "-_", "+/"), "[^A-Za-z0-9+/]", "")
     padded = F.concat(digits, F.repeat(F.lit("="), F.pmod(-F.length(digits), F.lit(4))))
-    rows = _repair(rows, "content", "base64", F.when(F.col("content").isNull(), from_base64(padded)))
+    rows = with_base64_decoded(rows.withColumn("padded", padded), "salvaged", F.col("padded"))
+    rows = _repair(rows, "content", "base64", F.col("salvaged"))
     latin_1 = F.when(F.col("manifest").isNull(), F.decode("content", "ISO-8859-1"))
     rows = _repair(rows, "manifest", "latin_1", latin_1)
 
@@ -117,11 +120,12 @@ def _corrected_section(section: str) -> Column:
 
     def from_list(item: Column) -> Column:
         name, listed_range = (F.regexp_extract(item, _LISTED_DEPENDENCY, n) for n in (1, 2))
-        return _entry(name, F.coalesce(F.nullif(F.trim(listed_range), F.lit("")), F.lit(_ANY_VERSION)))
+        stated = F.nullif(F.trim(listed_range), F.lit(""))
+        return _entry(name, F.coalesce(stated, F.lit(_ANY_VERSION)))
 
     path = f"$.{section}"
     entries = F.map_entries(_members_of(value_at("fields", path)))
-    tidied = F.transform(entries, lambda entry: _entry(F.trim(entry.key), version_range(entry.value)))
+    tidied = F.transform(entries, lambda old: _entry(F.trim(old.key), version_range(old.value)))
     # Only a list names dependencies. Free text in place of a section, such as "none", does not.
     items = F.coalesce(F.try_variant_get("fields", path, "array<variant>"), F.array())
     listed = F.transform(items, lambda item: from_list(string_at(item, "$")))
@@ -144,7 +148,8 @@ def _entry(key: Column, value: Column) -> Column:
 
 def _map_of(entries: Column) -> Column:
     """A map of the entries that have a name, of which the last of each name counts."""
-    return map_of_last_entries(F.filter(entries, lambda entry: entry.key != ""))
+    named = F.filter(entries, lambda entry: entry.key != "")
+    return let(named, lambda kept: map_of_last(kept.key, kept.value))
 
 
 def _members_of(json_object: Column) -> Column:

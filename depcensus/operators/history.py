@@ -1,6 +1,6 @@
 """What the sequence of a repository's snapshots says: changes, names and states.
 
-Every function takes the rows of `snapshots.parse_snapshots`.
+`snapshots` are the rows of `parse_snapshots`, and `compared` those of `compare_snapshots`.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.names import node_key
 from depcensus.operators.as_of import last_per_key, rows_as_of
+from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import Groups, join_skewed
 from depcensus.operators.snapshots import DELETED, FILE_COLUMNS, OK, having_status
 
@@ -21,73 +22,67 @@ REMOVED = "removed"
 # Commits can share a second, so the id and the file name make the order total.
 COMMIT_ORDER = ("commit_time", "commit_id", "file_name")
 
-_COMPARED = ("status", "dependencies", "package", "source", "commit_time", "commit_id")
+# The fields that say what a history is filed under, and the snapshot columns they come from.
+_NAMING = {
+    "package": "package",
+    "source": "source",
+    "named_at": "commit_time",
+    "commit_id": "commit_id",
+}
 
 
-def snapshot_pairs(
+def compare_snapshots(
     snapshots: DataFrame, *, bridge_gaps: bool = False, deleted_is_empty: bool = False
 ) -> DataFrame:
-    """Each well-named snapshot with its `snapshot_no` and the one before it (`previous_*`).
+    """One small row per file, with its `snapshot_no` and its `changes` against the file before.
 
-    A pair is `usable` if both its sides are readable; the first snapshot stands alone. So by
-    default a broken file costs the comparisons on both its sides. With `bridge_gaps` it is
+    A comparison is `usable` if both its sides are readable; the first snapshot stands alone. So
+    by default a broken file costs the comparisons on both its sides. With `bridge_gaps` it is
     skipped instead, and with `deleted_is_empty` a deleted manifest reads as declaring nothing.
+    `naming` describes the earlier side.
     """
     readable = [OK, DELETED] if deleted_is_empty else [OK]
-    rows = snapshots.where(F.col("commit_id").isNotNull())
-    repos = Groups.measure(rows, "repo")
-    if bridge_gaps:
-        rows = repos.in_order(rows, COMMIT_ORDER).withColumnRenamed("position", "snapshot_no")
-        pairs = repos.in_order(rows.where(F.col("status").isin(readable)), COMMIT_ORDER, _COMPARED)
-    else:
-        pairs = repos.in_order(rows, COMMIT_ORDER, _COMPARED)
-        pairs = pairs.withColumn("snapshot_no", F.col("position"))
-    sound_start = (F.col("position") == 0) | F.col("previous_status").isin(readable)
-    return pairs.withColumn("usable", sound_start & F.col("status").isin(readable)).drop("position")
+    repos = Groups.measure(snapshots, "repo")
+    carried = ["status", "dependencies", *_NAMING.values()]
+    # Misnamed files are no commits. They sort last, where they disturb no number or comparison.
+    rows = snapshots.withColumn("misnamed", F.col("commit_id").isNull())
+    order = ["misnamed", *COMMIT_ORDER]
+    is_readable = F.col("status").isin(readable)
+    if not bridge_gaps:
+        pairs = repos.in_order(rows, order, previous=carried, position="snapshot_no")
+        sound_start = (F.col("snapshot_no") == 0) | F.col("previous_status").isin(readable)
+        return _comparisons(pairs.withColumn("usable", sound_start & is_readable))
+
+    rows = computed_once(repos.in_order(rows, order, position="snapshot_no"), "status")
+    pairs = repos.in_order(rows.where(is_readable), COMMIT_ORDER, previous=carried)
+    skipped = rows.where(~is_readable).withColumn("usable", F.lit(False))
+    return _comparisons(
+        pairs.withColumn("usable", F.lit(True)).unionByName(skipped, allowMissingColumns=True)
+    )
 
 
-def dependency_events(pairs: DataFrame) -> DataFrame:
-    """One row per dependency that is new, updated or removed in a usable pair.
+def dependency_events(compared: DataFrame) -> DataFrame:
+    """One row per dependency that is new, updated or removed in a usable comparison.
 
     A removal carries the old version, the other events the new one.
     """
-
-    def change(_: Column, old: Column, new: Column) -> Column:
-        event = (
-            F.when(old.isNull(), NEW)
-            .when(new.isNull(), REMOVED)
-            .when(~old.version.eqNullSafe(new.version), UPDATED)
-        )
-        return F.struct(event.alias("event"), F.coalesce(new, old).version.alias("version"))
-
-    before = F.coalesce("previous_dependencies", F.create_map())
-    changes = F.map_filter(
-        F.map_zip_with(before, "dependencies", change), lambda _, found: found.event.isNotNull()
-    )
     return (
-        pairs.where("usable")
-        .select("*", F.explode(changes).alias("dependency", "change"))
+        computed_once(compared.where("usable"), "changes")
+        .select("*", F.explode("changes").alias("dependency", "change"))
         .select("repo", "snapshot_no", "dependency", "change.*", "commit_time", "commit_id")
     )
 
 
-def package_names(pairs: DataFrame) -> DataFrame:
+def package_names(compared: DataFrame) -> DataFrame:
     """The package and source that each repository's whole history is filed under.
 
-    They come from the earlier side of its first usable pair; later renames change nothing.
+    They come from the earlier side of its first usable comparison; later renames change nothing.
     """
-    fields = {
-        "package": "package",
-        "source": "source",
-        "named_at": "commit_time",
-        "commit_id": "commit_id",
-    }
-    earlier = F.struct(*(F.coalesce(f"previous_{c}", c).alias(name) for name, c in fields.items()))
     return (
-        pairs.groupBy("repo")
+        compared.groupBy("repo")
         .agg(
-            F.min_by(earlier, F.when(F.col("usable"), F.col("snapshot_no"))).alias("naming"),
-            F.count("*").alias("snapshots"),
+            F.min_by("naming", F.when(F.col("usable"), F.col("snapshot_no"))).alias("naming"),
+            F.count("commit_id").alias("snapshots"),
             F.count_if("usable").alias("usable_pairs"),
         )
         .where(F.col("usable_pairs") > 0)
@@ -95,9 +90,10 @@ def package_names(pairs: DataFrame) -> DataFrame:
     )
 
 
-def with_package(events: DataFrame, names: DataFrame) -> DataFrame:
-    """Add to each dependency event the `package` of its repository."""
-    return join_skewed(events, names.select("repo", "package"), "repo")
+def package_events(compared: DataFrame) -> DataFrame:
+    """The dependency events, each with the `package` of its repository."""
+    names = package_names(compared).select("repo", "package")
+    return join_skewed(dependency_events(compared), names, "repo")
 
 
 def package_renames(snapshots: DataFrame) -> DataFrame:
@@ -105,7 +101,7 @@ def package_renames(snapshots: DataFrame) -> DataFrame:
     repos = Groups.measure(snapshots, "repo")
     named = having_status(snapshots, OK).select(*FILE_COLUMNS, "package")
     return (
-        repos.in_order(named, COMMIT_ORDER, ["package"])
+        repos.in_order(named, COMMIT_ORDER, previous=["package"])
         .where(F.col("package") != F.col("previous_package"))
         .select(
             "repo",
@@ -157,3 +153,30 @@ def replay_differences(events: DataFrame, snapshots: DataFrame) -> DataFrame:
         )
         .where(F.col("problem").isNotNull())
     )
+
+
+def _comparisons(pairs: DataFrame) -> DataFrame:
+    """Reduce each snapshot and the one before it (`previous_*`) to what differs between them."""
+
+    def change(_: Column, old: Column, new: Column) -> Column:
+        event = (
+            F.when(old.isNull(), NEW)
+            .when(new.isNull(), REMOVED)
+            .when(~old.version.eqNullSafe(new.version), UPDATED)
+        )
+        return F.struct(event.alias("event"), F.coalesce(new, old).version.alias("version"))
+
+    before, after = F.coalesce("previous_dependencies", F.create_map()), F.col("dependencies")
+    changes = F.map_filter(F.map_zip_with(before, after, change), lambda _, c: c.event.isNotNull())
+    # Most commits leave the dependencies alone, which is much cheaper to see than to diff.
+    differs = F.col("usable") & (F.map_entries(before) != F.map_entries(after))
+    naming = (F.coalesce(f"previous_{c}", c).alias(field) for field, c in _NAMING.items())
+    return pairs.select(
+        *FILE_COLUMNS,
+        "status",
+        "url",
+        "snapshot_no",
+        "usable",
+        F.struct(*naming).alias("naming"),
+        F.when(differs, changes).alias("changes"),
+    )

@@ -50,9 +50,10 @@ def valid_on(day: date) -> Column:
 
 
 def ordered_histories(events: DataFrame) -> DataFrame:
-    """Distinct events with their `position`, `previous_event` and `previous_version`."""
-    histories = Groups.measure(events, *HISTORY)
-    return histories.in_order(events, EVENT_ORDER, ["event", "version"], distinct=True)
+    """Distinct events with their `event_no`, `previous_event` and `previous_version`."""
+    return Groups.measure(events, *HISTORY).in_order(
+        events, EVENT_ORDER, previous=["event", "version"], position="event_no", distinct=True
+    )
 
 
 def dependency_intervals(events: DataFrame) -> DataFrame:
@@ -69,14 +70,15 @@ def dependency_spells(events: DataFrame) -> DataFrame:
     histories = Groups.measure(events, *HISTORY)
     states = _lasting_events(events, histories).select(*HISTORY, "time", holds().alias("held"))
     turns = (
-        histories.in_order(states, ["time"], ["held"])
+        histories.in_order(states, ["time"], previous=["held"])
         .where(~F.col("held").eqNullSafe(F.col("previous_held")))
         .select(*states.columns)
     )
     return (
-        histories.in_order(turns, ["time"], ["time"], descending=True)
+        histories.in_order(turns, ["time"], previous=["time"], descending=True)
         .where("held")
-        .select(*HISTORY, F.col("time").alias("valid_from"), F.col("previous_time").alias("valid_to"))
+        .select(*HISTORY, "time", "previous_time")
+        .toDF(*HISTORY, "valid_from", "valid_to")
     )
 
 
@@ -132,7 +134,7 @@ def sequence_problems(events: DataFrame) -> DataFrame:
         ordered_histories(events)
         .select(
             *HISTORY,
-            F.col("position").alias("event_no"),
+            "event_no",
             "event",
             F.col("time").alias("event_time"),
             "previous_event",
@@ -149,7 +151,7 @@ def _is_usable(event: Column) -> Column:
 def _lasting_events(events: DataFrame, histories: Groups) -> DataFrame:
     """The last event of each second of a history, with the next event's time as `valid_to`."""
     return (
-        histories.in_order(events, EVENT_ORDER, ["time"], descending=True, distinct=True)
+        histories.in_order(events, EVENT_ORDER, previous=["time"], descending=True, distinct=True)
         .withColumnRenamed("previous_time", "valid_to")
         .where(~F.col("valid_to").eqNullSafe(F.col("time")))
     )

@@ -10,98 +10,127 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depcensus.functions.arrays import count_below
 from depcensus.session import shuffle_partitions
-from depcensus.storage import materialize
 
 # Groups up to this many rows are never split: the extra pass would cost more than it saves.
 HOT_ROWS_SETTING = "spark.depcensus.hotGroupRows"
 _DEFAULT_HOT_ROWS = 20_000
 
 _BUCKETS_PER_TASK = 16
+_SLICES_PER_TASK = 8
+# The most cuts between slices that are ever fetched or broadcast, for each task of a shuffle.
+_MOST_CUTS_PER_TASK = 2 * _SLICES_PER_TASK
 
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of a key, with knowledge of which are too large for one task."""
+    """The groups of a key, with knowledge of which are too large for one task.
+
+    A hot group is cut into slices of about `slice_rows` consecutive rows, which different tasks
+    put in order. No group has more than `largest` rows.
+    """
 
     keys: tuple[str, ...]
     is_hot: Column | None
+    slice_rows: int
+    largest: int
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Find the groups that exceed one task's fair share, reading only the key columns.
 
         Rows are counted per hash bucket, so what is shuffled and fetched depends on the number
-        of tasks and not on the data, and being hot is a filter that Spark pushes to the scan.
+        of tasks and not on the data. The result also serves any subset of `rows`.
         """
         spark = rows.sparkSession
         tasks = shuffle_partitions(spark)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
         sizes = dict(rows.groupBy(bucket).count().collect())
         floor = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-        limit = max(floor, sum(sizes.values()) / tasks)
-        hot = [number for number, size in sizes.items() if size > limit]
-        return cls(keys, bucket.isin(hot) if hot else None)
+        share = max(floor, sum(sizes.values()) // tasks)
+        hot = [number for number, size in sizes.items() if size > share]
+        return cls(
+            keys,
+            is_hot=bucket.isin(hot) if hot else None,
+            slice_rows=share // _SLICES_PER_TASK + 1,
+            largest=max(sizes.values(), default=0),
+        )
 
     def in_order(
         self,
         rows: DataFrame,
         order: Sequence[str],
-        carry: Sequence[str] = (),
         *,
+        previous: Sequence[str] = (),
+        position: str | None = None,
         descending: bool = False,
         distinct: bool = False,
     ) -> DataFrame:
-        """Add each row's `position` in its group, from 0, and `previous_<c>` for `c` in `carry`.
+        """Add what sorting each group by `order` tells about a row, with nulls sorting lowest.
 
-        Nulls sort lowest, and keys must not be null. With `distinct`, equal rows count once.
-        Ordinary groups take one window. Hot groups are cut into ranges of `order` that are
-        numbered side by side and then linked through one summary row per range.
+        Each column `c` of `previous` gives `previous_<c>`, and `position` names a column for the
+        row's number from 0. Keys must not be null, and `order` must tell a group's rows apart.
+        With `distinct`, equal rows count once.
         """
-        sort = [F.desc(name) if descending else F.asc(name) for name in order]
-        ordinary = rows if self.is_hot is None else rows.where(~self.is_hot)
-        if distinct:
-            ordinary = ordinary.repartition(*self.keys).distinct()
-        numbered = _numbered(ordinary, self.keys, sort, carry)
+        pieces = list(self.keys)
+        if self.is_hot is not None:
+            rows = rows.distinct() if distinct else rows
+            rows = self._sliced(rows, order, descending)
+            pieces.append("_slice")
+        elif distinct:
+            rows = rows.repartition(*pieces).distinct()
+
+        direction = F.desc if descending else F.asc
+        window = Window.partitionBy(*pieces).orderBy(*map(direction, order))
+        ordered = rows.withColumns({f"previous_{c}": F.lag(c).over(window) for c in previous})
+        if position:
+            ordered = ordered.withColumn(position, F.row_number().over(window).cast("bigint") - 1)
         if self.is_hot is None:
-            return numbered
-
-        hot = rows.where(self.is_hot)
-        # Range bounds come from a sample, so they are stored to be the same for both readers.
-        ranged = materialize(
-            (hot.distinct() if distinct else hot)
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *sort)
-            .withColumn("_range", F.spark_partition_id())
-        )
-        pieces = [*self.keys, "_range"]
-        last_by = F.min_by if descending else F.max_by
-        earlier = Window.partitionBy(*self.keys).orderBy("_range")
-        handover = ranged.groupBy(*pieces).agg(
-            (F.sum(F.count("*")).over(earlier) - F.count("*")).alias("_offset"),
-            *(F.lag(last_by(c, F.struct(*order))).over(earlier).alias(f"_last_{c}") for c in carry),
+            return ordered
+
+        ordered = ordered.where(~F.col("_borrowed"))
+        if position:
+            ordered = ordered.join(F.broadcast(self._offsets(rows, descending)), pieces, "left")
+            ordered = ordered.withColumn(position, F.col(position) + F.zeroifnull("_offset"))
+        return ordered.drop("_slice", "_borrowed", "_offset")
+
+    def _sliced(self, rows: DataFrame, order: Sequence[str], descending: bool) -> DataFrame:
+        """Add each row's `_slice`. A slice opens with a `_borrowed` copy of the row before it.
+
+        About one row in `slice_rows` is chosen as a cut, by a hash of its place in the order. The
+        cuts only share out the work: the result is the same for any choice of them.
+        """
+        place = F.struct(*self.keys, *order)
+        is_cut = F.pmod(F.xxhash64(place), F.lit(self.slice_rows)) == 0
+        chosen = rows.where(self.is_hot & is_cut).select(place.alias("cut"))
+        listed, count = (
+            chosen.limit(shuffle_partitions(rows.sparkSession) * _MOST_CUTS_PER_TASK)
+            .select(F.to_json(F.sort_array(F.collect_list("cut"))), F.count("*"))
+            .first()
         )
-        opens_range = F.col("position") == 0
-        linked = {
-            f"previous_{c}": F.when(opens_range, F.col(f"_last_{c}")).otherwise(F.col(f"previous_{c}"))
-            for c in carry
-        }
-        return numbered.unionByName(
-            _numbered(ranged, pieces, sort, carry)
-            .join(handover, pieces)
-            .withColumns({**linked, "position": F.col("position") + F.col("_offset")})
-            .select(*numbered.columns)
+        cuts = F.from_json(F.lit(listed), f"array<{chosen.schema['cut'].dataType.simpleString()}>")
+
+        below = F.col("_below")
+        sides = [below + 1, below] if descending else [below, below + 1]
+        slices = F.when(F.get(cuts, below) == place, F.array(*sides)).otherwise(F.array(below))
+        return (
+            rows.withColumn("_below", F.when(self.is_hot, count_below(cuts, count, place)))
+            .fillna(-1, "_below")
+            .select(*rows.columns, F.posexplode(slices).alias("_borrowed", "_slice"))
+            .withColumn("_borrowed", F.col("_borrowed") == 1)
         )
 
-
-def _numbered(
-    rows: DataFrame, keys: Sequence[str], sort: Sequence[Column], carry: Sequence[str]
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*sort)
-    return rows.select(
-        "*",
-        (F.row_number().over(window) - 1).cast("bigint").alias("position"),
-        *(F.lag(name).over(window).alias(f"previous_{name}") for name in carry),
-    )
+    def _offsets(self, sliced: DataFrame, descending: bool) -> DataFrame:
+        """The position of the borrowed row of each slice that has one: one row per cut."""
+        slices = Window.partitionBy(*self.keys).orderBy(F.desc("_slice") if descending else "_slice")
+        own_rows = F.count_if(~F.col("_borrowed"))
+        return (
+            sliced.where(self.is_hot)
+            .groupBy(*self.keys, "_slice")
+            .agg((F.sum(own_rows).over(slices) - own_rows - 1).alias("_offset"))
+            .where(F.col("_offset") >= 0)
+        )
 
 
 def join_skewed(

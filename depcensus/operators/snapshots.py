@@ -4,18 +4,16 @@ A snapshot is the state of a repository's manifest at one commit: a JSON envelop
 is the manifest in base64, in a file whose name holds the commit's time and id.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.functions.binding import let
-from depcensus.functions.encoding import from_base64, pretty_json, to_base64
+from depcensus.functions.arrays import map_of_last
+from depcensus.functions.encoding import to_base64, with_base64_decoded
 from depcensus.functions.file_names import snapshot_commit, snapshot_time
+from depcensus.functions.json_layout import pretty_json
 from depcensus.functions.json_values import (
     integer_at,
     is_object,
-    last_of_each_key,
     string_at,
     value_at,
     with_json_object,
@@ -54,7 +52,7 @@ def unwrap(files: DataFrame) -> DataFrame:
     """
     rows = with_json_object(with_commit(files), "envelope", F.col("body"))
     rows = rows.withColumn("encoded", string_at("envelope", "$.content"))
-    rows = rows.withColumn("content", from_base64(F.col("encoded")))
+    rows = with_base64_decoded(rows, "content", F.col("encoded"))
     rows = rows.withColumn("manifest", F.try_validate_utf8(F.col("content").cast("string")))
     rows = with_json_object(rows, "fields", F.col("manifest"))
     status = (
@@ -88,15 +86,15 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     `dependencies` maps each declared name to the (version, section) that counts, a runtime
     declaration winning over a development one. It is empty unless the file is ok.
     """
-    effective = _both_sections(lambda runtime, development: F.coalesce(runtime, development))
-    return unwrap(files).select(
+    declared = F.when(F.col("status") == OK, _declarations(DEVELOPMENT, RUNTIME))
+    return _with_sections(unwrap(files)).select(
         *FILE_COLUMNS,
         "landed_at",
         "status",
         "url",
         F.coalesce(string_at("fields", "$.name"), F.lit(UNKNOWN)).alias("package"),
         F.coalesce(string_at("envelope", "$.source"), F.lit(UNKNOWN)).alias("source"),
-        F.when(F.col("status") == OK, effective).otherwise(F.create_map()).alias("dependencies"),
+        declared.otherwise(F.create_map()).alias("dependencies"),
     )
 
 
@@ -139,11 +137,9 @@ def encode_manifests(files: DataFrame) -> DataFrame:
 
 def declared_dependencies(files: DataFrame) -> DataFrame:
     """One row per usable file, section and dependency; overridden ones are not `effective`."""
-    winner_first = _both_sections(
-        lambda runtime, development: F.array_compact(F.array(runtime, development))
-    )
+    winner_first = F.map_zip_with(*SECTIONS, lambda _, a, b: F.array_compact(F.array(a, b)))
     return (
-        having_status(unwrap(files), OK)
+        _sections_of_usable(files)
         .select(*FILE_COLUMNS, F.explode(winner_first).alias("dependency", "declarations"))
         .select("*", F.posexplode("declarations").alias("precedence", "declaration"))
         .select(
@@ -161,51 +157,52 @@ def declared_dependencies(files: DataFrame) -> DataFrame:
 
 def dependency_counts(files: DataFrame) -> DataFrame:
     """How many names each usable manifest declares per section, in both, and in either."""
-    names = _both_sections(
-        lambda runtime, development: F.struct(
-            runtime.isNotNull().alias("runtime"),
-            development.isNotNull().alias("dev"),
-            runtime.version.eqNullSafe(development.version).alias("agree"),
-        )
-    )
-    conditions = {
-        "runtime_count": lambda name: name.runtime,
-        "dev_count": lambda name: name.dev,
-        "shared_count": lambda name: name.runtime & name.dev,
-        "conflict_count": lambda name: name.runtime & name.dev & ~name.agree,
-    }
+
+    def in_conflict(_: Column, runtime: Column, development: Column) -> Column:
+        in_both = runtime.isNotNull() & development.isNotNull()
+        return in_both & ~runtime.version.eqNullSafe(development.version)
+
+    runtime, development, either = F.size(RUNTIME), F.size(DEVELOPMENT), F.size("conflicts")
     return (
-        having_status(unwrap(files), OK)
-        .withColumn("names", F.map_values(names))
+        _sections_of_usable(files)
+        .withColumn("conflicts", F.map_values(F.map_zip_with(*SECTIONS, in_conflict)))
         .select(
             "repo",
             "file_name",
-            *(F.size(F.filter("names", test)).alias(count) for count, test in conditions.items()),
-            F.size("names").alias("distinct_count"),
+            runtime.alias("runtime_count"),
+            development.alias("dev_count"),
+            (runtime + development - either).alias("shared_count"),
+            F.size(F.array_remove("conflicts", False)).alias("conflict_count"),
+            either.alias("distinct_count"),
         )
     )
 
 
-def _both_sections(combine: Callable[[Column, Column], Column]) -> Column:
-    """Map each name of an unwrapped manifest to `combine(runtime, development)`.
+def _with_sections(unwrapped: DataFrame) -> DataFrame:
+    """Add a column per section that maps its names to their versions, repeated names included.
 
-    Each argument is a (version, section) struct, or null if that section lacks the name. The
-    values are read from the text, since a variant would respell numbers and reorder objects.
+    The versions are read from the text, since a variant would respell numbers and reorder objects.
     """
+    schema = ", ".join(f"{section} map<string,string>" for section in SECTIONS)
+    members = {
+        section: F.when(is_object("fields", f"$.{section}"), F.col("sections")[section])
+        for section in SECTIONS
+    }
+    return unwrapped.withColumn("sections", F.from_json("manifest", schema)).withColumns(
+        {section: F.coalesce(found, F.create_map()) for section, found in members.items()}
+    )
 
-    def declarations(parsed: Column, section: str) -> Column:
-        members = F.when(is_object("fields", f"$.{section}"), last_of_each_key(parsed[section]))
-        return F.transform_values(
-            F.coalesce(members, F.create_map()),
-            lambda _, version: F.struct(version.alias("version"), F.lit(section).alias("section")),
-        )
 
-    schema = ", ".join(f"{section} map<string,string>" for section in SECTIONS)
-    return let(
-        F.from_json("manifest", schema),
-        lambda parsed: F.map_zip_with(
-            declarations(parsed, RUNTIME),
-            declarations(parsed, DEVELOPMENT),
-            lambda _, runtime, development: combine(runtime, development),
-        ),
+def _declarations(*sections: str) -> Column:
+    """Map each name in some section columns to its last (version, section)."""
+    origins = (F.array_repeat(F.lit(section), F.size(section)) for section in sections)
+    declarations = F.arrays_zip(
+        F.concat(*map(F.map_values, sections)).alias("version"), F.concat(*origins).alias("section")
     )
+    return map_of_last(F.concat(*map(F.map_keys, sections)), declarations)
+
+
+def _sections_of_usable(files: DataFrame) -> DataFrame:
+    """The usable files, with a column per section that maps each name to its declaration."""
+    rows = _with_sections(having_status(unwrap(files), OK))
+    return rows.withColumns({section: _declarations(section) for section in SECTIONS})

@@ -33,19 +33,25 @@ def normalise(
 ) -> Normalised:
     """Build the package documents, and write them and the quarantine if `output` is given.
 
-    The raw files are read and parsed once. Everything after that works on a table of their
-    dependency lists, which is a small fraction of their size.
+    The raw files are read and parsed once. Everything after that works on a table of what each
+    commit changed, which is a small fraction of their size.
     """
-    parsed = materialize(snapshots.parse_snapshots(spread(files)))
-    pairs = history.snapshot_pairs(parsed, bridge_gaps=bridge_gaps, deleted_is_empty=deleted_is_empty)
+    parsed = snapshots.parse_snapshots(spread(files))
+    compared = materialize(
+        history.compare_snapshots(
+            materialize(parsed) if bridge_gaps else parsed,
+            bridge_gaps=bridge_gaps,
+            deleted_is_empty=deleted_is_empty,
+        )
+    )
     built = documents.build_documents(
-        history.dependency_events(pairs), history.package_names(pairs), max_events
+        history.dependency_events(compared), history.package_names(compared), max_events
     )
-    quarantine = snapshots.unusable(parsed)
+    quarantine = snapshots.unusable(compared)
     if output:
         quarantine = write_quarantine(quarantine, output)
         built = write_documents(built, output)
-    repositories = parsed.select("repo").distinct().count()
+    repositories = compared.where(F.col("snapshot_no") == 0).count()
     log.info("read the snapshots of %d repositories", repositories)
     return Normalised(built, quarantine, repositories)
 
@@ -70,6 +76,4 @@ def heal(files: DataFrame, output: str) -> DataFrame:
     write_table(copies, output, "healed")
     hopeless = results.where(outcome == healing.BEYOND_REPAIR)
     write_quarantine(hopeless.select("repo", "file_name", "status"), output)
-    return results.select(
-        "repo", "file_name", "status", "outcome", "repairs", F.col("manifest").alias("healed_manifest")
-    )
+    return results.drop("body", "landed_at").withColumnRenamed("manifest", "healed_manifest")

@@ -21,26 +21,28 @@ def normalise_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each commit added, updated and removed. Broken files break the comparison."""
-    return history.dependency_events(history.snapshot_pairs(inputs.parsed_snapshots(spark, data_dir)))
+    compared = history.compare_snapshots(inputs.parsed_snapshots(spark, data_dir))
+    return history.dependency_events(compared)
 
 
 def dependency_events_bridged(spark: SparkSession, data_dir: str) -> DataFrame:
     """List dependency events across broken files, a deleted manifest removing everything."""
     parsed = inputs.parsed_snapshots(spark, data_dir)
-    pairs = history.snapshot_pairs(parsed, bridge_gaps=True, deleted_is_empty=True)
-    return history.dependency_events(pairs)
+    compared = history.compare_snapshots(parsed, bridge_gaps=True, deleted_is_empty=True)
+    return history.dependency_events(compared)
 
 
 def event_replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what broken files cost: where the events do not add up to the latest manifest."""
     parsed = materialize(inputs.parsed_snapshots(spark, data_dir))
-    events = history.dependency_events(history.snapshot_pairs(parsed))
+    events = history.dependency_events(history.compare_snapshots(parsed))
     return history.replay_differences(events, parsed)
 
 
 def repo_package_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each repository the package name and source under which its history is filed."""
-    return history.package_names(history.snapshot_pairs(inputs.parsed_snapshots(spark, data_dir)))
+    compared = history.compare_snapshots(inputs.parsed_snapshots(spark, data_dir))
+    return history.package_names(compared)
 
 
 def package_renames(spark: SparkSession, data_dir: str) -> DataFrame:

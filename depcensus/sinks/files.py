@@ -39,8 +39,8 @@ def write_json_lines(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Write package documents to `<folder>/packages` as JSON lines, sorted by name."""
-    return write_json_lines(documents.orderBy("name"), folder, "packages")
+    """Write package documents to `<folder>/packages` as JSON lines, keeping their order."""
+    return write_json_lines(documents, folder, "packages")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

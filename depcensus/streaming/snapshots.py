@@ -60,7 +60,8 @@ class DependencyEvents(StreamJob):
     def __init__(self, folder: str) -> None:
         super().__init__(folder)
         self.snapshots = AppendTable(
-            f"{folder}/snapshots", f"{_FILE}, status string, package string, source string, {_DECLARED}"
+            f"{folder}/snapshots",
+            f"{_FILE}, status string, url string, package string, source string, {_DECLARED}",
         )
         self.events = KeyedTable(
             f"{folder}/events",
@@ -70,14 +71,13 @@ class DependencyEvents(StreamJob):
         )
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return snapshots.parse_snapshots(files).drop("landed_at", "url")
+        return snapshots.parse_snapshots(files).drop("landed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.snapshots.append(batch, batch_id)
         touched = batch.select("repo").distinct()
         known = join_skewed(self.snapshots.read(batch.sparkSession), touched, "repo", "left_semi")
-        pairs = history.snapshot_pairs(known)
-        events = history.with_package(history.dependency_events(pairs), history.package_names(pairs))
+        events = history.package_events(history.compare_snapshots(known))
         self.events.replace(events, batch_id, cleared=touched)
 
     def read(self, spark: SparkSession) -> DataFrame:
