@@ -1,4 +1,4 @@
-"""Array operations that Spark lacks."""
+"""Array and map operations that Spark lacks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,17 +27,22 @@ def count_below(ascending: Column, size: int, value: Column) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def map_of_last(keys: Column, values: Column) -> Column:
-    """A map from two parallel arrays, in which the last value of a repeated key counts."""
+def map_of_last(entries: Column) -> Column:
+    """A map from an array of (key, value), in which the last value of a repeated key counts."""
 
     def keep_last(by_key: Column) -> Column:
         last = F.filter(by_key, lambda entry, i: ~entry.key.eqNullSafe(F.get(by_key, i + 1).key))
         return F.map_from_arrays(last.key, last.value)
 
-    entries = F.arrays_zip(
-        keys.alias("key"), F.sequence(F.lit(1), F.size(keys)).alias("place"), values.alias("value")
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, let(F.sort_array(entries), keep_last)).otherwise(
-        F.map_from_arrays(keys, values)
+    placed = F.transform(
+        entries, lambda entry, i: F.struct(entry.key.alias("key"), i, entry.value.alias("value"))
     )
+    return let(F.sort_array(placed), keep_last)
+
+
+def merge_maps(*maps: Column) -> Column:
+    """One map with each key's last value. Even a single map from JSON can repeat a key."""
+    keys = F.concat(*map(F.map_keys, maps))
+    has_repeats = let(keys, lambda listed: F.size(F.array_distinct(listed)) < F.size(listed))
+    deduplicated = map_of_last(F.concat(*map(F.map_entries, maps)))
+    return F.when(has_repeats, deduplicated).otherwise(F.map_concat(*maps) if maps[1:] else maps[0])

@@ -67,7 +67,8 @@ def iso_millis(text: Column) -> Column:
 
 def in_utc(instant: Column) -> Column:
     """An instant as a zoneless timestamp."""
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.lit(_EPOCH).cast("timestamp_ntz") + since_epoch
 
 
 def at_hour(day: Column, hour: Column) -> Column:

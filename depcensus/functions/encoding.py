@@ -1,25 +1,31 @@
 """Strict base64."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from depcensus.functions.binding import let
+
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
-def with_base64_decoded(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the bytes of padded standard base64, ignoring white space; null for anything else."""
-    fully_padded = F.octet_length("_digits") == F.ceil(F.octet_length("_bytes") / 3) * 4
-    rows = rows.withColumn(name, F.lit(None).cast("binary"))
+def from_base64(text: Column) -> Column:
+    """The bytes of padded standard base64, ignoring white space; null for anything else."""
     # Wrapped content mostly holds nothing but line feeds, so the slower regex is the second try.
-    for digits in F.replace(text, F.lit("\n")), F.regexp_replace(text, f"{WHITE_SPACE}+", ""):
-        rows = (
-            rows.withColumn("_digits", F.when(F.col(name).isNull(), digits))
-            .withColumn("_bytes", F.try_to_binary("_digits", F.lit("base64")))
-            .withColumn(name, F.coalesce(name, F.when(fully_padded, F.col("_bytes"))))
-        )
-    return rows.drop("_digits", "_bytes")
+    attempts = F.replace(text, F.lit("\n")), F.regexp_replace(text, f"{WHITE_SPACE}+", "")
+    return F.coalesce(*(let(digits, _decode) for digits in attempts))
 
 
 def to_base64(data: Column | str) -> Column:
     """Padded standard base64 on a single line."""
     return F.replace(F.base64(data), F.lit("\r\n"))
+
+
+def _decode(digits: Column) -> Column:
+    """Spark's decoder forgives blanks and missing padding; the length of its result shows both."""
+
+    def if_exact(data: Column) -> Column:
+        size = F.octet_length(data)
+        is_padded = digits.endswith(F.repeat(F.lit("="), F.pmod(-size, F.lit(3))))
+        return F.when(is_padded & (F.octet_length(digits) == F.ceil(size / 3) * 4), data)
+
+    return let(F.try_to_binary(digits, F.lit("base64")), if_exact)

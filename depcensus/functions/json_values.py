@@ -1,57 +1,78 @@
-"""Strict JSON on top of Spark's lenient parsers.
+"""Strict JSON on top of Spark's lenient parser.
 
 Spark stops reading after the first value and converts freely between types. These expressions
 accept only whole, well-formed documents and only values of the type asked for.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from depcensus.functions.binding import let
 
 # One string literal. The possessive loops keep the regex engine's stack flat on long texts.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "bad",
+}
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` as a variant column; null unless it is exactly one JSON object.
 
-    Of repeated keys the last counts, which Spark offers only as a session setting. The text is
-    parsed as the first element of an array whose second element is the text's own hash: that
-    element is found in its place only if the text held one value and nothing after it.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of repeated keys count in a variant. Spark offers this only per session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_strictly(text: Column, sql_type: str) -> Column:
+    """`text` as a value of `sql_type`; null unless it is exactly one JSON value that fits.
+
+    The text is parsed as the first of two members of an object. The second is found in its
+    place only if nothing followed the value.
+    """
+    framed = F.concat(F.lit('{"frame":{"text":'), text, F.lit(',"end of text":null}}'))
+    parsed = F.from_json(framed, f"frame map<string,{sql_type}>, bad string", _STRICT_OPTIONS)
+
+    def unframe(found: Column) -> Column:
+        is_whole = F.map_keys(found.frame) == F.lit(["text", "end of text"])
+        return F.when(found.bad.isNull() & is_whole, found.frame["text"])
+
+    return let(parsed, unframe)
+
+
+def json_fields(text: Column, *variants: str, **typed: str) -> Column:
+    """A struct of some top-level fields; null unless `text` is exactly one JSON object.
+
+    Other fields are checked but not built, which is most of the cost of parsing. Of repeated
+    fields the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    whole = (F.try_variant_get(name, "$[1]", "bigint") == seal) & is_object(name, "$[0]")
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(
-        name, F.when(whole, value_at(name, "$[0]"))
-    )
+    fields = dict.fromkeys(variants, "variant") | typed
+    return parse_strictly(text, f"struct<{','.join(map(':'.join, fields.items()))}>")
 
 
-def value_at(document: Column | str, path: str) -> Column:
-    """The variant at a path; SQL null if the path leads nowhere."""
-    return F.try_variant_get(document, path, "variant")
+def member(value: Column, name: str) -> Column:
+    """One member of a variant object; SQL null if there is none."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def is_object(document: Column | str, path: str) -> Column:
-    """Whether a path holds an object."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+def is_object(value: Column) -> Column:
+    """Whether a variant is an object."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def string_at(document: Column | str, path: str) -> Column:
-    """The string at a path; null if it is missing or of another type."""
-    return _typed_at(document, path, "STRING")
+def as_string(value: Column) -> Column:
+    """The string in a variant; null if it holds another type."""
+    return _if_typed(value, "STRING")
 
 
-def integer_at(document: Column | str, path: str) -> Column:
-    """The integer at a path; null if it is missing or of another type."""
-    return _typed_at(document, path, "BIGINT")
+def as_integer(value: Column) -> Column:
+    """The integer in a variant; null if it holds another type."""
+    return _if_typed(value, "BIGINT")
 
 
-def boolean_at(document: Column | str, path: str) -> Column:
-    """The boolean at a path; null if it is missing or of another type."""
-    return _typed_at(document, path, "BOOLEAN")
+def as_boolean(value: Column) -> Column:
+    """The boolean in a variant; null if it holds another type."""
+    return _if_typed(value, "BOOLEAN")
 
 
 def remove_outside_strings(text: Column, pattern: str) -> Column:
@@ -59,6 +80,5 @@ def remove_outside_strings(text: Column, pattern: str) -> Column:
     return F.regexp_replace(text, f"({STRING_LITERAL})|{pattern}", "$1")
 
 
-def _typed_at(document: Column | str, path: str, sql_type: str) -> Column:
-    has_type = F.schema_of_variant(value_at(document, path)) == sql_type
-    return F.when(has_type, F.try_variant_get(document, path, sql_type))
+def _if_typed(value: Column, sql_type: str) -> Column:
+    return F.when(F.schema_of_variant(value) == sql_type, F.try_variant_get(value, "$", sql_type))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.operators.pairs import shared_users
+from depcensus.operators.pairs import TILE, shared_users
 from depcensus.operators.skew import Groups, join_skewed, top_per_group
 from depcensus.operators.vertices import ENDS
+from depcensus.session import shuffle_partitions
 from depcensus.storage import materialize
 
 _NEIGHBOURS = 20
@@ -14,45 +15,41 @@ _LEAST_SHARED = 3
 _SHRINKAGE = 10
 
 
-def recommend(links: DataFrame, places: int = 10) -> DataFrame:
+def recommend(links: DataFrame, popular: DataFrame, places: int = 10) -> DataFrame:
     """For each package (`package_key`), the best libraries that it does not use yet.
 
     A nearest-neighbour model: each library votes for the companions that its users most often
-    have, with the share that has them. Packages with too few votes get popular libraries.
+    have, with the share that has them. Packages with too few votes are topped up from `popular`,
+    the result of `recommend_popular`.
     """
-    share = F.col("shared_users") / (F.col("library_users") + _SHRINKAGE)
-    neighbours = top_per_group(
-        shared_users(links, _LEAST_SHARED),
-        ["library"],
-        [F.desc("shared_users"), "companion"],
-        _NEIGHBOURS,
-    )
     # Decimals add up alike in any order, which keeps the ranking the same from run to run.
-    votes = join_skewed(links, neighbours.withColumnRenamed("library", "dst_key"), "dst_key").select(
-        "src_key", F.col("companion").alias("dst_key"), share.cast("decimal(8,7)").alias("vote")
+    vote = (F.col("shared_users") / (F.col("library_users") + _SHRINKAGE)).cast("decimal(8,7)")
+    best_first = [F.desc("shared_users"), "companion"]
+    ballots = (
+        top_per_group(shared_users(links, _LEAST_SHARED), ["library"], best_first, _NEIGHBOURS)
+        .groupBy(F.col("library").alias("dst_key"))
+        .agg(F.collect_list(F.struct("companion", vote)).alias("ballot"))
+    )
+    # The users of a popular library leave the join together, and are dealt out before they vote.
+    votes = (
+        join_skewed(links, ballots, "dst_key")
+        .repartition(shuffle_partitions(links.sparkSession), *ENDS)
+        .select("src_key", F.inline("ballot").alias("dst_key", "vote"))
     )
+    used = links.withColumn("used", F.lit(True))
+    reserve = popular.select("package_key", "library", "score").toDF(*ENDS, "score")
+    score = F.coalesce(F.sum("vote").cast("double"), F.max("score"))
     scored = (
-        votes.unionByName(_popular_choices(links, places), allowMissingColumns=True)
+        votes.unionByName(used, allowMissingColumns=True)
+        .unionByName(reserve, allowMissingColumns=True)
         .groupBy(*ENDS)
-        .agg(F.coalesce(F.sum("vote").cast("double"), F.max("score")).alias("score"))
+        .agg(score.alias("score"), F.bool_or("used").alias("used"))
     )
-    return _best_unused(scored, links, places)
+    return _best(scored.where(F.col("used").isNull()), places)
 
 
 def recommend_popular(links: DataFrame, places: int = 10) -> DataFrame:
-    """The baseline: for each package, the most used libraries that it does not use yet."""
-    return _best_unused(_popular_choices(links, places), links, places)
-
-
-def mark_adopted(suggestions: DataFrame, later_links: DataFrame) -> DataFrame:
-    """Add whether each suggestion is among the package's `later_links`."""
-    later = later_links.select(*ENDS, F.lit(True)).toDF("package_key", "library", "adopted")
-    marked = suggestions.join(later, ["package_key", "library"], "left").fillna(False)
-    return marked.select(*suggestions.columns, "adopted")
-
-
-def _popular_choices(links: DataFrame, places: int) -> DataFrame:
-    """Per package, enough top libraries for `places` to remain without itself and its own.
+    """The baseline: for each package, the most used libraries that it does not use yet.
 
     Their scores are negative, so they rank behind any library that got a vote.
     """
@@ -62,15 +59,33 @@ def _popular_choices(links: DataFrame, places: int) -> DataFrame:
     chart = Groups.measure(libraries, "chart").in_order(
         libraries, ["rarity", "dst_key"], position="position"
     )
-    wanted = links.groupBy("src_key").agg(
-        F.explode(F.sequence(F.lit(0), F.count("*") + places)).alias("position")
-    )
     score = (-1.0 - F.col("position")).alias("score")
-    return join_skewed(wanted, chart, "position").select(*ENDS, score)
+    offers = join_skewed(_positions_to_try(links, places), chart, "position").select(*ENDS, score)
+    return _best(offers.join(links, list(ENDS), "left_anti"), places)
+
+
+def mark_adopted(suggestions: DataFrame, later_links: DataFrame) -> DataFrame:
+    """Add whether each suggestion is among the package's `later_links`."""
+    later = later_links.select(*ENDS, F.lit(True)).toDF("package_key", "library", "adopted")
+    marked = suggestions.join(later, ["package_key", "library"], "left").fillna(False)
+    return marked.select(*suggestions.columns, "adopted")
+
+
+def _positions_to_try(links: DataFrame, places: int) -> DataFrame:
+    """Per package, enough top positions for `places` to remain without itself and its libraries."""
+    first, last = F.col("first"), F.col("last")
+    positions = F.sequence(first, F.least(first + TILE - 1, last))
+    return (
+        links.groupBy("src_key")
+        .agg((F.count("*") + places).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(TILE))))
+        .repartition(shuffle_partitions(links.sparkSession), "src_key", "first")
+        .select("src_key", F.explode(positions).alias("position"))
+    )
 
 
-def _best_unused(scored: DataFrame, links: DataFrame, places: int) -> DataFrame:
-    unused = scored.where(F.col("src_key") != F.col("dst_key")).join(links, list(ENDS), "left_anti")
-    return top_per_group(unused, ["src_key"], [F.desc("score"), "dst_key"], places).select(
+def _best(unused: DataFrame, places: int) -> DataFrame:
+    others = unused.where(F.col("src_key") != F.col("dst_key"))
+    return top_per_group(others, ["src_key"], [F.desc("score"), "dst_key"], places).select(
         F.col("src_key").alias("package_key"), "place", F.col("dst_key").alias("library"), "score"
     )

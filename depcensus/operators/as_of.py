@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depcensus.functions.dates import midnight
+from depcensus.operators.skew import sort_prefix
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is last in `order`, nulls sorting lowest."""
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     rank = F.struct(*order)
-    last = rows.groupBy(*keys).agg(
+    last = rows.groupBy(sort_prefix(keys), *keys).agg(
         F.max(rank).alias("_rank"), *(F.max_by(name, rank).alias(name) for name in rest)
     )
     return last.select(*keys, "_rank.*", *rest)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.dates import iso_millis
 from depcensus.functions.file_names import snapshot_name
-from depcensus.functions.json_values import boolean_at, integer_at, string_at, with_json_object
+from depcensus.functions.json_values import (
+    allow_repeated_keys,
+    as_boolean,
+    as_integer,
+    as_string,
+    json_fields,
+    member,
+)
 from depcensus.functions.names import repo_name, repo_owner, request_label
 from depcensus.operators.as_of import last_per_key
 from depcensus.operators.snapshots import DELETED_BODY
@@ -48,11 +55,13 @@ def plan_requests(requests: DataFrame, repo_files: DataFrame) -> DataFrame:
 
 def stored_metadata(repo_files: DataFrame) -> DataFrame:
     """Add `etag`, `stargazers_count` and `fork` from each body; null where unreadable."""
-    return with_json_object(repo_files, "metadata", F.col("body")).select(
+    allow_repeated_keys(repo_files.sparkSession)
+    fields = json_fields(F.col("body"), "meta", "stargazers_count", "fork")
+    return repo_files.withColumn("fields", fields).select(
         *repo_files.columns,
-        string_at("metadata", "$.meta.etag").alias("etag"),
-        integer_at("metadata", "$.stargazers_count").alias("stargazers_count"),
-        boolean_at("metadata", "$.fork").alias("fork"),
+        as_string(member(F.col("fields.meta"), "etag")).alias("etag"),
+        as_integer(F.col("fields.stargazers_count")).alias("stargazers_count"),
+        as_boolean(F.col("fields.fork")).alias("fork"),
     )
 
 

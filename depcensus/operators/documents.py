@@ -5,12 +5,11 @@ Work is done on flat event rows. Nesting happens only where a document is the re
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus import schemas
-from depcensus.operators.skew import Groups, join_skewed
-from depcensus.session import shuffle_partitions
+from depcensus.operators.skew import Groups, join_skewed, sort_prefix
 from depcensus.storage import materialize
 
 # A document is one row, and Spark cannot hold a row beyond 2 GB. A package with more events than
@@ -29,17 +28,15 @@ def build_documents(
 
     Events are sorted by time. `source` is that of the repository that carried the name first.
     """
-    sources = names.groupBy("package").agg(
-        F.min_by("source", F.struct("named_at", "commit_id", "repo")).alias("source")
-    )
-    filed_under = materialize(join_skewed(names.select("repo", "package"), sources, "package"))
-    flat = (
-        join_skewed(events, filed_under, "repo")
-        .unionByName(filed_under, allowMissingColumns=True)
+    claim = F.struct("named_at", "commit_id", "repo", "source").alias("source")
+    filed_under = materialize(names.select("repo", "package", claim))
+    entries = (
+        join_skewed(events, filed_under.drop("source"), "repo")
         .withColumnsRenamed({"commit_time": "time", "commit_id": "commit"})
-        .withColumn("is_event", F.col("event").isNotNull())
+        .select("package", "dependency", F.array(F.struct(*_BY_TIME)).alias("events"))
+        .unionByName(filed_under.drop("repo"), allowMissingColumns=True)
     )
-    return _nest(flat, _BY_TIME, max_events)
+    return _nest(entries, max_events).withColumn("source", F.col("source.source"))
 
 
 def merge_documents(documents: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS) -> DataFrame:
@@ -47,14 +44,13 @@ def merge_documents(documents: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS)
 
     Events are kept as they are, repeats included, and sorted by commit.
     """
-    flat = (
+    events = _with_fields(F.array_compact("usage"), _BY_COMMIT)
+    entries = (
         documents.where(F.col("name").isNotNull())
         .select(F.col("name").alias("package"), "source", F.inline_outer("dependencies"))
-        .withColumnRenamed("name", "dependency")
-        .withColumn("listed", F.explode_outer("usage"))
-        .select("*", "listed.*", F.col("listed").isNotNull().alias("is_event"))
+        .select("package", "source", F.col("name").alias("dependency"), events.alias("events"))
     )
-    return _nest(flat, _BY_COMMIT, max_events)
+    return _nest(entries, max_events)
 
 
 def dependency_entries(documents: DataFrame) -> DataFrame:
@@ -119,38 +115,43 @@ def document_stats(documents: DataFrame) -> DataFrame:
     )
 
 
-def _nest(flat: DataFrame, order: Sequence[str], max_events: int) -> DataFrame:
-    """Nest rows into documents of at most `max_events` events, in order of name.
+def _nest(entries: DataFrame, max_events: int) -> DataFrame:
+    """Nest (package, source, dependency, events) rows into documents, in order of name.
 
-    A row that is no event only makes its package, or its dependency, appear. One range shuffle
-    serves both levels of grouping and the final order.
+    Events sort by their fields in the order given. The lists of one package are sorted by many
+    tasks, so that all a single task does for a document is to string them together.
     """
-    rows = flat.select("package", "source", "dependency", *order, "is_event")
-    document = ["package", "part"]
-    events = F.sort_array(F.collect_list(F.when(F.col("is_event"), F.struct(*order))))
-    usage = F.transform(
-        events, lambda event: F.struct(*(event[c].cast("string").alias(c) for c in _EVENT_FIELDS))
-    )
+    listed = entries.withColumn("event", F.explode_outer("events")).drop("events")
+    packages = Groups.measure(listed, "package")
+    document = ["package"]
+    if packages.largest > max_events:
+        entries = _in_parts(listed, packages, max_events)
+        document.append("part")
+
+    usage = _with_fields(F.sort_array(F.flatten(F.collect_list("events"))), _EVENT_FIELDS)
     entry = F.when(F.col("dependency").isNotNull(), F.struct("dependency", "usage"))
-    entries = F.sort_array(F.collect_list(entry)).cast(schemas.DEPENDENCIES)
+    dependencies = F.sort_array(F.collect_list(entry)).cast(schemas.DEPENDENCIES)
+    history = [*document, "dependency"]
     return (
-        _with_part(rows, order, max_events)
-        .repartitionByRange(shuffle_partitions(flat.sparkSession), *document)
-        .groupBy(*document, "dependency")
+        entries.groupBy(sort_prefix(history), *history)
         .agg(F.min("source").alias("source"), usage.alias("usage"))
+        .repartitionByRange(*document)
         .groupBy(*document)
-        .agg(F.min("source").alias("source"), entries.alias("dependencies"))
+        .agg(F.min("source").alias("source"), dependencies.alias("dependencies"))
         .sortWithinPartitions(*document)
         .select(F.col("package").alias("name"), "source", "dependencies")
     )
 
 
-def _with_part(rows: DataFrame, order: Sequence[str], max_events: int) -> DataFrame:
-    """Add which of its package's documents each row goes to, as `part`."""
-    packages = Groups.measure(rows, "package")
-    if packages.largest <= max_events:
-        return rows.withColumn("part", F.lit(0))
+def _in_parts(listed: DataFrame, packages: Groups, max_events: int) -> DataFrame:
+    """Entries of one `event` each, with the `part` of their package's documents they go to."""
     # Equal events all stay, so they are numbered to tell them apart, and stored to stay numbered.
-    copies = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
-    placed = packages.in_order(copies, ["dependency", *order, "copy"], position="position")
-    return placed.select(*rows.columns, F.floor(F.col("position") / max_events).alias("part"))
+    copies = materialize(listed.withColumn("copy", F.monotonically_increasing_id()))
+    placed = packages.in_order(copies, ["dependency", "event", "copy"], position="position")
+    part = F.floor(F.col("position") / max_events)
+    return placed.withColumns({"events": F.array_compact(F.array("event")), "part": part})
+
+
+def _with_fields(events: Column, fields: Sequence[str]) -> Column:
+    """Events with their fields as text, in the given order."""
+    return F.transform(events, lambda e: F.struct(*(e[f].cast("string").alias(f) for f in fields)))

@@ -4,20 +4,22 @@ Text is touched only if it does not parse. What parses is then brought to the pa
 conventions. Every change is named in `repairs`, and nothing is guessed for a file that is cut off.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.functions.arrays import map_of_last
-from depcensus.functions.binding import let
-from depcensus.functions.encoding import to_base64, with_base64_decoded
+from depcensus.functions.encoding import to_base64
 from depcensus.functions.json_values import (
+    STRING_LITERAL,
+    as_string,
     is_object,
+    member,
+    parse_strictly,
     remove_outside_strings,
-    string_at,
-    value_at,
-    with_json_object,
 )
-from depcensus.operators.snapshots import BAD_NAME, DELETED, SECTIONS, is_section, unwrap
+from depcensus.operators.snapshots import BAD_NAME, DELETED, SECTIONS, unwrap
 
 INTACT = "intact"
 HEALED = "healed"
@@ -31,49 +33,52 @@ _TRAILING_COMMA = r",(?=\s*+[}\]])"
 _VERSION_PREFIX = r"^[=v\s]+(?=\d+\.\d+\.\d)"
 # An entry of a section that is written as a list: a name, perhaps followed by a range.
 _LISTED_DEPENDENCY = r"^\s*(@?[^@\s<>=~^]+)[@\s]*(.*)"
+_TRIMMED_STRING = f'(?!" ){STRING_LITERAL}(?<! ")'
+# The compact JSON of a section that declares nothing, or only trimmed names and ranges.
+_TIDY_SECTION = rf"^(?:null|\[]|\{{(?:{_TRIMMED_STRING}:{_TRIMMED_STRING},?)*+}})\z"
 _ANY_VERSION = "*"
 
 
 def heal_manifests(files: DataFrame) -> DataFrame:
     """Each file with its `status` as found, its `outcome` and the `repairs` made.
 
-    `manifest` and `body` are the healed manifest and a snapshot file that holds it. They are the
-    file's own if it is intact, and null if it is beyond repair.
+    For a healed file, `healed_manifest` is the new manifest and `healed_body` a snapshot file
+    that holds it. Both are null for other files.
     """
-    rows = unwrap(files).withColumn("repairs", F.array().cast("array<string>"))
-    rows = _normalise_fields(_recover_text(rows))
+    rows = _with_corrections(_with_document(unwrap(files)))
     outcome = (
         F.when(F.col("status") == DELETED, INTACT)
-        .when((F.col("status") == BAD_NAME) | F.col("members").isNull(), BEYOND_REPAIR)
+        .when((F.col("status") == BAD_NAME) | ~is_object(F.col("document")), BEYOND_REPAIR)
         .when(F.size("repairs") > 0, HEALED)
         .otherwise(INTACT)
     )
-    healed, intact = F.col("outcome") == HEALED, F.col("outcome") == INTACT
-    rows = rows.withColumn("outcome", outcome).withColumn(
-        "manifest", F.when(healed, F.to_json("members")).when(intact, F.col("manifest"))
-    )
-    envelope = _members_of(F.col("envelope"))
-    envelope = _replaced(envelope, "content", to_base64(F.col("manifest").cast("binary")))
-    envelope = _replaced(envelope, "size", F.octet_length("manifest"))
-    return rows.select(
-        "repo",
-        "file_name",
-        "status",
-        "outcome",
-        F.when(healed, F.col("repairs")).otherwise(F.array()).alias("repairs"),
-        "manifest",
-        F.when(healed, F.to_json(envelope)).when(intact, F.col("body")).alias("body"),
-        "landed_at",
+    is_healed, manifest = F.col("outcome") == HEALED, F.col("healed_manifest")
+    content = {"content": to_base64(manifest.cast("binary")), "size": F.octet_length(manifest)}
+    new_manifest = _amended(F.col("document"), F.col("corrections"))
+    new_body = _amended(F.try_parse_json("body"), _filled_members(content))
+    return (
+        rows.withColumn("outcome", outcome)
+        .withColumn("healed_manifest", F.when(is_healed, new_manifest))
+        .select(
+            "repo",
+            "file_name",
+            "status",
+            "outcome",
+            F.when(is_healed, F.col("repairs")).otherwise(F.array()).alias("repairs"),
+            "healed_manifest",
+            F.when(is_healed, new_body).alias("healed_body"),
+            "landed_at",
+        )
     )
 
 
-def _recover_text(rows: DataFrame) -> DataFrame:
-    """Undo damage to the encoding and the syntax, and parse again."""
+def _with_document(rows: DataFrame) -> DataFrame:
+    """Undo damage to the encoding and the syntax, and add the manifest as a variant."""
+    rows = rows.withColumn("repairs", F.array().cast("array<string>"))
     undecoded = F.when(F.col("content").isNull(), F.col("encoded"))
     digits = F.regexp_replace(F.translate(undecoded, "-_", "+/"), "[^A-Za-z0-9+/]", "")
-    padded = F.concat(digits, F.repeat(F.lit("="), F.pmod(-F.length(digits), F.lit(4))))
-    rows = with_base64_decoded(rows.withColumn("padded", padded), "salvaged", F.col("padded"))
-    rows = _repair(rows, "content", "base64", F.col("salvaged"))
+    rows = _repair(rows, "content", "base64", F.try_to_binary(digits, F.lit("base64")))
+    rows = rows.withColumn("manifest", F.try_validate_utf8(F.col("content").cast("string")))
     latin_1 = F.when(F.col("manifest").isNull(), F.decode("content", "ISO-8859-1"))
     rows = _repair(rows, "manifest", "latin_1", latin_1)
 
@@ -86,52 +91,59 @@ def _recover_text(rows: DataFrame) -> DataFrame:
     }
     for name, repaired in text_repairs.items():
         rows = _repair(rows, "manifest", name, F.nullif(repaired, F.col("manifest")))
-    rows = with_json_object(rows, "recovered", broken)
-    return rows.withColumn("fields", F.coalesce("fields", "recovered"))
+    return rows.withColumn("document", parse_strictly(F.col("manifest"), "variant"))
+
+
+def _with_corrections(rows: DataFrame) -> DataFrame:
+    """Add the members of `document` that break a convention, each as it should be written."""
 
+    def text(field: str) -> Column:
+        return as_string(member(F.col("document"), field))
 
-def _normalise_fields(rows: DataFrame) -> DataFrame:
-    """Add the manifest's `members`, with a trimmed name, a bare version and tidy sections."""
-    name, version = string_at("fields", "$.name"), string_at("fields", "$.version")
+    def spelled_out(field: str, long_form: Column) -> Column:
+        return F.when(text(field).isNotNull(), F.to_variant_object(long_form))
+
+    name, version = text("name"), text("version")
+    command = F.substring_index(F.trim(name), "/", -1)
+    repository = F.struct(F.lit("git").alias("type"), text("repository").alias("url"))
     corrections = {
         "name": F.nullif(F.trim(name), name),
         "version": F.nullif(F.trim(F.regexp_replace(version, _VERSION_PREFIX, "")), version),
-        **{section: F.to_variant_object(_corrected_section(section)) for section in SECTIONS},
+        **{section: _corrected_section(member(F.col("document"), section)) for section in SECTIONS},
+        "keywords": spelled_out("keywords", F.split(text("keywords"), r",\s*")),
+        "repository": spelled_out("repository", repository),
+        "bugs": spelled_out("bugs", F.struct(text("bugs").alias("url"))),
+        "bin": spelled_out("bin", F.when(command != "", F.create_map(command, text("bin")))),
+        "man": spelled_out("man", F.array(text("man"))),
     }
-    rows = rows.withColumn("members", _members_of(F.col("fields")))
-    for field, correction in corrections.items():
-        rows = rows.withColumn("correction", correction)
-        corrected = _replaced(F.col("members"), field, F.col("correction"))
-        rows = _repair(rows, "members", field, F.when(F.col("correction").isNotNull(), corrected))
-    return rows
-
-
-def _corrected_section(section: str) -> Column:
-    """A section as a map of trimmed names to trimmed ranges; null if it needs no correction."""
-
-    def version_range(value: Column) -> Column:
-        number = F.when(F.to_json(value).rlike(r"^\d"), F.to_json(value))
-        found = F.coalesce(string_at(value, "$"), string_at(value, "$.version"), number)
-        return F.coalesce(F.trim(found), F.lit(_ANY_VERSION))
-
-    def is_sloppy(entry: Column) -> Column:
-        exact_range = string_at(entry.value, "$").eqNullSafe(version_range(entry.value))
-        return (entry.key != F.trim(entry.key)) | ~exact_range
-
-    def from_list(item: Column) -> Column:
-        name, listed_range = (F.regexp_extract(item, _LISTED_DEPENDENCY, n) for n in (1, 2))
-        stated = F.nullif(F.trim(listed_range), F.lit(""))
-        return _entry(name, F.coalesce(stated, F.lit(_ANY_VERSION)))
-
-    path = f"$.{section}"
-    entries = F.map_entries(_members_of(value_at("fields", path)))
-    tidied = F.transform(entries, lambda old: _entry(F.trim(old.key), version_range(old.value)))
+    rows = rows.withColumn("corrections", _filled_members(corrections))
+    return rows.withColumn("repairs", F.concat("repairs", F.map_keys("corrections")))
+
+
+def _corrected_section(section: Column) -> Column:
+    """A section as an object of trimmed names and ranges; null if it needs no correction."""
+
+    def entry(name: Column, version_range: Column) -> Column:
+        stated = F.coalesce(F.trim(version_range), F.lit(_ANY_VERSION))
+        return F.struct(F.trim(name).alias("key"), stated.alias("value"))
+
+    def of_member(old: Column) -> Column:
+        number = F.when(F.to_json(old.value).rlike(r"^\d"), F.to_json(old.value))
+        nested = as_string(member(old.value, "version"))
+        return entry(old.key, F.coalesce(as_string(old.value), nested, number))
+
+    def of_item(item: Column) -> Column:
+        name, rest = (F.regexp_extract(as_string(item), _LISTED_DEPENDENCY, n) for n in (1, 2))
+        return entry(name, F.when(rest != "", rest))
+
     # Only a list names dependencies. Free text in place of a section, such as "none", does not.
-    items = F.coalesce(F.try_variant_get("fields", path, "array<variant>"), F.array())
-    listed = F.transform(items, lambda item: from_list(string_at(item, "$")))
-    return F.when(~is_section(section), _map_of(listed)).when(
-        is_object("fields", path) & F.exists(entries, is_sloppy), _map_of(tidied)
+    entries = F.coalesce(
+        F.transform(F.map_entries(_members(section)), of_member),
+        F.transform(F.try_variant_get(section, "$", "array<variant>"), of_item),
+        F.array(),
     )
+    versions = map_of_last(F.filter(entries, lambda found: found.key != ""))
+    return F.when(~F.to_json(section).rlike(_TIDY_SECTION), F.to_variant_object(versions))
 
 
 def _repair(rows: DataFrame, column: str, name: str, repaired: Column) -> DataFrame:
@@ -142,20 +154,17 @@ def _repair(rows: DataFrame, column: str, name: str, repaired: Column) -> DataFr
     )
 
 
-def _entry(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
-
-
-def _map_of(entries: Column) -> Column:
-    """A map of the entries that have a name, of which the last of each name counts."""
-    named = F.filter(entries, lambda entry: entry.key != "")
-    return let(named, lambda kept: map_of_last(kept.key, kept.value))
+def _members(json_object: Column) -> Column:
+    return F.try_variant_get(json_object, "$", "map<string,variant>")
 
 
-def _members_of(json_object: Column) -> Column:
-    return F.try_variant_get(json_object, "$", "map<string,variant>")
+def _filled_members(values: Mapping[str, Column]) -> Column:
+    variants = F.array(*(value.cast("variant") for value in values.values()))
+    members = F.map_from_arrays(F.lit(list(values)), variants)
+    return F.map_filter(members, lambda _, value: value.isNotNull())
 
 
-def _replaced(members: Column, key: str, value: Column) -> Column:
-    others = F.map_filter(members, lambda name, _: name != key)
-    return F.map_concat(others, F.create_map(F.lit(key), value.cast("variant")))
+def _amended(json_object: Column, changes: Column) -> Column:
+    """The JSON text of a variant object in which some members are replaced."""
+    kept = F.map_filter(_members(json_object), lambda key, _: ~F.map_contains_key(changes, key))
+    return F.to_json(F.map_concat(kept, changes))

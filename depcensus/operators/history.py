@@ -13,7 +13,14 @@ from depcensus.functions.names import node_key
 from depcensus.operators.as_of import last_per_key, rows_as_of
 from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import Groups, join_skewed
-from depcensus.operators.snapshots import DELETED, FILE_COLUMNS, OK, having_status
+from depcensus.operators.snapshots import (
+    DELETED,
+    FILE_COLUMNS,
+    OK,
+    declared_dependencies,
+    effective_versions,
+    having_status,
+)
 
 NEW = "new"
 UPDATED = "updated"
@@ -43,7 +50,7 @@ def compare_snapshots(
     """
     readable = [OK, DELETED] if deleted_is_empty else [OK]
     repos = Groups.measure(snapshots, "repo")
-    carried = ["status", "dependencies", *_NAMING.values()]
+    carried = ["status", "runtime", "development", *_NAMING.values()]
     # Misnamed files are no commits. They sort last, where they disturb no number or comparison.
     rows = snapshots.withColumn("misnamed", F.col("commit_id").isNull())
     order = ["misnamed", *COMMIT_ORDER]
@@ -116,15 +123,16 @@ def package_renames(snapshots: DataFrame) -> DataFrame:
 
 def known_states(snapshots: DataFrame) -> DataFrame:
     """The snapshots that tell what a repository depends on: usable and deleted manifests."""
-    return having_status(snapshots, OK, DELETED).select(*FILE_COLUMNS, "dependencies")
+    return having_status(snapshots, OK, DELETED).select(*FILE_COLUMNS, "runtime", "development")
 
 
 def dependencies_as_of(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each repository's dependency list at 00:00 of each day, passing over broken files."""
+    current = rows_as_of(known_states(snapshots), ["repo"], COMMIT_ORDER, days)
     return (
-        rows_as_of(known_states(snapshots), ["repo"], COMMIT_ORDER, days)
-        .select("*", F.explode("dependencies").alias("dependency", "declaration"))
-        .select("as_of", "repo", "dependency", "declaration.*", "commit_time", "commit_id")
+        declared_dependencies(current, "as_of", "repo")
+        .where("effective")
+        .select("as_of", "repo", "dependency", "version", "section", "commit_time", "commit_id")
     )
 
 
@@ -137,7 +145,8 @@ def replay_differences(events: DataFrame, snapshots: DataFrame) -> DataFrame:
         .select(*keys, F.struct("version").alias("replayed"))
     )
     newest = last_per_key(having_status(snapshots, OK), ["repo"], COMMIT_ORDER)
-    actual = newest.select("repo", F.explode("dependencies").alias("dependency", "actual"))
+    declared = newest.select("repo", F.explode(effective_versions()).alias("dependency", "version"))
+    actual = declared.select(*keys, F.struct("version").alias("actual"))
     problem = (
         F.when(F.col("replayed").isNull(), "missing")
         .when(F.col("actual").isNull(), "extra")
@@ -158,6 +167,11 @@ def replay_differences(events: DataFrame, snapshots: DataFrame) -> DataFrame:
 def _comparisons(pairs: DataFrame) -> DataFrame:
     """Reduce each snapshot and the one before it (`previous_*`) to what differs between them."""
 
+    def declarations(prefix: str) -> Column:
+        # The struct tells a name without a version from a name that is absent.
+        versions = F.coalesce(effective_versions(prefix), F.create_map())
+        return F.transform_values(versions, lambda _, version: F.struct(version.alias("version")))
+
     def change(_: Column, old: Column, new: Column) -> Column:
         event = (
             F.when(old.isNull(), NEW)
@@ -166,10 +180,13 @@ def _comparisons(pairs: DataFrame) -> DataFrame:
         )
         return F.struct(event.alias("event"), F.coalesce(new, old).version.alias("version"))
 
-    before, after = F.coalesce("previous_dependencies", F.create_map()), F.col("dependencies")
-    changes = F.map_filter(F.map_zip_with(before, after, change), lambda _, c: c.event.isNotNull())
+    def is_untouched(section: str) -> Column:
+        return F.map_entries(f"previous_{section}").eqNullSafe(F.map_entries(section))
+
+    by_name = F.map_zip_with(declarations("previous_"), declarations(""), change)
+    changes = F.map_filter(by_name, lambda _, found: found.event.isNotNull())
     # Most commits leave the dependencies alone, which is much cheaper to see than to diff.
-    differs = F.col("usable") & (F.map_entries(before) != F.map_entries(after))
+    differs = F.col("usable") & ~(is_untouched("runtime") & is_untouched("development"))
     naming = (F.coalesce(f"previous_{c}", c).alias(field) for field, c in _NAMING.items())
     return pairs.select(
         *FILE_COLUMNS,

@@ -150,8 +150,10 @@ def _is_usable(event: Column) -> Column:
 
 def _lasting_events(events: DataFrame, histories: Groups) -> DataFrame:
     """The last event of each second of a history, with the next event's time as `valid_to`."""
+    # Repeats last no time and drop out by themselves, but a mass of them could not be sliced.
+    events = events if histories.is_hot is None else events.distinct()
     return (
-        histories.in_order(events, EVENT_ORDER, previous=["time"], descending=True, distinct=True)
+        histories.in_order(events, EVENT_ORDER, previous=["time"], descending=True)
         .withColumnRenamed("previous_time", "valid_to")
         .where(~F.col("valid_to").eqNullSafe(F.col("time")))
     )

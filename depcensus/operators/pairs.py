@@ -23,19 +23,22 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], at_least: int = 2) ->
     return join_skewed(rows, sizes.where(F.col("group_size") >= at_least), keys)
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """A many-to-many join of two sides that both carry their group's `group_size`.
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *member: str
+) -> DataFrame:
+    """A join whose output dwarfs its input. Both sides carry their group's `group_size`.
 
-    The left side of a group is split by `member` into tiles, and each tile meets the whole right
-    side in a task of its own. Adaptive execution cannot do this: it sees a join's small input,
-    not its large output.
+    The left side of a group is split by the `member` columns into tiles, and each tile meets the
+    whole right side in a task of its own. Adaptive execution cannot do this: it sees a join's
+    small input, not its large output.
     """
     tiles = F.ceil(F.col("group_size") / TILE)
-    split = left.withColumn("_tile", F.pmod(F.xxhash64(member), tiles))
+    split = left.withColumn("_tile", F.pmod(F.xxhash64(*member), tiles))
     copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     on = [*keys, "_tile"]
     tasks = shuffle_partitions(left.sparkSession)
-    return split.repartition(tasks, *on).join(copied, on).drop("_tile", "group_size")
+    split, copied = (side.repartition(tasks, *on) for side in (split, copied))
+    return split.join(copied, on).drop("_tile", "group_size")
 
 
 def shared_users(links: DataFrame, at_least: int) -> DataFrame:

@@ -78,14 +78,18 @@ class Groups:
             rows = rows.distinct() if distinct else rows
             rows = self._sliced(rows, order, descending)
             pieces.append("_slice")
-        elif distinct:
-            rows = rows.repartition(*pieces).distinct()
+        placed = rows.repartition(*pieces)
+        if distinct and self.is_hot is None:
+            placed = placed.distinct()
 
         direction = F.desc if descending else F.asc
-        window = Window.partitionBy(*pieces).orderBy(*map(direction, order))
-        ordered = rows.withColumns({f"previous_{c}": F.lag(c).over(window) for c in previous})
+        window = Window.partitionBy("_prefix", *pieces).orderBy(*map(direction, order))
+        ordered = placed.withColumn("_prefix", sort_prefix(pieces)).withColumns(
+            {f"previous_{c}": F.lag(c).over(window) for c in previous}
+        )
         if position:
             ordered = ordered.withColumn(position, F.row_number().over(window).cast("bigint") - 1)
+        ordered = ordered.drop("_prefix")
         if self.is_hot is None:
             return ordered
 
@@ -133,6 +137,11 @@ class Groups:
         )
 
 
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A number to group by ahead of text keys, so that a sort seldom compares the text itself."""
+    return F.xxhash64(*keys)
+
+
 def join_skewed(
     facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

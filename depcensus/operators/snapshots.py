@@ -4,19 +4,23 @@ A snapshot is the state of a repository's manifest at one commit: a JSON envelop
 is the manifest in base64, in a file whose name holds the commit's time and id.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.functions.arrays import map_of_last
-from depcensus.functions.encoding import to_base64, with_base64_decoded
+from depcensus.functions.arrays import merge_maps
+from depcensus.functions.binding import let
+from depcensus.functions.encoding import from_base64, to_base64
 from depcensus.functions.file_names import snapshot_commit, snapshot_time
 from depcensus.functions.json_layout import pretty_json
 from depcensus.functions.json_values import (
-    integer_at,
+    allow_repeated_keys,
+    as_integer,
+    as_string,
     is_object,
-    string_at,
-    value_at,
-    with_json_object,
+    json_fields,
+    member,
 )
 from depcensus.functions.names import UNKNOWN
 from depcensus.operators.layout import computed_once
@@ -36,6 +40,8 @@ UNREADABLE_URL = "failed-to-parse-url"
 
 FILE_COLUMNS = ("repo", "file_name", "commit_time", "commit_id")
 
+_VERSIONS = "map<string,string>"
+
 
 def with_commit(files: DataFrame) -> DataFrame:
     """Add `commit_time` and `commit_id` from the file name; both are null for a bad name."""
@@ -44,35 +50,35 @@ def with_commit(files: DataFrame) -> DataFrame:
     )
 
 
-def unwrap(files: DataFrame) -> DataFrame:
+def unwrap(files: DataFrame, *envelope_fields: str) -> DataFrame:
     """Add every layer of a file, each null if the layer around it is broken, and its `status`.
 
-    The layers are `envelope` (variant), `content` (bytes), `manifest` (text) and `fields`
-    (variant). The status names the outermost defect, or is 'ok'.
+    The layers are `envelope` (the fields asked for, as variants), `encoded` (text), `content`
+    (bytes), `manifest` (text) and `fields` (name, version and sections). The status names the
+    outermost defect, or is 'ok'.
     """
-    rows = with_json_object(with_commit(files), "envelope", F.col("body"))
-    rows = rows.withColumn("encoded", string_at("envelope", "$.content"))
-    rows = with_base64_decoded(rows, "content", F.col("encoded"))
-    rows = rows.withColumn("manifest", F.try_validate_utf8(F.col("content").cast("string")))
-    rows = with_json_object(rows, "fields", F.col("manifest"))
+    allow_repeated_keys(files.sparkSession)
+    body, fields = F.col("body"), F.col("fields")
     status = (
         F.when(F.col("commit_id").isNull(), BAD_NAME)
-        .when(F.col("body") == "", "empty")
-        .when(F.col("body") == DELETED_BODY, DELETED)
+        .when(body == "", "empty")
+        .when(body == DELETED_BODY, DELETED)
         .when(F.col("encoded").isNull(), "bad_envelope")
         .when(F.col("content").isNull(), "bad_base64")
-        .when(F.col("fields").isNull(), "bad_json")
-        .when(is_section(RUNTIME) & is_section(DEVELOPMENT), OK)
-        .otherwise(BAD_SHAPE)
+        .when(fields.isNull(), "bad_json")
+        .when(fields[RUNTIME].isNull() | fields[DEVELOPMENT].isNull(), BAD_SHAPE)
+        .otherwise(OK)
+    )
+    url = F.coalesce(as_string(F.col("envelope.url")), F.lit(UNREADABLE_URL))
+    return (
+        with_commit(files)
+        .withColumn("envelope", json_fields(body, "content", "url", *envelope_fields))
+        .withColumns({"encoded": as_string(F.col("envelope.content")), "url": url})
+        .withColumn("content", from_base64(F.col("encoded")))
+        .withColumn("manifest", F.try_validate_utf8(F.col("content").cast("string")))
+        .withColumn("fields", _manifest_fields(F.col("manifest")))
+        .withColumn("status", status)
     )
-    url = F.coalesce(string_at("envelope", "$.url"), F.lit(UNREADABLE_URL))
-    return rows.withColumns({"status": status, "url": url})
-
-
-def is_section(section: str) -> Column:
-    """Whether a section of `fields` is an object, or an accepted way to declare nothing."""
-    text = F.coalesce(F.to_json(value_at("fields", f"$.{section}")), F.lit("null"))
-    return is_object("fields", f"$.{section}") | text.isin("null", "[]")
 
 
 def having_status(snapshots: DataFrame, *statuses: str) -> DataFrame:
@@ -83,21 +89,31 @@ def having_status(snapshots: DataFrame, *statuses: str) -> DataFrame:
 def parse_snapshots(files: DataFrame) -> DataFrame:
     """One compact row per file: all that the history of a repository is built from.
 
-    `dependencies` maps each declared name to the (version, section) that counts, a runtime
-    declaration winning over a development one. It is empty unless the file is ok.
+    `runtime` and `development` map the names in those sections to their versions. They are empty
+    unless the file is ok, and only the other files keep their `url`, for the quarantine.
     """
-    declared = F.when(F.col("status") == OK, _declarations(DEVELOPMENT, RUNTIME))
-    return _with_sections(unwrap(files)).select(
+
+    def declared(section: str) -> Column:
+        versions = F.when(F.col("status") == OK, F.col("fields")[section])
+        return merge_maps(versions.otherwise(F.create_map()))
+
+    return unwrap(files, "source").select(
         *FILE_COLUMNS,
         "landed_at",
         "status",
-        "url",
-        F.coalesce(string_at("fields", "$.name"), F.lit(UNKNOWN)).alias("package"),
-        F.coalesce(string_at("envelope", "$.source"), F.lit(UNKNOWN)).alias("source"),
-        declared.otherwise(F.create_map()).alias("dependencies"),
+        F.when(F.col("status") != OK, F.col("url")).alias("url"),
+        F.coalesce("fields.name", F.lit(UNKNOWN)).alias("package"),
+        F.coalesce(as_string(F.col("envelope.source")), F.lit(UNKNOWN)).alias("source"),
+        declared(RUNTIME).alias("runtime"),
+        declared(DEVELOPMENT).alias("development"),
     )
 
 
+def effective_versions(prefix: str = "") -> Column:
+    """Each name of a parsed snapshot with the version that counts: runtime over development."""
+    return merge_maps(F.col(f"{prefix}development"), F.col(f"{prefix}runtime"))
+
+
 def validate_snapshots(files: DataFrame) -> DataFrame:
     """Each file with its commit, its status and the url it came from."""
     return computed_once(unwrap(files).select(*FILE_COLUMNS, "status", "url"), "status")
@@ -111,16 +127,16 @@ def unusable(snapshots: DataFrame) -> DataFrame:
 
 def decode_envelopes(files: DataFrame) -> DataFrame:
     """Each readable manifest as text, next to the typed fields of its envelope."""
-    return having_status(unwrap(files), OK, BAD_SHAPE).select(
+    return having_status(unwrap(files, "sha", "size", "meta"), OK, BAD_SHAPE).select(
         "repo",
         "file_name",
-        string_at("envelope", "$.sha").alias("blob_sha"),
-        integer_at("envelope", "$.size").alias("declared_size"),
-        string_at("envelope", "$.meta.etag").alias("etag"),
+        as_string(F.col("envelope.sha")).alias("blob_sha"),
+        as_integer(F.col("envelope.size")).alias("declared_size"),
+        as_string(member(F.col("envelope.meta"), "etag")).alias("etag"),
         F.octet_length("content").cast("bigint").alias("decoded_bytes"),
         "manifest",
-        string_at("fields", "$.name").alias("manifest_name"),
-        string_at("fields", "$.version").alias("manifest_version"),
+        F.col("fields.name").alias("manifest_name"),
+        F.col("fields.version").alias("manifest_version"),
         F.size(F.array_distinct(F.json_object_keys("manifest"))).alias("field_count"),
     )
 
@@ -135,16 +151,16 @@ def encode_manifests(files: DataFrame) -> DataFrame:
     )
 
 
-def declared_dependencies(files: DataFrame) -> DataFrame:
-    """One row per usable file, section and dependency; overridden ones are not `effective`."""
-    winner_first = F.map_zip_with(*SECTIONS, lambda _, a, b: F.array_compact(F.array(a, b)))
+def declared_dependencies(snapshots: DataFrame, *keys: str) -> DataFrame:
+    """One row per parsed snapshot (named by `keys`), section and dependency.
+
+    A development declaration is not `effective` if the name is also declared for runtime.
+    """
     return (
-        _sections_of_usable(files)
-        .select(*FILE_COLUMNS, F.explode(winner_first).alias("dependency", "declarations"))
+        snapshots.select("*", F.explode(_declarations()).alias("dependency", "declarations"))
         .select("*", F.posexplode("declarations").alias("precedence", "declaration"))
         .select(
-            "repo",
-            "file_name",
+            *keys,
             "declaration.section",
             "dependency",
             "declaration.version",
@@ -155,54 +171,66 @@ def declared_dependencies(files: DataFrame) -> DataFrame:
     )
 
 
-def dependency_counts(files: DataFrame) -> DataFrame:
+def dependency_counts(snapshots: DataFrame) -> DataFrame:
     """How many names each usable manifest declares per section, in both, and in either."""
 
-    def in_conflict(_: Column, runtime: Column, development: Column) -> Column:
-        in_both = runtime.isNotNull() & development.isNotNull()
-        return in_both & ~runtime.version.eqNullSafe(development.version)
+    def in_conflict(declarations: Column) -> Column:
+        return F.size(F.array_distinct(declarations.version)) > 1
 
-    runtime, development, either = F.size(RUNTIME), F.size(DEVELOPMENT), F.size("conflicts")
+    runtime, development, either = F.size("runtime"), F.size("development"), F.size("by_name")
     return (
-        _sections_of_usable(files)
-        .withColumn("conflicts", F.map_values(F.map_zip_with(*SECTIONS, in_conflict)))
+        having_status(snapshots, OK)
+        .withColumn("by_name", F.map_values(_declarations()))
         .select(
             "repo",
             "file_name",
             runtime.alias("runtime_count"),
             development.alias("dev_count"),
             (runtime + development - either).alias("shared_count"),
-            F.size(F.array_remove("conflicts", False)).alias("conflict_count"),
+            F.size(F.filter("by_name", in_conflict)).alias("conflict_count"),
             either.alias("distinct_count"),
         )
     )
 
 
-def _with_sections(unwrapped: DataFrame) -> DataFrame:
-    """Add a column per section that maps its names to their versions, repeated names included.
+def _declarations() -> Column:
+    """Map each name of a parsed snapshot to its (section, version) pairs, the winner first."""
 
-    The versions are read from the text, since a variant would respell numbers and reorder objects.
-    """
-    schema = ", ".join(f"{section} map<string,string>" for section in SECTIONS)
-    members = {
-        section: F.when(is_object("fields", f"$.{section}"), F.col("sections")[section])
-        for section in SECTIONS
-    }
-    return unwrapped.withColumn("sections", F.from_json("manifest", schema)).withColumns(
-        {section: F.coalesce(found, F.create_map()) for section, found in members.items()}
+    def tagged(column: str, section: str) -> Column:
+        tag = F.lit(section).alias("section")
+        return F.transform_values(column, lambda _, v: F.struct(tag, v.alias("version")))
+
+    return F.map_zip_with(
+        tagged("runtime", RUNTIME),
+        tagged("development", DEVELOPMENT),
+        lambda _, runtime, development: F.array_compact(F.array(runtime, development)),
     )
 
 
-def _declarations(*sections: str) -> Column:
-    """Map each name in some section columns to its last (version, section)."""
-    origins = (F.array_repeat(F.lit(section), F.size(section)) for section in sections)
-    declarations = F.arrays_zip(
-        F.concat(*map(F.map_values, sections)).alias("version"), F.concat(*origins).alias("section")
-    )
-    return map_of_last(F.concat(*map(F.map_keys, sections)), declarations)
+def _manifest_fields(manifest: Column) -> Column:
+    """The name, version and sections of a manifest; null unless it is one JSON object.
+
+    A section maps names, repeated ones too, to versions; it is null if it has a wrong shape.
+    Nearly every manifest is read in one pass. The rest are read again, to see what they hold.
+    """
+
+    def fields(found: Column, versions: Callable[[str], Column]) -> Column:
+        texts = (as_string(found[name]).alias(name) for name in ("name", "version"))
+        sections = (versions(section).alias(section) for section in SECTIONS)
+        return F.when(found.isNotNull(), F.struct(*texts, *sections))
+
+    def of_regular(found: Column) -> Column:
+        return fields(found, lambda section: F.coalesce(found[section], F.create_map()))
+
+    def of_irregular(found: Column) -> Column:
+        def versions(section: str) -> Column:
+            # These come from the text, since a variant would respell numbers and reorder objects.
+            listed = F.from_json(manifest, f"{section} {_VERSIONS}")[section]
+            is_blank = F.coalesce(F.to_json(found[section]), F.lit("null")).isin("null", "[]")
+            return F.when(is_object(found[section]), listed).when(is_blank, F.create_map())
 
+        return fields(found, versions)
 
-def _sections_of_usable(files: DataFrame) -> DataFrame:
-    """The usable files, with a column per section that maps each name to its declaration."""
-    rows = _with_sections(having_status(unwrap(files), OK))
-    return rows.withColumns({section: _declarations(section) for section in SECTIONS})
+    regular = json_fields(manifest, "name", "version", **dict.fromkeys(SECTIONS, _VERSIONS))
+    irregular = json_fields(manifest, "name", "version", *SECTIONS)
+    return F.coalesce(let(regular, of_regular), let(irregular, of_irregular))

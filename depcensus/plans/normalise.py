@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from depcensus.operators import documents, healing, history, snapshots
 from depcensus.operators.layout import spread
 from depcensus.sinks.files import write_documents, write_quarantine, write_table
-from depcensus.storage import materialize
+from depcensus.storage import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +37,13 @@ def normalise(
     commit changed, which is a small fraction of their size.
     """
     parsed = snapshots.parse_snapshots(spread(files))
-    compared = materialize(
+    compared, measured = materialize_measured(
         history.compare_snapshots(
             materialize(parsed) if bridge_gaps else parsed,
             bridge_gaps=bridge_gaps,
             deleted_is_empty=deleted_is_empty,
-        )
+        ),
+        repositories=F.count_if(F.col("snapshot_no") == 0),
     )
     built = documents.build_documents(
         history.dependency_events(compared), history.package_names(compared), max_events
@@ -51,9 +52,8 @@ def normalise(
     if output:
         quarantine = write_quarantine(quarantine, output)
         built = write_documents(built, output)
-    repositories = compared.where(F.col("snapshot_no") == 0).count()
-    log.info("read the snapshots of %d repositories", repositories)
-    return Normalised(built, quarantine, repositories)
+    log.info("read the snapshots of %d repositories", measured["repositories"])
+    return Normalised(built, quarantine, measured["repositories"])
 
 
 def validate(files: DataFrame, output: str) -> DataFrame:
@@ -64,16 +64,15 @@ def validate(files: DataFrame, output: str) -> DataFrame:
 
 
 def heal(files: DataFrame, output: str) -> DataFrame:
-    """Write repaired copies to `<output>/healed` as snapshot rows, and quarantine hopeless files.
+    """Write repaired copies as snapshots to `<output>/healed.parquet`; quarantine hopeless files.
 
     Returns what happened to each file.
     """
-    outcome = F.col("outcome")
-    is_healed = outcome == healing.HEALED
-    only_healed = {name: F.when(is_healed, F.col(name)) for name in ("manifest", "body")}
-    results = materialize(healing.heal_manifests(spread(files)).withColumns(only_healed))
-    copies = results.where(is_healed).select("repo", "file_name", "body", "landed_at")
-    write_table(copies, output, "healed")
-    hopeless = results.where(outcome == healing.BEYOND_REPAIR)
+    results = materialize(healing.heal_manifests(spread(files)))
+    copies = results.where(F.col("outcome") == healing.HEALED).select(
+        "repo", "file_name", F.col("healed_body").alias("body"), "landed_at"
+    )
+    write_table(copies, output, "healed.parquet")
+    hopeless = results.where(F.col("outcome") == healing.BEYOND_REPAIR)
     write_quarantine(hopeless.select("repo", "file_name", "status"), output)
-    return results.drop("body", "landed_at").withColumnRenamed("manifest", "healed_manifest")
+    return results.drop("healed_body", "landed_at")

@@ -33,9 +33,10 @@ def heal_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runtime and development dependencies of each manifest, marking which one wins."""
-    return snapshots.declared_dependencies(inputs.snapshot_files(spark, data_dir))
+    parsed = inputs.parsed_snapshots(spark, data_dir)
+    return snapshots.declared_dependencies(parsed, "repo", "file_name")
 
 
 def manifest_dependency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each manifest's dependencies per section, and those that both sections declare."""
-    return snapshots.dependency_counts(inputs.snapshot_files(spark, data_dir))
+    return snapshots.dependency_counts(inputs.parsed_snapshots(spark, data_dir))

@@ -31,16 +31,16 @@ def recommend_dependencies(
 ) -> DataFrame:
     """Suggest ten further libraries to each package, and mark those it adopted later."""
     known, later = (inputs.links(spark, data_dir, as_of) for as_of in (training_day, day))
-    suggestions, measured = materialize_measured(
-        recommend.mark_adopted(recommend.recommend(known), later), adopted=F.count_if("adopted")
-    )
-    baseline = recommend.mark_adopted(recommend.recommend_popular(known), later)
-    log.info(
-        "adopted suggestions: %d of the model, %d of the popularity baseline",
-        measured["adopted"],
-        baseline.where("adopted").count(),
-    )
-    return suggestions
+
+    def scored(name: str, suggestions: DataFrame) -> DataFrame:
+        marked, measured = materialize_measured(
+            recommend.mark_adopted(suggestions, later), adopted=F.count_if("adopted")
+        )
+        log.info("%d suggestions of the %s were adopted", measured["adopted"], name)
+        return marked
+
+    popular = scored("popularity baseline", recommend.recommend_popular(known))
+    return scored("model", recommend.recommend(known, popular))
 
 
 def predict_dependency_removal(

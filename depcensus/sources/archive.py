@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depcensus import schemas
+from depcensus.session import shuffle_partitions, temporary_settings
 
 # Spark's default format would cut timestamps to milliseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
 
 # An hour is a downloaded file of that name, or a published folder `file_name=<name>` of parts.
-_HOUR_NAME = r"(?:/file_name=([^/]+)/[^/]+|/([^/]+))\z"
+_HOUR_FOLDER = "/file_name="
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_archive(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
@@ -18,5 +21,10 @@ def read_archive(spark: SparkSession, folder: str, *, streaming: bool = False) -
     lines = reader.schema(schemas.ARCHIVE_LINE).options(
         recursiveFileLookup=True, timestampNTZFormat=TIMESTAMP_FORMAT
     )
-    names = (F.regexp_extract("_metadata.file_path", _HOUR_NAME, group) for group in (1, 2))
-    return lines.json(folder).withColumn("file_name", F.concat(*names))
+    # Left alone, Spark starts one task to list each hour's folder.
+    with temporary_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
+        scan = lines.json(folder)
+    path = F.col("_metadata.file_path")
+    published = F.substring_index(F.substring_index(path, _HOUR_FOLDER, -1), "/", 1)
+    name = F.when(path.contains(_HOUR_FOLDER), published).otherwise(F.col("_metadata.file_name"))
+    return scan.withColumn("file_name", name)

@@ -16,24 +16,24 @@ def read_snapshot_folder(
 ) -> DataFrame:
     """Read whole files as rows of the snapshot table: repo, file_name, body and landed_at.
 
-    Spark's readers skip files of no bytes, but such a file is a commit and breaks its history.
-    They are restored from the scan's own list of paths, with a null `landed_at`.
+    A plan that needs no `body` opens no file. Spark's readers skip files of no bytes, but such a
+    file is a commit and breaks its history. They are restored from the scan's own list of paths,
+    with a null `landed_at`.
     """
-    scan = spark.read.text(source + pattern, wholetext=True)
+    scan = spark.read.format("binaryFile").load(source + pattern)
+    files = _as_rows(scan, "content")
     listed = spark.createDataFrame(pd.DataFrame({"uri": scan.inputFiles()}), "uri string")
-    # Without its content column, the binary reader opens no file.
-    not_empty = spark.read.format("binaryFile").load(source + pattern)
     empty = listed.select(*_place("uri"), F.lit("").alias("body")).join(
-        not_empty.select(*_place("_metadata.file_path")), ["repo", "file_name"], "left_anti"
+        files, ["repo", "file_name"], "left_anti"
     )
-    return _as_rows(scan).unionByName(empty, allowMissingColumns=True)
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_snapshot_folder(
     spark: SparkSession, source: str, pattern: str = SNAPSHOT_PATTERN
 ) -> DataFrame:
     """The files that land in a folder, as a stream. Files of no bytes do not appear in it."""
-    return _as_rows(spark.readStream.text(source + pattern, wholetext=True))
+    return _as_rows(spark.readStream.text(source + pattern, wholetext=True), "value")
 
 
 def read_metadata_folder(spark: SparkSession, source: str) -> DataFrame:
@@ -41,10 +41,11 @@ def read_metadata_folder(spark: SparkSession, source: str) -> DataFrame:
     return read_snapshot_folder(spark, source, METADATA_PATTERN).drop("file_name")
 
 
-def _as_rows(scan: DataFrame) -> DataFrame:
-    landed_at = in_utc(F.col("_metadata.file_modification_time"))
+def _as_rows(scan: DataFrame, content: str) -> DataFrame:
     return scan.select(
-        *_place("_metadata.file_path"), F.col("value").alias("body"), landed_at.alias("landed_at")
+        *_place("_metadata.file_path"),
+        F.col(content).cast("string").alias("body"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from depcensus import schemas
 from depcensus.functions.binding import let
 from depcensus.functions.encoding import WHITE_SPACE
-from depcensus.functions.json_values import STRICT_OPTIONS, STRING_LITERAL
+from depcensus.functions.json_values import STRING_LITERAL, parse_strictly
 from depcensus.operators.layout import computed_once
 
 DOCUMENT_PATTERN = "/part-*"
@@ -63,23 +63,8 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 
 
 def _documents_in(value: Column) -> Column:
-    """The documents of one top-level value; null unless it is a document or an array of them.
-
-    The value is parsed inside an array that ends with the value's hash, which is found in its
-    place only if nothing follows the value.
-    """
-    as_array = F.when(value.rlike(r"^\s*+\["), value).otherwise(F.format_string("[%s]", value))
-    seal = F.xxhash64(value)
-    sealed = F.from_json(
-        F.format_string('{"pair":[{"documents":%s},{"seal":%d}]}', as_array, seal),
-        f"pair array<struct<documents:array<struct<{schemas.PACKAGE_DOC}>>,seal:bigint>>, bad string",
-        {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "bad"},
-    )
-
-    def unseal(parsed: Column) -> Column:
-        documents = F.get(parsed.pair, 0).documents
-        whole = parsed.bad.isNull() & (F.get(parsed.pair, 1).seal == seal)
-        counted = value.rlike(r"^\s*+\[") | (F.size(documents) == 1)
-        return F.when(whole & counted & F.forall(documents, F.isnotnull), documents)
-
-    return let(sealed, unseal)
+    """The documents of one top-level value; null unless it is a document or an array of them."""
+    document = f"struct<{schemas.PACKAGE_DOC}>"
+    several = F.when(value.rlike(r"^\s*+\["), parse_strictly(value, f"array<{document}>"))
+    documents = several.otherwise(F.array(parse_strictly(value, document)))
+    return let(documents, lambda found: F.when(F.forall(found, F.isnotnull), found))

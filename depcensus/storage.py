@@ -118,7 +118,7 @@ def read_marker(spark: SparkSession, location: str) -> str:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

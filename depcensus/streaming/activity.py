@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.dates import hour_start, seconds_between
 from depcensus.functions.file_names import snapshot_commit
-from depcensus.functions.json_values import string_at, with_json_object
+from depcensus.functions.json_values import as_string, json_fields
 from depcensus.functions.names import UNKNOWN, request_label
 from depcensus.operators import activity
 from depcensus.operators.crawl import watch_list
@@ -152,9 +152,10 @@ class PushLandingLag(StreamJob):
         )
 
     def prepare(self, lines: DataFrame, files: DataFrame) -> DataFrame:
-        pushed = with_json_object(activity.pushes(lines), "details", F.col("payload")).select(
+        details = json_fields(F.col("payload"), "head")
+        pushed = activity.pushes(lines.withColumn("head", details["head"])).select(
             "repo_key",
-            string_at("details", "$.head").alias("commit_id"),
+            as_string(F.col("head")).alias("commit_id"),
             "event_id",
             F.col("created_at").alias("pushed_at"),
         )

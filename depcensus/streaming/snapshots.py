@@ -12,7 +12,8 @@ from depcensus.storage import materialize
 from depcensus.streaming.base import StreamJob
 
 _FILE = "repo string, file_name string, commit_time bigint, commit_id string"
-_DECLARED = "dependencies map<string,struct<version:string,section:string>>"
+_DECLARED = "runtime map<string,string>, development map<string,string>"
+_LISTED = "array<struct<name:string,version:string>>"
 
 
 class SnapshotIngest(StreamJob):
@@ -22,8 +23,7 @@ class SnapshotIngest(StreamJob):
         super().__init__(folder)
         self.manifests = AppendTable(
             f"{folder}/manifests",
-            f"{_FILE}, landed_at timestamp_ntz, manifest_name string, "
-            "dependencies array<struct<name:string,version:string>>",
+            f"{_FILE}, landed_at timestamp_ntz, manifest_name string, dependencies {_LISTED}",
         )
         self.quarantine = AppendTable(
             f"{folder}/quarantine", "repo string, file_name string, status string, url string"
@@ -33,10 +33,7 @@ class SnapshotIngest(StreamJob):
         return snapshots.parse_snapshots(files)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        listed = F.transform(
-            F.map_entries("dependencies"),
-            lambda entry: F.struct(entry.key.alias("name"), entry.value.version.alias("version")),
-        )
+        listed = F.map_entries(snapshots.effective_versions()).cast(_LISTED)
         manifests = batch.where(F.col("status") == snapshots.OK).select(
             *snapshots.FILE_COLUMNS,
             "landed_at",
@@ -96,7 +93,8 @@ class LiveUsage(StreamJob):
         self.counts = KeyedTable(f"{folder}/counts", "library string, repo_count bigint", ["library"])
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        libraries = F.array_distinct(F.transform(F.map_keys("dependencies"), node_key))
+        names = F.concat(F.map_keys("runtime"), F.map_keys("development"))
+        libraries = F.array_distinct(F.transform(names, node_key))
         states = history.known_states(snapshots.parse_snapshots(files))
         return states.select(*snapshots.FILE_COLUMNS, libraries.alias("libraries"))
 
