@@ -92,7 +92,7 @@ def run_backfill(spark: SparkSession, args: Args) -> None:
 def run_chain(spark: SparkSession, args: Args) -> None:
     """Go from snapshots to the usage table; without a source, restart from the documents."""
     files = inputs.snapshot_files(spark, args.source, args.pattern) if args.source else None
-    table = UsageTable(spark, args.table, args.location, ["usage_count", "dependents"])
+    table = _usage_table(spark, args)
     print(ingest.run_chain(files, args.output, table, args.start_day, args.days))
 
 
@@ -172,6 +172,8 @@ def run_stream(spark: SparkSession, args: Args) -> None:
         job = job_class(args.output)
     streams = [inputs.arrivals(spark, _required(args, table), table) for table in tables]
     job.start(*streams, interval=args.interval).awaitTermination()
+    if args.export:
+        write_table(job.read(spark), args.output, "current.parquet")
 
 
 def run_query(spark: SparkSession, args: Args) -> None:
@@ -189,7 +191,7 @@ def run_query(spark: SparkSession, args: Args) -> None:
 
 
 def _usage_table(spark: SparkSession, args: Args) -> UsageTable:
-    return UsageTable(spark, args.table, args.location)
+    return UsageTable(spark, args.table, args.location, args.dependents)
 
 
 def _database(spark: SparkSession, args: Args) -> UsageDatabase | None:

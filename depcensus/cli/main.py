@@ -116,7 +116,11 @@ def _usage_commands(add: AddCommand) -> None:
     stream.add_argument("--snapshot-files", help=_LANDING)
     stream.add_argument("--activity-events", help="an archive folder, or its table (*.parquet)")
     stream.add_argument("--package-docs", help="a folder in which Parquet documents arrive")
-    stream.add_argument("--interval", help="keep running, looking e.g. every '1 minute'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--interval", help="keep running, looking e.g. every '1 minute'")
+    ending.add_argument(
+        "--export", action="store_true", help="at the end, write the result to current.parquet"
+    )
     _watch_list_options(stream, required=False)
     _day_options(stream, days=3)
 
@@ -154,6 +158,9 @@ def _watch_list_options(command: ArgumentParser, required: bool) -> None:
 def _table_options(command: ArgumentParser) -> None:
     command.add_argument("--table", default="package_usage", help="its name in the catalog")
     command.add_argument("--location", help="its folder; needed if the catalog does not last")
+    command.add_argument(
+        "--dependents", action="store_true", help="it also counts distinct dependent packages"
+    )
 
 
 def _day_options(command: ArgumentParser, days: int) -> None:

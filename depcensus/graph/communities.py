@@ -6,6 +6,7 @@ become the nodes of a smaller graph, and so on while modularity still rises.
 """
 
 import logging
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from depcensus.graph.components import connected_components, name_groups
 from depcensus.operators.skew import join_skewed
 from depcensus.operators.vertices import ENDS, with_vertex_column
-from depcensus.storage import materialize
+from depcensus.storage import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -24,81 +25,101 @@ _LEAST_GAIN = 0.02
 _PERCENT_MOVING = 60
 
 
+@dataclass(frozen=True)
+class _Level:
+    """A weighted graph, and the modularity it has if each node is a community.
+
+    `arcs` hold every edge in both directions, with the `degree` of their source.
+    """
+
+    nodes: DataFrame
+    arcs: DataFrame
+    volume: int
+    modularity: float
+
+    @classmethod
+    def of(cls, arcs: DataFrame) -> "_Level":
+        """Sum up parallel arcs. Loops count towards degrees, and are then left out."""
+        arcs = materialize(arcs.groupBy(*ENDS).agg(F.sum("weight").alias("weight")))
+        is_loop = F.col("src_key") == F.col("dst_key")
+        volume = F.sum("degree")
+        nodes, totals = materialize_measured(
+            arcs.groupBy("src_key").agg(
+                F.sum("weight").alias("degree"),
+                F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
+            ),
+            volume=volume,
+            modularity=F.sum("inside") / volume - F.sum(F.pow("degree", 2)) / F.pow(volume, 2),
+        )
+        nodes = nodes.drop("inside")
+        between = join_skewed(arcs.where(~is_loop), nodes, "src_key")
+        return cls(
+            nodes.toDF("node_key", "degree"), between, totals["volume"], totals["modularity"] or 0.0
+        )
+
+    def singletons(self) -> DataFrame:
+        """The division with one community per node."""
+        return self.nodes.withColumn("community", F.col("node_key"))
+
+
 def package_communities(links: DataFrame) -> DataFrame:
     """Each node's `community`, its size, and the node's `degree`, ignoring direction.
 
     Who moves when is decided by hashes, so the same links always give the same division.
     """
-    both_ways = links.select(*ENDS).union(links.select(*reversed(ENDS)))
-    arcs = materialize(both_ways.distinct().withColumn("weight", F.lit(1).cast("bigint")))
-    nodes = _weighted_nodes(arcs)
-    members = nodes.withColumn("community", F.col("node_key"))
-
-    best = -1.0
-    for level in count():
-        division = _weighted_nodes(arcs).withColumn("community", F.col("node_key"))
-        for move in range(_MOVES_PER_LEVEL):
-            division = materialize(_move(arcs, division, seed=level * _MOVES_PER_LEVEL + move))
-        arcs = materialize(_merge(arcs, division))
-        gain = _modularity(arcs) - best
+    both_ways = links.select(*ENDS).union(links.select(*reversed(ENDS))).distinct()
+    ground = level = _Level.of(both_ways.withColumn("weight", F.lit(1)))
+    members, best = ground.singletons(), ground.modularity
+    seeds = count()
+    while True:
+        division = level.singletons()
+        for _ in range(_MOVES_PER_LEVEL):
+            division = materialize(_move(level, division, next(seeds)))
+        merged = with_vertex_column(level.arcs, division, "community")
+        level = _Level.of(_community_arcs(merged, division))
+        gain = level.modularity - best
         if gain > 0:
-            best += gain
-            merged = division.select("node_key", "community").toDF("community", "merged")
-            members = join_skewed(members, merged, "community").select(
-                "node_key", "degree", F.col("merged").alias("community")
+            best = level.modularity
+            parents = division.select("node_key", "community").toDF("community", "parent")
+            members = join_skewed(members, parents, "community").select(
+                "node_key", "degree", F.col("parent").alias("community")
             )
         if gain < _LEAST_GAIN:
             break
 
     log.info("communities reach a modularity of %.3f", max(best, 0))
     if best <= 0:
-        members = connected_components(nodes, links).withColumnRenamed("component", "community")
+        pieces = connected_components(ground.nodes, links)
+        members = pieces.withColumnRenamed("component", "community")
     named = name_groups(materialize(members), "community", "community_size")
     return named.select("node_key", "community", "community_size", "degree")
 
 
-def _weighted_nodes(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy(F.col("src_key").alias("node_key")).agg(F.sum("weight").alias("degree"))
-
-
-def _move(arcs: DataFrame, division: DataFrame, seed: int) -> DataFrame:
+def _move(level: _Level, division: DataFrame, seed: int) -> DataFrame:
     """Let a share of the nodes each pick the best among its own and its neighbours' communities."""
-    neighbours = division.select(F.col("node_key").alias("dst_key"), "community")
+    volumes = division.groupBy("community").agg(F.sum("degree").alias("volume"))
+    placed = join_skewed(division, volumes, "community")
     is_moving = F.pmod(F.xxhash64("src_key", F.lit(seed)), F.lit(100)) < _PERCENT_MOVING
     offers = join_skewed(
-        arcs.where(is_moving & (F.col("src_key") != F.col("dst_key"))), neighbours, "dst_key"
-    ).select(F.col("src_key").alias("node_key"), "community", "weight")
-    options = (
-        offers.unionByName(division.select("node_key", "community", F.lit(0).alias("weight")))
-        .groupBy("node_key", "community")
-        .agg(F.sum("weight").alias("weight"))
+        level.arcs.where(is_moving).withColumnRenamed("src_key", "node_key"),
+        placed.drop("degree").withColumnRenamed("node_key", "dst_key"),
+        "dst_key",
     )
-    volumes = division.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = join_skewed(options, volumes, "community")
-    options = join_skewed(options, division.withColumnRenamed("community", "current"), "node_key")
-
-    stays = F.col("community") == F.col("current")
+    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / arcs.select(F.sum("weight")).scalar())
-    return options.groupBy("node_key", "degree").agg(
-        F.max(F.struct(gain, stays, "community")).community.alias("community")
-    )
-
-
-def _merge(arcs: DataFrame, division: DataFrame) -> DataFrame:
-    """The graph whose nodes are the communities. Arcs inside one become its loop."""
+    gain = F.zeroifnull("weight") - F.col("degree") * (others / level.volume)
     return (
-        with_vertex_column(arcs, division, "community")
-        .groupBy("src_community", "dst_community")
-        .agg(F.sum("weight"))
-        .toDF(*ENDS, "weight")
+        offers.unionByName(placed, allowMissingColumns=True)
+        .groupBy("node_key", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("weight").isNull()).alias("stays"))
+        .groupBy("node_key", "degree")
+        .agg(F.max(F.struct(gain, stays, "community")).community.alias("community"))
     )
 
 
-def _modularity(arcs: DataFrame) -> float:
-    """The modularity of the division in which each node of a merged graph is one community."""
-    loop = F.when(F.col("src_key") == F.col("dst_key"), F.col("weight")).otherwise(0)
-    totals = arcs.groupBy("src_key").agg(F.sum(loop).alias("inside"), F.sum("weight").alias("volume"))
-    whole = F.sum("volume")
-    score = F.sum("inside") / whole - F.sum(F.pow("volume", 2)) / F.pow(whole, 2)
-    return totals.select(score).first()[0] or 0.0
+def _community_arcs(arcs: DataFrame, division: DataFrame) -> DataFrame:
+    """The arcs between communities. What a community's degree has beyond them is its loop."""
+    leaving = arcs.where(F.col("src_community") != F.col("dst_community"))
+    home, away, weight = "src_community", "dst_community", F.col("weight")
+    moved = leaving.select(F.stack(F.lit(2), home, away, weight, home, home, -weight))
+    return division.select("community", "community", "degree").union(moved).toDF(*ENDS, "weight")

@@ -1,33 +1,36 @@
 """Circular dependencies, and the order in which packages can be built."""
 
 from functools import reduce
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.graph.components import name_groups
-from depcensus.graph.messages import propagate, towards_dependents, towards_libraries
+from depcensus.graph.messages import pass_messages, propagate, towards_dependents, towards_libraries
 from depcensus.operators.skew import join_skewed
 from depcensus.operators.vertices import ENDS, degrees, with_vertex_column
 from depcensus.storage import materialize, materialize_measured
 
+# Several draws at once tell more nodes apart, so that the search is repeated less often.
+_DRAWS = 4
+
 
 def cycle_groups(links: DataFrame) -> DataFrame:
     """The nodes that reach each other: `cycle_group`, `group_size` and their `links_inside`.
 
-    Every node learns the first node, in a random order, that it reaches and the first that
-    reaches it. Where the two are the same, that node's group is found. A link whose ends learned
-    different pairs lies on no cycle, and the search repeats on the links that are left.
+    Nodes draw random numbers, and each learns the least draw among those that reach it and among
+    those it reaches. Where the two are the same, that node's group is found. A link whose ends
+    learned different numbers lies on no cycle, and the search repeats on the links that are left.
     """
     found = []
     for attempt in count():
         links = materialize(_without_dead_ends(links))
-        ends = with_vertex_column(links, _extremes(links, attempt), "extremes")
-        alike = ends.where(F.col("src_extremes") == F.col("dst_extremes"))
-        closed = F.col("first_above") == F.col("first_below")
+        ends = with_vertex_column(links, _least_draws(links, attempt), "draws")
+        alike = ends.where(F.col("src_draws") == F.col("dst_draws"))
+        closed = F.arrays_overlap("above", "below")
         alike, measured = materialize_measured(
-            alike.select(*ENDS, "src_extremes.*"), undecided=F.count_if(~closed)
+            alike.select(*ENDS, "src_draws.*"), undecided=F.count_if(~closed)
         )
         found.append(alike.where(closed))
         links = alike.where(~closed).select(*ENDS)
@@ -36,7 +39,7 @@ def cycle_groups(links: DataFrame) -> DataFrame:
 
     members = (
         reduce(DataFrame.union, found)
-        .groupBy(F.col("src_key").alias("node_key"), F.col("first_above").alias("cycle_group"))
+        .groupBy(F.col("src_key").alias("node_key"), F.col("above").alias("cycle_group"))
         .agg(F.count("*").alias("links_inside"))
     )
     named = name_groups(members, "cycle_group", "group_size")
@@ -72,18 +75,21 @@ def _without_dead_ends(links: DataFrame) -> DataFrame:
     return links.select(*ENDS)
 
 
-def _extremes(links: DataFrame, seed: int) -> DataFrame:
-    """Per node, the first in a seeded order among those that reach it and those it reaches."""
-    downward = F.col("downward")
-    arcs = (
-        towards_libraries(links)
-        .withColumn("downward", F.lit(True))
-        .unionByName(towards_dependents(links).withColumn("downward", F.lit(False)))
-    )
-    priority = F.struct(F.xxhash64("node_key", F.lit(seed)).alias("draw"), "node_key")
-    start = arcs.select("downward", "node_key").distinct().withColumn("value", priority)
-    pair = F.struct(
-        F.max(F.when(downward, F.col("value.node_key"))).alias("first_above"),
-        F.max(F.when(~downward, F.col("value.node_key"))).alias("first_below"),
+def _least_draws(links: DataFrame, seed: int) -> DataFrame:
+    """Per node, the least `draws` of those that reach it (above) and those it reaches (below)."""
+    directions = {"above": towards_libraries(links), "below": towards_dependents(links)}
+    arcs = reduce(
+        DataFrame.unionByName,
+        (rows.withColumn("side", F.lit(side)) for side, rows in directions.items()),
     )
-    return propagate(start, arcs, F.min).groupBy("node_key").agg(pair.alias("extremes"))
+    own, start, update, lowered = F.col("own"), {}, {}, []
+    for side, draw in product(directions, range(_DRAWS)):
+        name = f"{side}_{draw}"
+        start[name] = F.xxhash64("node_key", F.lit(seed * _DRAWS + draw))
+        update[name] = F.min(F.when(own | (F.col("side") == side), F.col(name)))
+        lowered.append(update[name] < F.min(F.when(own, F.col(name))))
+
+    nodes = arcs.select("node_key").distinct().withColumns(start)
+    least = pass_messages(nodes, arcs, {**update, "active": F.greatest(*lowered)})
+    sides = (F.array(*(f"{s}_{draw}" for draw in range(_DRAWS))).alias(s) for s in directions)
+    return least.select("node_key", F.struct(*sides).alias("draws"))

@@ -70,18 +70,13 @@ def _extrapolate(series: DataFrame, origin: int, horizon: int) -> DataFrame:
         F.sequence(F.lit(origin - _TREND_DAYS + _WEEK), F.lit(origin)),
         lambda day: counts[day].cast("double") - counts[day - _WEEK],
     )
-    last = counts[origin]
-    usual = array_median(F.array(*(counts[origin - back].cast("double") for back in range(5))))
+    last, slope = counts[origin], F.col("slope")
+    usual = array_median(F.array(*(counts[origin - back] + slope * back for back in range(5))))
     is_spike = F.abs(last - usual) > F.abs(usual) / 4 + _ERROR_FLOOR
     return (
         series.where(last.isNotNull())
-        .withColumns(
-            {
-                "baseline": last,
-                "level": F.when(is_spike, usual).otherwise(last),
-                "slope": F.coalesce(array_median(weekly_changes), F.lit(0.0)) / _WEEK,
-            }
-        )
+        .withColumn("slope", F.coalesce(array_median(weekly_changes), F.lit(0.0)) / _WEEK)
+        .withColumns({"baseline": last, "level": F.when(is_spike, usual).otherwise(last)})
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("actual", counts[F.col("ahead") + origin])
     )

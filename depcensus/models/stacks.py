@@ -4,7 +4,7 @@ A package is a unit vector with equal weight on each of its libraries. There is
 library, so the centres are kept as a table with a row per library, never as dense vectors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.operators.skew import join_skewed, top_per_group
@@ -20,76 +20,84 @@ _UNIT = 2**20
 def cluster_stacks(
     links: DataFrame, clusters: int = 10, least_libraries: int = 3, shown_libraries: int = 5
 ) -> DataFrame:
-    """Each package's `cluster_id`, its squared `distance` to the centre, and the stack's top libraries."""
-    sizes = links.groupBy("src_key").agg(F.count("*").cast("int").alias("library_count"))
-    uses = materialize(
-        join_skewed(links, sizes.where(F.col("library_count") >= least_libraries), "src_key")
+    """Each package's `cluster_id`, its squared `distance` to the centre, and `top_libraries`."""
+    size = F.count("*")
+    packages = links.groupBy("src_key").agg(
+        size.cast("int").alias("library_count"),
+        F.rint(_UNIT / F.sqrt(size)).cast("bigint").alias("units"),
+        F.pmod(F.bit_xor(F.hash("dst_key")), F.lit(clusters)).alias("cluster_id"),
     )
-    placed = materialize(join_skewed(uses, _assign(uses, clusters), "src_key"))
+    eligible = packages.where(F.col("library_count") >= least_libraries)
+    placed = materialize(_settle(materialize(join_skewed(links, eligible, "src_key")), clusters))
 
     weight = 1 / F.sqrt("library_count")
-    centres = placed.groupBy("cluster_id", "dst_key").agg(
-        F.sum(weight).alias("mass"), F.count("*").alias("users")
-    )
-    stacks = (
-        top_per_group(centres, ["cluster_id"], [F.desc("users"), "dst_key"], shown_libraries)
-        .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "dst_key"))).dst_key.alias("top_libraries"))
-        .join(centres.groupBy("cluster_id").agg(F.sum(F.pow("mass", 2)).alias("norm")), "cluster_id")
-        .join(placed.groupBy("cluster_id").agg(F.count_distinct("src_key").alias("members")), "cluster_id")
+    centres = materialize(
+        placed.groupBy("cluster_id", "dst_key").agg(
+            F.sum(weight).alias("mass"),
+            F.sum(weight**2).alias("share"),
+            F.count("*").alias("users"),
+        )
     )
-    packages = (
+    overlaps = (
         join_skewed(placed, centres, ["cluster_id", "dst_key"])
         .groupBy(F.col("src_key").alias("package_key"), "library_count", "cluster_id")
         .agg(F.sum(weight * F.col("mass")).alias("overlap"))
     )
     members = F.col("members")
-    distance = F.greatest(1 - 2 * F.col("overlap") / members + F.col("norm") / members**2, F.lit(0.0))
-    return join_skewed(packages, stacks, "cluster_id").select(
-        "package_key", "library_count", "cluster_id", distance.alias("distance"), "top_libraries"
+    distance = 1 - 2 * F.col("overlap") / members + F.col("norm") / members**2
+    return (
+        join_skewed(overlaps, _stacks(centres, shown_libraries), "cluster_id")
+        .withColumn("distance", F.greatest(distance, F.lit(0.0)))
+        .select("package_key", "library_count", "cluster_id", "distance", "top_libraries")
     )
 
 
-def _assign(uses: DataFrame, clusters: int) -> DataFrame:
-    """Lloyd's iteration from a division by hash; gives each `src_key` its `cluster_id`."""
-    assignment = uses.groupBy("src_key").agg(
-        F.pmod(F.bit_xor(F.hash("dst_key")), F.lit(clusters)).alias("cluster_id")
-    )
-    weight = F.round(_UNIT / F.sqrt("library_count")).cast("bigint")
-    table, explained_before = RollingTable(), 0.0
+def _settle(uses: DataFrame, clusters: int) -> DataFrame:
+    """Lloyd's iteration: improve the `cluster_id` that the links of each package carry."""
+    sums, measures = [], {}
+    for n in range(clusters):
+        is_member = F.col("cluster_id") == n
+        sums.append(F.sum(F.when(is_member, F.col("units")).otherwise(0)).alias(f"mass_{n}"))
+        sums.append(F.sum(F.when(is_member, 1 / F.col("library_count"))).alias(f"share_{n}"))
+        measures[f"norm_{n}"] = F.sum(F.pow(F.col(f"mass_{n}") / _UNIT, 2))
+        measures[f"members_{n}"] = F.rint(F.sum(f"share_{n}"))
+
+    table, placed, explained_before = RollingTable(), uses, 0.0
     for _ in range(_MAX_PASSES):
-        sums, measures = [], {}
-        for n in range(clusters):
-            is_member = F.col("cluster_id") == n
-            sums.append(F.sum(F.when(is_member, weight).otherwise(0)).alias(f"mass_{n}"))
-            sums.append(F.sum(F.when(is_member, 1 / F.col("library_count"))).alias(f"share_{n}"))
-            measures[f"norm_{n}"] = F.sum(F.pow(F.col(f"mass_{n}") / _UNIT, 2))
-            measures[f"members_{n}"] = F.round(F.sum(f"share_{n}"))
-        centres, totals = table.save(
-            join_skewed(uses, assignment, "src_key").groupBy("dst_key").agg(*sums), **measures
-        )
-        members = {n: totals[f"members_{n}"] for n in range(clusters) if totals[f"members_{n}"]}
-        if not members:
+        centres, totals = table.save(placed.groupBy("dst_key").agg(*sums), **measures)
+        sizes = {n: totals[f"members_{n}"] for n in range(clusters) if totals[f"members_{n}"]}
+        if not sizes:
             break
-        # The squared distance to each centre, less the package's own norm of 1.
-        distances = [
-            F.struct(
-                (
-                    totals[f"norm_{n}"] / size**2
-                    - 2 * F.sum(f"mass_{n}") / (_UNIT * size * F.sqrt("library_count"))
-                ).alias("distance"),
-                F.lit(n).alias("cluster_id"),
-            )
-            for n, size in members.items()
-        ]
-        assignment = (
+        options = (_option(n, size, totals[f"norm_{n}"]) for n, size in sizes.items())
+        nearest = (
             join_skewed(uses, centres, "dst_key")
             .groupBy("src_key", "library_count")
-            .agg(F.array_min(F.array(*distances)).cluster_id.alias("cluster_id"))
-            .drop("library_count")
+            .agg(F.array_min(F.array(*options)).cluster_id.alias("cluster_id"))
         )
-        explained = sum(totals[f"norm_{n}"] / size for n, size in members.items()) / sum(members.values())
+        placed = join_skewed(uses.drop("cluster_id"), nearest.drop("library_count"), "src_key")
+        explained = sum(totals[f"norm_{n}"] / sizes[n] for n in sizes) / sum(sizes.values())
         if explained - explained_before < _LEAST_GAIN:
             break
         explained_before = explained
-    return assignment
+    return placed
+
+
+def _option(cluster: int, members: float, norm: float) -> Column:
+    """A package's squared distance to one centre, less its own norm of 1, and that centre's id."""
+    overlap = F.sum(f"mass_{cluster}") / (_UNIT * members * F.sqrt("library_count"))
+    distance = norm / members**2 - 2 * overlap
+    return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster_id"))
+
+
+def _stacks(centres: DataFrame, shown_libraries: int) -> DataFrame:
+    """Per cluster: its `members`, the squared `norm` of their sum, and its `top_libraries`."""
+    ranking = F.sort_array(F.collect_list(F.struct("place", "dst_key")))
+    shown = (
+        top_per_group(centres, ["cluster_id"], [F.desc("users"), "dst_key"], shown_libraries)
+        .groupBy("cluster_id")
+        .agg(ranking.dst_key.alias("top_libraries"))
+    )
+    totals = centres.groupBy("cluster_id").agg(
+        F.rint(F.sum("share")).alias("members"), F.sum(F.pow("mass", 2)).alias("norm")
+    )
+    return totals.join(shown, "cluster_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.dates import DaySpan, epoch_seconds
 from depcensus.functions.file_names import archive_hour
-from depcensus.queries.inputs import REPORT_DAY
+from depcensus.queries.inputs import REPORT_DAY, snapshot_files
 from depcensus.sources.tables import load_table
 from depcensus.storage import new_work_folder
 from depcensus.streaming.activity import CrawlRequests, HourlyActivity, PushBursts, PushLandingLag
@@ -35,13 +35,14 @@ def stream_usage_refresh(spark: SparkSession, data_dir: str, day: date = REPORT_
     """Keep the last three days of the usage table current as package documents arrive."""
     documents = load_table(spark, data_dir, "package_docs")
     # Documents carry no time of arrival, so a hash of their content stands in for one.
-    arrivals = replay(documents, "package_docs", F.hash("name", "dependencies.name"))
+    arrivals = replay(documents, F.hash("name", "dependencies.name"))
     return UsageRefresh(new_work_folder(spark, "stream"), DaySpan.ending(day, 3)).drain(arrivals)
 
 
 def stream_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send one crawl request per watched repository and archive hour with pushes."""
-    job = CrawlRequests(new_work_folder(spark, "stream"), load_table(spark, data_dir, "crawl_requests"))
+    watched = load_table(spark, data_dir, "crawl_requests")
+    job = CrawlRequests(new_work_folder(spark, "stream"), watched)
     return job.drain(_archive_lines(spark, data_dir))
 
 
@@ -57,15 +58,18 @@ def stream_push_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_push_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match pushes with landed snapshots, to measure how fresh the crawl is."""
+    names = load_table(spark, data_dir, "snapshot_files").drop("body")
+    landings = replay(names, epoch_seconds(F.col("landed_at")))
     job = PushLandingLag(new_work_folder(spark, "stream"))
-    return job.drain(_archive_lines(spark, data_dir), _landings(spark, data_dir))
+    return job.drain(_archive_lines(spark, data_dir, "payload"), landings)
 
 
 def _landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = load_table(spark, data_dir, "snapshot_files")
-    return replay(files, "snapshot_files", epoch_seconds(F.col("landed_at")))
+    return replay(snapshot_files(spark, data_dir), epoch_seconds(F.col("landed_at")))
 
 
-def _archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = load_table(spark, data_dir, "activity_events")
-    return replay(lines, "activity_events", epoch_seconds(archive_hour("file_name")))
+def _archive_lines(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    lines = load_table(spark, data_dir, "activity_events").select(
+        "file_name", "event_id", "event_type", "repo", "created_at", *more_columns
+    )
+    return replay(lines, epoch_seconds(archive_hour("file_name")))

@@ -43,7 +43,7 @@ def backfill_usage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -
 
 def snapshots_to_usage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Run the whole chain, from raw commit snapshots to 30 days of usage."""
-    table = UsageTable.working_copy(spark, ["usage_count", "dependents"])
+    table = UsageTable.working_copy(spark, dependents=True)
     files = load_table(spark, data_dir, "snapshot_files")
     ingest.run_chain(files, new_work_folder(spark, "chain"), table, day)
     return table.read()

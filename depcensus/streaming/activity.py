@@ -1,6 +1,6 @@
 """Streams over the activity archive, whose lines come repeated and late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depcensus.functions.dates import hour_start, seconds_between
@@ -36,8 +36,9 @@ class CrawlRequests(StreamJob):
         return counts.toDF("watch_key", "hour_start", "pushes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.join(self.watched, "watch_key")
-        self.requests.replace(requests.withColumn("label", request_label("source", "watch_key")), batch_id)
+        label = request_label("source", "watch_key")
+        requests = batch.join(self.watched, "watch_key").withColumn("label", label)
+        self.requests.replace(requests, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.requests.read(spark)
@@ -112,18 +113,21 @@ class PushBursts(StreamJob):
         earliest = arrived.groupBy("repo_key").agg(F.min("created_at").alias("since"))
         stored = self.bursts.read(spark, before=batch_id, matching=earliest.select("repo_key"))
         gap = F.make_dt_interval(mins=F.lit(self.gap_minutes))
-        reopened = materialize(
-            join_skewed(stored, earliest, "repo_key").where(F.col("last_at") + gap >= F.col("since"))
-        )
+        is_reopened = F.col("last_at") + gap >= F.col("since")
+        reopened = materialize(join_skewed(stored, earliest, "repo_key").where(is_reopened))
         starts = (
             earliest.union(reopened.select("repo_key", "first_at"))
             .groupBy("repo_key")
             .agg(F.min("since").alias("since"))
         )
-        affected = join_skewed(self.pushes.read(spark), starts, "repo_key").where(
-            F.col("created_at") >= F.col("since")
+        # The overall bound reaches the scan, which then skips the files of older batches.
+        created = F.col("created_at")
+        recent = self.pushes.read(spark).where(created >= starts.select(F.min("since")).scalar())
+        affected = materialize(
+            join_skewed(recent, starts, "repo_key").where(created >= F.col("since"))
         )
-        self.bursts.replace(activity.push_bursts(affected, self.gap_minutes), batch_id, cleared=reopened)
+        regrouped = activity.push_bursts(affected, self.gap_minutes)
+        self.bursts.replace(regrouped, batch_id, cleared=reopened)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.bursts.read(spark)
@@ -141,8 +145,8 @@ class PushLandingLag(StreamJob):
         self.within_hours = within_hours
         self.arrivals = AppendTable(
             f"{folder}/arrivals",
-            "repo_key string, commit_id string, event_id bigint, pushed_at timestamp_ntz, "
-            "repo string, file_name string, landed_at timestamp_ntz",
+            "repo_key string, commit_id string, happened_at timestamp_ntz, event_id bigint, "
+            "repo string, file_name string",
         )
         self.matches = KeyedTable(
             f"{folder}/matches",
@@ -157,14 +161,14 @@ class PushLandingLag(StreamJob):
             "repo_key",
             as_string(F.col("head")).alias("commit_id"),
             "event_id",
-            F.col("created_at").alias("pushed_at"),
+            F.col("created_at").alias("happened_at"),
         )
         landed = files.select(
             F.lower("repo").alias("repo_key"),
             snapshot_commit("file_name").alias("commit_id"),
             "repo",
             "file_name",
-            "landed_at",
+            F.col("landed_at").alias("happened_at"),
         )
         both = computed_once(pushed.unionByName(landed, allowMissingColumns=True), "commit_id")
         return both.where(F.col("commit_id").isNotNull())
@@ -172,7 +176,11 @@ class PushLandingLag(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark, keys = batch.sparkSession, list(self.matches.keys)
         arrived = self.arrivals.append(batch, batch_id)
-        known = self.arrivals.read(spark)
+        # These bounds reach the scan, which then skips the files of batches far away in time.
+        moment, reach = F.col("happened_at"), self._reach()
+        bounds = F.min(moment) - reach, F.max(moment) + reach
+        is_near = moment.between(*(arrived.select(bound).scalar() for bound in bounds))
+        known = self.arrivals.read(spark).where(is_near)
         found = materialize(
             self._match(arrived, known)
             .union(self._match(known, arrived))
@@ -191,9 +199,12 @@ class PushLandingLag(StreamJob):
 
     def _match(self, with_pushes: DataFrame, with_files: DataFrame) -> DataFrame:
         commit = ["repo_key", "commit_id"]
-        pushed = with_pushes.select(*commit, "event_id", "pushed_at").dropna()
-        landed = with_files.select(*commit, "repo", "file_name", "landed_at").dropna()
-        deadline = F.col("pushed_at") + F.make_dt_interval(hours=F.lit(self.within_hours))
+        moment = F.col("happened_at")
+        pushed = with_pushes.select(*commit, "event_id", moment.alias("pushed_at")).dropna()
+        landed = with_files.select(*commit, "repo", "file_name", moment.alias("landed_at")).dropna()
         return join_skewed(pushed, landed, commit).where(
-            F.col("landed_at").between(F.col("pushed_at"), deadline)
+            F.col("landed_at").between(F.col("pushed_at"), F.col("pushed_at") + self._reach())
         )
+
+    def _reach(self) -> Column:
+        return F.make_dt_interval(hours=F.lit(self.within_hours))

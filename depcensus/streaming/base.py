@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depcensus.session import temporary_settings
-from depcensus.sources.tables import stream_table
 from depcensus.storage import new_work_folder, work_scope
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late, so state is never evicted and must not live on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -25,7 +29,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep looking at an `interval` such as '1 minute'."""
+        """Process what has arrived and stop, or look again every `interval`, such as '1 minute'."""
         spark = streams[0].sparkSession
         writer = (
             self.prepare(*streams)
@@ -34,9 +38,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        # No row is ever too late, so state is never evicted and must not live on the heap.
-        store = spark.conf.get(_STATE_STORE_SETTING, None) or _ON_DISK_STATE_STORE
-        with temporary_settings(spark, {_STATE_STORE_SETTING: store}):
+        state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        with temporary_settings(spark, state):
             return writer.start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
@@ -66,8 +69,8 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def replay(rows: DataFrame, name: str, arrival: Column, batches: int = 3) -> DataFrame:
-    """Feed the stored rows of table `name` to a stream, in batches of ascending `arrival`.
+def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
+    """Feed stored rows to a stream of the same schema, in batches of ascending `arrival`.
 
     This brings a new streaming job up to date with history. Every row arrives exactly once.
     """
@@ -79,4 +82,5 @@ def replay(rows: DataFrame, name: str, arrival: Column, batches: int = 3) -> Dat
     for after, until in pairwise([-math.inf, *(cuts or ()), math.inf]):
         rows.where((moment > after) & (moment <= until)).write.parquet(inbox, mode="append")
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return stream_table(spark, inbox, name, math.ceil(files / batches))
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(inbox)
