@@ -53,7 +53,9 @@ def adoption_cohorts(intervals: DataFrame, last_check: date) -> DataFrame:
         )
     )
     quarter = F.col("quarter")
-    ages = F.flatten(F.transform("spans", lambda span: F.sequence(span[0] - quarter, span[1] - quarter)))
+    ages = F.flatten(
+        F.transform("spans", lambda span: F.sequence(span[0] - quarter, span[1] - quarter))
+    )
     # Age 0 stands for the whole cohort.
     cohorts = (
         adoptions.where(quarter < last_quarter)
@@ -63,9 +65,9 @@ def adoption_cohorts(intervals: DataFrame, last_check: date) -> DataFrame:
         .groupBy("quarter")
         .agg(F.map_from_entries(F.collect_list(F.struct("age", "count"))).alias("held"))
     )
-    held = F.col("held")
+    held, checks = F.col("held"), F.sequence(F.lit(1), last_quarter - quarter)
     return (
-        cohorts.withColumn("quarters_later", F.explode(F.sequence(F.lit(1), last_quarter - quarter)))
+        cohorts.withColumn("quarters_later", F.explode(checks))
         .select(
             F.make_date(F.floor(quarter / 4), quarter % 4 * 3 + 1, F.lit(1)).alias("cohort"),
             "quarters_later",
@@ -79,7 +81,7 @@ def adoption_cohorts(intervals: DataFrame, last_check: date) -> DataFrame:
 def survival(
     spells: DataFrame, day: date, horizons: Sequence[int] = (90, 365, 730), least_spells: int = 10
 ) -> DataFrame:
-    """The Kaplan-Meier chance that an adopter keeps a library for each horizon, as seen on `day`."""
+    """The Kaplan-Meier chance that an adopter keeps a library for each horizon, as of `day`."""
     now = midnight(day)
     length = F.floor((F.least("valid_to", F.lit(now)) - F.col("valid_from")) / SECONDS_PER_DAY)
     # One row per library and length in days, so the window is bounded by the calendar.
@@ -105,9 +107,10 @@ def survival(
 
 def adopter_sketches(events: DataFrame) -> DataFrame:
     """Per library and `year`, a HyperLogLog `sketch` of the packages that added or updated it."""
+    year = F.year(date_of(F.col("time")))
     return (
         events.where(holds())
-        .groupBy(node_key("dependency").alias("library"), F.year(date_of(F.col("time"))).alias("year"))
+        .groupBy(node_key("dependency").alias("library"), year.alias("year"))
         .agg(F.hll_sketch_agg(F.xxhash64(node_key("package")), _SKETCH_SIZE_LOG).alias("sketch"))
     )
 

@@ -47,9 +47,9 @@ def star_weighted_usage(declared: DataFrame, repo_files: DataFrame) -> DataFrame
 
 def changes_by_author(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Count the dependency events of repositories by the author of their commit."""
-    counts = [f"{word}_count" for word in (NEW, UPDATED, REMOVED)]
+    counts = {f"{word}_count": word for word in (NEW, UPDATED, REMOVED)}
     commits = events.groupBy("repo", "commit_id").agg(
-        *(F.count_if(F.col("event") == word).alias(f"{word}_count") for word in (NEW, UPDATED, REMOVED))
+        *(F.count_if(F.col("event") == word).alias(name) for name, word in counts.items())
     )
     authors = listings.groupBy("repo", F.col("sha").alias("commit_id")).agg(
         F.min(F.nullif(F.lower(F.trim("author.email")), F.lit(""))).alias("email")

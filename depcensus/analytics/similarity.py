@@ -100,7 +100,8 @@ def _similar_sets(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_libraries"))
         .where(enough(shared))
-        .select("a", "b", shared, (shared / (F.col("a_size") + F.col("b_size") - shared)).alias("jaccard"))
+        .withColumn("jaccard", shared / (F.col("a_size") + F.col("b_size") - shared))
+        .drop("a_size", "b_size")
     )
 
 

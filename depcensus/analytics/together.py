@@ -81,7 +81,8 @@ def migrations(events: DataFrame) -> DataFrame:
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
-    either_way = F.sum("package_count").over(Window.partitionBy(F.least(*_SWAP), F.greatest(*_SWAP)))
+    unordered_pair = Window.partitionBy(F.least(*_SWAP), F.greatest(*_SWAP))
+    either_way = F.sum("package_count").over(unordered_pair)
     return (
         directions.withColumn("reverse_count", either_way - F.col("package_count"))
         .where(F.col("package_count") >= 2)

@@ -41,8 +41,8 @@ def top_used(usage: DataFrame, places: int = 20) -> DataFrame:
         top_per_group(used, ["usage_date"], [F.desc("usage_count"), "package_id"], places)
     )
     day_before = leaders.select("package_id", F.date_sub("usage_date", 1).alias("usage_date"))
-    standings = used.join(day_before, ["package_id", "usage_date"], "left_semi").select(
-        "usage_date", F.col("package_id").alias("leader"), F.col("usage_count").alias("leader_count")
+    standings = used.join(day_before, ["package_id", "usage_date"], "left_semi").withColumnsRenamed(
+        {"package_id": "leader", "usage_count": "leader_count"}
     )
     tied = F.col("usage_count") == F.col("leader_count")
     not_behind = (F.col("usage_count") > F.col("leader_count")) | (
@@ -51,7 +51,8 @@ def top_used(usage: DataFrame, places: int = 20) -> DataFrame:
     earlier_places = (
         join_skewed(used, standings, "usage_date")
         .where(not_behind)
-        .groupBy(F.date_add("usage_date", 1).alias("usage_date"), F.col("leader").alias("package_id"))
+        .withColumn("usage_date", F.date_add("usage_date", 1))
+        .groupBy("usage_date", F.col("leader").alias("package_id"))
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
     totals = used.groupBy("usage_date").agg(F.sum("usage_count").alias("total"))
@@ -63,7 +64,9 @@ def top_used(usage: DataFrame, places: int = 20) -> DataFrame:
     )
 
 
-def trending(usage: DataFrame, days: int = 28, least_count: int = 10, places: int = 50) -> DataFrame:
+def trending(
+    usage: DataFrame, days: int = 28, least_count: int = 10, places: int = 50
+) -> DataFrame:
     """The packages that rose and fell fastest over the table's last `days` days."""
     latest = usage.select(F.max("usage_date")).scalar()
     is_now = F.col("usage_date") == latest
@@ -109,12 +112,13 @@ def jumps(
     usage: DataFrame, days: int = 7, least_counts: int = 4, least_change: int = 10
 ) -> DataFrame:
     """The days whose count is off the median of the `days` before by over half of that median."""
-    recent = Window.partitionBy("package_id").orderBy(F.unix_date("usage_date")).rangeBetween(-days, -1)
+    by_day = Window.partitionBy("package_id").orderBy(F.unix_date("usage_date"))
+    recent = F.col("recent")
     change = F.col("usage_count") - F.col("baseline")
     return (
         _counted(usage)
-        .withColumn("recent", F.collect_list("usage_count").over(recent))
-        .withColumn("baseline", F.when(F.size("recent") >= least_counts, array_median(F.col("recent"))))
+        .withColumn("recent", F.collect_list("usage_count").over(by_day.rangeBetween(-days, -1)))
+        .withColumn("baseline", F.when(F.size(recent) >= least_counts, array_median(recent)))
         .transform(computed_once, "baseline")
         .where((F.abs(change) >= least_change) & (F.abs(change) > F.abs("baseline") / 2))
         .withColumn("direction", F.when(change > 0, "up").otherwise("down"))

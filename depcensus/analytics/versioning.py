@@ -37,6 +37,7 @@ def version_share(events: DataFrame, day: date) -> DataFrame:
 
 def spec_styles(events: DataFrame) -> DataFrame:
     """Per year, how often each style of range was declared."""
+    yearly_total = F.sum("event_count").over(Window.partitionBy("event_year"))
     return (
         events.where(holds())
         .distinct()
@@ -45,9 +46,7 @@ def spec_styles(events: DataFrame) -> DataFrame:
             versions.spec_style(F.col("version")).alias("style"),
         )
         .agg(F.count("*").alias("event_count"))
-        .withColumn(
-            "share", F.col("event_count") / F.sum("event_count").over(Window.partitionBy("event_year"))
-        )
+        .withColumn("share", F.col("event_count") / yearly_total)
     )
 
 

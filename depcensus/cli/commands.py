@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from depcensus.cli import inputs
 from depcensus.functions.dates import DaySpan
+from depcensus.operators.healing import heal_manifests
 from depcensus.plans import ingest, landing, normalise, publish
 from depcensus.queries.catalog import named_queries
 from depcensus.sinks.database import UsageDatabase
@@ -35,8 +36,9 @@ STREAMS = {
 
 def run_normalise(spark: SparkSession, args: Args) -> None:
     """Turn landed snapshots into one dependency-history document per package."""
+    files = inputs.snapshot_files(spark, args.source, args.pattern)
     result = normalise.normalise(
-        inputs.snapshot_files(spark, args.source, args.pattern),
+        heal_manifests(files) if args.heal else files,
         args.output,
         bridge_gaps=args.bridge_gaps,
         deleted_is_empty=args.deleted_is_empty,
@@ -48,14 +50,14 @@ def run_normalise(spark: SparkSession, args: Args) -> None:
 
 def run_validate(spark: SparkSession, args: Args) -> None:
     """Give every snapshot file a status, and quarantine the unusable ones."""
-    statuses = normalise.validate(inputs.snapshot_files(spark, args.source, args.pattern), args.output)
-    statuses.groupBy("status").count().orderBy("status").show()
+    files = inputs.snapshot_files(spark, args.source, args.pattern)
+    normalise.validate(files, args.output).groupBy("status").count().orderBy("status").show()
 
 
 def run_heal(spark: SparkSession, args: Args) -> None:
     """Write repaired copies of sloppy manifests."""
-    outcomes = normalise.heal(inputs.snapshot_files(spark, args.source, args.pattern), args.output)
-    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+    files = inputs.snapshot_files(spark, args.source, args.pattern)
+    normalise.heal(files, args.output).groupBy("outcome").count().orderBy("outcome").show()
 
 
 def run_ingest(spark: SparkSession, args: Args) -> None:
@@ -85,7 +87,8 @@ def run_ingest_files(spark: SparkSession, args: Args) -> None:
 
 def run_backfill(spark: SparkSession, args: Args) -> None:
     """Extend the usage table into the past from its oldest day."""
-    span = ingest.backfill(inputs.package_docs(spark, args.documents), _usage_table(spark, args), args.days)
+    documents = inputs.package_docs(spark, args.documents)
+    span = ingest.backfill(documents, _usage_table(spark, args), args.days)
     print(f"Stored {span.first} to {span.last}.")
 
 
@@ -131,7 +134,8 @@ def run_table(spark: SparkSession, args: Args) -> None:
 
 def run_plan_crawl(spark: SparkSession, args: Args) -> None:
     """Turn a watch list into clean crawl requests with their stored ETags."""
-    landing.plan_crawl(inputs.crawl_requests(spark, args.watch_list, args.host), inputs.repo_files(spark, args.metadata), args.output)
+    requests = inputs.crawl_requests(spark, args.watch_list, args.host)
+    landing.plan_crawl(requests, inputs.repo_files(spark, args.metadata), args.output)
 
 
 def run_land(spark: SparkSession, args: Args) -> None:

@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("depcensus").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
-    with work_scope(spark):
+    with work_scope():
         args.run(spark, args)
 
 
@@ -36,7 +36,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="depcensus", description=depcensus.__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting as KEY=VALUE"
     )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -79,6 +79,7 @@ def _snapshot_commands(add: AddCommand) -> None:
     _snapshot_options(normalise)
     normalise.add_argument("--output", help="where to write; without it nothing is written")
     normalise.add_argument("--pretty", action="store_true", help="also write indented documents")
+    normalise.add_argument("--heal", action="store_true", help="repair sloppy manifests first")
     normalise.add_argument("--bridge-gaps", action="store_true", help="compare across broken files")
     normalise.add_argument(
         "--deleted-is-empty", action="store_true", help="let a deleted manifest remove everything"

@@ -34,14 +34,18 @@ def transitive_counts(links: DataFrame) -> DataFrame:
     )
     is_library = F.col("in_degree") > 0
     libraries = nodes.where(is_library)
-    arcs, as_receivers = towards_dependents(links), libraries.select(F.col("node_key").alias("receiver"))
+    receivers = libraries.select(F.col("node_key").alias("receiver"))
+    to_libraries, to_others = (
+        join_skewed(towards_dependents(links), receivers, "receiver", how)
+        for how in ("left_semi", "left_anti")
+    )
     of_libraries = propagate(
         libraries.select("node_key", "word", F.expr("shiftleft(1L, bit)").alias("value")),
-        join_skewed(arcs, as_receivers, "receiver", "left_semi"),
+        to_libraries,
         F.bit_or,
     )
     of_others = (
-        join_skewed(join_skewed(arcs, as_receivers, "receiver", "left_anti"), of_libraries, "node_key")
+        join_skewed(to_others, of_libraries, "node_key")
         .groupBy(F.col("receiver").alias("node_key"), "word")
         .agg(F.bit_or("value").alias("value"))
     )

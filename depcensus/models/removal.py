@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.functions.dates import SECONDS_PER_DAY, midnight
+from depcensus.functions.dates import SECONDS_PER_DAY
 from depcensus.operators.intervals import holds
 from depcensus.operators.skew import join_skewed
 from depcensus.operators.vertices import ENDS, links_as_of, with_keys
@@ -91,7 +91,8 @@ def _describe(links: DataFrame, events: DataFrame, days: list[date], recent_days
     rows = join_skewed(rows, packages, ["as_of", "src_key"])
     rows = join_skewed(rows, libraries, ["as_of", "dst_key"])
     of_link = F.array(F.log1p("age"), F.log1p("idle"), F.log1p("events"))
-    return rows.select("as_of", *ENDS, F.concat(of_link, "of_package", "of_library").alias("signals"))
+    signals = F.concat(of_link, "of_package", "of_library")
+    return rows.select("as_of", *ENDS, signals.alias("signals"))
 
 
 def _log_rate(count: str) -> Column:

@@ -15,7 +15,9 @@ from depcensus.functions.json_values import (
 )
 from depcensus.functions.names import repo_name, repo_owner, request_label
 from depcensus.operators.as_of import last_per_key
-from depcensus.operators.snapshots import DELETED_BODY
+from depcensus.operators.layout import computed_once
+from depcensus.operators.skew import join_skewed
+from depcensus.operators.snapshots import BAD_NAME, DELETED, DELETED_BODY, OK
 
 _FOUND = 200
 _GONE = 404
@@ -106,9 +108,10 @@ def pending_commits(listings: DataFrame, landed: DataFrame) -> DataFrame:
     """The listed commits, over all pages and crawls, whose file is not among `landed`."""
     return (
         listings.select("repo", "sha", iso_millis(F.col("committer.date")).alias("commit_millis"))
+        .transform(computed_once, "commit_millis")
         .where(F.col("commit_millis").isNotNull())
+        .distinct()
         .withColumn("file_name", snapshot_name(F.col("commit_millis"), F.col("sha")))
-        .dropDuplicates(["repo", "file_name"])
         .join(landed, ["repo", "file_name"], "left_anti")
         .withColumn("landing_path", F.concat_ws("/", "repo", "file_name"))
     )
@@ -125,7 +128,7 @@ def answered_commits(pending: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("fetched_at", "response_id", "http_status", "body")).alias("answer"))
     )
     gone = F.col("answer.http_status") == _GONE
-    return pending.join(answers, ["repo", "sha"]).select(
+    return join_skewed(pending, answers, ["repo", "sha"]).select(
         "repo",
         "file_name",
         F.when(gone, DELETED_BODY).otherwise(F.coalesce("answer.body", F.lit(""))).alias("body"),
@@ -135,6 +138,28 @@ def answered_commits(pending: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def coverage(statuses: DataFrame, pending: DataFrame) -> DataFrame:
+    """Per repository, how many commits are `usable`, `deleted`, `broken` and still `pending`.
+
+    `coverage` is the share of them at which its dependencies are known.
+    """
+    status, waiting = F.col("status"), "pending"
+    is_known = status.isin(OK, DELETED)
+    return (
+        statuses.where(status != BAD_NAME)
+        .select("repo", "status")
+        .union(pending.select("repo", F.lit(waiting)))
+        .groupBy("repo")
+        .agg(
+            F.count_if(status == OK).alias("usable"),
+            F.count_if(status == DELETED).alias("deleted"),
+            F.count_if(~is_known & (status != waiting)).alias("broken"),
+            F.count_if(status == waiting).alias("pending"),
+            (F.count_if(is_known) / F.count("*")).alias("coverage"),
+        )
+    )
+
+
 def _split_requests(requests: DataFrame) -> DataFrame:
     repo = F.trim("repo")
     return requests.withColumns({"owner": repo_owner(repo), "repo_name": repo_name(repo)})

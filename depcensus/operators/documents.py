@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus import schemas
-from depcensus.operators.skew import Groups, join_skewed, sort_prefix
+from depcensus.operators.skew import Groups, join_skewed
 from depcensus.storage import materialize
 
 # A document is one row, and Spark cannot hold a row beyond 2 GB. A package with more events than
@@ -131,9 +131,8 @@ def _nest(entries: DataFrame, max_events: int) -> DataFrame:
     usage = _with_fields(F.sort_array(F.flatten(F.collect_list("events"))), _EVENT_FIELDS)
     entry = F.when(F.col("dependency").isNotNull(), F.struct("dependency", "usage"))
     dependencies = F.sort_array(F.collect_list(entry)).cast(schemas.DEPENDENCIES)
-    history = [*document, "dependency"]
     return (
-        entries.groupBy(sort_prefix(history), *history)
+        entries.groupBy(*document, "dependency")
         .agg(F.min("source").alias("source"), usage.alias("usage"))
         .repartitionByRange(*document)
         .groupBy(*document)
@@ -147,9 +146,11 @@ def _in_parts(listed: DataFrame, packages: Groups, max_events: int) -> DataFrame
     """Entries of one `event` each, with the `part` of their package's documents they go to."""
     # Equal events all stay, so they are numbered to tell them apart, and stored to stay numbered.
     copies = materialize(listed.withColumn("copy", F.monotonically_increasing_id()))
-    placed = packages.in_order(copies, ["dependency", "event", "copy"], position="position")
-    part = F.floor(F.col("position") / max_events)
-    return placed.withColumns({"events": F.array_compact(F.array("event")), "part": part})
+    order = ["dependency", "event", "copy"]
+    placed = packages.in_order(copies.drop("source"), order, position="position")
+    sources = copies.groupBy("package").agg(F.min("source").alias("source"))
+    events, part = F.array_compact(F.array("event")), F.floor(F.col("position") / max_events)
+    return join_skewed(placed, sources, "package").withColumns({"events": events, "part": part})
 
 
 def _with_fields(events: Column, fields: Sequence[str]) -> Column:

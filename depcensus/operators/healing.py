@@ -42,8 +42,8 @@ _ANY_VERSION = "*"
 def heal_manifests(files: DataFrame) -> DataFrame:
     """Each file with its `status` as found, its `outcome` and the `repairs` made.
 
-    For a healed file, `healed_manifest` is the new manifest and `healed_body` a snapshot file
-    that holds it. Both are null for other files.
+    A healed file has its new manifest in `healed_manifest`, and inside its `body`. So the result
+    can stand in for `files` in any job.
     """
     rows = _with_corrections(_with_document(unwrap(files)))
     outcome = (
@@ -66,7 +66,7 @@ def heal_manifests(files: DataFrame) -> DataFrame:
             "outcome",
             F.when(is_healed, F.col("repairs")).otherwise(F.array()).alias("repairs"),
             "healed_manifest",
-            F.when(is_healed, new_body).alias("healed_body"),
+            F.when(is_healed, new_body).otherwise(F.col("body")).alias("body"),
             "landed_at",
         )
     )

@@ -58,8 +58,8 @@ def shared_users(links: DataFrame, at_least: int) -> DataFrame:
     eligible = join_skewed(links.where(~F.col("src_key").isin(widest)), libraries, "dst_key")
     uses = materialize(with_group_size(eligible, ["src_key"]))
     a, b = (
-        uses.withColumnsRenamed({"dst_key": side, "users": f"{side}_users", "wide_users": f"{side}_wide"})
-        for side in "ab"
+        uses.withColumnsRenamed({"dst_key": s, "users": f"{s}_users", "wide_users": f"{s}_wide"})
+        for s in "ab"
     )
     in_wide = F.bit_count(F.col("a_wide").bitwiseAND(F.col("b_wide")))
     pairs = (

@@ -34,11 +34,12 @@ def land_snapshots(
     fetched = crawl.answered_commits(crawl.pending_commits(listings, landed), responses)
     kept = landed.select(*_FILE_KEY, "body", "landed_at", F.lit("kept").alias("outcome"))
     arrivals = kept.unionByName(fetched, allowMissingColumns=True)
+    reader = spark.read.schema(_LANDED_FILE)
     if exists(spark, zone):
-        arrivals = arrivals.join(spark.read.schema(_LANDED_FILE).parquet(zone), _FILE_KEY, "left_anti")
+        arrivals = arrivals.join(reader.parquet(zone), _FILE_KEY, "left_anti")
     arrivals.write.parquet(zone, mode="append")
 
-    files = spark.read.schema(_LANDED_FILE).parquet(zone)
+    files = reader.parquet(zone)
     write_table(crawl.pending_commits(listings, files), output, "pending")
     write_quarantine(crawl.undated_listings(listings), output)
     return files

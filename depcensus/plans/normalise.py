@@ -68,11 +68,12 @@ def heal(files: DataFrame, output: str) -> DataFrame:
 
     Returns what happened to each file.
     """
-    results = materialize(healing.heal_manifests(spread(files)))
-    copies = results.where(F.col("outcome") == healing.HEALED).select(
-        "repo", "file_name", F.col("healed_body").alias("body"), "landed_at"
+    is_healed = F.col("outcome") == healing.HEALED
+    results = materialize(
+        healing.heal_manifests(spread(files)).withColumn("body", F.when(is_healed, F.col("body")))
     )
+    copies = results.where(is_healed).select("repo", "file_name", "body", "landed_at")
     write_table(copies, output, "healed.parquet")
     hopeless = results.where(F.col("outcome") == healing.BEYOND_REPAIR)
     write_quarantine(hopeless.select("repo", "file_name", "status"), output)
-    return results.drop("healed_body", "landed_at")
+    return results.drop("body", "landed_at")

@@ -30,7 +30,9 @@ def answer_search(text: str, usage: DataFrame) -> DataFrame:
     return serving.usage_series(requests, wanted).orderBy("id_no").select("id", "stats")
 
 
-def export_graph(documents: DataFrame, output: str, rule: Rule = "interval") -> dict[str, DataFrame]:
+def export_graph(
+    documents: DataFrame, output: str, rule: Rule = "interval"
+) -> dict[str, DataFrame]:
     """Write the multigraph as the CSV sets `packages` and `dependencies`; return both as read."""
     vertices = materialize(package_vertices(documents))
     edges = materialize(graph_edges(documents, rule).select(*ENDS))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depcensus.operators import activity, crawl
+from depcensus.operators import activity, crawl, snapshots
 from depcensus.plans import landing
+from depcensus.queries import inputs
 from depcensus.sources.tables import load_table, load_tables
 from depcensus.storage import new_work_folder
 
@@ -35,6 +36,12 @@ def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete each repository's history is, to choose what to fetch again."""
+    statuses = snapshots.validate_snapshots(inputs.snapshot_files(spark, data_dir))
+    return crawl.coverage(statuses, pending_commits(spark, data_dir))
+
+
 def refresh_repo_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fetched repository metadata into a copy of the files, skipping what is unchanged."""
     repo_files, responses = load_tables(spark, data_dir, "repo_files", "repo_responses")
@@ -54,10 +61,10 @@ def missing_archive_hours(spark: SparkSession, data_dir: str, url: str = ARCHIVE
 
 def stale_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the watched repositories that were pushed to since their last crawl."""
-    requests, lines, snapshots, metadata = load_tables(
+    requests, lines, files, metadata = load_tables(
         spark, data_dir, "crawl_requests", "activity_events", "snapshot_files", "repo_files"
     )
-    landed = snapshots.unionByName(metadata, allowMissingColumns=True)
+    landed = files.unionByName(metadata, allowMissingColumns=True)
     return activity.stale_repos(requests, lines, landed)
 
 

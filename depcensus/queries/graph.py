@@ -62,7 +62,7 @@ def transitive_usage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY)
 def approx_transitive_dependents(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY
 ) -> DataFrame:
-    """Estimate each package's dependents at any depth, on the day and at the start of three years."""
+    """Estimate dependents at any depth, on the day and on three New Year's Days."""
     links = vertices.links_as_of(inputs.events(spark, data_dir), inputs.year_starts_and(day, 3))
     return reach.estimate_dependents(materialize(links))
 

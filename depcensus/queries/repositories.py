@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from depcensus.analytics import repositories
-from depcensus.operators import history
+from depcensus.operators import healing, history, snapshots
 from depcensus.plans.normalise import normalise
 from depcensus.queries import inputs
 from depcensus.queries.inputs import REPORT_DAY
@@ -32,6 +32,12 @@ def dependency_events_bridged(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.dependency_events(compared)
 
 
+def dependency_events_healed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List dependency events after repairing manifests, so that sloppy commits count too."""
+    healed = healing.heal_manifests(inputs.snapshot_files(spark, data_dir))
+    return history.dependency_events(history.compare_snapshots(snapshots.parse_snapshots(healed)))
+
+
 def event_replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what broken files cost: where the events do not add up to the latest manifest."""
     parsed = materialize(inputs.parsed_snapshots(spark, data_dir))

@@ -52,10 +52,13 @@ def snapshots_to_usage(spark: SparkSession, data_dir: str, day: date = REPORT_DA
 def backup_usage_table(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Rehearse a recovery: dump a copy of the table, drop it, restore it and give its totals."""
     table = _copy_of_stored_usage(spark, data_dir)
-    return publish.rebuild_from_backup(table, new_work_folder(spark, "dumps"), day + timedelta(days=1))
+    run_date = day + timedelta(days=1)
+    return publish.rebuild_from_backup(table, new_work_folder(spark, "dumps"), run_date)
 
 
-def usage_full_history(spark: SparkSession, data_dir: str, span: DaySpan = WHOLE_HISTORY) -> DataFrame:
+def usage_full_history(
+    spark: SparkSession, data_dir: str, span: DaySpan = WHOLE_HISTORY
+) -> DataFrame:
     """Give every package's daily usage over the whole history, as runs of equal counts."""
     documents = inputs.package_docs(spark, data_dir)
     return usage.usage_runs(package_vertices(documents), ingest.graph_edges(documents), span)

@@ -69,7 +69,9 @@ class KeyedTable:
     keys: Sequence[str]
     consolidate_every: int = 32
 
-    def replace(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None
+    ) -> DataFrame:
         """Make `rows` the content of their keys, and remove the other keys among `cleared`.
 
         Returns `rows` as stored.
@@ -80,9 +82,11 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if batch_id and batch_id % self.consolidate_every == 0:
             stored = self.read(rows.sparkSession, before=batch_id)
-            others = join_skewed(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+            touched = changes.select(*self.keys).distinct()
+            others = join_skewed(stored, touched, self.keys, "left_anti")
             changes = changes.unionByName(others.withColumn("change", F.lit(_CARRIED)))
-        return self._changes.append(changes, batch_id).where(F.col("change") == _WRITTEN).drop("change")
+        committed = self._changes.append(changes, batch_id)
+        return committed.where(F.col("change") == _WRITTEN).drop("change")
 
     def read(
         self, spark: SparkSession, *, before: int | None = None, matching: DataFrame | None = None

@@ -19,7 +19,9 @@ DOCUMENT_PATTERN = "/part-*"
 
 # Text up to a closing bracket that an opening one follows, outside strings. Inside a well-formed
 # value a comma would stand between the two, so in a good file these are the top-level values.
-_TOP_LEVEL_VALUE = rf'(?s)(?!\z)(?:[^"}}\]]++|{STRING_LITERAL}|[}}\]](?!\s*+[{{\[]))*+(?:[}}\]]|.*+)'
+_TOP_LEVEL_VALUE = (
+    rf'(?s)(?!\z)(?:[^"}}\]]++|{STRING_LITERAL}|[}}\]](?!\s*+[{{\[]))*+(?:[}}\]]|.*+)'
+)
 
 
 def read_package_folder(

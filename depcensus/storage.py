@@ -7,15 +7,15 @@ executor, is read back column by column, and tells the planner its true size.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# The work folders made inside the innermost `work_scope` of this thread.
-_scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+# What the innermost `work_scope` of this thread has to clear away.
+_scope: ContextVar[ExitStack] = ContextVar("work_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,24 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     folder = f"{shared_folder(spark)}/depcensus-{purpose}-{uuid.uuid4().hex}"
-    _scope_folders.get([]).append(folder)
+    at_end_of_scope(lambda: _discard(spark, folder))
     return folder
 
 
 @contextmanager
-def work_scope(spark: SparkSession) -> Iterator[None]:
+def work_scope() -> Iterator[None]:
     """Remove the work folders made inside a `with` block when it ends.
 
     Results are read lazily from such folders, so they must be used up inside the block.
     """
-    folders: list[str] = []
-    token = _scope_folders.set(folders)
-    try:
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_scope.reset, _scope.set(clean_ups))
         yield
-    finally:
-        _scope_folders.reset(token)
-        for folder in folders:
-            _discard(spark, folder)
+
+
+def at_end_of_scope(clean_up: Callable[[], object]) -> None:
+    """Have the enclosing `work_scope`, if there is one, call `clean_up` when it ends."""
+    if scope := _scope.get(None):
+        scope.callback(clean_up)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ class CrawlRequests(StreamJob):
         self.watched = watch_list(requests).select("source", "watch_key").distinct()
         self.requests = KeyedTable(
             f"{folder}/requests",
-            "source string, watch_key string, hour_start timestamp_ntz, label string, pushes bigint",
+            "source string, watch_key string, hour_start timestamp_ntz, "
+            "label string, pushes bigint",
             ["source", "watch_key", "hour_start"],
         )
 

@@ -63,7 +63,7 @@ class StreamJob(ABC):
         # Counting computes the batch once and in full, which its state stores need to commit.
         batch.persist().count()
         try:
-            with work_scope(batch.sparkSession):
+            with work_scope():
                 self.apply(batch, batch_id)
         finally:
             batch.unpersist()

@@ -90,7 +90,9 @@ class LiveUsage(StreamJob):
     def __init__(self, folder: str) -> None:
         super().__init__(folder)
         self.newest = KeyedTable(f"{folder}/newest", f"{_FILE}, libraries array<string>", ["repo"])
-        self.counts = KeyedTable(f"{folder}/counts", "library string, repo_count bigint", ["library"])
+        self.counts = KeyedTable(
+            f"{folder}/counts", "library string, repo_count bigint", ["library"]
+        )
 
     def prepare(self, files: DataFrame) -> DataFrame:
         names = F.concat(F.map_keys("runtime"), F.map_keys("development"))
@@ -114,9 +116,13 @@ class LiveUsage(StreamJob):
 
 
 def _uses(manifests: DataFrame, sign: int) -> DataFrame:
-    return manifests.select(F.explode("libraries").alias("library"), F.lit(sign).alias("repo_count"))
+    return manifests.select(F.explode("libraries"), F.lit(sign)).toDF("library", "repo_count")
 
 
 def _summed(counts: DataFrame, more: DataFrame) -> DataFrame:
-    totals = counts.unionByName(more).groupBy("library").agg(F.sum("repo_count").alias("repo_count"))
-    return totals.where(F.col("repo_count") != 0)
+    return (
+        counts.unionByName(more)
+        .groupBy("library")
+        .agg(F.sum("repo_count").alias("repo_count"))
+        .where(F.col("repo_count") != 0)
+    )

@@ -46,7 +46,8 @@ class UsageRefresh(StreamJob):
         touched = arrived.select(*HISTORY).distinct()
         before = materialize(self.deciding.read(spark, before=batch_id, matching=touched))
         pooled = before.drop("since").unionByName(arrived)
-        after = self.deciding.replace(deciding_rows(pooled, HISTORY, EVENT_ORDER, self.days), batch_id)
+        deciding = deciding_rows(pooled, HISTORY, EVENT_ORDER, self.days)
+        after = self.deciding.replace(deciding, batch_id)
 
         names = package_vertices(batch).select(
             "node_key",

@@ -5,6 +5,15 @@ import json
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from depcensus import schemas
+from depcensus.queries.definitions import sql_definition
+
 LANDED_AT = datetime(2016, 7, 1)
 
 
@@ -43,6 +52,28 @@ def line(event_id, created_at, repo="ann/app", kind="PushEvent", filed=None, pay
     return event_id, kind, 1, "ann", 1, repo, payload, created_at, file_name
 
 
+def as_arrow(rows, ddl):
+    """Tuples as an Arrow table with a Spark schema."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def copy_with_rows(data_dir, target, extra_rows):
+    """Copy the tables of a data folder, adding rows to those named in `extra_rows`."""
+    for name, ddl in schemas.TABLES.items():
+        parts = pq.read_table(f"{data_dir}/{name}.parquet"), as_arrow(extra_rows.get(name, []), ddl)
+        joined = pa.concat_tables(parts, promote_options="default")
+        pq.write_table(joined, f"{target}/{name}.parquet")
+
+
+def by_definition(name, data_dir):
+    """One of the library's SQL definitions on a data folder, as a DuckDB relation."""
+    connection = duckdb.connect()
+    for table in schemas.TABLES:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return connection.sql(sql_definition(name))
+
+
 def plain(value):
     """Rows, lists and dicts as nested tuples, with floats cut to nine digits."""
     if isinstance(value, dict):

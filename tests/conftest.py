@@ -4,18 +4,14 @@ import os
 from itertools import count
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from depcensus import schemas
 from depcensus.operators.skew import HOT_ROWS_SETTING
-from depcensus.queries.definitions import sql_definition
 from depcensus.session import build_session, temporary_settings
 from depcensus.storage import work_scope
+from tests.builders import as_arrow, by_definition
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +36,7 @@ def session(tmp_path_factory):
 
 @pytest.fixture
 def spark(session):
-    with work_scope(session):
+    with work_scope():
         yield session
 
 
@@ -56,13 +52,11 @@ def table(spark, tmp_path_factory):
     numbers = count()
 
     def store(rows, schema, folder=None):
-        struct = StructType.fromDDL(schemas.TABLES.get(schema, schema))
-        records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+        ddl = schemas.TABLES.get(schema, schema)
         folder = folder or tmp_path_factory.mktemp("table")
         folder.mkdir(exist_ok=True)
-        content = pa.Table.from_pylist(records, to_arrow_schema(struct))
-        pq.write_table(content, folder / f"{next(numbers)}.parquet")
-        return spark.read.schema(struct).parquet(str(folder))
+        pq.write_table(as_arrow(rows, ddl), folder / f"{next(numbers)}.parquet")
+        return spark.read.schema(ddl).parquet(str(folder))
 
     return store
 
@@ -81,15 +75,6 @@ def small_groups_are_hot(spark):
 
 
 @pytest.fixture(scope="session")
-def defined(data_dir):
-    """Run one of the library's SQL definitions on the data folder, in DuckDB."""
-    with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        yield lambda name: connection.sql(sql_definition(name))
-
-
-@pytest.fixture(scope="session")
-def stored_links(defined):
+def stored_links(data_dir):
     """The (src_key, dst_key) links of the data folder on the report day."""
-    return set(defined("dependency_links").select("src_key, dst_key").fetchall())
+    return set(by_definition("dependency_links", data_dir).select("src_key, dst_key").fetchall())

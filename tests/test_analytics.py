@@ -11,7 +11,7 @@ from depcensus.analytics import adoption, similarity, together
 from depcensus.operators.intervals import usable_events
 from depcensus.operators.pairs import TILE, shared_users
 from depcensus.queries import libraries
-from tests.builders import bag, document, event, grouped, rows_of
+from tests.builders import bag, by_definition, document, event, grouped, rows_of
 
 POOL = [f"lib{n}" for n in range(TILE + 60)]
 
@@ -86,8 +86,8 @@ def test_frequent_sets_equal_an_exhaustive_search(spark, data_dir, stored_links)
     assert rows_of(libraries.frequent_library_sets(spark, data_dir)) == expected
 
 
-def test_adopter_estimates_cover_every_period(spark, data_dir, defined):
-    events = defined("usable_events").filter("event <> 'removed'")
+def test_adopter_estimates_cover_every_period(spark, data_dir):
+    events = by_definition("usable_events", data_dir).filter("event <> 'removed'")
     yearly = events.select("dst_key, year(happened_at)::VARCHAR, src_key").fetchall()
     exact = grouped(((lib, period), user) for lib, year, user in yearly for period in (year, "all"))
     rows = libraries.approx_distinct_adopters(spark, data_dir).collect()
@@ -106,11 +106,11 @@ def test_yearly_sketches_combine_without_counting_twice(table):
     assert estimate == pytest.approx(25_000, rel=0.04)
 
 
-def test_lifetime_quantiles_are_within_one_percent_of_their_rank(spark, data_dir, defined):
-    closed = defined("graph_edges").filter("valid_to IS NOT NULL")
+def test_lifetime_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+    closed = by_definition("graph_edges", data_dir).filter("valid_to IS NOT NULL")
     lifetimes = dict(closed.aggregate("dst_key, list_sort(list(valid_to - valid_from))").fetchall())
     rows = libraries.approx_version_lifetimes(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag((lib, len(found)) for lib, found in lifetimes.items())
+    assert bag(row[:2] for row in rows) == bag((name, len(lifetimes[name])) for name in lifetimes)
     for library, count, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             lowest, highest = math.floor((share - 0.01) * count), math.ceil((share + 0.01) * count)

@@ -84,11 +84,12 @@ def test_a_crawl_is_planned_from_plain_files(spark, run, landing, tmp_path):
     watched = f"--watch-list {tmp_path}/watched.txt --host host"
     run(f"plan-crawl {watched} --metadata {landing} --output {tmp_path}/plan")
     requests = spark.read.parquet(f"{tmp_path}/plan/requests")
-    assert rows_of(requests, "label", "etag") == bag([("host:ann/app", "e1"), ("host:dee/new", None)])
+    etags = {row.label: row.etag for row in requests.collect()}
+    assert etags == {"host:ann/app": "e1", "host:dee/new": None}
 
     (tmp_path / "downloads").mkdir()
-    push = {"event_id": 1, "event_type": "PushEvent", "repo": "ann/app"}
-    (tmp_path / "downloads/2016-06-01-7.json.gz").write_bytes(gzip.compress(json.dumps(push).encode()))
+    push = b'{"event_id": 1, "event_type": "PushEvent", "repo": "ann/app"}'
+    (tmp_path / "downloads/2016-06-01-7.json.gz").write_bytes(gzip.compress(push))
     (tmp_path / "downloads/2016-06-01-8.json.gz.tmp").write_bytes(gzip.compress(b"{}")[:12])
     published = run(f"publish-archive {tmp_path}/downloads --output {tmp_path}")
     assert published == "The archive holds 1 hours.\n"

@@ -4,14 +4,23 @@ import pytest
 
 from depcensus.queries.catalog import named_queries
 from depcensus.queries.definitions import defined_names, sql_definition
-from tests.builders import bag, rows_of
+from tests.builders import bag, by_definition, copy_with_rows, rows_of
+from tests.odd_rows import odd_rows
 
 DEFINED = [name for name in named_queries() if name in defined_names()]
 
 
+@pytest.fixture(scope="module")
+def roughened(session, data_dir, tmp_path_factory):
+    """The data folder with odd rows added to its tables."""
+    folder = tmp_path_factory.mktemp("roughened")
+    copy_with_rows(data_dir, folder, odd_rows(seed=9))
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, defined, data_dir, name):
-    result, expected = named_queries()[name](spark, data_dir), defined(name)
+def test_query_matches_its_definition(spark, roughened, name):
+    result, expected = named_queries()[name](spark, roughened), by_definition(name, roughened)
     assert result.columns == expected.columns
     rows = bag(expected.fetchall())
     assert rows

@@ -57,8 +57,8 @@ def test_stored_files_flatten_as_by_hand(spark, data_dir, stored_files):
         return [(n, item or {}) for n, item in enumerate(items)] if items else [(-1, {})]
 
     expected = [
-        (path, doc_no, entry_no, event_no, found.get("name"), found.get("source"), entry.get("name"))
-        + tuple(map(listed.get, ["version", "event", "time", "commit"]))
+        (path, doc_no, entry_no, event_no, found.get("name"), found.get("source"))
+        + (entry.get("name"), *map(listed.get, ["version", "event", "time", "commit"]))
         for path, in_file in stored_files.items()
         for doc_no, found in enumerate(in_file)
         for entry_no, entry in numbered(found.get("dependencies"))
@@ -122,13 +122,15 @@ def test_merging_joins_lists_sorts_by_commit_and_is_stable(table):
     assert rows_of(documents.merge_documents(merged)) == rows_of(merged)
 
 
-def test_a_package_too_large_for_one_row_continues_in_further_documents(table, small_groups_are_hot):
+def test_a_package_too_large_for_one_row_continues_in_more_documents(table, small_groups_are_hot):
     events = [event("new", 1, commit=f"{n // 3:03}") for n in range(90)]
     rows = [document("huge", {"a": events[:70], "b": events[70:]}), document("small", {"a": []})]
+    rows.append(document("huge", source="first"))
     *huge, small = documents.merge_documents(table(rows, "package_docs"), max_events=25).collect()
     parts = [[listed for entry in part.dependencies for listed in entry.usage] for part in huge]
     assert parts == [events[start : start + 25] for start in range(0, 90, 25)]
-    assert bag([small]) == bag(rows[1:])
+    assert {part.source for part in huge} == {"first"}
+    assert bag([small]) == bag([rows[1]])
 
 
 def test_intervals_pool_sort_and_skip_unusable_events(table):
@@ -155,7 +157,8 @@ def test_a_hot_history_full_of_copies_has_the_same_intervals(table, small_groups
         for (start, word), (end, _) in pairwise([*sorted(set(facts)), (None, None)])
         if word == "new" and start != end
     ]
-    assert rows_of(intervals.dependency_intervals(events), "valid_from", "valid_to") == bag(expected)
+    found = intervals.dependency_intervals(events)
+    assert rows_of(found, "valid_from", "valid_to") == bag(expected)
 
 
 def test_the_pair_rule(table):

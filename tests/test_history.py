@@ -9,6 +9,7 @@ import pytest
 from depcensus.operators import history
 from depcensus.operators.snapshots import DELETED_BODY, parse_snapshots
 from depcensus.plans.normalise import normalise
+from depcensus.queries.repositories import dependency_events_healed
 from tests.builders import LANDED_AT, bag, envelope, rows_of, snapshot, uses
 
 # A deliberately corrupted file, made up for the tests.
@@ -56,6 +57,16 @@ def test_commits_of_one_second_are_ordered_by_id(parsed):
     assert rows_of(events, *CHANGE) == bag([(0, "a", "new", "1"), (1, "a", "updated", "2")])
 
 
+def test_healing_recovers_the_changes_of_a_sloppy_commit(spark, table, tmp_path):
+    sloppy = envelope('{"dependencies": {"a": "2",}}')
+    bodies = [uses(a="1"), sloppy, uses(a="2", b="1"), BROKEN, uses(), DELETED_BODY]
+    files = [snapshot(second, body) for second, body in enumerate(bodies)]
+    table(files, "snapshot_files", tmp_path / "snapshot_files.parquet")
+    assert rows_of(dependency_events_healed(spark, str(tmp_path)), *CHANGE) == bag(
+        [(0, "a", "new", "1"), (1, "a", "updated", "2"), (2, "b", "new", "1")]
+    )
+
+
 def replayed_by_hand(states, bridged):
     before = {}
     for number, state in enumerate(states):

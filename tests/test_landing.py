@@ -25,7 +25,7 @@ def metadata_response(response_id, repo, etag, status="200 OK", stars=5):
 
 
 def test_malformed_requests_are_set_aside(spark, table, tmp_path):
-    rejected = [(None, "ann/app"), ("host", None), ("host", "ann"), ("host", "ann/"), ("host", "/a")]
+    rejected = [(None, "ann/app"), *(("host", repo) for repo in (None, "ann", "ann/", "/app"))]
     requests = table([("host", " ann/App/tree "), ("host", "ann/App"), *rejected], "crawl_requests")
     stored = table([("ann/App", '{"meta": {"etag": "e1"}}', EARLY)], "repo_files")
     planned = landing.plan_crawl(requests, stored, str(tmp_path)).collect()
@@ -44,8 +44,14 @@ def test_a_landed_file_is_never_rewritten(spark, table, tmp_path):
         )
         return [(row.outcome, row.body) for row in zone.orderBy("file_name").collect()]
 
-    answers = [("c1", 200, "again", EARLY), ("c2", 200, "second", LATE), ("c2", 200, "first", EARLY)]
-    answers += [("c3", 404, "gone", EARLY), ("c4", 502, "busy", EARLY), ("c9", 200, "stray", EARLY)]
+    answers = [
+        ("c1", 200, "again", EARLY),
+        ("c2", 200, "second", LATE),
+        ("c2", 200, "first", EARLY),
+        ("c3", 404, "gone", EARLY),
+        ("c4", 502, "busy", EARLY),
+        ("c9", 200, "stray", EARLY),
+    ]
     expected = [("kept", ""), ("fetched", "first"), ("deleted", '"{}"')]
     assert land(answers) == expected
     assert rows_of(spark.read.parquet(f"{tmp_path}/pending"), "sha") == bag([("c4",)])
@@ -56,7 +62,8 @@ def test_a_landed_file_is_never_rewritten(spark, table, tmp_path):
 @pytest.mark.parametrize("pretty", [True, False])
 def test_metadata_is_written_only_when_it_changed(spark, table, tmp_path, pretty):
     body = '{"meta": {"etag": "old"},  "stargazers_count": 1}'
-    stored = [(repo, body, EARLY) for repo in ("same", "changed", "unmodified")] + [("cut", "{", EARLY)]
+    stored = [(repo, body, EARLY) for repo in ("same", "changed", "unmodified")]
+    stored.append(("cut", "{", EARLY))
     responses = table(
         [
             metadata_response(1, "same", "old"),
@@ -101,7 +108,7 @@ def test_a_second_run_publishes_only_the_missing_hours(spark, table, tmp_path):
     assert [json.loads(text)["event_id"] for text in texts] == [1, 1]
 
     eight = [line(2, LATE), line(3, EARLY, filed="2016-06-01-8.json.gz")]
-    totals = publish(seven + eight).select("archive_hour", "line_count", "event_count", "late_lines")
-    assert rows_of(totals) == bag([(7, 2, 1, 0), (8, 2, 2, 1)])
+    totals = "archive_hour", "line_count", "event_count", "late_lines"
+    assert rows_of(publish(seven + eight), *totals) == bag([(7, 2, 1, 0), (8, 2, 2, 1)])
     assert parts < set(tmp_path.glob("archive/*/*.json.gz"))
     assert rows_of(read_archive(spark, f"{tmp_path}/archive")) == bag(seven + eight)

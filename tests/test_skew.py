@@ -60,7 +60,7 @@ def test_one_group_is_ordered_by_many_tasks(spark):
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_total(spark, plan_of):
-    facts = spark.range(0, 40_000, numPartitions=4).withColumn("key", F.expr("if(id % 50 = 0, id, 0)"))
+    facts = spark.range(40_000).withColumn("key", F.expr("if(id % 50 = 0, id, 0)"))
     totals = facts.groupBy("key").count()
     small_sizes = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

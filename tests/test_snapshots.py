@@ -94,7 +94,8 @@ def test_decoding_keeps_the_text_and_checks_types(table):
 def test_encoded_manifests_decode_to_the_same_value(spark, data_dir):
     usable = manifests.validate_snapshots(spark, data_dir).where("status = 'ok'").count()
     decoded = manifests.decode_envelopes(spark, data_dir)
-    rows = manifests.encode_manifests(spark, data_dir).join(decoded, ["repo", "file_name"]).collect()
+    encoded = manifests.encode_manifests(spark, data_dir)
+    rows = encoded.join(decoded, ["repo", "file_name"]).collect()
     assert len(rows) == usable
     for row in rows:
         assert base64.b64decode(row.plain_content, validate=True).decode() == row.manifest
@@ -105,9 +106,10 @@ def test_encoded_manifests_decode_to_the_same_value(spark, data_dir):
 def test_healing_names_each_repair_and_gives_usable_files(spark, table, tmp_path):
     conflict = '{\n<<<<<<< HEAD\n"name": "ours"\n=======\n"name": "theirs"\n>>>>>>> topic\n}'
     odd_ranges = {" a ": " 1 ", "b": 2, "c": None, "d": {"version": "4"}}
+    as_list = ["a@1", "b 2", "c", " d@4", 5]
     tidy_ranges = {"a": "1", "b": "2", "c": "*", "d": "4"}
     cases = [
-        ('\ufeff{"a": [1,], "b": ",}",}', ["byte_order_mark", "trailing_commas"], {"a": [1], "b": ",}"}),
+        ('\ufeff{"a": [",}",],}', ["byte_order_mark", "trailing_commas"], {"a": [",}"]}),
         ('{"url": "http://x" /* old */} // end', ["comments"], {"url": "http://x"}),
         (conflict, ["conflict_markers"], {"name": "ours"}),
         ('{"name": "é"}'.encode("latin-1"), ["latin_1"], {"name": "é"}),
@@ -116,7 +118,7 @@ def test_healing_names_each_repair_and_gives_usable_files(spark, table, tmp_path
         ({"keywords": "a, b"}, ["keywords"], {"keywords": ["a", "b"]}),
         ({"repository": "a/b"}, ["repository"], {"repository": {"type": "git", "url": "a/b"}}),
         ({"dependencies": odd_ranges}, ["dependencies"], {"dependencies": tidy_ranges}),
-        ({"dependencies": ["a", "b@1", 3]}, ["dependencies"], {"dependencies": {"a": "*", "b": "1"}}),
+        ({"dependencies": as_list}, ["dependencies"], {"dependencies": tidy_ranges}),
         ({"devDependencies": "none"}, ["devDependencies"], {"devDependencies": {}}),
     ]
     bodies = [envelope(manifest) for manifest, _, _ in cases] + ['{"content": "e30"}']

@@ -13,7 +13,7 @@ def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = storage.materialize(spark.range(3))
     before = set(shared.iterdir())
-    with storage.work_scope(spark):
+    with storage.work_scope():
         rolling, rows = storage.RollingTable(), outer
         for _ in range(3):
             rows, measured = rolling.save(rows.union(rows), rows=F.count("*"))

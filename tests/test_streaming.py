@@ -76,7 +76,8 @@ def test_keys_are_replaced_and_cleared_across_consolidation(spark, table, folder
 def test_each_file_is_ingested_once(spark, deliver, folder):
     job = SnapshotIngest(folder)
     deliver(job, snapshot_files=[snapshot(2, uses(b="1", a=None)), snapshot(3, "")])
-    manifests = deliver(job, crash=True, snapshot_files=[snapshot(1, {}), snapshot(4, DELETED_BODY)])
+    later = [snapshot(1, {}), snapshot(4, DELETED_BODY)]
+    manifests = deliver(job, crash=True, snapshot_files=later)
     assert rows_of(manifests, "manifest_name", "dependencies") == bag(
         [("app", [("a", None), ("b", "1")]), ("unknown", [])]
     )
@@ -111,7 +112,8 @@ def test_a_later_document_lowers_a_count_and_changes_a_label(deliver, folder):
     job, adopted = UsageRefresh(folder, DaySpan(before, last)), {"lib": [event("new", 1)]}
     deliver(job, package_docs=[document("app", adopted)])
     dropped = document("app", {"lib": [event("removed", midnight(last))]})
-    usage = deliver(job, crash=True, package_docs=[document("app", adopted), dropped, document("Lib")])
+    later = [document("app", adopted), dropped, document("Lib")]
+    usage = deliver(job, crash=True, package_docs=later)
     expected = [("app", before, 0), ("app", last, 0), ("Lib", before, 1), ("Lib", last, 0)]
     assert rows_of(usage) == bag(expected)
 
@@ -119,7 +121,8 @@ def test_a_later_document_lowers_a_count_and_changes_a_label(deliver, folder):
 def test_a_crawl_request_is_updated_and_never_repeated(table, deliver, folder):
     job = CrawlRequests(folder, table([("host", "Ann/App"), ("host", "ann/app")], "crawl_requests"))
     deliver(job, activity_events=[line(1, NOON), line(2, NOON, "not/watched")])
-    more = [line(1, NOON), line(3, at(5), "ANN/app"), line(4, NOON, filed="2016-06-10-12.json.gz.tmp")]
+    unfinished = line(4, NOON, filed="2016-06-10-12.json.gz.tmp")
+    more = [line(1, NOON), line(3, at(5), "ANN/app"), unfinished]
     requests = deliver(job, crash=True, activity_events=more)
     assert requests.collect() == [("host", "ann/app", NOON, "host:ann/app", 2)]
 
@@ -160,4 +163,5 @@ def test_pushes_meet_their_files_whichever_comes_first(deliver, folder):
         activity_events=[push(2, 0), push(4, 5), push(4, 1)],
         snapshot_files=[landed(1, two_days), landed(3, two_days + 1)],
     )
-    assert rows_of(matches, "event_id", "lag_seconds") == bag([(1, two_days * 60), (2, 0), (4, 480)])
+    expected = [(1, two_days * 60), (2, 0), (4, 480)]
+    assert rows_of(matches, "event_id", "lag_seconds") == bag(expected)

@@ -72,7 +72,8 @@ def test_the_running_sum_equals_testing_every_edge_on_every_day(table):
 def test_a_write_replaces_whole_days_and_no_others(table, usage_table):
     stored = [(name, day, 1) for name in "ab" for day in (MONDAY, TUESDAY, WEDNESDAY)]
     usage_table.replace_days(table(stored, "stored_usage"))
-    usage_table.replace_days(table([("a", TUESDAY, 5)], "stored_usage"), DaySpan(TUESDAY, WEDNESDAY))
+    recounted = table([("a", TUESDAY, 5)], "stored_usage")
+    usage_table.replace_days(recounted, DaySpan(TUESDAY, WEDNESDAY))
     assert series(usage_table.read()) == {"a": [1, 5], "b": [1]}
 
 
@@ -85,7 +86,8 @@ def test_a_null_or_repeated_key_is_refused_and_changes_nothing(table, usage_tabl
 
 
 def test_a_dump_restores_every_row(table, usage_table, tmp_path):
-    rows = [(name, MONDAY, None) for name in ("", " a,\"b\"\n", "Ünï", "null")] + [("a", TUESDAY, 7)]
+    rows = [(name, MONDAY, None) for name in ("", ' a,"b"\n', "Ünï", "null")]
+    rows.append(("a", TUESDAY, 7))
     usage_table.drop()
     usage_table.replace_days(table(rows, "stored_usage"))
     publish.rebuild_from_backup(usage_table, str(tmp_path), date(2016, 7, 1))
@@ -93,7 +95,7 @@ def test_a_dump_restores_every_row(table, usage_table, tmp_path):
     assert rows_of(usage_table.read()) == bag(rows)
 
 
-def test_a_stopped_backfill_is_repeated_before_the_next_one_moves_on(table, usage_table, monkeypatch):
+def test_a_stopped_backfill_is_repeated_before_moving_on(table, usage_table, monkeypatch):
     documents = table([document("app", {"lib": [event("new", 0)]})], "package_docs")
     stored = [("gone", TUESDAY, 9), ("gone", WEDNESDAY, None)]
     usage_table.replace_days(table(stored, "stored_usage"))
