@@ -78,6 +78,7 @@ def package_communities(links: DataFrame) -> DataFrame:
         merged = with_vertex_column(level.arcs, division, "community")
         level = _Level.of(_community_arcs(merged, division))
         gain = level.modularity - best
+        log.debug("one more level changes modularity by %.3f", gain)
         if gain > 0:
             best = level.modularity
             parents = division.select("node_key", "community").toDF("community", "parent")

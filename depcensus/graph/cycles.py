@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.graph.components import name_groups
-from depcensus.graph.messages import pass_messages, propagate, towards_dependents, towards_libraries
+from depcensus.graph.messages import both_ways, pass_messages, propagate, towards_dependents
 from depcensus.operators.skew import join_skewed
 from depcensus.operators.vertices import ENDS, degrees, with_vertex_column
 from depcensus.storage import materialize, materialize_measured
@@ -77,19 +77,16 @@ def _without_dead_ends(links: DataFrame) -> DataFrame:
 
 def _least_draws(links: DataFrame, seed: int) -> DataFrame:
     """Per node, the least `draws` of those that reach it (above) and those it reaches (below)."""
-    directions = {"above": towards_libraries(links), "below": towards_dependents(links)}
-    arcs = reduce(
-        DataFrame.unionByName,
-        (rows.withColumn("side", F.lit(side)) for side, rows in directions.items()),
-    )
-    own, start, update, lowered = F.col("own"), {}, {}, []
-    for side, draw in product(directions, range(_DRAWS)):
+    own, arcs = F.col("own"), both_ways(links)
+    comes_from = {"above": F.col("downward"), "below": ~F.col("downward")}
+    start, update, lowered = {}, {}, []
+    for side, draw in product(comes_from, range(_DRAWS)):
         name = f"{side}_{draw}"
         start[name] = F.xxhash64("node_key", F.lit(seed * _DRAWS + draw))
-        update[name] = F.min(F.when(own | (F.col("side") == side), F.col(name)))
+        update[name] = F.min(F.when(own | comes_from[side], F.col(name)))
         lowered.append(update[name] < F.min(F.when(own, F.col(name))))
 
     nodes = arcs.select("node_key").distinct().withColumns(start)
     least = pass_messages(nodes, arcs, {**update, "active": F.greatest(*lowered)})
-    sides = (F.array(*(f"{s}_{draw}" for draw in range(_DRAWS))).alias(s) for s in directions)
+    sides = (F.array(*(f"{s}_{draw}" for draw in range(_DRAWS))).alias(s) for s in comes_from)
     return least.select("node_key", F.struct(*sides).alias("draws"))

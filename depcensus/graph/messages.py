@@ -25,6 +25,12 @@ def towards_dependents(links: DataFrame) -> DataFrame:
     return links.withColumnsRenamed({"dst_key": "node_key", "src_key": "receiver"})
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Both arcs of each link. The one towards the library is `downward`."""
+    down = towards_libraries(links).withColumn("downward", F.lit(True))
+    return down.unionByName(towards_dependents(links).withColumn("downward", F.lit(False)))
+
+
 def pass_messages(state: DataFrame, arcs: DataFrame, update: Mapping[str, Column]) -> DataFrame:
     """Update the rows of `state` from their neighbours until none is `active`.
 

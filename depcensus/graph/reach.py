@@ -1,12 +1,13 @@
 """Who depends on whom through paths of any length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depcensus.graph.hubs import cut_at_hub
 from depcensus.graph.messages import propagate, towards_dependents, towards_libraries
 from depcensus.operators.skew import join_skewed
-from depcensus.operators.vertices import degrees
-from depcensus.storage import materialize
+from depcensus.operators.vertices import ENDS, degrees
+from depcensus.storage import materialize, materialize_measured
 
 _WORD_BITS = 64
 
@@ -18,38 +19,26 @@ def transitive_counts(links: DataFrame) -> DataFrame:
     """Exact numbers of each node's direct and indirect dependents and libraries.
 
     What a node reaches is kept as words of 64 libraries each, numbered by popularity so that the
-    words are dense. Packages that nothing depends on stay out of the iteration. The work still
-    follows the number of reachable pairs; `estimate_dependents` follows the number of links.
+    words are dense. Pairs that a hub joins are added as a plain number. The work still follows
+    the number of other reachable pairs; `estimate_dependents` follows the number of links.
     """
-    nodes = materialize(
+    cut = cut_at_hub(links)
+    nodes, sides = materialize_measured(
         degrees(links)
-        .orderBy(F.desc("in_degree"), "node_key")
+        .join(_marked(cut.above, "above"), "node_key", "left")
+        .join(_marked(cut.below, "below"), "node_key", "left")
+        .fillna(False)
+        .orderBy("below", F.desc("in_degree"), "node_key")
         .withColumn("number", F.monotonically_increasing_id())
-        .withColumns(
-            {
-                "word": F.expr(f"number div {_WORD_BITS}"),
-                "bit": (F.col("number") % _WORD_BITS).cast("int"),
-            }
-        )
+        .withColumn("word", F.expr(f"number div {_WORD_BITS}"))
+        .withColumn("bit", (F.col("number") % _WORD_BITS).cast("int")),
+        above=F.count_if("above"),
+        below=F.count_if("below"),
     )
-    is_library = F.col("in_degree") > 0
-    libraries = nodes.where(is_library)
-    receivers = libraries.select(F.col("node_key").alias("receiver"))
-    to_libraries, to_others = (
-        join_skewed(towards_dependents(links), receivers, "receiver", how)
-        for how in ("left_semi", "left_anti")
+    via_hub = _marked(cut.above, "below")
+    reached = materialize(
+        join_skewed(_reached_words(nodes, cut.links), via_hub, via_hub.columns, "left_anti")
     )
-    of_libraries = propagate(
-        libraries.select("node_key", "word", F.expr("shiftleft(1L, bit)").alias("value")),
-        to_libraries,
-        F.bit_or,
-    )
-    of_others = (
-        join_skewed(to_others, of_libraries, "node_key")
-        .groupBy(F.col("receiver").alias("node_key"), "word")
-        .agg(F.bit_or("value").alias("value"))
-    )
-    reached = of_libraries.unionByName(of_others)
     outward = reached.groupBy("node_key").agg(F.sum(F.bit_count("value")).alias("reaches"))
     inward = (
         reached.groupBy("word", "value")
@@ -59,16 +48,20 @@ def transitive_counts(links: DataFrame) -> DataFrame:
         .groupBy("word", "bit")
         .agg(F.sum("count").alias("reached_by"))
     )
-    itself = is_library.cast("int")
+
+    def others(searched: str, own_side: str, far_side: str) -> Column:
+        itself = (F.col("in_degree") > 0).cast("int")
+        return F.zeroifnull(searched) + F.col(own_side).cast("int") * sides[far_side] - itself
+
     return (
-        nodes.join(outward, "node_key")
+        nodes.join(outward, "node_key", "left")
         .join(inward, ["word", "bit"], "left")
         .select(
             "node_key",
             F.col("in_degree").alias("direct_dependents"),
-            (F.coalesce("reached_by", F.lit(0)) - itself).alias("all_dependents"),
+            others("reached_by", "below", "above").alias("all_dependents"),
             F.col("out_degree").alias("direct_libraries"),
-            (F.col("reaches") - itself).alias("all_libraries"),
+            others("reaches", "above", "below").alias("all_libraries"),
         )
     )
 
@@ -77,29 +70,28 @@ def estimate_dependents(dated_links: DataFrame) -> DataFrame:
     """Per `as_of` day, each used node's direct dependents and an estimate of all of them.
 
     Every node passes a fixed-size sketch of its dependents on to its libraries. All days share
-    one iteration.
+    one iteration. The nodes above a hub are sketched once, for all those below it.
     """
-    both_ends = F.posexplode(F.array("src_key", "dst_key")).alias("end", "member")
+    keys = ["as_of", "node_key"]
+    cut = cut_at_hub(dated_links.select("as_of", *ENDS), "as_of")
+    both_ends = F.posexplode(F.array(*ENDS)).alias("end", "member")
     direct = materialize(
         dated_links.select("as_of", F.col("dst_key").alias("node_key"), both_ends)
-        .groupBy("as_of", "node_key")
-        .agg(
-            F.count_if(F.col("end") == 0).alias("direct_dependents"),
-            F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_SIZE_LOG).alias("value"),
-        )
+        .groupBy(*keys)
+        .agg(F.count_if(F.col("end") == 0).alias("direct_dependents"), _sketch("member", "value"))
     )
-    keys = ["as_of", "node_key"]
-    arcs = towards_libraries(dated_links).select(*keys, "receiver")
     sketches = propagate(
         direct.select(*keys, "value"),
-        join_skewed(arcs, direct, keys, "left_semi"),
+        join_skewed(towards_libraries(cut.links), direct, keys, "left_semi"),
         lambda sketch: F.theta_union_agg(sketch, _SKETCH_SIZE_LOG),
     )
-    others = F.greatest(F.theta_sketch_estimate("value") - 1, "direct_dependents")
-    return (
-        direct.drop("value")
-        .join(sketches, keys)
-        .select(*keys, "direct_dependents", others.alias("all_dependents"))
+    below = _marked(cut.below, "below")
+    nodes = direct.drop("value").join(sketches, keys).join(below, keys, "left")
+    via_hub = _marked(cut.above, "below").groupBy("as_of", "below").agg(_sketch("node_key", "more"))
+    everyone = F.coalesce(F.theta_union("value", "more", _SKETCH_SIZE_LOG), "value")
+    others = F.greatest(F.theta_sketch_estimate(everyone) - 1, "direct_dependents")
+    return join_skewed(nodes, via_hub, ["as_of", "below"], "left").select(
+        *keys, "direct_dependents", others.alias("all_dependents")
     )
 
 
@@ -119,3 +111,33 @@ def impact_paths(links: DataFrame, targets: DataFrame) -> DataFrame:
     one_further = F.struct((F.col("value.hops") + 1).alias("hops"), F.col("node_key").alias("via"))
     paths = propagate(start, towards_dependents(links), F.min, one_further)
     return paths.select("target", "node_key", "value.*").where(F.col("hops") > 0)
+
+
+def _reached_words(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The libraries that each node reaches, itself included, as the bits of a `value` per `word`.
+
+    Packages that nothing depends on stay out of the iteration, and take a single step after it.
+    """
+    libraries = nodes.where(F.col("in_degree") > 0)
+    receivers = libraries.select(F.col("node_key").alias("receiver"))
+    to_libraries, to_others = (
+        join_skewed(towards_dependents(links), receivers, "receiver", how)
+        for how in ("left_semi", "left_anti")
+    )
+    own_bit = F.expr("shiftleft(1L, bit)").alias("value")
+    start = libraries.select("node_key", "below", "word", own_bit)
+    of_libraries = propagate(start, to_libraries, F.bit_or)
+    of_others = (
+        join_skewed(to_others, of_libraries, "node_key")
+        .groupBy(F.col("receiver").alias("node_key"), "below", "word")
+        .agg(F.bit_or("value").alias("value"))
+    )
+    return of_libraries.unionByName(of_others)
+
+
+def _marked(nodes: DataFrame, flag: str) -> DataFrame:
+    return nodes.withColumn(flag, F.lit(True))
+
+
+def _sketch(members: str, name: str) -> Column:
+    return F.theta_sketch_agg(F.xxhash64(members), _SKETCH_SIZE_LOG).alias(name)

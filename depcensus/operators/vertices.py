@@ -72,10 +72,10 @@ def with_vertex_column(edges: DataFrame, vertices: DataFrame, column: str) -> Da
     return edges
 
 
-def degrees(links: DataFrame) -> DataFrame:
-    """Every node at the end of a link, with its `in_degree` and `out_degree`."""
-    ends = links.select(F.posexplode(F.array(*ENDS)).alias("end", "node_key"))
-    return ends.groupBy("node_key").agg(
+def degrees(links: DataFrame, *graph_keys: str) -> DataFrame:
+    """Every node at the end of a link, with its `in_degree` and `out_degree` in each graph."""
+    ends = links.select(*graph_keys, F.posexplode(F.array(*ENDS)).alias("end", "node_key"))
+    return ends.groupBy(*graph_keys, "node_key").agg(
         F.count_if(F.col("end") == 1).alias("in_degree"),
         F.count_if(F.col("end") == 0).alias("out_degree"),
     )

@@ -8,9 +8,9 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from depcensus.graph import communities, components, cycles, rank, reach
+from depcensus.graph.hubs import cut_at_hub
 from tests.builders import bag, grouped, rows_of
 
 
@@ -26,6 +26,8 @@ def awkward_links():
 
 
 LINKS = awkward_links()
+THROUGH_HUB = LINKS | {("hub", f"p{n}") for n in range(20, 40)}
+THROUGH_HUB |= {("hub", "null"), ("a", ""), ("p148", "é")}
 NODES = sorted({node for link in LINKS for node in link})
 LIBRARIES = grouped(LINKS)
 DEPENDENTS = grouped(map(reversed, LINKS))
@@ -48,20 +50,31 @@ def undirected(links):
     return grouped([*links, *map(reversed, links)])
 
 
-def test_transitive_counts(graph):
+@pytest.mark.parametrize("links", [LINKS, THROUGH_HUB], ids=["no hub to cut at", "cut at a hub"])
+def test_transitive_counts(graph, links):
     def counts(node, neighbours):
         return len(neighbours[node]), len(hops_from(node, neighbours)) - 1
 
-    expected = [(node, *counts(node, DEPENDENTS), *counts(node, LIBRARIES)) for node in NODES]
-    assert rows_of(reach.transitive_counts(graph(LINKS))) == bag(expected)
+    dependents, libraries = grouped(map(reversed, links)), grouped(links)
+    expected = [(node, *counts(node, dependents), *counts(node, libraries)) for node in NODES]
+    assert rows_of(reach.transitive_counts(graph(links))) == bag(expected)
 
 
-def test_estimated_dependents_are_close_even_beyond_the_size_of_a_sketch(graph):
+def test_only_a_heavy_hub_is_cut_out(graph):
+    assert cut_at_hub(graph(LINKS)).above.isEmpty()
+    above = hops_from("hub", grouped(map(reversed, THROUGH_HUB)))
+    below = hops_from("hub", grouped(THROUGH_HUB))
+    left = [(src, dst) for src, dst in THROUGH_HUB if not (src in above and dst in below)]
+    assert rows_of(cut_at_hub(graph(THROUGH_HUB)).links) == bag(left)
+
+
+def test_estimated_dependents_are_close_even_beyond_the_size_of_a_sketch(table):
     funnel = {(f"user{n}", f"gate{gate}") for n in range(6000) for gate in (n % 5, n % 7)}
     funnel |= {(f"gate{gate}", "hub") for gate in range(7)}
-    days = {date(2015, 1, 1): LINKS, date(2016, 1, 1): funnel}
-    earlier, later = (graph(links).withColumn("as_of", F.lit(day)) for day, links in days.items())
-    rows = reach.estimate_dependents(earlier.union(later)).collect()
+    days = {date(2014, 1, 1): THROUGH_HUB, date(2015, 1, 1): LINKS, date(2016, 1, 1): funnel}
+    dated = [(day, *link) for day, links in days.items() for link in links]
+    links = table(dated, "as_of date, src_key string, dst_key string")
+    rows = reach.estimate_dependents(links).collect()
 
     dependents = {day: grouped(map(reversed, links)) for day, links in days.items()}
     assert bag(row[:2] for row in rows) == bag((day, n) for day in days for n in dependents[day])
