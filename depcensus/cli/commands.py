@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from depcensus.analytics.adoption import adopters_between
 from depcensus.cli import inputs
 from depcensus.functions.dates import DaySpan
 from depcensus.operators.healing import heal_manifests
@@ -115,6 +116,15 @@ def run_export_graph(spark: SparkSession, args: Args) -> None:
     publish.export_graph(inputs.package_docs(spark, args.documents), args.output, args.rule)
 
 
+def run_adopters(spark: SparkSession, args: Args) -> None:
+    """Store yearly sketches of each library's adopters, or estimate a span of years from them."""
+    if args.documents:
+        publish.store_adopter_sketches(inputs.package_docs(spark, args.documents), args.output)
+    else:
+        sketches = publish.read_adopter_sketches(spark, args.output)
+        write_table(adopters_between(sketches, *args.years), args.output, "adopters")
+
+
 def run_table(spark: SparkSession, args: Args) -> None:
     """Create, drop, dump, restore or list the usage table."""
     table = _usage_table(spark, args)

@@ -138,6 +138,11 @@ def _reading_commands(add: AddCommand) -> None:
     export.add_argument("documents", help=_DOCUMENTS)
     _rule_option(export, "interval")
 
+    adopters = add("adopters", commands.run_adopters, needs_output=True)
+    step = adopters.add_mutually_exclusive_group(required=True)
+    step.add_argument("--documents", help=_DOCUMENTS)
+    step.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"))
+
     query = add("query", commands.run_query)
     query.add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", help="the folder that holds the tables")

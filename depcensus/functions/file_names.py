@@ -5,14 +5,14 @@ from pathlib import PurePosixPath
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depcensus.functions.dates import at_hour, date_text
+from depcensus.functions.dates import date_text
 
 MANIFEST_PATH = "package.json"
 UNFINISHED_SUFFIX = ".tmp"
 
 # package_<epoch millis>_<commit>.json, and <date>-<hour without leading zero>.json.gz
 _SNAPSHOT_NAME = r"^package_(\d{1,13})_([A-Za-z0-9]+)\.json\z"
-_ARCHIVE_NAME = r"^(\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.json\.gz\z"
+_ARCHIVE_NAME = r"^(\d{4}-\d\d-\d\d-(?:1?\d|2[0-3]))\.json\.gz\z"
 
 
 def snapshot_time(file_name: Column | str) -> Column:
@@ -35,8 +35,8 @@ def snapshot_name(millis: Column, sha: Column, manifest_path: str = MANIFEST_PAT
 
 def archive_hour(file_name: Column | str) -> Column:
     """The start of the hour that a complete archive file covers; null for any other name."""
-    day = F.regexp_extract(file_name, _ARCHIVE_NAME, 1).try_cast("date")
-    return at_hour(day, F.regexp_extract(file_name, _ARCHIVE_NAME, 2).try_cast("int"))
+    day_and_hour = F.overlay(F.regexp_extract(file_name, _ARCHIVE_NAME, 1), F.lit(" "), 11)
+    return F.concat(day_and_hour, F.lit(":00")).try_cast("timestamp_ntz")
 
 
 def archive_name(hour: Column) -> Column:

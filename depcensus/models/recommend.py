@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.operators.pairs import TILE, shared_users
+from depcensus.operators.pairs import TILE, join_in_tiles, shared_users, with_group_size
 from depcensus.operators.skew import Groups, join_skewed, top_per_group
 from depcensus.operators.vertices import ENDS
 from depcensus.session import shuffle_partitions
 from depcensus.storage import materialize
 
-_NEIGHBOURS = 20
+# The support and the confidence from which a pair of libraries counts as a rule.
 _LEAST_SHARED = 3
+_LEAST_CONFIDENCE = 0.1
 # Counts this many users without the companion, so that rare libraries do not look certain.
 _SHRINKAGE = 10
 
@@ -18,23 +19,21 @@ _SHRINKAGE = 10
 def recommend(links: DataFrame, popular: DataFrame, places: int = 10) -> DataFrame:
     """For each package (`package_key`), the best libraries that it does not use yet.
 
-    A nearest-neighbour model: each library votes for the companions that its users most often
+    A model of association rules: each library votes for the companions that many of its users
     have, with the share that has them. Packages with too few votes are topped up from `popular`,
     the result of `recommend_popular`.
     """
+    confidence = F.col("shared_users") / (F.col("library_users") + _SHRINKAGE)
     # Decimals add up alike in any order, which keeps the ranking the same from run to run.
-    vote = (F.col("shared_users") / (F.col("library_users") + _SHRINKAGE)).cast("decimal(8,7)")
-    best_first = [F.desc("shared_users"), "companion"]
-    ballots = (
-        top_per_group(shared_users(links, _LEAST_SHARED), ["library"], best_first, _NEIGHBOURS)
-        .groupBy(F.col("library").alias("dst_key"))
-        .agg(F.collect_list(F.struct("companion", vote)).alias("ballot"))
+    rules = (
+        shared_users(links, _LEAST_SHARED)
+        .where(confidence >= _LEAST_CONFIDENCE)
+        .select("library", "library_users", "companion", confidence.cast("decimal(8,7)"))
+        .toDF("dst_key", "group_size", "companion", "vote")
     )
-    # The users of a popular library leave the join together, and are dealt out before they vote.
-    votes = (
-        join_skewed(links, ballots, "dst_key")
-        .repartition(shuffle_partitions(links.sparkSession), *ENDS)
-        .select("src_key", F.inline("ballot").alias("dst_key", "vote"))
+    voters = with_group_size(links, ["dst_key"], _LEAST_SHARED)
+    votes = join_in_tiles(voters, rules, ["dst_key"], "src_key").select(
+        "src_key", F.col("companion").alias("dst_key"), "vote"
     )
     used = links.withColumn("used", F.lit(True))
     reserve = popular.select("package_key", "library", "score").toDF(*ENDS, "score")

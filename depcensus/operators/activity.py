@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from depcensus.functions.dates import at_hour, epoch_seconds
 from depcensus.functions.file_names import UNFINISHED_SUFFIX, archive_hour, archive_name
 from depcensus.operators.crawl import watch_keys
+from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import join_skewed
 
 PUSH_EVENT = "PushEvent"
@@ -14,7 +15,7 @@ PUSH_EVENT = "PushEvent"
 def complete_lines(activity: DataFrame) -> DataFrame:
     """The lines of finished downloads, with the start of their file's hour as `filed_hour`."""
     filed = activity.withColumn("filed_hour", archive_hour("file_name"))
-    return filed.where(F.col("filed_hour").isNotNull())
+    return computed_once(filed, "filed_hour").where(F.col("filed_hour").isNotNull())
 
 
 def pushes(activity: DataFrame) -> DataFrame:

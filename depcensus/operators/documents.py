@@ -146,11 +146,15 @@ def _in_parts(listed: DataFrame, packages: Groups, max_events: int) -> DataFrame
     """Entries of one `event` each, with the `part` of their package's documents they go to."""
     # Equal events all stay, so they are numbered to tell them apart, and stored to stay numbered.
     copies = materialize(listed.withColumn("copy", F.monotonically_increasing_id()))
-    order = ["dependency", "event", "copy"]
-    placed = packages.in_order(copies.drop("source"), order, position="position")
     sources = copies.groupBy("package").agg(F.min("source").alias("source"))
-    events, part = F.array_compact(F.array("event")), F.floor(F.col("position") / max_events)
-    return join_skewed(placed, sources, "package").withColumns({"events": events, "part": part})
+    content = copies.where(F.col("dependency").isNotNull()).drop("source")
+    placed = packages.in_order(content, ["dependency", "event", "copy"], position="position")
+    return (
+        join_skewed(placed, sources, "package")
+        .unionByName(sources, allowMissingColumns=True)
+        .withColumn("events", F.array_compact(F.array("event")))
+        .withColumn("part", F.floor(F.zeroifnull("position") / max_events))
+    )
 
 
 def _with_fields(events: Column, fields: Sequence[str]) -> Column:

@@ -5,6 +5,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,6 +167,21 @@ def replay_differences(events: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def _comparisons(pairs: DataFrame) -> DataFrame:
     """Reduce each snapshot and the one before it (`previous_*`) to what differs between them."""
+    naming = (F.coalesce(f"previous_{c}", c).alias(field) for field, c in _NAMING.items())
+    return pairs.select(
+        *FILE_COLUMNS,
+        "status",
+        "url",
+        "snapshot_no",
+        "usable",
+        F.struct(*naming).alias("naming"),
+        F.when(F.col("usable"), _changes()).alias("changes"),
+    )
+
+
+@cache
+def _changes() -> Column:
+    """Map each name that differs from the previous snapshot to its (event, version)."""
 
     def declarations(prefix: str) -> Column:
         # The struct tells a name without a version from a name that is absent.
@@ -184,16 +200,6 @@ def _comparisons(pairs: DataFrame) -> DataFrame:
         return F.map_entries(f"previous_{section}").eqNullSafe(F.map_entries(section))
 
     by_name = F.map_zip_with(declarations("previous_"), declarations(""), change)
-    changes = F.map_filter(by_name, lambda _, found: found.event.isNotNull())
-    # Most commits leave the dependencies alone, which is much cheaper to see than to diff.
-    differs = F.col("usable") & ~(is_untouched("runtime") & is_untouched("development"))
-    naming = (F.coalesce(f"previous_{c}", c).alias(field) for field, c in _NAMING.items())
-    return pairs.select(
-        *FILE_COLUMNS,
-        "status",
-        "url",
-        "snapshot_no",
-        "usable",
-        F.struct(*naming).alias("naming"),
-        F.when(differs, changes).alias("changes"),
-    )
+    # Many commits leave the dependencies alone, which is much cheaper to see than to diff.
+    differs = ~(is_untouched("runtime") & is_untouched("development"))
+    return F.when(differs, F.map_filter(by_name, lambda _, found: found.event.isNotNull()))

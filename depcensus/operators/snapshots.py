@@ -5,6 +5,7 @@ is the manifest in base64, in a file whose name holds the commit's time and id.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def unwrap(files: DataFrame, *envelope_fields: str) -> DataFrame:
         .withColumns({"encoded": as_string(F.col("envelope.content")), "url": url})
         .withColumn("content", from_base64(F.col("encoded")))
         .withColumn("manifest", F.try_validate_utf8(F.col("content").cast("string")))
-        .withColumn("fields", _manifest_fields(F.col("manifest")))
+        .withColumn("fields", _manifest_fields())
         .withColumn("status", status)
     )
 
@@ -92,11 +93,6 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     `runtime` and `development` map the names in those sections to their versions. They are empty
     unless the file is ok, and only the other files keep their `url`, for the quarantine.
     """
-
-    def declared(section: str) -> Column:
-        versions = F.when(F.col("status") == OK, F.col("fields")[section])
-        return merge_maps(versions.otherwise(F.create_map()))
-
     return unwrap(files, "source").select(
         *FILE_COLUMNS,
         "landed_at",
@@ -104,11 +100,12 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
         F.when(F.col("status") != OK, F.col("url")).alias("url"),
         F.coalesce("fields.name", F.lit(UNKNOWN)).alias("package"),
         F.coalesce(as_string(F.col("envelope.source")), F.lit(UNKNOWN)).alias("source"),
-        declared(RUNTIME).alias("runtime"),
-        declared(DEVELOPMENT).alias("development"),
+        _versions_if_ok(RUNTIME).alias("runtime"),
+        _versions_if_ok(DEVELOPMENT).alias("development"),
     )
 
 
+@cache
 def effective_versions(prefix: str = "") -> Column:
     """Each name of a parsed snapshot with the version that counts: runtime over development."""
     return merge_maps(F.col(f"{prefix}development"), F.col(f"{prefix}runtime"))
@@ -193,6 +190,12 @@ def dependency_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _versions_if_ok(section: str) -> Column:
+    versions = F.when(F.col("status") == OK, F.col("fields")[section])
+    return merge_maps(versions.otherwise(F.create_map()))
+
+
 def _declarations() -> Column:
     """Map each name of a parsed snapshot to its (section, version) pairs, the winner first."""
 
@@ -207,12 +210,14 @@ def _declarations() -> Column:
     )
 
 
-def _manifest_fields(manifest: Column) -> Column:
-    """The name, version and sections of a manifest; null unless it is one JSON object.
+@cache
+def _manifest_fields() -> Column:
+    """The name, version and sections of `manifest`; null unless it is one JSON object.
 
     A section maps names, repeated ones too, to versions; it is null if it has a wrong shape.
     Nearly every manifest is read in one pass. The rest are read again, to see what they hold.
     """
+    manifest = F.col("manifest")
 
     def fields(found: Column, versions: Callable[[str], Column]) -> Column:
         texts = (as_string(found[name]).alias(name) for name in ("name", "version"))

@@ -1,17 +1,27 @@
-"""Handing results to other systems: chart answers, graph exports and table backups."""
+"""Handing results to other systems: chart answers, exports, summaries and backups."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depcensus.analytics.adoption import adopter_sketches
 from depcensus.operators import serving
+from depcensus.operators.intervals import usable_events
 from depcensus.operators.vertices import ENDS, missing_ends, package_vertices
 from depcensus.plans.ingest import Rule, graph_edges
-from depcensus.sinks.files import NODE_HEADER, RELATIONSHIP_HEADER, write_csv, write_json_lines
+from depcensus.sinks.files import (
+    NODE_HEADER,
+    RELATIONSHIP_HEADER,
+    write_csv,
+    write_json_lines,
+    write_table,
+)
 from depcensus.sinks.usage_table import UsageTable
 from depcensus.storage import materialize
 
+_SKETCHES = "adopter_sketches"
+
 
 def answer_searches(searches: DataFrame, usage: DataFrame, output: str) -> DataFrame:
     """Write the series for every id of every search to `<output>/answers` as JSON objects."""
@@ -45,6 +55,16 @@ def export_graph(
     return {name: write_csv(rows, output, name) for name, rows in sets.items()}
 
 
+def store_adopter_sketches(documents: DataFrame, output: str) -> DataFrame:
+    """Write each library's yearly sketch of adopters to `<output>/adopter_sketches`."""
+    return write_table(adopter_sketches(usable_events(documents)), output, _SKETCHES)
+
+
+def read_adopter_sketches(spark: SparkSession, output: str) -> DataFrame:
+    """Read what `store_adopter_sketches` wrote."""
+    return spark.read.parquet(f"{output}/{_SKETCHES}")
+
+
 def rebuild_from_backup(table: UsageTable, dumps: str, run_date: date) -> DataFrame:
     """Dump the table, drop it, create it anew and restore it. Returns its control totals."""
     dump = table.dump(dumps, run_date)

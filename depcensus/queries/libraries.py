@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depcensus.analytics import adoption, similarity, together, versioning
 from depcensus.operators.intervals import dependency_spells
+from depcensus.plans.publish import store_adopter_sketches
 from depcensus.queries import inputs
 from depcensus.queries.documents import dependency_intervals
 from depcensus.queries.inputs import REPORT_DAY
-from depcensus.sinks.files import write_table
 from depcensus.storage import new_work_folder
 
 
@@ -30,9 +30,9 @@ def dependency_survival(spark: SparkSession, data_dir: str, day: date = REPORT_D
 
 def approx_distinct_adopters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yearly sketches of each library's adopters, and estimate their numbers from them."""
-    sketches = adoption.adopter_sketches(inputs.events(spark, data_dir))
-    stored = write_table(sketches, new_work_folder(spark, "adopters"), "yearly_sketches")
-    return adoption.adopters_by_period(stored)
+    documents = inputs.package_docs(spark, data_dir)
+    sketches = store_adopter_sketches(documents, new_work_folder(spark, "adopters"))
+    return adoption.adopters_by_period(sketches)
 
 
 def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

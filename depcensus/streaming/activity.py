@@ -94,7 +94,7 @@ class PushBursts(StreamJob):
     """
 
     def __init__(self, folder: str, gap_minutes: int = 30) -> None:
-        super().__init__(folder)
+        super().__init__(folder, gap_minutes=gap_minutes)
         self.gap_minutes = gap_minutes
         self.pushes = AppendTable(
             f"{folder}/pushes", "repo_key string, created_at timestamp_ntz, event_id bigint"
@@ -142,7 +142,7 @@ class PushLandingLag(StreamJob):
     """
 
     def __init__(self, folder: str, within_hours: int = 48) -> None:
-        super().__init__(folder)
+        super().__init__(folder, within_hours=within_hours)
         self.within_hours = within_hours
         self.arrivals = AppendTable(
             f"{folder}/arrivals",

@@ -1,15 +1,16 @@
 """What the streaming jobs share: their folder, how they start, and replaying history."""
 
+import json
 import math
 from abc import ABC, abstractmethod
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from depcensus.functions.arrays import count_below
 from depcensus.session import temporary_settings
-from depcensus.storage import new_work_folder, work_scope
+from depcensus.storage import new_work_folder, read_marker, work_scope, write_marker
 
 # No row is ever too late, so state is never evicted and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -21,16 +22,21 @@ _STATE_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """A stream that maintains tables in `folder`, and resumes from the checkpoint there."""
+    """A stream that maintains tables in `folder`, and resumes from the checkpoint there.
+
+    What is stored depends on the job's `parameters`, so a folder serves only one choice of them.
+    """
 
     output_mode = "append"
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, **parameters: int | str) -> None:
         self.folder = folder
+        self._identity = json.dumps({"job": type(self).__name__, **parameters})
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or look again every `interval`, such as '1 minute'."""
         spark = streams[0].sparkSession
+        self._claim_folder(spark)
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -59,6 +65,13 @@ class StreamJob(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """The maintained table as of the last complete batch."""
 
+    def _claim_folder(self, spark: SparkSession) -> None:
+        marker = f"{self.folder}/_job"
+        if not (owner := read_marker(spark, marker)):
+            write_marker(spark, marker, self._identity)
+        elif owner != self._identity:
+            raise ValueError(f"{self.folder} belongs to {owner}, not to {self._identity}")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Counting computes the batch once and in full, which its state stores need to commit.
         batch.persist().count()
@@ -78,9 +91,10 @@ def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
     inbox = new_work_folder(spark, "inbox")
     moment = F.coalesce(arrival.cast("double"), F.lit(0.0))
     shares = [n / batches for n in range(1, batches)]
-    cuts = rows.select(F.percentile_approx(moment, shares, 100)).first()[0] if shares else None
-    for after, until in pairwise([-math.inf, *(cuts or ()), math.inf]):
-        rows.where((moment > after) & (moment <= until)).write.parquet(inbox, mode="append")
+    cuts = rows.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
+    batch = count_below(F.lit(cuts).cast("array<double>"), len(cuts), moment)
+    for number in range(batches):
+        rows.where(batch == number).write.parquet(inbox, mode="append")
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(inbox)

@@ -74,7 +74,7 @@ class DependencyEvents(StreamJob):
         self.snapshots.append(batch, batch_id)
         touched = batch.select("repo").distinct()
         known = join_skewed(self.snapshots.read(batch.sparkSession), touched, "repo", "left_semi")
-        events = history.package_events(history.compare_snapshots(known))
+        events = history.package_events(materialize(history.compare_snapshots(known)))
         self.events.replace(events, batch_id, cleared=touched)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -23,7 +23,7 @@ class UsageRefresh(StreamJob):
     """
 
     def __init__(self, folder: str, span: DaySpan) -> None:
-        super().__init__(folder)
+        super().__init__(folder, first_day=str(span.first), last_day=str(span.last))
         self.days = span.days
         self.deciding = KeyedTable(
             f"{folder}/deciding_events",

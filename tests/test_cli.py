@@ -62,6 +62,19 @@ def test_from_a_landing_folder_to_a_chart(spark, run, landing, target, tmp_path)
     assert rows_of(counts) == bag([("app", "0"), ("tool", "0"), ("lib", "2")])
 
 
+def test_healing_and_what_is_published_from_documents(spark, run, landing, tmp_path):
+    assert "bad_json" in run(f"validate {landing} --output {tmp_path}/statuses")
+    assert "beyond_repair" in run(f"heal {landing} --output {tmp_path}/repairs")
+    run(f"normalise {landing} --heal --bridge-gaps --output {tmp_path}")
+    run(f"export-graph {tmp_path} --output {tmp_path}/graph")
+    nodes = spark.read.csv(f"{tmp_path}/graph/packages", header=True)
+    assert rows_of(nodes, "name") == bag(zip(["app", "lib", "sloppy", "tool"]))
+
+    run(f"adopters --documents {tmp_path} --output {tmp_path}")
+    run(f"adopters --years 1970 1971 --output {tmp_path}")
+    assert spark.read.parquet(f"{tmp_path}/adopters").collect() == [("lib", 2)]
+
+
 def test_the_chain_and_the_upkeep_of_its_table(run, landing, target, tmp_path):
     days = "--start-day 1970-01-02 --days 1 --dependents"
     report = run(f"chain {landing} --pattern '/ann/*/p*' --output {tmp_path}/docs {days} {target}")

@@ -142,6 +142,8 @@ def test_a_late_push_joins_two_bursts(deliver, folder):
     bursts = deliver(job, crash=True, activity_events=[line(30, at(30), "Ann/App"), pushes[3]])
     expected = [(at(-90), at(-90), 1), (at(-20), at(60), 4), (at(91), at(91), 1)]
     assert rows_of(bursts.drop("repo_key")) == bag(expected)
+    with pytest.raises(ValueError, match="belongs to"):
+        deliver(PushBursts(folder, gap_minutes=5), activity_events=[])
 
 
 def test_pushes_meet_their_files_whichever_comes_first(deliver, folder):
