@@ -38,8 +38,10 @@ def predict_removals(events: DataFrame, day: date, horizon_days: int) -> DataFra
     model = LogisticRegression(regParam=_REGULARISATION).fit(
         examples.select(features, F.col("removed").cast("double").alias("label"))
     )
-    terms = (F.col("signals")[n] * float(weight) for n, weight in enumerate(model.coefficients))
-    log_odds = sum(terms, F.lit(model.intercept))
+    # The last digits depend on the order in which tasks finish, and would make reruns differ.
+    *weights, intercept = (round(float(w), 4) for w in (*model.coefficients, model.intercept))
+    terms = (F.col("signals")[n] * weight for n, weight in enumerate(weights))
+    log_odds = sum(terms, F.lit(intercept))
     return present.select(*ENDS, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 

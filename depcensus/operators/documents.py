@@ -121,11 +121,11 @@ def _nest(entries: DataFrame, max_events: int) -> DataFrame:
     Events sort by their fields in the order given. The lists of one package are sorted by many
     tasks, so that all a single task does for a document is to string them together.
     """
-    listed = entries.withColumn("event", F.explode_outer("events")).drop("events")
-    packages = Groups.measure(listed, "package")
+    size = F.sum(F.greatest(F.array_size("events"), F.lit(1)))
+    oversized = entries.groupBy("package").agg(size.alias("size")).where(F.col("size") > max_events)
     document = ["package"]
-    if packages.largest > max_events:
-        entries = _in_parts(listed, packages, max_events)
+    if not oversized.isEmpty():
+        entries = _in_parts(entries, materialize(oversized), max_events)
         document.append("part")
 
     usage = _with_fields(F.sort_array(F.flatten(F.collect_list("events"))), _EVENT_FIELDS)
@@ -142,17 +142,24 @@ def _nest(entries: DataFrame, max_events: int) -> DataFrame:
     )
 
 
-def _in_parts(listed: DataFrame, packages: Groups, max_events: int) -> DataFrame:
-    """Entries of one `event` each, with the `part` of their package's documents they go to."""
+def _in_parts(entries: DataFrame, oversized: DataFrame, max_events: int) -> DataFrame:
+    """Add which of its package's documents each entry goes to, breaking up the `oversized`."""
+    whole, large = (
+        join_skewed(entries, oversized, "package", how) for how in ("left_anti", "left_semi")
+    )
+    listed = large.withColumn("event", F.explode_outer("events")).drop("events")
     # Equal events all stay, so they are numbered to tell them apart, and stored to stay numbered.
     copies = materialize(listed.withColumn("copy", F.monotonically_increasing_id()))
     sources = copies.groupBy("package").agg(F.min("source").alias("source"))
     content = copies.where(F.col("dependency").isNotNull()).drop("source")
-    placed = packages.in_order(content, ["dependency", "event", "copy"], position="position")
+    placed = Groups.measure(content, "package").in_order(
+        content, ["dependency", "event", "copy"], position="position"
+    )
     return (
         join_skewed(placed, sources, "package")
-        .unionByName(sources, allowMissingColumns=True)
         .withColumn("events", F.array_compact(F.array("event")))
+        .unionByName(sources, allowMissingColumns=True)
+        .unionByName(whole, allowMissingColumns=True)
         .withColumn("part", F.floor(F.zeroifnull("position") / max_events))
     )
 

@@ -70,9 +70,10 @@ def dependency_spells(events: DataFrame) -> DataFrame:
     histories = Groups.measure(events, *HISTORY)
     states = _lasting_events(events, histories).select(*HISTORY, "time", holds().alias("held"))
     turns = (
-        histories.in_order(states, ["time"], previous=["held"])
+        histories.in_order(histories.stored_if_hot(states), ["time"], previous=["held"])
         .where(~F.col("held").eqNullSafe(F.col("previous_held")))
         .select(*states.columns)
+        .transform(histories.stored_if_hot)
     )
     return (
         histories.in_order(turns, ["time"], previous=["time"], descending=True)

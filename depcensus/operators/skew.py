@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.arrays import count_below
 from depcensus.session import shuffle_partitions
+from depcensus.storage import materialize
 
 # Groups up to this many rows are never split: the extra pass would cost more than it saves.
 HOT_ROWS_SETTING = "spark.depcensus.hotGroupRows"
@@ -100,6 +101,10 @@ class Groups:
             ordered = ordered.withColumn(position, F.col(position) + F.zeroifnull("_offset"))
         return ordered.drop("_slice", "_borrowed", "_offset")
 
+    def stored_if_hot(self, rows: DataFrame) -> DataFrame:
+        """Prepare costly rows for `in_order`, which reads them more than once to slice a group."""
+        return rows if self.is_hot is None else materialize(rows)
+
     def _sliced(self, rows: DataFrame, order: Sequence[str], descending: bool) -> DataFrame:
         """Add each row's `_slice`. A slice opens with a `_borrowed` copy of the row before it.
 

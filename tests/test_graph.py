@@ -36,7 +36,7 @@ DEPENDENTS = grouped(map(reversed, LINKS))
 def hops_from(start, neighbours):
     hops, queue = {start: 0}, [start]
     for node in queue:
-        for other in neighbours[node] - hops.keys():
+        for other in neighbours[node].difference(hops):
             hops[other] = hops[node] + 1
             queue.append(other)
     return hops

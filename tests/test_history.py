@@ -8,6 +8,7 @@ import pytest
 
 from depcensus.operators import history
 from depcensus.operators.snapshots import DELETED_BODY, parse_snapshots
+from depcensus.plans.ingest import graph_edges
 from depcensus.plans.normalise import normalise
 from depcensus.queries.repositories import dependency_events_healed
 from tests.builders import LANDED_AT, bag, envelope, rows_of, snapshot, uses
@@ -148,3 +149,11 @@ def test_documents_merge_forks_are_sorted_and_replace_earlier_output(table, tmp_
     ]
     assert result.repositories == 4
     assert rows_of(result.quarantine, "repo", "status") == bag([("dee/broken", "bad_base64")])
+
+
+def test_split_documents_give_the_same_intervals(table):
+    files = [snapshot(second, uses(a=str(second), b=str(second // 3))) for second in range(12)]
+    files = table([*files, snapshot(1, uses("small", a="1"), "bob/small")], "snapshot_files")
+    whole, split = (normalise(files, max_events=limit).documents for limit in (100, 5))
+    assert rows_of(split, "name", "source") == {("app", "unknown"): 4, ("small", "unknown"): 1}
+    assert rows_of(graph_edges(split)) == rows_of(graph_edges(whole))
