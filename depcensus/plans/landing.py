@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from depcensus import schemas
 from depcensus.operators import activity, crawl
-from depcensus.session import shuffle_partitions
-from depcensus.sinks.files import write_quarantine, write_table
+from depcensus.session import temporary_settings
+from depcensus.sinks.files import PARTITION_WRITE_SETTINGS, write_quarantine, write_table
 from depcensus.sources.archive import TIMESTAMP_FORMAT, read_archive
 from depcensus.storage import exists, list_paths
 
@@ -63,13 +63,14 @@ def publish_archive(downloads: DataFrame, output: str) -> DataFrame:
     spark = downloads.sparkSession
     archive = f"{output}/archive"
     published = [path.rpartition("=")[2] for path in list_paths(spark, f"{archive}/file_name=*")]
-    (
+    writer = (
         activity.complete_lines(downloads)
         .where(~F.col("file_name").isin(published))
         .select(*downloads.columns)
-        .repartitionByRange(shuffle_partitions(spark), "file_name", "event_id")
+        .repartitionByRange("file_name", "event_id")
         .write.partitionBy("file_name")
         .options(partitionOverwriteMode="dynamic", timestampNTZFormat=TIMESTAMP_FORMAT)
-        .json(archive, mode="overwrite", compression="gzip")
     )
+    with temporary_settings(spark, PARTITION_WRITE_SETTINGS):
+        writer.json(archive, mode="overwrite", compression="gzip")
     return activity.file_totals(read_archive(spark, archive))

@@ -37,7 +37,7 @@ def answer_search(text: str, usage: DataFrame) -> DataFrame:
     search = usage.sparkSession.range(1).select(F.col("id").alias("search_id"))
     requests = serving.requested_ids(search.withColumn("search_text", F.lit(text)))
     wanted = usage.where(F.col("package_id").isin([row.id for row in requests.collect()]))
-    return serving.usage_series(requests, wanted).orderBy("id_no").select("id", "stats")
+    return serving.with_stats(requests, wanted).orderBy("id_no").select("id", "stats")
 
 
 def export_graph(

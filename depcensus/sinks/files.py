@@ -9,6 +9,13 @@ from depcensus import schemas
 NODE_HEADER = (":ID", ":LABEL", "name")
 RELATIONSHIP_HEADER = (":START_ID", ":END_ID", ":TYPE")
 
+# For writing into partition folders: replace only those that get rows. The number of tasks follows
+# the size of the data, but opening many folders is slow enough to share out even a little of it.
+PARTITION_WRITE_SETTINGS = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 # RFC 4180 quoting, with nothing trimmed.
 _CSV_OPTIONS = {
     "header": True,

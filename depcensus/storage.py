@@ -96,6 +96,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a marker file holding at most one short line."""
     file_system, path = _locate(spark, location)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from depcensus.functions.dates import DaySpan, midnight
 from depcensus.operators.usage import daily_usage, usage_runs
@@ -85,6 +86,16 @@ def test_a_null_or_repeated_key_is_refused_and_changes_nothing(table, usage_tabl
     assert series(usage_table.read()) == {"a": [1]}
 
 
+def test_a_table_is_found_again_at_its_location(spark, table, usage_table, tmp_path):
+    external = UsageTable(spark, usage_table.name, str(tmp_path / "usage"))
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        external.read()
+    external.replace_days(table([(name, MONDAY, 1) for name in "abcdef"], "stored_usage"))
+    external.drop()
+    assert external.read().count() == 6
+    assert len(list(tmp_path.glob("usage/*/*.parquet"))) == 1
+
+
 def test_a_dump_restores_every_row(table, usage_table, tmp_path):
     rows = [(name, MONDAY, None) for name in ("", ' a,"b"\n', "Ünï", "null")]
     rows.append(("a", TUESDAY, 7))
