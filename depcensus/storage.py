@@ -104,10 +104,15 @@ def make_folder(spark: SparkSession, location: str) -> None:
 
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a marker file holding at most one short line."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
