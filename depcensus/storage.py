@@ -14,6 +14,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from depcensus.session import shuffle_partitions
+
 # What the innermost `work_scope` of this thread has to clear away.
 _scope: ContextVar[ExitStack] = ContextVar("work_scope")
 
@@ -66,6 +68,18 @@ def materialize_measured(
     return RollingTable().save(rows, **measures)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but joins and groupings by `key` need not shuffle the stored table."""
+    spark = rows.sparkSession
+    name = f"depcensus_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key).option("compression", "zstd")
+    writer.saveAsTable(name, format="parquet", path=new_work_folder(spark, "table"))
+    stored = spark.table(name)
+    # The catalog was needed only to learn of the buckets. The files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class RollingTable:
     """The state of an iteration: saving a new version removes the version before it."""
 
