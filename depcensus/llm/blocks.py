@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +85,10 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
-def hash_strings(values: pa.Array) -> np.ndarray:
+def hash_strings(values: pa.Array, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, python_bytes(values)), np.uint64, len(values))
+    hashes = map(xxhash.xxh3_64_intdigest, python_bytes(values), repeat(seed))
+    return np.fromiter(hashes, np.uint64, len(values))
 
 
 def byte_class(characters: str) -> np.ndarray:

@@ -1,14 +1,31 @@
 """Each operator applied to a whole table of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depcensus.llm.exact_duplicates import find_exact_duplicates
+from depcensus.llm.identifiers import KINDS
+from depcensus.llm.language_model import count_unigrams, fit_mixing_model, score_texts
+from depcensus.llm.licenses import fit_license_classifier, scan_licenses
 from depcensus.llm.minhash import MinHash
 from depcensus.llm.near_duplicates import find_near_duplicates
 from depcensus.llm.packing import cut_into_pieces, pack_pieces
+from depcensus.llm.piece_model import PieceModel
+from depcensus.llm.quality_classifier import fit_quality_classifier, score_quality
 from depcensus.llm.quality_rules import fit_quality_rules, judge_quality
+from depcensus.llm.sanitising import find_personal_data
+from depcensus.llm.sentence_pieces import encode_pieces
 from depcensus.llm.tables import load_documents, load_table, tokenizer_file
+from depcensus.llm.url_filter import filter_urls, hosts_named_with
+
+# The crawl's rules as (verdict, host, path).
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +34,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(documents, MinHash(shingle_words=2)).drop("locator")
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    model = PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
+    encoded = encode_pieces(load_documents(spark, data_dir), model)
+    return encoded.withColumn("n_pieces", F.size("ids").cast("bigint"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs that state them."""
+    documents = load_documents(spark, data_dir)
+    return scan_licenses(documents, fit_license_classifier(documents))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learnt rules keep it."""
     documents = load_documents(spark, data_dir)
@@ -24,6 +54,61 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents, forest)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds identifiers, or terms that reveal them."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
+        return F.array_join(parts, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda at: at.kind.isin(*kinds))
+
+    return find_personal_data(load_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models that a fifth of the documents is held out from."""
+    documents = load_documents(spark, data_dir)
+    training = documents.where(~_is_held_out(5))
+    unigrams = count_unigrams(training)
+    return score_texts(documents, fit_mixing_model(training), unigrams).select(
+        "doc_id",
+        _is_held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.words + unigrams.ends).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by `URL_RULES`, or else by the words in its host's name."""
+    pages = load_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return filter_urls(pages, rules, hosts_named_with(pages))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a classifier that a third of the labels is held out from."""
+    documents = load_documents(spark, data_dir)
+    labels = load_table(spark, data_dir, "labels").where(~_is_held_out(3))
+    return score_quality(documents, fit_quality_classifier(documents, labels)).select(
+        "doc_id",
+        _is_held_out(3).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "attention",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return find_exact_duplicates(load_table(spark, data_dir, "documents")).drop("locator")
@@ -38,3 +123,7 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     """The packed pieces of any documents, with a checksum in place of each piece's ids."""
     pieces = cut_into_pieces(documents, tokenizer_file("byte_bpe_50k.json"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _is_held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
