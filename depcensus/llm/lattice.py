@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.functions.binding import let
-from depcensus.llm.piece_model import PieceModel
+from depcensus.llm.piece_model import TURNS_PER_PLACE, PieceModel
 
 _NEVER = 2**63 - 1
 
@@ -56,8 +56,8 @@ def _best_path(edges: Column, is_bpe: bool) -> Column:
     def extended(cost: Column, edge: Column) -> Column:
         if not is_bpe:
             return cost + edge.cost
-        merged = F.concat(cost, F.transform(edge.cost, lambda moment: moment + edge.start))
-        return F.when(F.size(edge.cost) == 0, cost).otherwise(F.sort_array(merged))
+        moments = F.transform(edge.cost, lambda moment: moment + edge.start * TURNS_PER_PLACE)
+        return F.when(F.size(edge.cost) == 0, cost).otherwise(F.sort_array(F.concat(cost, moments)))
 
     def path(cost: Column, last_start: Column, ids: Column) -> Column:
         return F.struct(cost.alias("cost"), last_start.alias("last_start"), ids.alias("ids"))

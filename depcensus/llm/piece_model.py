@@ -15,6 +15,8 @@ from depcensus.llm.blocks import cut_bytes, flat_bytes, running_total
 
 # Words up to this many characters go through the lattice, whose paths grow with the word.
 LONGEST_WORD = 256
+# The moment of a merge is made of its rank, its place, and its turn among equals at that place.
+TURNS_PER_PLACE = 256
 
 _Kind = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
@@ -130,8 +132,11 @@ class PieceModel:
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """When BPE makes each merge inside a piece: by rank, then by place. None if it never ends so."""
-    edges, moments = list(range(len(piece) + 1)), []
+    """The moments at which BPE makes the merges inside a piece; None if it never makes the piece.
+
+    A merge that had to wait for one of lower priority follows it at once, in the same moment.
+    """
+    edges, moments, now = list(range(len(piece) + 1)), [], -1
     while len(edges) > 2:
         possible = [
             (ranks[piece[start:end]] * LONGEST_WORD + start, middle)
@@ -140,7 +145,9 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
         ]
         if not possible:
             return None
-        moment, middle = min(possible)
-        moments.append(max([moment, *moments[-1:]]))
+        due, middle = min(possible)
+        if due >= now // TURNS_PER_PLACE:
+            now = max(due * TURNS_PER_PLACE, now + 1)
+        moments.append(now)
         edges.remove(middle)
     return moments
