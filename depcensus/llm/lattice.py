@@ -41,9 +41,14 @@ def segment_words(
     edge = F.struct(
         end, start, F.coalesce("id", -end).alias("id"), F.coalesce("cost", no_cost).alias("cost")
     )
-    lattices = edges.groupBy(F.xxhash64("word"), *keys, "word").agg(
-        F.sort_array(F.collect_list(edge)).alias("edges"),
-        F.first(F.when(end == 1, F.col(carried)), ignorenulls=True).alias(carried),
+    once = F.when(end == 1, F.col(carried)).alias(carried)
+    lattices = (
+        edges.select(F.xxhash64("word").alias("hash"), *keys, "word", edge.alias("edge"), once)
+        .groupBy("hash", *keys, "word")
+        .agg(
+            F.sort_array(F.collect_list("edge")).alias("edges"),
+            F.first(carried, ignorenulls=True).alias(carried),
+        )
     )
     path = _best_path(F.col("edges"), model.is_bpe)
     ids = let(path, lambda ids: _with_bytes(ids, F.col("word"), model.first_byte_id))
@@ -51,25 +56,38 @@ def segment_words(
 
 
 def _best_path(edges: Column, is_bpe: bool) -> Column:
-    """The ids along the cheapest path. The fold holds the best path to each position so far."""
+    """The ids along the cheapest path, from edges in order of their end and then their start.
 
-    def extended(cost: Column, edge: Column) -> Column:
-        if not is_bpe:
-            return cost + edge.cost
-        moments = F.transform(edge.cost, lambda moment: moment + edge.start * TURNS_PER_PLACE)
-        return F.when(F.size(edge.cost) == 0, cost).otherwise(F.sort_array(F.concat(cost, moments)))
+    The fold holds the `best` path to each position behind it, and the `leader` among the paths to
+    the next one. The edge of a single character is the last to arrive there.
+    """
 
     def path(cost: Column, last_start: Column, ids: Column) -> Column:
         return F.struct(cost.alias("cost"), last_start.alias("last_start"), ids.alias("ids"))
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge.start]
-        rival = path(extended(before.cost, edge), edge.start, F.array_append(before.ids, edge.id))
-        return F.array_append(F.slice(best, 1, edge.end), F.least(F.get(best, edge.end), rival))
+    def state(best: Column, leader: Column) -> Column:
+        return F.struct(best.alias("best"), leader.alias("leader"))
+
+    def relax(so_far: Column, edge: Column) -> Column:
+        before = so_far.best[edge.start]
+
+        def leader(cost: Column) -> Column:
+            ids = F.concat(before.ids, F.array(edge.id))
+            return F.least(so_far.leader, path(cost, edge.start, ids))
+
+        if is_bpe:
+            moments = F.transform(edge.cost, lambda moment: moment + edge.start * TURNS_PER_PLACE)
+            by_character, by_piece = before.cost, F.sort_array(F.concat(before.cost, moments))
+        else:
+            by_character = by_piece = before.cost + edge.cost
+        arrived = state(F.concat(so_far.best, F.array(leader(by_character))), no_path)
+        under_way = state(so_far.best, leader(by_piece))
+        return F.when(edge.end == edge.start + 1, arrived).otherwise(under_way)
 
     nothing = F.array(F.lit(_NEVER)) if is_bpe else F.lit(0.0)
-    empty_path = path(nothing, F.lit(0), F.array().cast("array<int>"))
-    return F.aggregate(edges, F.array(empty_path), relax, lambda best: F.element_at(best, -1).ids)
+    at_start = F.array(path(nothing, F.lit(0), F.array().cast("array<int>")))
+    no_path = F.get(at_start, 1)
+    return F.element_at(F.aggregate(edges, state(at_start, no_path), relax).best, -1).ids
 
 
 def _with_bytes(ids: Column, word: Column, first_byte_id: int) -> Column:

@@ -18,8 +18,9 @@ LONGEST_WORD = 256
 # The moment of a merge is made of its rank, its place, and its turn among equals at that place.
 TURNS_PER_PLACE = 256
 
+SPACE_MARK = "▁"
+
 _Kind = ModelProto.SentencePiece
-_SPACE_MARK = "▁"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class PieceModel:
     def split_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Normalise texts and cut them wherever no piece can span; count each text's words."""
         normalised = pa.array(map(self._processor.normalize, texts.to_pylist()), pa.string())
-        data, offsets = flat_bytes(pc.replace_substring(normalised, _SPACE_MARK, " "))
+        data, offsets = flat_bytes(pc.replace_substring(normalised, SPACE_MARK, " "))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._splits[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
@@ -107,7 +108,7 @@ class PieceModel:
     @cached_property
     def _ids(self) -> dict[str, int]:
         return {
-            piece.piece.replace(_SPACE_MARK, " "): number
+            piece.piece.replace(SPACE_MARK, " "): number
             for number, piece in enumerate(self._proto.pieces)
             if piece.type == _Kind.NORMAL
         }

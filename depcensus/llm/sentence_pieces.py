@@ -1,16 +1,17 @@
 """Encoding texts as SentencePiece ids, and decoding them again.
 
 A lattice is solved for each distinct word and not for each occurrence. Texts are stored in blocks,
-as numbers into the block's own list of words. Only those lists travel: to the task that segments
-a word, and back to the block as ids. The texts themselves are never shuffled.
+as numbers into the block's own list of words. Only those lists travel, compressed: to the task that
+segments a word, and back to the block as ids. The texts themselves are never shuffled.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,13 @@ from depcensus.llm.blocks import (
     cut_bytes,
     flat_bytes,
     hash_strings,
+    python_bytes,
+    run_edges,
     running_total,
     text_blocks,
 )
 from depcensus.llm.lattice import segment_words
-from depcensus.llm.piece_model import LONGEST_WORD, PieceModel
+from depcensus.llm.piece_model import LONGEST_WORD, SPACE_MARK, PieceModel
 from depcensus.llm.relations import share
 from depcensus.llm.tasks import ship_package
 from depcensus.session import shuffle_partitions
@@ -37,6 +40,7 @@ BLOCKS_PER_POOL = 1_024
 _SHARDS = 1_024
 _WORDS_PER_TASK = 100_000
 _DECODED_ROWS = 256
+_WORD_LIST = "struct<shard int, first int, count int, packed binary>"
 
 
 def encode_pieces(
@@ -64,7 +68,7 @@ def encode_pieces(
         lexicon, parts = _lexicon(answers), block_ranges(block["numbers"].combine_chunks())
         return pa.concat_tables(_encoded(block[rows], lexicon, shared.value) for rows in parts)
 
-    stored = "block bigint, checksum bigint, numbers binary, words array<array<string>>"
+    stored = f"block bigint, checksum bigint, numbers binary, words array<{_WORD_LIST}>"
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     blocks = materialize_bucketed(texts.mapInArrow(number_words, with_id(stored)), "block")
     answers = _answers(blocks, shared).groupBy("asker")
@@ -94,64 +98,90 @@ def _numbered_block(block: int, rows: pa.RecordBatch, model: PieceModel) -> pa.R
     coded = pa.chunked_array(parts).dictionary_encode().chunks
     words = coded[-1].dictionary if coded else parts[0]
     shards = (hash_strings(words) % _SHARDS).astype(np.int16)
+    # Words that are too long for the lattice have shards of their own.
+    shards[pc.utf8_length(words).to_numpy() > LONGEST_WORD] += _SHARDS
     order = np.argsort(shards, kind="stable")
     places = pa.chunked_array([part.indices for part in coded], pa.int32()).to_numpy()
     numbers = np.argsort(order).astype("<i4")[places]
-    edges = running_total(np.bincount(shards, minlength=_SHARDS))
-    by_shard = pa.ListArray.from_arrays(edges, words.take(order))
+    lists = _word_lists(words.take(order), shards[order])
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
             "block": np.full(len(rows), block),
             "checksum": hash_strings(rows["text"].fill_null("")).view(np.int64),
             "numbers": cut_bytes(numbers, running_total(np.concatenate(counts))),
-            "words": pa.ListArray.from_arrays([0] + [_SHARDS] * len(rows), by_shard),
+            "words": pa.ListArray.from_arrays([0] + [len(lists)] * len(rows), lists),
         }
     )
 
 
+def _word_lists(words: pa.Array, shards: np.ndarray) -> pa.Array:
+    """Each shard's words, joined by the space mark, which no word holds."""
+    edges = run_edges(shards).astype(np.int32)
+    joined = python_bytes(pc.binary_join(pa.ListArray.from_arrays(edges, words), SPACE_MARK))
+    fields = {
+        "shard": shards[edges[:-1]].astype(np.int32),
+        "first": edges[:-1],
+        "count": np.diff(edges),
+        "packed": pa.array(map(zstandard.ZstdCompressor().compress, joined), pa.binary()),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
 def _answers(blocks: DataFrame, shared: Broadcast) -> DataFrame:
-    """The ids of every block's words, with the block as `asker`."""
+    """The ids of every block's words, in `packed` portions with the block as `asker`."""
+
+    def unpack(packed: pa.Array) -> pa.Array:
+        return pa.array(map(zstandard.decompress, python_bytes(packed)), pa.string())
 
     def by_library(words: pa.Array) -> pa.Array:
         return pa.array(map(shared.value.encode_word, words.to_pylist()), pa.list_(pa.int32()))
 
-    lists = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("shard", "list"))
-    listed, n_lists = lists.agg(F.zeroifnull(F.sum(F.size("list"))), F.count("*")).first()
-    pool = share("asker", n_lists // _SHARDS // BLOCKS_PER_POOL + 1)
+    lists = blocks.select(F.col("block").alias("asker"), F.inline("words"))
+    listed, askers = lists.agg(F.zeroifnull(F.sum("count")), F.count_distinct("asker")).first()
     tasks = max(shuffle_partitions(blocks.sparkSession), listed // _WORDS_PER_TASK)
-    asked = (
-        lists.withColumn("pool", pool)
+    unpacked = F.split(F.arrow_udf(unpack, "string")("packed"), SPACE_MARK)
+    request = F.struct("asker", (F.col("first") + F.col("place")).alias("number"))
+    words = (
+        lists.withColumn("pool", share("asker", askers // BLOCKS_PER_POOL + 1))
         .repartition(tasks, "pool", "shard")
-        .select("pool", "shard", "asker", F.posexplode("list").alias("place", "word"))
-    )
-    words = asked.groupBy("word", "pool", "shard").agg(
-        F.collect_list(F.struct("asker", "place")).alias("askers")
+        .select("pool", "shard", "asker", "first", F.posexplode(unpacked).alias("place", "word"))
+        .groupBy("word", "pool", "shard")
+        .agg(F.collect_list(request).alias("requests"))
     )
-    is_long = F.length("word") > LONGEST_WORD
-    long_words = words.where(is_long).select(
-        "pool", "shard", "askers", F.arrow_udf(by_library, "array<int>")("word").alias("ids")
-    )
-    usual_words = segment_words(words.where(~is_long), shared.value, ["pool", "shard"], "askers")
-    return _by_asker(usual_words).unionByName(_by_asker(long_words))
-
-
-def _by_asker(words: DataFrame) -> DataFrame:
-    """Answers in flat arrays, which take a third of the space of one row per word."""
-    answers = F.collect_list(F.struct("place", F.size("ids").alias("size"), "ids"))
-    return (
-        words.select("pool", "shard", F.inline("askers"), "ids")
-        .groupBy("asker", "pool", "shard")
-        .agg(answers.place, answers["size"], F.flatten(answers.ids))
-        .toDF("asker", "pool", "shard", "places", "sizes", "ids")
+    is_long = F.col("shard") >= _SHARDS
+    usual = segment_words(words.where(~is_long), shared.value, ["pool", "shard"], "requests")
+    long = words.where(is_long).withColumn("ids", F.arrow_udf(by_library, "array<int>")("word"))
+    first, second = (
+        solved.select("requests", "ids").mapInArrow(_packed_answers, "asker bigint, packed binary")
+        for solved in (usual, long)
     )
+    return first.union(second)
+
+
+def _packed_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each asker in a batch: how many words, their numbers, their lengths and their ids."""
+    for batch in batches:
+        askers, numbers = (field.to_numpy() for field in batch["requests"].flatten().flatten())
+        order, solution = np.lexsort([numbers, askers]), pc.list_parent_indices(batch["requests"])
+        edges, packed = run_edges(askers[order]), []
+        for start, end in pairwise(edges):
+            ids = batch["ids"].take(solution.take(order[start:end]))
+            steps = np.diff(numbers[order[start:end]], prepend=0)
+            flat = np.concatenate([[len(ids)], steps, ids.value_lengths(), ids.flatten()])
+            packed.append(zstandard.compress(flat.astype("<i4").tobytes()))
+        yield pa.record_batch({"asker": askers[order[edges[:-1]]], "packed": packed})
 
 
 def _lexicon(answers: pa.Table) -> pa.ListArray:
     """The ids of a block's words, by their numbers."""
-    places, sizes, ids = (pc.list_flatten(answers[c]).to_numpy() for c in ("places", "sizes", "ids"))
-    shards = answers["shard"].take(pc.list_parent_indices(answers["places"])).to_numpy()
-    return pa.ListArray.from_arrays(running_total(sizes), ids).take(np.lexsort([places, shards]))
+    portions = [np.zeros((3, 0), np.int32)]
+    for packed in answers["packed"].to_pylist():
+        flat = np.frombuffer(zstandard.decompress(packed), "<i4")
+        steps, lengths, ids = np.split(flat[1:], [flat[0], 2 * flat[0]])
+        portions.append((np.cumsum(steps), lengths, ids))
+    numbers, lengths, ids = map(np.concatenate, zip(*portions, strict=True))
+    return pa.ListArray.from_arrays(running_total(lengths), ids).take(np.argsort(numbers))
 
 
 def _encoded(rows: pa.Table, lexicon: pa.ListArray, model: PieceModel) -> pa.Table:
