@@ -18,7 +18,6 @@ MOST_REPEATED_PERCENT = 50
 # Each feature is one count per another. More of it may only help (1), only harm (-1), or either.
 FEATURES = (
     ("word_chars", "n_words", 0),
-    ("n_words", "n_lines", 0),
     ("n_symbols", "n_words", -1),
     ("n_exclamations", "n_words", -1),
     ("n_repeat_words", "n_words", -1),
