@@ -14,8 +14,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from depcensus.session import shuffle_partitions
-
 # What the innermost `work_scope` of this thread has to clear away.
 _scope: ContextVar[ExitStack] = ContextVar("work_scope")
 
@@ -68,16 +66,53 @@ def materialize_measured(
     return RollingTable().save(rows, **measures)
 
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like `materialize`, but joins and groupings by `key` need not shuffle the stored table."""
-    spark = rows.sparkSession
-    name = f"depcensus_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(shuffle_partitions(spark), key).option("compression", "zstd")
-    writer.saveAsTable(name, format="parquet", path=new_work_folder(spark, "table"))
-    stored = spark.table(name)
-    # The catalog was needed only to learn of the buckets. The files stay.
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like `materialize`, but joins and groupings by `keys` need not shuffle the stored table."""
+    with bucketed_table(rows.sparkSession, *keys) as append:
+        return append(rows)
+
+
+@contextmanager
+def bucketed_table(spark: SparkSession, *keys: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that adds rows to a work table in buckets of `keys`, and returns all its rows.
+
+    Spark learns of buckets only from the catalog. The entry there goes when the block ends, and
+    what was returned stays readable.
+    """
+    name, folder = f"depcensus_{uuid.uuid4().hex}", new_work_folder(spark, "table")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def append(rows: DataFrame) -> DataFrame:
+        writer = rows.write.bucketBy(buckets, *keys).option("compression", "zstd")
+        writer.saveAsTable(name, format="parquet", mode="append", path=folder)
+        return spark.table(name)
+
+    try:
+        yield append
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+class OwnFolders:
+    """Folders that this run has written, and may therefore remove again."""
+
+    def __init__(self) -> None:
+        self._folders: set[str] = set()
+
+    def write_parts(self, rows: DataFrame, folder: str, column: str) -> list[int]:
+        """Write a subfolder for each number in `column`, and return those numbers."""
+        writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite")
+        paths = list_paths(rows.sparkSession, f"{folder}/{column}=*")
+        numbers = [int(path.rpartition("=")[2]) for path in paths]
+        self._folders.update(f"{folder}/{column}={number}" for number in numbers)
+        return numbers
+
+    def keep_only(self, spark: SparkSession, needed: set[str]) -> None:
+        """Remove the subfolders from `write_parts` that are not `needed`."""
+        for folder in self._folders - needed:
+            _discard(spark, folder)
+        self._folders &= needed
 
 
 class RollingTable:
@@ -104,6 +139,26 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob."""
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
+def path_depth(spark: SparkSession, location: str) -> int:
+    """How many names lead from the root of its file system to a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).depth()
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that a scan has listed. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark).toDF("uri")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is present."""
     file_system, path = _locate(spark, location)
@@ -149,7 +204,7 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder from `new_work_folder`. No other path is ever passed here."""
+    """Remove a folder that this run has made. No other path is ever passed here."""
     file_system, path = _locate(spark, folder)
     file_system.delete(path, True)
 
