@@ -1,8 +1,8 @@
 """Encoding texts as SentencePiece ids, and decoding them again.
 
 A lattice is solved for each distinct word and not for each occurrence. Texts are stored in blocks,
-as numbers into the block's own list of words. Only those lists travel, compressed: to the task that
-segments a word, and back to the block as ids. The texts themselves are never shuffled.
+as numbers into the block's own list of words. Only those lists travel: to the task that segments
+a word, and back to the block as compressed ids. The texts themselves are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,6 @@ from depcensus.llm.blocks import (
     cut_bytes,
     flat_bytes,
     hash_strings,
-    python_bytes,
     run_edges,
     running_total,
     text_blocks,
@@ -40,7 +39,7 @@ BLOCKS_PER_POOL = 1_024
 _SHARDS = 1_024
 _WORDS_PER_TASK = 100_000
 _DECODED_ROWS = 256
-_WORD_LIST = "struct<shard int, first int, count int, packed binary>"
+_WORD_LIST = "struct<shard int, first int, count int, joined string>"
 
 
 def encode_pieces(
@@ -118,12 +117,11 @@ def _numbered_block(block: int, rows: pa.RecordBatch, model: PieceModel) -> pa.R
 def _word_lists(words: pa.Array, shards: np.ndarray) -> pa.Array:
     """Each shard's words, joined by the space mark, which no word holds."""
     edges = run_edges(shards).astype(np.int32)
-    joined = python_bytes(pc.binary_join(pa.ListArray.from_arrays(edges, words), SPACE_MARK))
     fields = {
         "shard": shards[edges[:-1]].astype(np.int32),
         "first": edges[:-1],
         "count": np.diff(edges),
-        "packed": pa.array(map(zstandard.ZstdCompressor().compress, joined), pa.binary()),
+        "joined": pc.binary_join(pa.ListArray.from_arrays(edges, words), SPACE_MARK),
     }
     return pa.record_batch(fields).to_struct_array()
 
@@ -131,21 +129,18 @@ def _word_lists(words: pa.Array, shards: np.ndarray) -> pa.Array:
 def _answers(blocks: DataFrame, shared: Broadcast) -> DataFrame:
     """The ids of every block's words, in `packed` portions with the block as `asker`."""
 
-    def unpack(packed: pa.Array) -> pa.Array:
-        return pa.array(map(zstandard.decompress, python_bytes(packed)), pa.string())
-
     def by_library(words: pa.Array) -> pa.Array:
         return pa.array(map(shared.value.encode_word, words.to_pylist()), pa.list_(pa.int32()))
 
     lists = blocks.select(F.col("block").alias("asker"), F.inline("words"))
     listed, askers = lists.agg(F.zeroifnull(F.sum("count")), F.count_distinct("asker")).first()
     tasks = max(shuffle_partitions(blocks.sparkSession), listed // _WORDS_PER_TASK)
-    unpacked = F.split(F.arrow_udf(unpack, "string")("packed"), SPACE_MARK)
+    each_word = F.posexplode(F.split("joined", SPACE_MARK)).alias("place", "word")
     request = F.struct("asker", (F.col("first") + F.col("place")).alias("number"))
     words = (
         lists.withColumn("pool", share("asker", askers // BLOCKS_PER_POOL + 1))
         .repartition(tasks, "pool", "shard")
-        .select("pool", "shard", "asker", "first", F.posexplode(unpacked).alias("place", "word"))
+        .select("pool", "shard", "asker", "first", each_word)
         .groupBy("word", "pool", "shard")
         .agg(F.collect_list(request).alias("requests"))
     )
