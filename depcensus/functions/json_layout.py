@@ -8,8 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-# This is the only code that runs in Python on the executors. Sending it along with the task
-# means that they need no copy of the package.
+# This module is sent along with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -17,14 +16,29 @@ class _Verbatim(str):
     """Output that needs no quoting: punctuation, and numbers with the digits they came with."""
 
 
+def _exact_float(digits: str) -> float:
+    if repr(number := float(digits)) != digits:
+        raise ValueError(f"a float would respell {digits}")
+    return number
+
+
 @F.pandas_udf(BinaryType())
 def pretty_json(texts: pd.Series) -> pd.Series:
     """Valid JSON as UTF-8 with one member per line, indented two spaces per level."""
-    decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim)
-    return texts.map(lambda text: _indented(decoder.decode(text)), na_action="ignore")
+    places, distinct = texts.factorize()
+    return pd.Series(map(_rendered, distinct), dtype=object).reindex(places)
+
+
+def _rendered(text: str) -> bytes:
+    try:
+        document = json.loads(text, parse_float=_exact_float)
+        return json.dumps(document, indent=2, ensure_ascii=False).encode()
+    except (ValueError, RecursionError):
+        return _indented(json.loads(text, parse_int=_Verbatim, parse_float=_Verbatim))
 
 
 def _indented(document: object) -> bytes:
+    """The layout of the standard encoder, for the documents that it would alter or refuse."""
     quote = json.JSONEncoder(ensure_ascii=False).encode
     # A stack in place of recursion, so that no nesting depth can fail a task.
     pending = [("", document, "\n")]

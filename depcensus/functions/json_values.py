@@ -4,6 +4,8 @@ Spark stops reading after the first value and converts freely between types. The
 accept only whole, well-formed documents and only values of the type asked for.
 """
 
+import secrets
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from depcensus.functions.binding import let
 # One string literal. The possessive loops keep the regex engine's stack flat on long texts.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
+# Drawn anew by every process, so that no input can hold it and close the frame by itself.
+_END_OF_TEXT = secrets.token_hex(8)
+
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,11 +35,11 @@ def parse_strictly(text: Column, sql_type: str) -> Column:
     The text is parsed as the first of two members of an object. The second is found in its
     place only if nothing followed the value.
     """
-    framed = F.concat(F.lit('{"frame":{"text":'), text, F.lit(',"end of text":null}}'))
+    framed = F.concat(F.lit('{"frame":{"text":'), text, F.lit(f',"{_END_OF_TEXT}":null}}}}'))
     parsed = F.from_json(framed, f"frame map<string,{sql_type}>, bad string", _STRICT_OPTIONS)
 
     def unframe(found: Column) -> Column:
-        is_whole = F.map_keys(found.frame) == F.lit(["text", "end of text"])
+        is_whole = F.map_keys(found.frame) == F.lit(["text", _END_OF_TEXT])
         return F.when(found.bad.isNull() & is_whole, found.frame["text"])
 
     return let(parsed, unframe)
@@ -80,5 +85,10 @@ def remove_outside_strings(text: Column, pattern: str) -> Column:
     return F.regexp_replace(text, f"({STRING_LITERAL})|{pattern}", "$1")
 
 
+def with_numbers_quoted(text: Column) -> Column:
+    """JSON text in which every number has become a string of the same digits."""
+    return F.regexp_replace(text, rf'\G((?:{STRING_LITERAL}|[^"\d-]++)*+)([\d.eE+-]++)', '$1"$2"')
+
+
 def _if_typed(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, F.try_variant_get(value, "$", sql_type))
