@@ -1,7 +1,8 @@
 """Repairing manifests that people and tools have mangled. No step here shuffles.
 
 Text is touched only if it does not parse. What parses is then brought to the package manager's
-conventions. Every change is named in `repairs`, and nothing is guessed for a file that is cut off.
+conventions. Every change is named in `repairs`, and nothing is guessed for a file that is cut off
+or a section that cannot be read.
 """
 
 from collections.abc import Mapping
@@ -18,6 +19,7 @@ from depcensus.functions.json_values import (
     member,
     parse_strictly,
     remove_outside_strings,
+    with_numbers_quoted,
 )
 from depcensus.operators.snapshots import BAD_NAME, DELETED, SECTIONS, unwrap
 
@@ -33,6 +35,8 @@ _TRAILING_COMMA = r",(?=\s*+[}\]])"
 _VERSION_PREFIX = r"^[=v\s]+(?=\d+\.\d+\.\d)"
 # An entry of a section that is written as a list: a name, perhaps followed by a range.
 _LISTED_DEPENDENCY = r"^\s*(@?[^@\s<>=~^]+)[@\s]*(.*)"
+# A section that is written as text lists dependencies only if every word is `name@range`.
+_TEXT_OF_DEPENDENCIES = r"^(?:[\s,]*+@?[^@\s,]++@[^@\s,]++)++[\s,]*+\z"
 _TRIMMED_STRING = f'(?!" ){STRING_LITERAL}(?<! ")'
 # The compact JSON of a section that declares nothing, or only trimmed names and ranges.
 _TIDY_SECTION = rf"^(?:null|\[]|\{{(?:{_TRIMMED_STRING}:{_TRIMMED_STRING},?)*+}})\z"
@@ -46,9 +50,11 @@ def heal_manifests(files: DataFrame) -> DataFrame:
     can stand in for `files` in any job.
     """
     rows = _with_corrections(_with_document(unwrap(files)))
+    sections = (member(F.col("document"), section) for section in SECTIONS)
     outcome = (
         F.when(F.col("status") == DELETED, INTACT)
         .when((F.col("status") == BAD_NAME) | ~is_object(F.col("document")), BEYOND_REPAIR)
+        .when(F.greatest(*map(_is_unreadable, sections)), BEYOND_REPAIR)
         .when(F.size("repairs") > 0, HEALED)
         .otherwise(INTACT)
     )
@@ -109,7 +115,7 @@ def _with_corrections(rows: DataFrame) -> DataFrame:
     corrections = {
         "name": F.nullif(F.trim(name), name),
         "version": F.nullif(F.trim(F.regexp_replace(version, _VERSION_PREFIX, "")), version),
-        **{section: _corrected_section(member(F.col("document"), section)) for section in SECTIONS},
+        **{section: _corrected_section(section) for section in SECTIONS},
         "keywords": spelled_out("keywords", F.split(text("keywords"), r",\s*")),
         "repository": spelled_out("repository", repository),
         "bugs": spelled_out("bugs", F.struct(text("bugs").alias("url"))),
@@ -120,7 +126,22 @@ def _with_corrections(rows: DataFrame) -> DataFrame:
     return rows.withColumn("repairs", F.concat("repairs", F.map_keys("corrections")))
 
 
-def _corrected_section(section: Column) -> Column:
+def _is_unreadable(section: Column) -> Column:
+    """Whether a section is there, but is no object, no list and no text of dependencies."""
+    is_container = F.to_json(section).rlike(r"^(?:[\[{]|null)")
+    return ~is_container & _listed_items(section).isNull()
+
+
+def _listed_items(section: Column) -> Column:
+    """The strings of a section that is a list, or a text of dependencies; otherwise null."""
+    text = as_string(section)
+    return F.coalesce(
+        F.transform(F.try_variant_get(section, "$", "array<variant>"), as_string),
+        F.when(text.rlike(_TEXT_OF_DEPENDENCIES), F.split(text, r"[\s,]+")),
+    )
+
+
+def _corrected_section(field: str) -> Column:
     """A section as an object of trimmed names and ranges; null if it needs no correction."""
 
     def entry(name: Column, version_range: Column) -> Column:
@@ -128,19 +149,19 @@ def _corrected_section(section: Column) -> Column:
         return F.struct(F.trim(name).alias("key"), stated.alias("value"))
 
     def of_member(old: Column) -> Column:
-        number = F.when(F.to_json(old.value).rlike(r"^\d"), F.to_json(old.value))
         nested = as_string(member(old.value, "version"))
-        return entry(old.key, F.coalesce(as_string(old.value), nested, number))
+        return entry(old.key, F.coalesce(as_string(old.value), nested))
 
     def of_item(item: Column) -> Column:
-        name, rest = (F.regexp_extract(as_string(item), _LISTED_DEPENDENCY, n) for n in (1, 2))
+        name, rest = (F.regexp_extract(item, _LISTED_DEPENDENCY, n) for n in (1, 2))
         return entry(name, F.when(rest != "", rest))
 
-    # Only a list names dependencies. Free text in place of a section, such as "none", does not.
+    section = member(F.col("document"), field)
+    # As versions, 1.10 and 1.1 differ, so numbers are taken from the text.
+    spelled = member(parse_strictly(with_numbers_quoted(F.col("manifest")), "variant"), field)
     entries = F.coalesce(
-        F.transform(F.map_entries(_members(section)), of_member),
-        F.transform(F.try_variant_get(section, "$", "array<variant>"), of_item),
-        F.array(),
+        F.transform(F.map_entries(_members(spelled)), of_member),
+        F.transform(_listed_items(section), of_item),
     )
     versions = map_of_last(F.filter(entries, lambda found: found.key != ""))
     return F.when(~F.to_json(section).rlike(_TIDY_SECTION), F.to_variant_object(versions))

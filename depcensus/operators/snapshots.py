@@ -29,6 +29,7 @@ from depcensus.operators.layout import computed_once
 OK = "ok"
 DELETED = "deleted"
 BAD_NAME = "bad_name"
+BAD_JSON = "bad_json"
 BAD_SHAPE = "bad_shape"
 
 RUNTIME = "dependencies"
@@ -66,7 +67,7 @@ def unwrap(files: DataFrame, *envelope_fields: str) -> DataFrame:
         .when(body == DELETED_BODY, DELETED)
         .when(F.col("encoded").isNull(), "bad_envelope")
         .when(F.col("content").isNull(), "bad_base64")
-        .when(fields.isNull(), "bad_json")
+        .when(fields.isNull(), BAD_JSON)
         .when(fields[RUNTIME].isNull() | fields[DEVELOPMENT].isNull(), BAD_SHAPE)
         .otherwise(OK)
     )
@@ -87,7 +88,7 @@ def having_status(snapshots: DataFrame, *statuses: str) -> DataFrame:
     return computed_once(snapshots, "status").where(F.col("status").isin(*statuses))
 
 
-def parse_snapshots(files: DataFrame) -> DataFrame:
+def parse_snapshots(files: DataFrame, *, with_version: bool = False) -> DataFrame:
     """One compact row per file: all that the history of a repository is built from.
 
     `runtime` and `development` map the names in those sections to their versions. They are empty
@@ -102,6 +103,7 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
         F.coalesce(as_string(F.col("envelope.source")), F.lit(UNKNOWN)).alias("source"),
         _versions_if_ok(RUNTIME).alias("runtime"),
         _versions_if_ok(DEVELOPMENT).alias("development"),
+        *(["fields.version"] if with_version else []),
     )
 
 
@@ -151,7 +153,9 @@ def encode_manifests(files: DataFrame) -> DataFrame:
 def declared_dependencies(snapshots: DataFrame, *keys: str) -> DataFrame:
     """One row per parsed snapshot (named by `keys`), section and dependency.
 
-    A development declaration is not `effective` if the name is also declared for runtime.
+    A development declaration is not `effective` if the name is also declared for runtime. A
+    version that is no string is given as compact JSON, in which a number stands for its value:
+    1.10 reads 1.1. Healing keeps the digits instead.
     """
     return (
         snapshots.select("*", F.explode(_declarations()).alias("dependency", "declarations"))
@@ -229,7 +233,7 @@ def _manifest_fields() -> Column:
 
     def of_irregular(found: Column) -> Column:
         def versions(section: str) -> Column:
-            # These come from the text, since a variant would respell numbers and reorder objects.
+            # These come from the text, since a variant would reorder the members of objects.
             listed = F.from_json(manifest, f"{section} {_VERSIONS}")[section]
             is_blank = F.coalesce(F.to_json(found[section]), F.lit("null")).isin("null", "[]")
             return F.when(is_object(found[section]), listed).when(is_blank, F.create_map())

@@ -23,6 +23,8 @@ def test_status_names_the_outermost_defect(table):
         ("{}", "bad_envelope"),
         ('{"content": 1234}', "bad_envelope"),
         (envelope({})[:-1], "bad_envelope"),
+        ('{"content":"e30="},"end of text":null}} garbage', "bad_envelope"),
+        (envelope('{},"end of text":null}} garbage'), "bad_json"),
         ('{"content": "e30"}', "bad_base64"),
         ('{"content": ""}', "bad_json"),
         (envelope('{"name": "a",}'), "bad_json"),
@@ -83,6 +85,12 @@ def test_declarations_of_any_type_in_both_sections(table):
     assert rows_of(counts) == bag([(4, 4, 3, 2, 5), (0, 1, 0, 0, 1), (0, 0, 0, 0, 0)])
 
 
+def test_a_number_as_version_stands_for_its_value(table):
+    file = snapshot(1, envelope('{"dependencies": {"a": 1.10, "b": 1e3, "c": 20}}'))
+    parsed = snapshots.parse_snapshots(table([file], "snapshot_files"))
+    assert parsed.first().runtime == {"a": "1.1", "b": "1000.0", "c": "20"}
+
+
 def test_decoding_keeps_the_text_and_checks_types(table):
     manifest = '{"name": " ünï ",\r\n "version": 1, "x": 1, "x": 2}\n'
     body = envelope(manifest, sha="abc", size="47", meta={"etag": 'W/"1"'})
@@ -119,7 +127,8 @@ def test_healing_names_each_repair_and_gives_usable_files(spark, table, tmp_path
         ({"repository": "a/b"}, ["repository"], {"repository": {"type": "git", "url": "a/b"}}),
         ({"dependencies": odd_ranges}, ["dependencies"], {"dependencies": tidy_ranges}),
         ({"dependencies": as_list}, ["dependencies"], {"dependencies": tidy_ranges}),
-        ({"devDependencies": "none"}, ["devDependencies"], {"devDependencies": {}}),
+        ({"dependencies": "a@1 b@2, c@* d@4"}, ["dependencies"], {"dependencies": tidy_ranges}),
+        ('{"dependencies": {"a1": 1.10}}', ["dependencies"], {"dependencies": {"a1": "1.10"}}),
     ]
     bodies = [envelope(manifest) for manifest, _, _ in cases] + ['{"content": "e30"}']
     files = table([snapshot(n, body) for n, body in enumerate(bodies)], "snapshot_files")
@@ -134,7 +143,11 @@ def test_healing_names_each_repair_and_gives_usable_files(spark, table, tmp_path
 
 def test_healing_guesses_nothing(spark, table, tmp_path):
     bodies = ['"{}"', envelope(uses(a="^1.0.0")), "", envelope('{"name": "cut'), envelope('"text"')]
-    files = table([snapshot(n, body) for n, body in enumerate(bodies)], "snapshot_files")
-    outcomes = by_position(normalise.heal(files, str(tmp_path)), "outcome", "healed_manifest")
-    assert outcomes == [("intact", None)] * 2 + [("beyond_repair", None)] * 3
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 3
+    bodies += [envelope({"devDependencies": section}) for section in ("none", "", "a@1 or b", 3)]
+    rows = [snapshot(n, body) for n, body in enumerate(bodies)]
+    files = table(rows, "snapshot_files", tmp_path / "snapshot_files.parquet")
+    report = manifests.heal_manifests(spark, str(tmp_path))
+    outcomes = by_position(report, "outcome", "healed_manifest")
+    assert outcomes == [("intact", None)] * 2 + [("beyond_repair", None)] * 7
+    normalise.heal(files, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 7
