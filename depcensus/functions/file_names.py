@@ -46,5 +46,13 @@ def archive_name(hour: Column) -> Column:
 
 def path_tail(uri: Column | str, pieces: int) -> Column:
     """The last `pieces` pieces of a file's URI, with percent escapes resolved."""
-    tail = F.substring_index(uri, "/", -pieces)
-    return F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))
+    return _unescaped(F.substring_index(uri, "/", -pieces))
+
+
+def path_below(uri: Column | str, depth: int) -> Column:
+    """The path in a file's URI without its first `depth` names, with percent escapes resolved."""
+    return _unescaped(F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

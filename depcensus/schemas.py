@@ -5,6 +5,7 @@ DEPENDENCIES = f"array<struct<name:string,usage:array<{EVENT}>>>"
 PACKAGE_DOC = f"name string, source string, dependencies {DEPENDENCIES}"
 
 SNAPSHOT_FILE = "repo string, file_name string, body string, landed_at timestamp_ntz"
+SNAPSHOT_PATH = "path string, body string"
 PACKAGE_FILE = "file_path string, body string"
 REPO_FILE = "repo string, body string, landed_at timestamp_ntz"
 USAGE = "package_id string, usage_date date, usage_count int"

@@ -1,39 +1,38 @@
-"""The landing folder of a crawl: `<owner>/<name>/` with one file per commit and one of metadata."""
+"""The landing folder of a crawl: `<owner>/<name>/` with one file per commit and one of metadata.
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark lists files of no bytes but gives no row for them. Such a file is a commit and breaks its
+history, so batch and stream both restore it from their own list of paths.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depcensus.functions.dates import in_utc
-from depcensus.functions.file_names import path_tail
+from depcensus.functions.file_names import path_below, path_tail
+from depcensus.sources.tables import stream_reader
+from depcensus.storage import path_depth, scanned_files
 
 SNAPSHOT_PATTERN = "/*/*/package_*.json"
 METADATA_PATTERN = "/*/*/repository.json"
 
+_FROM_FOLDER = {"from_folder": True}
+
 
 def read_snapshot_folder(
     spark: SparkSession, source: str, pattern: str = SNAPSHOT_PATTERN
 ) -> DataFrame:
     """Read whole files as rows of the snapshot table: repo, file_name, body and landed_at.
 
-    A plan that needs no `body` opens no file. Spark's readers skip files of no bytes, but such a
-    file is a commit and breaks its history. They are restored from the scan's own list of paths,
-    with a null `landed_at`.
+    A plan that needs no `body` opens no file. A file of no bytes has a null `landed_at`.
     """
-    scan = spark.read.format("binaryFile").load(source + pattern)
-    files = _as_rows(scan, "content")
-    listed = spark.createDataFrame(pd.DataFrame({"uri": scan.inputFiles()}), "uri string")
-    empty = listed.select(*_place("uri"), F.lit("").alias("body")).join(
-        files, ["repo", "file_name"], "left_anti"
-    )
-    return files.unionByName(empty, allowMissingColumns=True)
+    return _as_snapshots(_whole_files(spark.read.format("binaryFile").load(source + pattern)))
 
 
-def stream_snapshot_folder(
-    spark: SparkSession, source: str, pattern: str = SNAPSHOT_PATTERN
-) -> DataFrame:
-    """The files that land in a folder, as a stream. Files of no bytes do not appear in it."""
-    return _as_rows(spark.readStream.text(source + pattern, wholetext=True), "value")
+def read_snapshot_tree(spark: SparkSession, source: str) -> DataFrame:
+    """Read the snapshots at any depth of a landing folder as (path, body), relative to it."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="package_*.json")
+    files = _whole_files(reader.format("binaryFile").load(source))
+    return files.select(path_below("uri", path_depth(spark, source)).alias("path"), "body")
 
 
 def read_metadata_folder(spark: SparkSession, source: str) -> DataFrame:
@@ -41,14 +40,43 @@ def read_metadata_folder(spark: SparkSession, source: str) -> DataFrame:
     return read_snapshot_folder(spark, source, METADATA_PATTERN).drop("file_name")
 
 
-def _as_rows(scan: DataFrame, content: str) -> DataFrame:
+def stream_snapshot_folder(
+    spark: SparkSession,
+    source: str,
+    pattern: str = SNAPSHOT_PATTERN,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The files that land in a folder, as a stream. A `StreamJob` adds those of no bytes."""
+    scan = stream_reader(spark, files_per_batch).text(source + pattern, wholetext=True)
+    return _as_snapshots(_with_details(scan, "value")).withMetadata("file_name", _FROM_FOLDER)
+
+
+def is_folder_stream(stream: DataFrame) -> bool:
+    """Whether a stream comes from `stream_snapshot_folder`."""
+    return any(field.metadata == _FROM_FOLDER for field in stream.schema)
+
+
+def empty_snapshots(listed: DataFrame, read: DataFrame) -> DataFrame:
+    """Snapshot rows for the `listed` files (uri, landed_at) that are not among those `read`."""
+    blanks = _as_snapshots(listed.withColumn("body", F.lit("")))
+    return blanks.join(read, ["repo", "file_name"], "left_anti")
+
+
+def _whole_files(scan: DataFrame) -> DataFrame:
+    files = _with_details(scan, "content")
+    read = files.select(path_below("uri", 0).alias("path"))
+    empty = scanned_files(scan).join(read, path_below("uri", 0) == F.col("path"), "left_anti")
+    return files.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+
+
+def _with_details(scan: DataFrame, content: str) -> DataFrame:
     return scan.select(
-        *_place("_metadata.file_path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col(content).cast("string").alias("body"),
         in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
     )
 
 
-def _place(uri: str) -> list[Column]:
-    repo = F.substring_index(path_tail(uri, 3), "/", 2)
-    return [repo.alias("repo"), path_tail(uri, 1).alias("file_name")]
+def _as_snapshots(files: DataFrame) -> DataFrame:
+    repo = F.substring_index(path_tail("uri", 3), "/", 2).alias("repo")
+    return files.select(repo, path_tail("uri", 1).alias("file_name"), "body", "landed_at")

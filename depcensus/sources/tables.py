@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from depcensus import schemas
 
@@ -25,10 +26,13 @@ def stream_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of table `name`."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return stream_reader(spark, files_per_batch).schema(schemas.TABLES[name]).parquet(path)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. Without a number, a batch takes all that are waiting."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(**limit)
 
 
 def read_watch_list(spark: SparkSession, path: str, source: str) -> DataFrame:

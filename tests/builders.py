@@ -52,6 +52,13 @@ def line(event_id, created_at, repo="ann/app", kind="PushEvent", filed=None, pay
     return event_id, kind, 1, "ann", 1, repo, payload, created_at, file_name
 
 
+def write_landing_folder(folder, files):
+    """Write snapshots as the raw files of a crawl."""
+    for repo, file_name, body, _ in files:
+        (folder / repo).mkdir(parents=True, exist_ok=True)
+        (folder / repo / file_name).write_text(body)
+
+
 def as_arrow(rows, ddl):
     """Tuples as an Arrow table with a Spark schema."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
