@@ -10,6 +10,7 @@ from depcensus.operators import serving
 from depcensus.operators.intervals import usable_events
 from depcensus.operators.vertices import ENDS, missing_ends, package_vertices
 from depcensus.plans.ingest import Rule, graph_edges
+from depcensus.sinks.database import UsageDatabase
 from depcensus.sinks.files import (
     NODE_HEADER,
     RELATIONSHIP_HEADER,
@@ -29,14 +30,17 @@ def answer_searches(searches: DataFrame, usage: DataFrame, output: str) -> DataF
     return write_json_lines(answers, output, "answers")
 
 
-def answer_search(text: str, usage: DataFrame) -> DataFrame:
+def answer_search(text: str, usage: DataFrame | UsageDatabase) -> DataFrame:
     """The (id, stats) answers to one search text, in the order asked.
 
-    The few ids become a filter on the scan, which then reads only the files that can hold them.
+    The few ids become a filter on the scan, which then reads only the files that can hold them,
+    or a lookup by the database's key.
     """
-    search = usage.sparkSession.range(1).select(F.col("id").alias("search_id"))
+    is_database = isinstance(usage, UsageDatabase)
+    search = (usage.spark if is_database else usage.sparkSession).range(1).toDF("search_id")
     requests = serving.requested_ids(search.withColumn("search_text", F.lit(text)))
-    wanted = usage.where(F.col("package_id").isin([row.id for row in requests.collect()]))
+    ids = [row.id for row in requests.collect()]
+    wanted = usage.read(ids) if is_database else usage.where(F.col("package_id").isin(ids))
     return serving.with_stats(requests, wanted).orderBy("id_no").select("id", "stats")
 
 
