@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from depcensus.operators.skew import join_skewed, top_per_group
 from depcensus.storage import RollingTable, materialize
 
-_MAX_PASSES = 20
 # Stop once a pass lowers the mean squared distance by less than this.
 _LEAST_GAIN = 0.005
 # Weights are summed as whole multiples of 1 / _UNIT, so that equal packages score exactly alike.
@@ -63,7 +62,7 @@ def _settle(uses: DataFrame, clusters: int) -> DataFrame:
         measures[f"members_{n}"] = F.rint(F.sum(f"share_{n}"))
 
     table, placed, explained_before = RollingTable(), uses, 0.0
-    for _ in range(_MAX_PASSES):
+    while True:
         centres, totals = table.save(placed.groupBy("dst_key").agg(*sums), **measures)
         sizes = {n: totals[f"members_{n}"] for n in range(clusters) if totals[f"members_{n}"]}
         if not sizes:

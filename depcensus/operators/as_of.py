@@ -4,7 +4,7 @@ Only the last row before each midnight matters, so nothing is sorted per key: a
 reduced inside every task, and at most one row per day is left of it after the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from depcensus.functions.dates import midnight
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is first in `order`, nulls sorting lowest."""
+    return _one_per_key(rows, keys, order, F.min, F.min_by)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is last in `order`, nulls sorting lowest."""
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    rank = F.struct(*order)
-    last = rows.groupBy(*keys).agg(
-        F.max(rank).alias("_rank"), *(F.max_by(name, rank).alias(name) for name in rest)
-    )
-    return last.select(*keys, "_rank.*", *rest)
+    return _one_per_key(rows, keys, order, F.max, F.max_by)
 
 
 def deciding_rows(
@@ -54,3 +54,14 @@ def rows_as_of(
 ) -> DataFrame:
     """For each day (`as_of`) and key, the last row at or before that day's 00:00."""
     return rows_in_force(deciding_rows(rows, keys, order, days), keys, days)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, pick_by: Callable
+) -> DataFrame:
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    rank = F.struct(*order)
+    picked = rows.groupBy(*keys).agg(
+        pick(rank).alias("_rank"), *(pick_by(name, rank).alias(name) for name in rest)
+    )
+    return picked.select(*keys, "_rank.*", *rest)

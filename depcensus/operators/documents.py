@@ -9,37 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus import schemas
-from depcensus.operators.skew import Groups, join_skewed
 from depcensus.storage import materialize
 
-# A document is one row, and Spark cannot hold a row beyond 2 GB. A package with more events than
-# this continues in further documents of the same name, which every reader pools.
-MAX_DOCUMENT_EVENTS = 5_000_000
-
 _EVENT_FIELDS = ("version", "event", "time", "commit")
 _BY_TIME = ("time", "commit", "event", "version")
 _BY_COMMIT = ("commit", "time", "event", "version")
 
 
-def build_documents(
-    events: DataFrame, names: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS
-) -> DataFrame:
-    """One document per package name from its repositories' events, in order of name.
+def build_documents(filed: DataFrame) -> DataFrame:
+    """One document per package name from the rows of `history.filed_events`, in order of name.
 
     Events are sorted by time. `source` is that of the repository that carried the name first.
     """
-    claim = F.struct("named_at", "commit_id", "repo", "source").alias("source")
-    filed_under = materialize(names.select("repo", "package", claim))
-    entries = (
-        join_skewed(events, filed_under.drop("source"), "repo")
-        .withColumnsRenamed({"commit_time": "time", "commit_id": "commit"})
-        .select("package", "dependency", F.array(F.struct(*_BY_TIME)).alias("events"))
-        .unionByName(filed_under.drop("repo"), allowMissingColumns=True)
-    )
-    return _nest(entries, max_events).withColumn("source", F.col("source.source"))
+    events = F.array(F.struct(*_BY_TIME)).alias("events")
+    entries = filed.select("package", F.col("claim").alias("source"), "dependency", events)
+    # Finding the ranges of names reads the lists once more, so they are stored first.
+    lists = materialize(_event_lists(entries)).repartitionByRange("package")
+    return _nest(lists).sortWithinPartitions("name").withColumn("source", F.col("source.source"))
 
 
-def merge_documents(documents: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS) -> DataFrame:
+def merge_documents(documents: DataFrame) -> DataFrame:
     """Merge documents of one name, joining the event lists of equal dependencies.
 
     Events are kept as they are, repeats included, and sorted by commit.
@@ -50,7 +39,7 @@ def merge_documents(documents: DataFrame, max_events: int = MAX_DOCUMENT_EVENTS)
         .select(F.col("name").alias("package"), "source", F.inline_outer("dependencies"))
         .select("package", "source", F.col("name").alias("dependency"), events.alias("events"))
     )
-    return _nest(entries, max_events)
+    return _nest(_event_lists(entries))
 
 
 def dependency_entries(documents: DataFrame) -> DataFrame:
@@ -115,53 +104,24 @@ def document_stats(documents: DataFrame) -> DataFrame:
     )
 
 
-def _nest(entries: DataFrame, max_events: int) -> DataFrame:
-    """Nest (package, source, dependency, events) rows into documents, in order of name.
+def _event_lists(entries: DataFrame) -> DataFrame:
+    """Join (package, source, dependency, events) rows to one sorted `usage` per dependency.
 
     Events sort by their fields in the order given. The lists of one package are sorted by many
     tasks, so that all a single task does for a document is to string them together.
     """
-    size = F.sum(F.greatest(F.array_size("events"), F.lit(1)))
-    oversized = entries.groupBy("package").agg(size.alias("size")).where(F.col("size") > max_events)
-    document = ["package"]
-    if not oversized.isEmpty():
-        entries = _in_parts(entries, materialize(oversized), max_events)
-        document.append("part")
-
     usage = _with_fields(F.sort_array(F.flatten(F.collect_list("events"))), _EVENT_FIELDS)
-    entry = F.when(F.col("dependency").isNotNull(), F.struct("dependency", "usage"))
-    dependencies = F.sort_array(F.collect_list(entry)).cast(schemas.DEPENDENCIES)
-    return (
-        entries.groupBy(*document, "dependency")
-        .agg(F.min("source").alias("source"), usage.alias("usage"))
-        .repartitionByRange(*document)
-        .groupBy(*document)
-        .agg(F.min("source").alias("source"), dependencies.alias("dependencies"))
-        .sortWithinPartitions(*document)
-        .select(F.col("package").alias("name"), "source", "dependencies")
+    return entries.groupBy("package", "dependency").agg(
+        F.min("source").alias("source"), usage.alias("usage")
     )
 
 
-def _in_parts(entries: DataFrame, oversized: DataFrame, max_events: int) -> DataFrame:
-    """Add which of its package's documents each entry goes to, breaking up the `oversized`."""
-    whole, large = (
-        join_skewed(entries, oversized, "package", how) for how in ("left_anti", "left_semi")
-    )
-    listed = large.withColumn("event", F.explode_outer("events")).drop("events")
-    # Equal events all stay, so they are numbered to tell them apart, and stored to stay numbered.
-    copies = materialize(listed.withColumn("copy", F.monotonically_increasing_id()))
-    sources = copies.groupBy("package").agg(F.min("source").alias("source"))
-    content = copies.where(F.col("dependency").isNotNull()).drop("source")
-    placed = Groups.measure(content, "package").in_order(
-        content, ["dependency", "event", "copy"], position="position"
-    )
-    return (
-        join_skewed(placed, sources, "package")
-        .withColumn("events", F.array_compact(F.array("event")))
-        .unionByName(sources, allowMissingColumns=True)
-        .unionByName(whole, allowMissingColumns=True)
-        .withColumn("part", F.floor(F.zeroifnull("position") / max_events))
-    )
+def _nest(lists: DataFrame) -> DataFrame:
+    """One row per package. Spark fails the job if a document exceeds a row's limit of 2 GB."""
+    entry = F.when(F.col("dependency").isNotNull(), F.struct("dependency", "usage"))
+    dependencies = F.sort_array(F.collect_list(entry)).cast(schemas.DEPENDENCIES)
+    grouped = lists.groupBy("package").agg(F.min("source"), dependencies)
+    return grouped.toDF("name", "source", "dependencies")
 
 
 def _with_fields(events: Column, fields: Sequence[str]) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.functions.names import node_key
-from depcensus.operators.as_of import last_per_key, rows_as_of
+from depcensus.functions.versions import bump_kind, version_triple
+from depcensus.operators.as_of import first_per_key, last_per_key, rows_as_of
 from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import Groups, join_skewed
 from depcensus.operators.snapshots import (
@@ -104,6 +105,51 @@ def package_events(compared: DataFrame) -> DataFrame:
     return join_skewed(dependency_events(compared), names, "repo")
 
 
+def filed_events(compared: DataFrame) -> DataFrame:
+    """All that package documents hold, as flat rows with the `package` of their repository.
+
+    A row is either a dependency event, with its `time` and `commit`, or a repository's `claim` to
+    the package's name.
+    """
+    names = package_names(compared)
+    claim = F.struct("named_at", "commit_id", "repo", "source").alias("claim")
+    return (
+        join_skewed(dependency_events(compared), names.select("repo", "package"), "repo")
+        .withColumnsRenamed({"commit_time": "time", "commit_id": "commit"})
+        .unionByName(names.select("package", claim), allowMissingColumns=True)
+    )
+
+
+def package_releases(snapshots: DataFrame) -> DataFrame:
+    """The first commit of each `version` of a repository, and its step from the release before.
+
+    Dependencies are compared between the two releases, so changes undone meanwhile do not count.
+    """
+    carried = ["version", "commit_time", "runtime", "development"]
+    versioned = having_status(snapshots, OK).select("repo", "file_name", "commit_id", *carried)
+    versioned = computed_once(versioned, "version").where(F.col("version").isNotNull())
+    repos = Groups.measure(snapshots, "repo")
+    firsts = repos.stored_if_hot(first_per_key(versioned, ["repo", "version"], COMMIT_ORDER))
+    steps = repos.in_order(firsts, COMMIT_ORDER, previous=carried, position="earlier")
+    triples = (version_triple(F.col(name)) for name in ("previous_version", "version"))
+    words = F.coalesce(F.map_values(_changes()).event, F.array())
+
+    def times(event: str) -> Column:
+        count = F.size(F.filter("words", lambda word: word == event))
+        return count.cast("bigint").alias(f"{event}_count")
+
+    return steps.withColumn("words", words).select(
+        "repo",
+        "version",
+        (F.col("earlier") + 1).alias("release_no"),
+        "commit_time",
+        "commit_id",
+        (F.col("commit_time") - F.col("previous_commit_time")).alias("gap_seconds"),
+        F.when(F.col("earlier") == 0, "first").otherwise(bump_kind(*triples)).alias("kind"),
+        *map(times, (NEW, UPDATED, REMOVED)),
+    )
+
+
 def package_renames(snapshots: DataFrame) -> DataFrame:
     """The commits at which a repository's manifest took another name."""
     repos = Groups.measure(snapshots, "repo")

@@ -22,8 +22,13 @@ ENDS = ("src_key", "dst_key")
 def package_vertices(documents: DataFrame) -> DataFrame:
     """One vertex per key among all package and dependency names, labelled by its least name."""
     names = F.concat(F.array("name"), F.coalesce("dependencies.name", F.array()))
+    return vertices_named_in(documents, names)
+
+
+def vertices_named_in(rows: DataFrame, names: Column) -> DataFrame:
+    """The vertices of rows whose array of `names` holds a package and then its dependencies."""
     return (
-        documents.select(F.posexplode(names).alias("place", "name"))
+        rows.select(F.posexplode(names).alias("place", "name"))
         .where(F.col("name").isNotNull())
         .groupBy("name")
         .agg(F.bool_or(F.col("place") == 0).alias("has_document"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depcensus.functions.file_names import MANIFEST_PATH
 from depcensus.operators import documents, healing, history, snapshots
 from depcensus.operators.layout import spread
 from depcensus.sinks.files import write_documents, write_quarantine, write_table
@@ -16,9 +17,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Normalised:
-    """The outcome of a run."""
+    """The outcome of a run. `filed` holds the content of the documents as flat rows."""
 
     documents: DataFrame
+    filed: DataFrame
     quarantine: DataFrame
     repositories: int
 
@@ -29,7 +31,6 @@ def normalise(
     *,
     bridge_gaps: bool = False,
     deleted_is_empty: bool = False,
-    max_events: int = documents.MAX_DOCUMENT_EVENTS,
 ) -> Normalised:
     """Build the package documents, and write them and the quarantine if `output` is given.
 
@@ -45,15 +46,42 @@ def normalise(
         ),
         repositories=F.count_if(F.col("snapshot_no") == 0),
     )
-    built = documents.build_documents(
-        history.dependency_events(compared), history.package_names(compared), max_events
-    )
+    filed = materialize(history.filed_events(compared))
+    built = documents.build_documents(filed)
     quarantine = snapshots.unusable(compared)
     if output:
         quarantine = write_quarantine(quarantine, output)
         built = write_documents(built, output)
     log.info("read the snapshots of %d repositories", measured["repositories"])
-    return Normalised(built, quarantine, measured["repositories"])
+    return Normalised(built, filed, quarantine, measured["repositories"])
+
+
+def normalise_tree(files: DataFrame, output: str) -> DataFrame:
+    """Like `normalise`, for (path, body) rows at any depth below `owner/name`.
+
+    The manifest in each folder has a history and a package of its own. The events of all are
+    written to `<output>/events` and returned. The quarantine names files by their path.
+    """
+    pieces = F.split("path", "/")
+    in_folders = files.select(
+        F.array_join(F.slice(pieces, 1, F.size(pieces) - 1), "/").alias("repo"),
+        F.element_at(pieces, -1).alias("file_name"),
+        "body",
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+    )
+    result = normalise(in_folders)
+    path = F.concat_ws("/", "repo", "file_name").alias("path")
+    write_quarantine(result.quarantine.select(path, "status", "url"), output)
+    write_documents(result.documents, output)
+    subfolder = F.get(F.split("repo", "/", 3), 2)
+    events = result.filed.where(F.col("event").isNotNull()).select(
+        F.substring_index("repo", "/", 2).alias("repo"),
+        F.concat_ws("/", subfolder, F.lit(MANIFEST_PATH)).alias("manifest_path"),
+        *("package", "snapshot_no", "dependency", "event", "version"),
+        F.col("time").alias("commit_time"),
+        F.col("commit").alias("commit_id"),
+    )
+    return write_table(events, output, "events")
 
 
 def validate(files: DataFrame, output: str) -> DataFrame:

@@ -33,9 +33,11 @@ def dependency_events_bridged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependency_events_healed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List dependency events after repairing manifests, so that sloppy commits count too."""
+    """List dependency events after repairing manifests, bridging those beyond repair."""
     healed = healing.heal_manifests(inputs.snapshot_files(spark, data_dir))
-    return history.dependency_events(history.compare_snapshots(snapshots.parse_snapshots(healed)))
+    parsed = materialize(snapshots.parse_snapshots(healed))
+    compared = history.compare_snapshots(parsed, bridge_gaps=True, deleted_is_empty=True)
+    return history.dependency_events(compared)
 
 
 def event_replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,12 @@ def package_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.package_renames(inputs.parsed_snapshots(spark, data_dir))
 
 
+def package_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each repository's own releases, with the size of the step and what it changed."""
+    files = inputs.snapshot_files(spark, data_dir)
+    return history.package_releases(snapshots.parse_snapshots(files, with_version=True))
+
+
 def dependencies_as_of(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Rebuild each repository's dependency list on the day and at the start of four years."""
     parsed = inputs.parsed_snapshots(spark, data_dir)

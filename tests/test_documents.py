@@ -9,6 +9,8 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from depcensus.functions.dates import midnight
 from depcensus.operators import documents, intervals
 from depcensus.plans.ingest import load_package_files
@@ -122,15 +124,16 @@ def test_merging_joins_lists_sorts_by_commit_and_is_stable(table):
     assert rows_of(documents.merge_documents(merged)) == rows_of(merged)
 
 
-def test_a_package_too_large_for_one_row_continues_in_more_documents(table, small_groups_are_hot):
-    events = [event("new", 1, commit=f"{n // 3:03}") for n in range(90)]
-    rows = [document("huge", {"a": events[:70], "b": events[70:]}), document("small", {"a": []})]
-    rows.append(document("huge", source="first"))
-    *huge, small = documents.merge_documents(table(rows, "package_docs"), max_events=25).collect()
-    parts = [[listed for entry in part.dependencies for listed in entry.usage] for part in huge]
-    assert parts == [events[start : start + 25] for start in range(0, 90, 25)]
-    assert {part.source for part in huge} == {"first"}
-    assert bag([small]) == bag([rows[1]])
+def test_a_hot_package_is_one_document(spark, table, small_groups_are_hot):
+    events = [event("new", 1, commit=f"{n:03}") for n in range(500)]
+    rows = table([document("hot", {"a": events[::-1], "b": events[:1]})], "package_docs")
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(450)))).drop("copy")
+    merged = documents.merge_documents(copies.union(table([document("small")], "package_docs")))
+    sizes = F.transform("dependencies.usage", lambda usage: F.size(usage))
+    in_order = F.forall("dependencies.usage", lambda u: u.commit == F.sort_array(u.commit))
+    assert rows_of(merged, "name", sizes, in_order) == bag(
+        [("hot", [225_000, 450], True), ("small", [], True)]
+    )
 
 
 def test_intervals_pool_sort_and_skip_unusable_events(table):

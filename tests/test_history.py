@@ -2,16 +2,19 @@
 
 import json
 import random
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
 from depcensus.operators import history
+from depcensus.operators.healing import heal_manifests
 from depcensus.operators.snapshots import DELETED_BODY, parse_snapshots
-from depcensus.plans.ingest import graph_edges
-from depcensus.plans.normalise import normalise
+from depcensus.plans.normalise import normalise, normalise_tree
 from depcensus.queries.repositories import dependency_events_healed
-from tests.builders import LANDED_AT, bag, envelope, rows_of, snapshot, uses
+from depcensus.sources.landing import read_snapshot_tree
+from depcensus.sources.tables import load_table
+from tests.builders import LANDED_AT, bag, envelope, rows_of, snapshot, uses, write_landing_folder
 
 # A deliberately corrupted file, made up for the tests.
 BROKEN = '{"content": "not base64!"}'
@@ -60,14 +63,34 @@ def test_commits_of_one_second_are_ordered_by_id(parsed):
 
 def test_healing_recovers_the_changes_of_a_sloppy_commit(spark, table, tmp_path):
     sloppy = envelope('{"dependencies": {"a": "2",}}')
-    bodies = [uses(a="1"), sloppy, uses(a="2", b="1"), BROKEN, uses(), DELETED_BODY]
+    unreadable = {"dependencies": "none"}
+    bodies = [uses(a="1"), sloppy, unreadable, uses(a="2", b="1"), BROKEN, uses(b="1"), DELETED_BODY]
     files = [snapshot(second, body) for second, body in enumerate(bodies)]
     table(files, "snapshot_files", tmp_path / "snapshot_files.parquet")
     assert rows_of(dependency_events_healed(spark, str(tmp_path)), *CHANGE) == bag(
-        [(0, "a", "new", "1"), (1, "a", "updated", "2"), (2, "b", "new", "1")]
+        [
+            (0, "a", "new", "1"),
+            (1, "a", "updated", "2"),
+            (3, "b", "new", "1"),
+            (5, "a", "removed", "2"),
+            (6, "b", "removed", "1"),
+        ]
     )
 
 
+def test_healed_events_add_up_to_each_repositorys_last_kept_manifest(spark, data_dir):
+    replayed = defaultdict(dict)
+    for row in sorted(dependency_events_healed(spark, data_dir).collect()):
+        replayed[row.repo][row.dependency] = row.version
+        if row.event == "removed":
+            del replayed[row.repo][row.dependency]
+    healed = parse_snapshots(heal_manifests(load_table(spark, data_dir, "snapshot_files")))
+    kept = (row for row in healed.collect() if row.status in ("ok", "deleted"))
+    in_order = sorted(kept, key=lambda row: (row.commit_time, row.commit_id, row.file_name))
+    last = {row.repo: row.development | row.runtime for row in in_order}
+    assert {repo: replayed[repo] for repo in last} == last
+
+
 def replayed_by_hand(states, bridged):
     before = {}
     for number, state in enumerate(states):
@@ -151,9 +174,31 @@ def test_documents_merge_forks_are_sorted_and_replace_earlier_output(table, tmp_
     assert rows_of(result.quarantine, "repo", "status") == bag([("dee/broken", "bad_base64")])
 
 
-def test_split_documents_give_the_same_intervals(table):
-    files = [snapshot(second, uses(a=str(second), b=str(second // 3))) for second in range(12)]
-    files = table([*files, snapshot(1, uses("small", a="1"), "bob/small")], "snapshot_files")
-    whole, split = (normalise(files, max_events=limit).documents for limit in (100, 5))
-    assert rows_of(split, "name", "source") == {("app", "unknown"): 4, ("small", "unknown"): 1}
-    assert rows_of(graph_edges(split)) == rows_of(graph_edges(whole))
+def test_all_nameless_repositories_share_one_document(table, small_groups_are_hot):
+    nameless = [{"dependencies": {"a": str(second)}} for second in range(20)]
+    files = [snapshot(*state, f"owner/{n}") for n in range(30) for state in enumerate(nameless)]
+    (unknown,) = normalise(table(files, "snapshot_files")).documents.collect()
+    assert [int(listed.time) for listed in unknown.dependencies[0].usage] == sorted([*range(20)] * 30)
+
+
+def test_each_folder_of_a_monorepo_has_its_own_history(spark, tmp_path):
+    files = [
+        snapshot(1, uses("root", a="1")),
+        snapshot(3, uses("root", a="2")),
+        snapshot(1, uses("site", a="1"), "ann/app/packages/my site"),
+        snapshot(2, "", "ann/app/packages/my site"),
+        snapshot(3, uses("site", a="2"), "ann/app/packages/my site"),
+    ]
+    write_landing_folder(tmp_path / "landing", files)
+    events = normalise_tree(read_snapshot_tree(spark, f"{tmp_path}/landing"), str(tmp_path))
+    assert rows_of(events, "repo", "manifest_path", "package", "event") == bag(
+        [
+            ("ann/app", "package.json", "root", "new"),
+            ("ann/app", "package.json", "root", "updated"),
+            ("ann/app", "packages/my site/package.json", "site", "new"),
+        ]
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "path", "status") == bag(
+        [("ann/app/packages/my site/package_2000_c2.json", "empty")]
+    )
+    assert rows_of(spark.read.json(f"{tmp_path}/packages"), "name") == bag([("root",), ("site",)])

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from depcensus.functions.dates import DaySpan, midnight
@@ -86,14 +87,22 @@ def test_a_null_or_repeated_key_is_refused_and_changes_nothing(table, usage_tabl
     assert series(usage_table.read()) == {"a": [1]}
 
 
-def test_a_table_is_found_again_at_its_location(spark, table, usage_table, tmp_path):
+def test_a_table_is_found_at_its_location_until_it_is_dropped(spark, table, usage_table, tmp_path):
     external = UsageTable(spark, usage_table.name, str(tmp_path / "usage"))
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         external.read()
     external.replace_days(table([(name, MONDAY, 1) for name in "abcdef"], "stored_usage"))
-    external.drop()
+    # A new session starts with an empty catalog.
+    spark.sql(f"DROP TABLE {external.name}")
     assert external.read().count() == 6
-    assert len(list(tmp_path.glob("usage/*/*.parquet"))) == 1
+
+    former = external.drop()
+    external.create()
+    assert external.read().isEmpty()
+    external.replace_days(table([("a", TUESDAY, 1)], "stored_usage"))
+    spark.sql(f"DROP TABLE {external.name}")
+    assert external.read().collect() == [("a", TUESDAY, 1)]
+    assert spark.read.parquet(f"{former}/usage_date={MONDAY}").count() == 6
 
 
 def test_a_dump_restores_every_row(table, usage_table, tmp_path):
@@ -128,15 +137,14 @@ def test_the_chain_restarts_from_its_written_documents(spark, table, tmp_path):
     first, second = (UsageTable.working_copy(spark, dependents=True) for _ in range(2))
     report = ingest.run_chain(table(files, "snapshot_files"), str(tmp_path), first, MONDAY, 1)
     assert report == ingest.ChainReport(repositories=2, packages=1, vertices=2, edges=2)
-    assert ingest.run_chain(None, str(tmp_path), second, MONDAY, 1).repositories is None
+    restarted = ingest.run_chain(None, str(tmp_path), second, MONDAY, 1)
+    assert restarted == ingest.ChainReport(repositories=None, packages=1, vertices=2, edges=2)
     expected = bag([("app", MONDAY, 0, 0), ("LIB", MONDAY, 2, 1)])
     assert rows_of(first.read()) == rows_of(second.read()) == expected
 
 
-def test_a_relational_database_gets_the_same_days(spark, table, tmp_path):
-    # Derby comes with Spark and runs inside its process, without a port.
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = UsageDatabase(spark, "jdbc:derby:memory:usage;create=true", connections=2)
+def test_a_relational_database_gets_the_same_days(spark, table):
+    database = UsageDatabase.working_copy(spark)
     stored = [("old", MONDAY, None), ("old", TUESDAY, 4)]
     database.replace_days(table(stored, "stored_usage"), DaySpan(MONDAY, TUESDAY))
     documents = table([document("app", {"lib": ADOPTED})], "package_docs")
@@ -144,6 +152,22 @@ def test_a_relational_database_gets_the_same_days(spark, table, tmp_path):
     assert series(database.read()) == {"old": [None], "app": [0, 0], "lib": [1, 1]}
 
 
+def test_a_database_is_backfilled_whole_or_not_at_all_and_keeps_ids_apart(spark, table):
+    database = UsageDatabase.working_copy(spark)
+    later = [(name, WEDNESDAY, n) for n, name in enumerate(["a", "a ", "a |", "A", "é📦'", ""])]
+    database.load(table([("gone", TUESDAY, 9), *later], "stored_usage"))
+    clashing = table([("b", TUESDAY, 1), ("b", TUESDAY, 2)], "stored_usage")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.replace_days(clashing, DaySpan(MONDAY, TUESDAY))
+    assert database.oldest_day() == TUESDAY
+
+    documents = table([document("app", {"lib": ADOPTED})], "package_docs")
+    assert ingest.backfill_database(documents, database, 2) == DaySpan(MONDAY, TUESDAY)
+    assert series(database.read()) == {"app": [0, 0], "lib": [0, 1]} | {r[0]: [r[2]] for r in later}
+    answers = publish.answer_search("lib,a,é📦',gone", database).collect()
+    assert [answer.stats.usage for answer in answers] == [[0, 1], [0], [4], []]
+
+
 def test_one_search_is_answered_in_the_order_asked(table):
     usage = table([("a", WEDNESDAY, None), ("a", MONDAY, 2), ("b", MONDAY, 1)], "stored_usage")
     of_a, nothing = (["2016-06-27", "2016-06-29"], [2, None]), ([], [])
