@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.dates import at_hour, epoch_seconds
 from depcensus.functions.file_names import UNFINISHED_SUFFIX, archive_hour, archive_name
+from depcensus.functions.json_values import as_integer, as_string, json_fields
 from depcensus.operators.crawl import watch_keys
 from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import join_skewed
@@ -24,6 +25,18 @@ def pushes(activity: DataFrame) -> DataFrame:
     return complete_lines(pushed).withColumn("repo_key", F.lower("repo"))
 
 
+def with_push_details(activity: DataFrame) -> DataFrame:
+    """Replace `payload` by a push's `push_ref`, `push_head` and `push_size`; null for others."""
+    payload = F.when(F.col("event_type") == PUSH_EVENT, F.col("payload"))
+    details = {
+        "push_ref": as_string(F.col("payload.ref")),
+        "push_head": as_string(F.col("payload.head")),
+        "push_size": as_integer(F.col("payload.size")),
+    }
+    parsed = activity.withColumn("payload", json_fields(payload, "ref", "head", "size"))
+    return parsed.withColumns(details).drop("payload")
+
+
 def file_totals(activity: DataFrame) -> DataFrame:
     """Control totals of each complete archive file."""
     hour = F.col("filed_hour")

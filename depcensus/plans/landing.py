@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depcensus import schemas
+from depcensus.functions.file_names import archive_hour
 from depcensus.operators import activity, crawl
 from depcensus.session import temporary_settings
 from depcensus.sinks.files import PARTITION_WRITE_SETTINGS, write_quarantine, write_table
 from depcensus.sources.archive import TIMESTAMP_FORMAT, read_archive
-from depcensus.storage import exists, list_paths
+from depcensus.sources.tables import read_table
+from depcensus.storage import exists, list_paths, materialize
 
 _LANDED_FILE = f"{schemas.SNAPSHOT_FILE}, outcome string, response_id bigint"
+_CORRUPT_LINE = "corrupt_line string, file_name string"
 _FILE_KEY = ["repo", "file_name"]
 
 
@@ -59,18 +62,54 @@ def publish_archive(downloads: DataFrame, output: str) -> DataFrame:
 
     An hour is a folder of gzip parts, so that many tasks can write a busy one. Spark stages the
     parts and moves each folder into place whole, so a visible hour is a complete hour.
+    Corrupt lines go to the quarantine unchanged.
     """
-    spark = downloads.sparkSession
     archive = f"{output}/archive"
-    published = [path.rpartition("=")[2] for path in list_paths(spark, f"{archive}/file_name=*")]
-    writer = (
-        activity.complete_lines(downloads)
-        .where(~F.col("file_name").isin(published))
-        .select(*downloads.columns)
-        .repartitionByRange("file_name", "event_id")
-        .write.partitionBy("file_name")
-        .options(partitionOverwriteMode="dynamic", timestampNTZFormat=TIMESTAMP_FORMAT)
-    )
-    with temporary_settings(spark, PARTITION_WRITE_SETTINGS):
-        writer.json(archive, mode="overwrite", compression="gzip")
-    return activity.file_totals(read_archive(spark, archive))
+    lines = _sound_lines_of_new_hours(downloads, archive, output)
+    _write_hours(lines, archive, "json", compression="gzip", timestampNTZFormat=TIMESTAMP_FORMAT)
+    return activity.file_totals(read_archive(downloads.sparkSession, archive))
+
+
+def ingest_archive(downloads: DataFrame, output: str) -> DataFrame:
+    """Add the finished hours that the table `<output>/activity_events.parquet` lacks.
+
+    Corrupt lines go to the quarantine unchanged. Returns every line taken so far, with its
+    `status`, its file's `hour_start` and the details of a push.
+    """
+    spark, table = downloads.sparkSession, f"{output}/activity_events.parquet"
+    _write_hours(_sound_lines_of_new_hours(downloads, table, output), table, "parquet")
+    lines = read_table(spark, table, "activity_events").withColumn("status", F.lit("ok"))
+    if exists(spark, quarantine := f"{output}/quarantine"):
+        corrupt = spark.read.schema(_CORRUPT_LINE).parquet(quarantine)
+        corrupt = corrupt.select("file_name", F.lit("corrupt").alias("status"))
+        lines = lines.unionByName(corrupt, allowMissingColumns=True)
+    leading = "file_name", archive_hour("file_name").alias("hour_start"), "status"
+    others = lines.drop("file_name", "status").columns
+    return activity.with_push_details(lines.select(*leading, *others))
+
+
+def _sound_lines_of_new_hours(downloads: DataFrame, target: str, output: str) -> DataFrame:
+    """The lines of the finished hours that `target` lacks, after quarantining the corrupt ones.
+
+    The quarantine is written first and hour by hour, so a restart neither loses nor repeats a line.
+    """
+    spark = downloads.sparkSession
+    lines = activity.complete_lines(downloads)
+    if names := [path.rpartition("=")[2] for path in list_paths(spark, f"{target}/file_name=*")]:
+        # The calendar bounds the number of hours.
+        present = F.broadcast(spark.createDataFrame(zip(names), "file_name string"))
+        lines = lines.join(present, "file_name", "left_anti")
+    lines = lines.select(*downloads.columns)
+    if "corrupt_line" not in lines.columns:
+        return lines
+    lines, is_sound = materialize(lines), F.col("corrupt_line").isNull()
+    corrupt = lines.where(~is_sound).select("corrupt_line", "file_name")
+    _write_hours(corrupt, f"{output}/quarantine", "parquet")
+    return lines.where(is_sound).drop("corrupt_line")
+
+
+def _write_hours(lines: DataFrame, target: str, file_format: str, **options: str) -> None:
+    """Replace the folder of each hour among `lines`. The first column shares out a busy hour."""
+    writer = lines.repartitionByRange("file_name", lines.columns[0]).write.partitionBy("file_name")
+    with temporary_settings(lines.sparkSession, PARTITION_WRITE_SETTINGS):
+        writer.save(target, file_format, "overwrite", partitionOverwriteMode="dynamic", **options)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from depcensus.operators import activity, crawl, snapshots
 from depcensus.plans import landing
 from depcensus.queries import inputs
+from depcensus.sinks.manifest_store import ManifestStore
 from depcensus.sources.tables import load_table, load_tables
 from depcensus.storage import new_work_folder
 
@@ -36,6 +37,13 @@ def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the landed files into a store that holds each distinct manifest once, and list them."""
+    store = ManifestStore(spark, new_work_folder(spark, "store"))
+    store.add(load_table(spark, data_dir, "snapshot_files"))
+    return store.files()
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete each repository's history is, to choose what to fetch again."""
     statuses = snapshots.validate_snapshots(inputs.snapshot_files(spark, data_dir))

@@ -1,10 +1,23 @@
-"""The hourly activity archive: gzip JSON lines, filed under the name of each hour."""
+"""The hourly activity archive: gzip JSON lines, filed under the name of each hour.
+
+A line has the code host's nested layout, as downloaded, or the flat one of the activity table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depcensus import schemas
+from depcensus.functions.dates import in_utc
+from depcensus.functions.file_names import archive_hour
+from depcensus.functions.json_values import (
+    allow_repeated_keys,
+    as_integer,
+    as_string,
+    json_fields,
+    member,
+)
+from depcensus.operators.layout import computed_once
 from depcensus.session import shuffle_partitions, temporary_settings
+from depcensus.sources.tables import stream_reader
 
 # Spark's default format would cut timestamps to milliseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
@@ -12,19 +25,45 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
 # An hour is a downloaded file of that name, or a published folder `file_name=<name>` of parts.
 _HOUR_FOLDER = "/file_name="
 
+_TEXT_FIELDS = "id type created_at payload event_id event_type actor_id actor_login repo_id".split()
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_archive(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """Read an archive folder as rows of the activity table, with `file_name` from the path."""
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.schema(schemas.ARCHIVE_LINE).options(
-        recursiveFileLookup=True, timestampNTZFormat=TIMESTAMP_FORMAT
-    )
+def read_archive(
+    spark: SparkSession, folder: str, *, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the finished downloads of a folder as rows of the activity table.
+
+    A line that is not one strict JSON object has only its `file_name`, and its text in
+    `corrupt_line`. Unknown fields are ignored.
+    """
+    reader = stream_reader(spark, files_per_batch) if streaming else spark.read
     # Left alone, Spark starts one task to list each hour's folder.
     with temporary_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
-        scan = lines.json(folder)
+        scan = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     published = F.substring_index(F.substring_index(path, _HOUR_FOLDER, -1), "/", 1)
     name = F.when(path.contains(_HOUR_FOLDER), published).otherwise(F.col("_metadata.file_name"))
-    return scan.withColumn("file_name", name)
+    return _parse_lines(scan.where(archive_hour(name).isNotNull()).withColumn("file_name", name))
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    allow_repeated_keys(lines.sparkSession)
+    fields = json_fields(F.col("value"), "actor", "repo", **dict.fromkeys(_TEXT_FIELDS, "string"))
+    line = F.col("line")
+    created = line.created_at
+    with_offset = F.when(created.rlike(r"[+-]\d\d:\d\d$"), in_utc(created.try_cast("timestamp")))
+    columns = {
+        "event_id": F.coalesce(line.id, line.event_id).try_cast("bigint"),
+        "event_type": F.coalesce(line.type, line.event_type),
+        "actor_id": F.nvl(as_integer(member(line.actor, "id")), line.actor_id.try_cast("bigint")),
+        "actor_login": F.nvl(as_string(member(line.actor, "login")), line.actor_login),
+        "repo_id": F.nvl(as_integer(member(line.repo, "id")), line.repo_id.try_cast("bigint")),
+        "repo": F.nvl(as_string(member(line.repo, "name")), as_string(line.repo)),
+        "payload": line.payload,
+        "created_at": F.coalesce(with_offset, created.try_cast("timestamp_ntz")),
+        "file_name": F.col("file_name"),
+        "corrupt_line": F.when(line.isNull(), F.col("value")),
+    }
+    parsed = computed_once(lines.withColumn("line", fields), "line")
+    return parsed.select(*(value.alias(name) for name, value in columns.items()))

@@ -3,13 +3,15 @@
 import gzip
 import json
 from datetime import datetime
+from hashlib import sha1
 
 import pytest
 
 from depcensus.plans import landing
+from depcensus.sinks.manifest_store import ManifestStore
 from depcensus.sources.archive import read_archive
 from depcensus.sources.tables import load_table
-from tests.builders import bag, line, rows_of, snapshot
+from tests.builders import bag, envelope, line, rows_of, snapshot
 
 EARLY, LATE = datetime(2016, 6, 1, 7, 0, 0, 123456), datetime(2016, 6, 1, 8)
 
@@ -111,4 +113,56 @@ def test_a_second_run_publishes_only_the_missing_hours(spark, table, tmp_path):
     totals = "archive_hour", "line_count", "event_count", "late_lines"
     assert rows_of(publish(seven + eight), *totals) == bag([(7, 2, 1, 0), (8, 2, 2, 1)])
     assert parts < set(tmp_path.glob("archive/*/*.json.gz"))
-    assert rows_of(read_archive(spark, f"{tmp_path}/archive")) == bag(seven + eight)
+    published = read_archive(spark, f"{tmp_path}/archive").drop("corrupt_line")
+    assert rows_of(published) == bag(seven + eight)
+
+
+def test_downloads_are_flattened_once_and_cut_lines_are_quarantined(spark, tmp_path):
+    def download(name, *lines):
+        (tmp_path / "downloads").mkdir(exist_ok=True)
+        (tmp_path / "downloads" / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+        return read_archive(spark, f"{tmp_path}/downloads")
+
+    # The lines, cut or whole, are made up for the test.
+    push = (
+        '{"id": "1", "type": "PushEvent", "actor": {"id": 2, "login": "ann"}, "public": true,'
+        ' "repo": {"id": 3, "name": "ann/app"}, "created_at": "2016-06-01T07:00:00.123456Z",'
+        ' "payload": {"ref": "old", "ref": "main", "head": 5, "size": 4}}'
+    )
+    sparse = '{"id": "2", "actor": null, "created_at": "2016-06-01T01:00:00-07:00"}'
+    landing.ingest_archive(download("2016-06-01-7.json.gz", push, push[:-9]), str(tmp_path))
+    download("2016-06-01-9.json.gz.tmp", push)
+    downloads = download("2016-06-01-8.json.gz", sparse)
+    seven = "2016-06-01-7.json.gz", datetime(2016, 6, 1, 7)
+    assert rows_of(landing.ingest_archive(downloads, str(tmp_path))) == bag(
+        [
+            (*seven, "ok", 1, "PushEvent", 2, "ann", 3, "ann/app", EARLY, "main", None, 4),
+            (*seven, "corrupt", *[None] * 10),
+            ("2016-06-01-8.json.gz", LATE, "ok", 2, *[None] * 5, LATE, None, None, None),
+        ]
+    )
+    assert load_table(spark, str(tmp_path), "activity_events").dropna().count() == 1
+
+    totals = landing.publish_archive(downloads, f"{tmp_path}/published")
+    assert rows_of(totals, "line_count") == {(1,): 2}
+    for folder in tmp_path, tmp_path / "published":
+        assert spark.read.parquet(f"{folder}/quarantine").collect() == [(push[:-9], seven[0])]
+
+
+def test_the_store_holds_each_manifest_once_however_many_runs_bring_it(spark, table, tmp_path):
+    latin_1 = '{"name": "é"}'.encode("latin-1")
+    blob_id = sha1(b"blob 13\0" + latin_1).hexdigest()
+    files = [
+        snapshot(1, envelope(latin_1, sha=blob_id, size=13)),
+        snapshot(2, '{"cut'),
+        snapshot(3, envelope(latin_1, sha=blob_id, size="13"), "bob/fork"),
+    ]
+    store = ManifestStore(spark, str(tmp_path))
+    for arrived in files[:2], files:
+        store.add(table(arrived, "snapshot_files"))
+    assert rows_of(store.files().drop("repo", "file_name", "landed_at")) == bag(
+        [*(("bad_json", blob_id, 13, 2, ok) for ok in (True, False)), ("bad_envelope", *[None] * 4)]
+    )
+    assert spark.read.parquet(f"{tmp_path}/blobs").count() == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/index"), "body") == {(None,): 2, ('{"cut',): 1}
+    assert [store.manifest(*file[:2]) for file in files] == [latin_1, None, latin_1]
