@@ -1,73 +1,170 @@
 """Parquet tables that a stream changes exactly once per micro-batch.
 
-A batch writes a folder of its own and then marks it as committed. Readers see only committed
-folders, so a stop in mid-write is invisible, and a batch that is delivered again is ignored.
+A table is divided into parts, by a hash or by day, and a batch reads and writes only the parts it
+touches. It writes a folder per part and then a commit, which lists the live folders of all parts.
+Readers see only what a commit lists, so a stop in mid-write is invisible, and a batch that is
+delivered again is ignored. A part that has gathered many folders is rewritten as one.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Container, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depcensus.operators.skew import join_skewed
-from depcensus.storage import exists, list_paths, write_marker
+from depcensus.session import shuffle_partitions
+from depcensus.storage import OwnFolders, list_paths, read_marker, write_marker
 
-_COMMITTED = "_COMMITTED"
+# Into how many parts a hash divides a table. Its first batch fixes the number.
+BUCKETS_SETTING = "spark.depcensus.streamBuckets"
+
+# A reader has the time of so many batches before a folder that it was given can go.
+_KEPT_COMMITS = 3
 
 _WRITTEN = "written"
 _CLEARED = "cleared"
 _CARRIED = "carried"
 
 
-@dataclass(frozen=True)
+def by_hash(*columns: str) -> str:
+    """Parts by the hash of some columns."""
+    return f"pmod(xxhash64({', '.join(columns)}), {{buckets}})"
+
+
+def by_day(column: str) -> str:
+    """Parts by the day of a zoneless timestamp, numbered from 1970."""
+    return f"unix_date(cast({column} AS date))"
+
+
+@dataclass(frozen=True, order=True)
+class _Commit:
+    """A table after a batch: the (batch id, part) of each of its folders."""
+
+    batch_id: int
+    buckets: int
+    folders: list[Sequence[int]] = field(default_factory=list)
+
+
 class AppendTable:
-    """A table to which every batch adds rows."""
-
-    path: str
-    schema: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows of a batch unless it is committed already, and return them as stored."""
-        spark, folder = rows.sparkSession, f"{self.path}/batch_id={batch_id}"
-        if not exists(spark, f"{folder}/{_COMMITTED}"):
-            rows.write.parquet(folder, mode="overwrite")
-            write_marker(spark, f"{folder}/{_COMMITTED}")
-        return self.read_batches(spark, [batch_id]).drop("batch_id")
-
-    def batch_ids(self, spark: SparkSession, before: int | None = None) -> list[int]:
-        """The committed batches in ascending order, optionally only those `before` one."""
-        markers = list_paths(spark, f"{self.path}/batch_id=*/{_COMMITTED}")
-        ids = (int(re.search(rf"(\d+)/{_COMMITTED}$", marker)[1]) for marker in markers)
-        return sorted(n for n in ids if before is None or n < before)
-
-    def read_batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some committed batches, with their `batch_id`."""
-        reader = spark.read.schema(f"{self.schema}, batch_id bigint")
-        if not batch_ids:
-            return reader.parquet().limit(0)
-        folders = (f"{self.path}/batch_id={n}" for n in batch_ids)
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows."""
-        return self.read_batches(spark, self.batch_ids(spark)).drop("batch_id")
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table in which a batch replaces all rows of some keys.
-
-    A batch writes only what it changed, and readers take each key from the last batch that has
-    it. Every `consolidate_every`-th batch writes the whole table, so that readers can start
-    there; folders before it are then free to be expired. That number must never change.
+    """A table to which every batch adds rows. `part` comes from `by_hash` or `by_day`.
+
+    A table that no batch reads needs no parts, and is then never rewritten.
     """
 
-    path: str
-    schema: str
-    keys: Sequence[str]
-    consolidate_every: int = 32
+    def __init__(
+        self, path: str, schema: str, part: str | None = None, consolidate_every: int = 32
+    ) -> None:
+        self.path, self._schema, self._part = path, schema, part
+        self._consolidate_every = consolidate_every
+        self._own_folders = OwnFolders()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch unless it is committed already.
+
+        Folders that this run wrote and no kept commit needs are removed.
+        """
+        spark = rows.sparkSession
+        commits = self._commits(spark)
+        last = commits[-1]
+        if last.batch_id >= batch_id:
+            return
+        sizes = Counter(part for _, part in last.folders if self._part)
+        crowded = {part for part, size in sizes.items() if size >= self._consolidate_every}
+        if crowded:
+            rows = rows.unionByName(self._carried(self.read(spark, parts=crowded), rows))
+        placed = rows.withColumn("part", self._part_number(last)).hint("rebalance", "part")
+        written = self._own_folders.write_parts(placed, f"{self.path}/batch_id={batch_id}", "part")
+
+        folders = [(batch, part) for batch, part in last.folders if part not in crowded]
+        commit = _Commit(batch_id, last.buckets, folders + [(batch_id, part) for part in written])
+        write_marker(spark, self._marker(batch_id), json.dumps(asdict(commit)))
+        self._own_folders.keep_only(spark, self._needed([*commits, commit][-_KEPT_COMMITS:]))
+
+    def read(
+        self,
+        spark: SparkSession,
+        *,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        parts: Container[int] | None = None,
+    ) -> DataFrame:
+        """The table as it is, or as it was just `before` the current batch.
+
+        `matching` narrows it to distinct values of some columns. Only the `parts` named are
+        opened; by default those of `matching`, or else all.
+        """
+        commit = max(c for c in self._commits(spark) if before is None or c.batch_id < before)
+        if parts is None and matching is not None and commit.folders:
+            parts = self.parts_of(matching)
+        folders = [(batch, part) for batch, part in commit.folders if parts is None or part in parts]
+        rows = self._scan(spark, folders)
+        if matching is not None:
+            rows = join_skewed(rows, matching, matching.columns, "left_semi").select(rows.columns)
+        return self._current(rows, len({batch for batch, _ in folders})).drop("batch_id")
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts into which some rows fall."""
+        number = self._part_number(self._commits(rows.sparkSession)[-1])
+        return {part for (part,) in rows.select(number).distinct().collect()}
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that earlier runs left and no reader needs. Their owner may remove them."""
+        commits = self._commits(spark)
+        paths = list_paths(spark, self._folder("*", "*"))
+        found = (map(int, re.findall(r"=(-?\d+)", path)[-2:]) for path in paths)
+        complete = {self._folder(n, part) for n, part in found if n <= commits[-1].batch_id}
+        return sorted(complete - self._needed(commits))
+
+    def _current(self, rows: DataFrame, batches: int) -> DataFrame:
+        return rows
+
+    def _carried(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored
+
+    def _commits(self, spark: SparkSession) -> list[_Commit]:
+        """The empty table and the kept commits, in order. A half-written one does not count."""
+        commits = [_Commit(-1, int(spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(spark)))))]
+        for batch_id in range(_KEPT_COMMITS):
+            with suppress(json.JSONDecodeError):
+                commits.append(_Commit(**json.loads(read_marker(spark, self._marker(batch_id)))))
+        return sorted(commits)
+
+    def _scan(self, spark: SparkSession, folders: Sequence[Sequence[int]]) -> DataFrame:
+        reader = spark.read.schema(f"{self._schema}, batch_id bigint, part bigint")
+        if not folders:
+            return reader.parquet().limit(0).drop("part")
+        paths = (self._folder(*folder) for folder in folders)
+        return reader.option("basePath", self.path).parquet(*paths).drop("part")
+
+    def _part_number(self, commit: _Commit) -> Column:
+        return F.zeroifnull(F.expr((self._part or "0").format(buckets=commit.buckets)))
+
+    def _needed(self, commits: Sequence[_Commit]) -> set[str]:
+        return {self._folder(*folder) for commit in commits for folder in commit.folders}
+
+    def _folder(self, batch_id: int | str, part: int | str) -> str:
+        return f"{self.path}/batch_id={batch_id}/part={part}"
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.path}/_commit_{batch_id % _KEPT_COMMITS}"
+
+
+class KeyedTable(AppendTable):
+    """A table in which a batch replaces all rows of some `keys`, which decide a row's part.
+
+    A batch appends only what it changed, and readers take each key from the last batch that has it.
+    """
+
+    def __init__(
+        self, path: str, schema: str, keys: Sequence[str], part: str, consolidate_every: int = 32
+    ) -> None:
+        super().__init__(path, f"{schema}, change string", part, consolidate_every)
+        self.keys = keys
 
     def replace(
         self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None
@@ -76,37 +173,23 @@ class KeyedTable:
 
         Returns `rows` as stored.
         """
+        spark = rows.sparkSession
         changes = rows.withColumn("change", F.lit(_WRITTEN))
         if cleared is not None:
             removals = cleared.select(*self.keys, F.lit(_CLEARED).alias("change"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if batch_id and batch_id % self.consolidate_every == 0:
-            stored = self.read(rows.sparkSession, before=batch_id)
-            touched = changes.select(*self.keys).distinct()
-            others = join_skewed(stored, touched, self.keys, "left_anti")
-            changes = changes.unionByName(others.withColumn("change", F.lit(_CARRIED)))
-        committed = self._changes.append(changes, batch_id)
-        return committed.where(F.col("change") == _WRITTEN).drop("change")
-
-    def read(
-        self, spark: SparkSession, *, before: int | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The table as it is, or as it was `before` a batch.
-
-        `matching` narrows it to distinct values of some key columns, ahead of any shuffle.
-        """
-        ids = self._changes.batch_ids(spark, before)
-        base = max((n for n in ids if n % self.consolidate_every == 0), default=0)
-        ids = [n for n in ids if n >= base]
-        changes = self._changes.read_batches(spark, ids)
-        columns = changes.drop("change", "batch_id").columns
-        if matching is not None:
-            changes = join_skewed(changes, matching, matching.columns, "left_semi")
-        if len(ids) > 1:
-            latest = changes.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
-            changes = join_skewed(changes, latest, latest.columns, "left_semi")
-        return changes.where(F.col("change") != _CLEARED).select(*columns)
-
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.path, f"{self.schema}, change string")
+        self.append(changes, batch_id)
+        folders = [folder for folder in self._commits(spark)[-1].folders if folder[0] == batch_id]
+        stored = self._scan(spark, folders).where(F.col("change") == _WRITTEN)
+        return stored.drop("change", "batch_id")
+
+    def _current(self, rows: DataFrame, batches: int) -> DataFrame:
+        columns = rows.drop("change").columns
+        if batches > 1:
+            latest = rows.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
+            rows = join_skewed(rows, latest, latest.columns, "left_semi")
+        return rows.where(F.col("change") != _CLEARED).select(columns)
+
+    def _carried(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        others = join_skewed(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        return others.withColumn("change", F.lit(_CARRIED))

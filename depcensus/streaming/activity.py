@@ -1,4 +1,10 @@
-"""Streams over the activity archive, whose lines come repeated and late."""
+"""Streams over the activity archive, whose lines come repeated and late.
+
+All tables here are divided by day, and a batch opens only the days that it can affect.
+"""
+
+import math
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +17,7 @@ from depcensus.operators import activity
 from depcensus.operators.crawl import watch_list
 from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import join_skewed
-from depcensus.sinks.batch_tables import AppendTable, KeyedTable
+from depcensus.sinks.batch_tables import AppendTable, KeyedTable, by_day
 from depcensus.storage import materialize
 from depcensus.streaming.base import StreamJob
 
@@ -19,26 +25,37 @@ from depcensus.streaming.base import StreamJob
 class CrawlRequests(StreamJob):
     """Keeps one crawl request per watched repository, source and archive hour with pushes."""
 
-    output_mode = "update"
-
     def __init__(self, folder: str, requests: DataFrame) -> None:
         super().__init__(folder)
         self.watched = watch_list(requests).select("source", "watch_key").distinct()
+        self.seen = AppendTable(
+            f"{folder}/seen",
+            "watch_key string, hour_start timestamp_ntz, event_id bigint",
+            by_day("hour_start"),
+        )
         self.requests = KeyedTable(
             f"{folder}/requests",
             "source string, watch_key string, hour_start timestamp_ntz, "
             "label string, pushes bigint",
             ["source", "watch_key", "hour_start"],
+            by_day("hour_start"),
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        pushed = activity.pushes(lines).select("repo_key", "filed_hour", "event_id").distinct()
-        counts = pushed.groupBy("repo_key", "filed_hour").count()
-        return counts.toDF("watch_key", "hour_start", "pushes")
+        pushed = activity.pushes(lines).select("repo_key", "filed_hour", "event_id")
+        return pushed.toDF("watch_key", "hour_start", "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        label = request_label("source", "watch_key")
-        requests = batch.join(self.watched, "watch_key").withColumn("label", label)
+        relevant = materialize(join_skewed(batch, self.watched, "watch_key", "left_semi").distinct())
+        self.seen.append(relevant, batch_id)
+        touched = relevant.select("watch_key", "hour_start").distinct()
+        requests = (
+            self.seen.read(batch.sparkSession, matching=touched)
+            .groupBy(touched.columns)
+            .agg(F.count_distinct("event_id").alias("pushes"))
+            .join(self.watched, "watch_key")
+            .withColumn("label", request_label("source", "watch_key"))
+        )
         self.requests.replace(requests, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -48,39 +65,40 @@ class CrawlRequests(StreamJob):
 class HourlyActivity(StreamJob):
     """Keeps the number of events, and of those only filed late, per hour of occurrence and type."""
 
-    output_mode = "update"
-
     def __init__(self, folder: str) -> None:
         super().__init__(folder)
+        self.seen = AppendTable(
+            f"{folder}/seen",
+            "hour_start timestamp_ntz, event_type string, event_id bigint, punctual boolean",
+            by_day("hour_start"),
+        )
         self.hours = KeyedTable(
             f"{folder}/hours",
             "hour_start timestamp_ntz, event_type string, event_count bigint, late_count bigint",
             ["hour_start", "event_type"],
+            by_day("hour_start"),
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        # Every line proves its event 'seen', a punctual line also 'punctual'. Both facts are only
-        # ever added, so the late events are their difference whichever line comes first.
-        happened, fact = hour_start(F.col("created_at")), F.col("fact")
-        facts = F.when(F.col("filed_hour") > happened, F.lit(["seen"])).otherwise(
-            F.lit(["seen", "punctual"])
-        )
-        seen, punctual = F.count_if(fact == "seen"), F.count_if(fact == "punctual")
-        return (
-            activity.complete_lines(lines.where(F.col("created_at").isNotNull()))
-            .select(
-                happened.alias("hour_start"),
-                F.coalesce("event_type", F.lit(UNKNOWN)).alias("event_type"),
-                "event_id",
-                F.explode(facts).alias("fact"),
-            )
-            .distinct()
-            .groupBy(*self.hours.keys)
-            .agg(seen.alias("event_count"), (seen - punctual).alias("late_count"))
+        happened = hour_start(F.col("created_at"))
+        return activity.complete_lines(lines.where(F.col("created_at").isNotNull())).select(
+            happened.alias("hour_start"),
+            F.coalesce("event_type", F.lit(UNKNOWN)).alias("event_type"),
+            "event_id",
+            (F.col("filed_hour") <= happened).alias("punctual"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.replace(batch, batch_id)
+        self.seen.append(batch, batch_id)
+        keys = self.hours.keys
+        counts = (
+            self.seen.read(batch.sparkSession, matching=batch.select(*keys).distinct())
+            .groupBy(*keys, "event_id")
+            .agg(F.bool_or("punctual").alias("punctual"))
+            .groupBy(*keys)
+            .agg(F.count("*"), F.count_if(~F.col("punctual")))
+        )
+        self.hours.replace(counts.toDF(*keys, "event_count", "late_count"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.hours.read(spark)
@@ -97,12 +115,15 @@ class PushBursts(StreamJob):
         super().__init__(folder, gap_minutes=gap_minutes)
         self.gap_minutes = gap_minutes
         self.pushes = AppendTable(
-            f"{folder}/pushes", "repo_key string, created_at timestamp_ntz, event_id bigint"
+            f"{folder}/pushes",
+            "repo_key string, created_at timestamp_ntz, event_id bigint",
+            by_day("created_at"),
         )
         self.bursts = KeyedTable(
             f"{folder}/bursts",
             "repo_key string, first_at timestamp_ntz, last_at timestamp_ntz, pushes bigint",
-            ["repo_key", "first_at"],
+            ["repo_key", "last_at"],
+            by_day("last_at"),
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -110,10 +131,15 @@ class PushBursts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = self.pushes.append(batch, batch_id)
-        earliest = arrived.groupBy("repo_key").agg(F.min("created_at").alias("since"))
-        stored = self.bursts.read(spark, before=batch_id, matching=earliest.select("repo_key"))
+        self.pushes.append(batch, batch_id)
+        earliest = materialize(batch.groupBy("repo_key").agg(F.min("created_at").alias("since")))
         gap = F.make_dt_interval(mins=F.lit(self.gap_minutes))
+        stored = self.bursts.read(
+            spark,
+            before=batch_id,
+            matching=earliest.select("repo_key"),
+            parts=_days_from(earliest, F.col("since") - gap),
+        )
         is_reopened = F.col("last_at") + gap >= F.col("since")
         reopened = materialize(join_skewed(stored, earliest, "repo_key").where(is_reopened))
         starts = (
@@ -121,11 +147,9 @@ class PushBursts(StreamJob):
             .groupBy("repo_key")
             .agg(F.min("since").alias("since"))
         )
-        # The overall bound reaches the scan, which then skips the files of older batches.
-        created = F.col("created_at")
-        recent = self.pushes.read(spark).where(created >= starts.select(F.min("since")).scalar())
+        recent = self.pushes.read(spark, parts=_days_from(starts, F.col("since")))
         affected = materialize(
-            join_skewed(recent, starts, "repo_key").where(created >= F.col("since"))
+            join_skewed(recent, starts, "repo_key").where(F.col("created_at") >= F.col("since"))
         )
         regrouped = activity.push_bursts(affected, self.gap_minutes)
         self.bursts.replace(regrouped, batch_id, cleared=reopened)
@@ -148,12 +172,14 @@ class PushLandingLag(StreamJob):
             f"{folder}/arrivals",
             "repo_key string, commit_id string, happened_at timestamp_ntz, event_id bigint, "
             "repo string, file_name string",
+            by_day("happened_at"),
         )
         self.matches = KeyedTable(
             f"{folder}/matches",
             "event_id bigint, repo string, file_name string, pushed_at timestamp_ntz, "
-            "lag_seconds bigint",
-            ["event_id", "repo", "file_name"],
+            "landed_at timestamp_ntz",
+            ["event_id", "repo", "file_name", "landed_at"],
+            by_day("landed_at"),
         )
 
     def prepare(self, lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -172,40 +198,41 @@ class PushLandingLag(StreamJob):
             F.col("landed_at").alias("happened_at"),
         )
         both = computed_once(pushed.unionByName(landed, allowMissingColumns=True), "commit_id")
-        return both.where(F.col("commit_id").isNotNull())
+        return both.dropna(subset=["commit_id", "happened_at"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark, keys = batch.sparkSession, list(self.matches.keys)
-        arrived = self.arrivals.append(batch, batch_id)
-        # These bounds reach the scan, which then skips the files of batches far away in time.
-        moment, reach = F.col("happened_at"), self._reach()
-        bounds = F.min(moment) - reach, F.max(moment) + reach
-        is_near = moment.between(*(arrived.select(bound).scalar() for bound in bounds))
-        known = self.arrivals.read(spark).where(is_near)
+        self.arrivals.append(batch, batch_id)
+        reach = math.ceil(self.within_hours / 24)
+        days = {day + n for day in self.arrivals.parts_of(batch) for n in range(-reach, reach + 1)}
+        known = self.arrivals.read(spark, parts=days)
         found = materialize(
-            self._match(arrived, known)
-            .union(self._match(known, arrived))
-            .groupBy(*keys, "landed_at")
+            self._match(batch, known)
+            .union(self._match(known, batch))
+            .groupBy(*keys)
             .agg(F.min("pushed_at").alias("pushed_at"))
         )
         stored = self.matches.read(spark, before=batch_id, matching=found.select(*keys))
         news = found.join(stored.withColumnRenamed("pushed_at", "stored_at"), keys, "left").where(
             F.col("stored_at").isNull() | (F.col("pushed_at") < F.col("stored_at"))
         )
-        lag = seconds_between(F.col("pushed_at"), F.col("landed_at"))
-        self.matches.replace(news.select(*keys, "pushed_at", lag.alias("lag_seconds")), batch_id)
+        self.matches.replace(news.drop("stored_at"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.matches.read(spark)
+        lag = seconds_between(F.col("pushed_at"), F.col("landed_at"))
+        return self.matches.read(spark).withColumn("lag_seconds", lag).drop("landed_at")
 
     def _match(self, with_pushes: DataFrame, with_files: DataFrame) -> DataFrame:
         commit = ["repo_key", "commit_id"]
         moment = F.col("happened_at")
         pushed = with_pushes.select(*commit, "event_id", moment.alias("pushed_at")).dropna()
         landed = with_files.select(*commit, "repo", "file_name", moment.alias("landed_at")).dropna()
-        return join_skewed(pushed, landed, commit).where(
-            F.col("landed_at").between(F.col("pushed_at"), F.col("pushed_at") + self._reach())
-        )
+        deadline = F.col("pushed_at") + F.make_dt_interval(hours=F.lit(self.within_hours))
+        in_time = F.col("landed_at").between(F.col("pushed_at"), deadline)
+        return join_skewed(pushed, landed, commit).where(in_time)
+
 
-    def _reach(self) -> Column:
-        return F.make_dt_interval(hours=F.lit(self.within_hours))
+def _days_from(rows: DataFrame, moment: Column) -> range:
+    """The numbers of all days from that of the earliest `moment` on."""
+    first = rows.agg(F.unix_date(F.min(moment).cast("date"))).first()[0]
+    return range(0) if first is None else range(first, sys.maxsize)

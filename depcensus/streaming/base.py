@@ -3,32 +3,33 @@
 import json
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depcensus.functions.arrays import count_below
-from depcensus.session import temporary_settings
-from depcensus.storage import new_work_folder, read_marker, work_scope, write_marker
-
-# No row is ever too late, so state is never evicted and must not live on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from depcensus.functions.dates import in_utc
+from depcensus.sources.landing import empty_snapshots, is_folder_stream
+from depcensus.sources.tables import stream_reader
+from depcensus.storage import (
+    count_paths,
+    new_work_folder,
+    read_marker,
+    work_scope,
+    write_marker,
+)
 
 
 class StreamJob(ABC):
     """A stream that maintains tables in `folder`, and resumes from the checkpoint there.
 
     What is stored depends on the job's `parameters`, so a folder serves only one choice of them.
+    No row is ever too late, so a job remembers in its tables and keeps no state in Spark.
     """
 
-    output_mode = "append"
-
     def __init__(self, folder: str, **parameters: int | str) -> None:
         self.folder = folder
         self._identity = json.dumps({"job": type(self).__name__, **parameters})
@@ -37,16 +38,13 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or look again every `interval`, such as '1 minute'."""
         spark = streams[0].sparkSession
         self._claim_folder(spark)
-        writer = (
+        return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._run_batch)
+            .writeStream.foreachBatch(partial(self._run_batch, streams))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
         )
-        state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-        with temporary_settings(spark, state):
-            return writer.start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the resulting table."""
@@ -55,7 +53,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """What is done row by row. A row made of a snapshot file keeps its repo and file_name."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,15 +70,27 @@ class StreamJob(ABC):
         elif owner != self._identity:
             raise ValueError(f"{self.folder} belongs to {owner}, not to {self._identity}")
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting computes the batch once and in full, which its state stores need to commit.
-        batch.persist().count()
+    def _run_batch(self, streams: Sequence[DataFrame], batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
             with work_scope():
-                self.apply(batch, batch_id)
+                self.apply(self._with_empty_files(streams, batch, batch_id), batch_id)
         finally:
             batch.unpersist()
 
+    def _with_empty_files(
+        self, streams: Sequence[DataFrame], batch: DataFrame, batch_id: int
+    ) -> DataFrame:
+        """Add the files of no bytes that the batch took from a landing folder."""
+        spark = batch.sparkSession
+        for number, stream in enumerate(streams):
+            if is_folder_stream(stream):
+                taken = _files_taken(spark, f"{self.folder}/checkpoint", number, batch_id)
+                inputs = [spark.read.schema(other.schema).parquet().limit(0) for other in streams]
+                inputs[number] = empty_snapshots(taken, batch)
+                batch = batch.unionByName(self.prepare(*inputs))
+        return batch
+
 
 def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
     """Feed stored rows to a stream of the same schema, in batches of ascending `arrival`.
@@ -95,6 +105,21 @@ def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
     batch = count_below(F.lit(cuts).cast("array<double>"), len(cuts), moment)
     for number in range(batches):
         rows.where(batch == number).write.parquet(inbox, mode="append")
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(inbox)
+    files_per_batch = math.ceil(count_paths(spark, f"{inbox}/part-*") / batches)
+    return stream_reader(spark, files_per_batch).schema(rows.schema).parquet(inbox)
+
+
+def _files_taken(spark: SparkSession, checkpoint: str, source: int, batch_id: int) -> DataFrame:
+    """(uri, landed_at) for the files that a checkpoint assigns to one source in one batch."""
+
+    def log_offset(batch: int) -> int:
+        # After a version and the settings, the file has one line per source; a dash before any data.
+        line = read_marker(spark, f"{checkpoint}/offsets/{batch}").splitlines()[2 + source :][:1]
+        return json.loads(line[0])["logOffset"] if line and line != ["-"] else -1
+
+    done, reached = log_offset(batch_id - 1), log_offset(batch_id)
+    logs = [f"{checkpoint}/sources/{source}/{{{n},{n}.compact}}" for n in range(done + 1, reached + 1)]
+    entries = spark.read.json(logs, "path string, timestamp bigint, batchId bigint")
+    return entries.where(F.col("batchId") > done).select(
+        F.col("path").alias("uri"), in_utc(F.timestamp_millis("timestamp")).alias("landed_at")
+    )

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from depcensus.functions.names import node_key
 from depcensus.operators import history, snapshots
 from depcensus.operators.as_of import last_per_key
-from depcensus.operators.skew import join_skewed
-from depcensus.sinks.batch_tables import AppendTable, KeyedTable
+from depcensus.sinks.batch_tables import AppendTable, KeyedTable, by_hash
 from depcensus.storage import materialize
 from depcensus.streaming.base import StreamJob
 
@@ -59,12 +58,14 @@ class DependencyEvents(StreamJob):
         self.snapshots = AppendTable(
             f"{folder}/snapshots",
             f"{_FILE}, status string, url string, package string, source string, {_DECLARED}",
+            by_hash("repo"),
         )
         self.events = KeyedTable(
             f"{folder}/events",
             "repo string, snapshot_no bigint, dependency string, event string, version string, "
             "commit_time bigint, commit_id string, package string",
             ["repo"],
+            by_hash("repo"),
         )
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ class DependencyEvents(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.snapshots.append(batch, batch_id)
         touched = batch.select("repo").distinct()
-        known = join_skewed(self.snapshots.read(batch.sparkSession), touched, "repo", "left_semi")
+        known = self.snapshots.read(batch.sparkSession, matching=touched)
         events = history.package_events(materialize(history.compare_snapshots(known)))
         self.events.replace(events, batch_id, cleared=touched)
 
@@ -89,9 +90,11 @@ class LiveUsage(StreamJob):
 
     def __init__(self, folder: str) -> None:
         super().__init__(folder)
-        self.newest = KeyedTable(f"{folder}/newest", f"{_FILE}, libraries array<string>", ["repo"])
+        self.newest = KeyedTable(
+            f"{folder}/newest", f"{_FILE}, libraries array<string>", ["repo"], by_hash("repo")
+        )
         self.counts = KeyedTable(
-            f"{folder}/counts", "library string, repo_count bigint", ["library"]
+            f"{folder}/counts", "library string, repo_count bigint", ["library"], by_hash("library")
         )
 
     def prepare(self, files: DataFrame) -> DataFrame:

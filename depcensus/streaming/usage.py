@@ -9,7 +9,7 @@ from depcensus.operators.as_of import deciding_rows, rows_in_force
 from depcensus.operators.intervals import EVENT_ORDER, HISTORY, holds, usable_events
 from depcensus.operators.usage import reportable
 from depcensus.operators.vertices import package_vertices
-from depcensus.sinks.batch_tables import KeyedTable
+from depcensus.sinks.batch_tables import KeyedTable, by_hash
 from depcensus.storage import materialize
 from depcensus.streaming.base import StreamJob
 
@@ -30,11 +30,13 @@ class UsageRefresh(StreamJob):
             "package string, dependency string, since date, time bigint, commit string, "
             "event string, version string",
             HISTORY,
+            by_hash(*HISTORY),
         )
         self.usage = KeyedTable(
             f"{folder}/usage",
             "node_key string, usage_date date, package_id string, usage_count int",
             ["node_key", "usage_date"],
+            by_hash("node_key"),
         )
 
     def prepare(self, documents: DataFrame) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from depcensus.functions.dates import DaySpan, midnight
-from depcensus.operators.snapshots import DELETED_BODY
-from depcensus.sinks.batch_tables import AppendTable, KeyedTable
+from depcensus.operators import history
+from depcensus.operators.snapshots import DELETED_BODY, parse_snapshots, unusable
+from depcensus.session import temporary_settings
+from depcensus.sinks.batch_tables import AppendTable, KeyedTable, by_day, by_hash
+from depcensus.sources.landing import read_snapshot_folder, stream_snapshot_folder
 from depcensus.sources.tables import stream_table
 from depcensus.streaming.activity import CrawlRequests, HourlyActivity, PushBursts, PushLandingLag
 from depcensus.streaming.snapshots import DependencyEvents, LiveUsage, SnapshotIngest
 from depcensus.streaming.usage import UsageRefresh
-from tests.builders import bag, document, event, line, rows_of, snapshot, uses
+from tests.builders import bag, document, event, line, rows_of, snapshot, uses, write_landing_folder
 
 NOON = datetime(2016, 6, 10, 12)
 
@@ -64,7 +68,7 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_ignored(spark, fold
 
 def test_keys_are_replaced_and_cleared_across_consolidation(spark, table, folder):
     schema = "key string, value int"
-    keyed = KeyedTable(folder, schema, ["key"], consolidate_every=2)
+    keyed = KeyedTable(folder, schema, ["key"], by_hash("0"), consolidate_every=2)
     batches = [("aabc", ""), ("d", "b"), ("a", "ad"), ("b", "")]
     for batch_id, (written, cleared) in enumerate(batches):
         rows = table([(key, batch_id) for key in written], schema)
@@ -73,6 +77,52 @@ def test_keys_are_replaced_and_cleared_across_consolidation(spark, table, folder
     assert rows_of(keyed.read(spark, before=2)) == bag([("a", 0), ("a", 0), ("c", 0), ("d", 1)])
 
 
+def test_only_a_crowded_part_is_rewritten_and_its_old_folders_expire(spark, table, tmp_path):
+    def opened():
+        return AppendTable(str(tmp_path), "at timestamp_ntz", by_day("at"), consolidate_every=2)
+
+    opened().append(table([(NOON,), (at(-24 * 60),)], "at timestamp_ntz"), 0)
+    days = opened()
+    for batch_id in range(1, 5):
+        days.append(table([(NOON,)], "at timestamp_ntz"), batch_id)
+    assert rows_of(days.read(spark)) == {(NOON,): 5, (at(-24 * 60),): 1}
+    left = sorted(part.parent.name[-1] for part in tmp_path.glob("batch_id=*/part=*"))
+    assert left == ["0", "0", "2", "3", "4"]
+    assert days.superseded(spark) == [f"{tmp_path}/batch_id=0/part=16962"]
+
+
+def test_a_batch_of_one_repository_opens_only_its_part(deliver, folder, tmp_path):
+    job = DependencyEvents(folder)
+    deliver(job, snapshot_files=[snapshot(1, uses(a="1"), f"owner/{n}") for n in range(40)])
+    stored = list(tmp_path.glob("job/*/batch_id=0/*/*.parquet"))
+    others = {
+        file: file.read_bytes()
+        for file in stored
+        if "owner/7" not in pq.ParquetFile(file).read()["repo"].to_pylist()
+    }
+    assert len(others) == len(stored) - 2 > 0
+    for file in others:
+        file.write_bytes(b"unreadable while the batch runs")
+    events = deliver(job, snapshot_files=[snapshot(2, uses(a="2"), "owner/7")])
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert rows_of(job.read(events.sparkSession), "event") == {("new",): 40, ("updated",): 1}
+
+
+def test_an_empty_file_counts_alike_in_batch_and_stream(spark, tmp_path):
+    landing, bodies = tmp_path / "landing", [uses(a="1"), "", uses(a="2")]
+    write_landing_folder(landing, [snapshot(*file, "bob/c++ 100%") for file in enumerate(bodies)])
+    parsed = parse_snapshots(read_snapshot_folder(spark, str(landing)))
+    expected = rows_of(history.package_events(history.compare_snapshots(parsed)))
+    events = DependencyEvents(f"{tmp_path}/events").drain(stream_snapshot_folder(spark, str(landing)))
+    assert rows_of(events) == expected and len(expected) == 1
+
+    ingest = SnapshotIngest(f"{tmp_path}/ingest")
+    with temporary_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        ingest.drain(stream_snapshot_folder(spark, str(landing), files_per_batch=1))
+    assert rows_of(ingest.quarantine.read(spark)) == rows_of(unusable(parsed)) != {}
+
+
 def test_each_file_is_ingested_once(spark, deliver, folder):
     job = SnapshotIngest(folder)
     deliver(job, snapshot_files=[snapshot(2, uses(b="1", a=None)), snapshot(3, "")])
