@@ -1,13 +1,13 @@
 """Circular dependencies, and the order in which packages can be built."""
 
 from functools import reduce
-from itertools import count, product
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.graph.components import name_groups
-from depcensus.graph.messages import both_ways, pass_messages, propagate, towards_dependents
+from depcensus.graph.messages import both_ways, propagate, towards_dependents
 from depcensus.operators.skew import join_skewed
 from depcensus.operators.vertices import ENDS, degrees, with_vertex_column
 from depcensus.storage import materialize, materialize_measured
@@ -46,19 +46,25 @@ def cycle_groups(links: DataFrame) -> DataFrame:
     return named.select("node_key", "cycle_group", "group_size", "links_inside")
 
 
-def build_levels(links: DataFrame) -> DataFrame:
-    """Each node's `unit` (its cycle group, or itself) and the longest chain of units below it."""
+def contract_cycles(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node with its degrees and `unit`, and the distinct links between units.
+
+    A unit is a cycle group, named by its least node, or a node on no cycle.
+    """
+    groups = cycle_groups(links).select("node_key", "cycle_group")
     units = materialize(
         degrees(links)
-        .join(cycle_groups(links), "node_key", "left")
-        .select("node_key", F.coalesce("cycle_group", "node_key").alias("unit"))
-    )
-    between_units = (
-        with_vertex_column(links, units, "unit")
-        .where(F.col("src_unit") != F.col("dst_unit"))
-        .select("src_unit", "dst_unit")
-        .toDF(*ENDS)
+        .join(groups, "node_key", "left")
+        .withColumn("unit", F.coalesce("cycle_group", "node_key"))
+        .drop("cycle_group")
     )
+    ends = with_vertex_column(links, units, "unit").select("src_unit", "dst_unit")
+    return units, materialize(ends.where("src_unit != dst_unit").distinct().toDF(*ENDS))
+
+
+def build_levels(links: DataFrame) -> DataFrame:
+    """Each node's `unit` (its cycle group, or itself) and the longest chain of units below it."""
+    units, between_units = contract_cycles(links)
     ground = units.where(F.col("node_key") == F.col("unit")).select(
         "node_key", F.lit(0).alias("value")
     )
@@ -77,16 +83,11 @@ def _without_dead_ends(links: DataFrame) -> DataFrame:
 
 def _least_draws(links: DataFrame, seed: int) -> DataFrame:
     """Per node, the least `draws` of those that reach it (above) and those it reaches (below)."""
-    own, arcs = F.col("own"), both_ways(links)
+    arcs = both_ways(links)
+    draws = {f"draw_{n}": F.xxhash64("node_key", F.lit(seed * _DRAWS + n)) for n in range(_DRAWS)}
+    nodes = arcs.select("node_key").distinct().withColumns(draws)
+    start = nodes.withColumn("downward", F.explode(F.lit([False, True])))
     comes_from = {"above": F.col("downward"), "below": ~F.col("downward")}
-    start, update, lowered = {}, {}, []
-    for side, draw in product(comes_from, range(_DRAWS)):
-        name = f"{side}_{draw}"
-        start[name] = F.xxhash64("node_key", F.lit(seed * _DRAWS + draw))
-        update[name] = F.min(F.when(own | comes_from[side], F.col(name)))
-        lowered.append(update[name] < F.min(F.when(own, F.col(name))))
-
-    nodes = arcs.select("node_key").distinct().withColumns(start)
-    least = pass_messages(nodes, arcs, {**update, "active": F.greatest(*lowered)})
-    sides = (F.array(*(f"{s}_{draw}" for draw in range(_DRAWS))).alias(s) for s in comes_from)
-    return least.select("node_key", F.struct(*sides).alias("draws"))
+    sides = (F.max(F.when(way, F.array(*draws))).alias(side) for side, way in comes_from.items())
+    learnt = propagate(start, arcs, F.min, values=list(draws))
+    return learnt.groupBy("node_key").agg(F.struct(*sides).alias("draws"))

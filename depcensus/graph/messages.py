@@ -1,18 +1,24 @@
 """Spreading values along arcs until nothing changes.
 
-A step is one join and one aggregation. Only nodes that changed send, messages to a hub are merged
-inside each task, and the state is stored every few steps, so a lost executor costs only those.
+A step is one join and one aggregation, over only the rows that the frontier has reached. The arcs
+and the settled rows are stored in buckets, and are never shuffled. Messages to a hub are merged
+inside each task, and progress is stored every few steps, so a lost executor costs only those.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.operators.skew import join_skewed
-from depcensus.storage import RollingTable, materialize
+from depcensus.operators.skew import Groups
+from depcensus.session import shuffle_partitions
+from depcensus.storage import bucketed_table, materialize_bucketed
 
 _STEPS_PER_SAVE = 4
+_OWN_LANE = -1
 
 
 def towards_libraries(links: DataFrame) -> DataFrame:
@@ -31,36 +37,43 @@ def both_ways(links: DataFrame) -> DataFrame:
     return down.unionByName(towards_dependents(links).withColumn("downward", F.lit(False)))
 
 
-def pass_messages(state: DataFrame, arcs: DataFrame, update: Mapping[str, Column]) -> DataFrame:
-    """Update the rows of `state` from their neighbours until none is `active`.
+class Routes:
+    """Arcs from `node_key` to `receiver`, within any other columns of their `address`.
 
-    `arcs` lead from `node_key` to `receiver`, within any other columns they share with `state`.
-    `update` gives the new state columns and `active` as aggregates over a node's own row, marked
-    `own`, and the rows of its active senders with their arcs. State columns that it does not name
-    are part of the key. All rows start active.
+    The arcs of a sender that has too many for one task are dealt out to several lanes.
     """
-    address = [name for name in state.columns if name in arcs.columns]
-    keys = [name for name in state.columns if name not in (*update, "node_key")]
-    # With an arc from every node to itself, a step reads the state once and the plan stays linear.
-    nodes = state.select(*address).union(
-        arcs.withColumn("node_key", F.col("receiver")).select(*address)
-    )
-    loops = nodes.distinct().withColumns({"receiver": F.col("node_key"), "own": F.lit(True)})
-    routes = materialize(
-        arcs.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True)
-    )
-    lanes = F.explode(F.when(F.col("active"), F.lit([True, False])).otherwise(F.lit([True])))
-    aggregates = [value.alias(name) for name, value in update.items()]
-
-    table = RollingTable()
-    state = state.withColumn("active", F.lit(True))
-    while True:
+
+    def __init__(self, arcs: DataFrame, address: Sequence[str] = ("node_key",)) -> None:
+        is_hot = Groups.measure(arcs, *address).is_hot
+        tasks = shuffle_partitions(arcs.sparkSession)
+        self._lanes = F.lit(1) if is_hot is None else F.when(is_hot, tasks).otherwise(1)
+        self._keys = [*address, "lane"]
+        in_lanes = arcs.withColumn("lane", F.pmod(F.hash("receiver"), self._lanes))
+        self._arcs = materialize_bucketed(in_lanes.repartition(*self._keys), *self._keys)
+
+    def advance(self, frontier: DataFrame, update: Mapping[str, Column]) -> DataFrame:
+        """The rows of `frontier`, and those that they reach, after a few steps.
+
+        `update` gives the new columns and `active` as aggregates over a node's own row, marked
+        `own`, and the rows of its active senders with their arcs. Columns that it does not name
+        are part of the key. All rows start active.
+        """
+        keys = [name for name in frontier.columns if name not in (*update, "node_key")]
+        last_lane = F.when(F.col("active"), self._lanes - 1).otherwise(_OWN_LANE)
+        lanes = F.explode(F.sequence(F.lit(_OWN_LANE), last_lane)).alias("lane")
+        own, receiver = F.col("lane") == _OWN_LANE, F.col("receiver")
+        aggregates = [value.alias(name) for name, value in update.items()]
+        rows = frontier.withColumn("active", F.lit(True))
         for _ in range(_STEPS_PER_SAVE):
-            sent = join_skewed(state.withColumn("own", lanes), routes, [*address, "own"])
-            state = sent.groupBy(*keys, F.col("receiver").alias("node_key")).agg(*aggregates)
-        state, measured = table.save(state, active=F.count_if("active"))
-        if not measured["active"]:
-            return state.drop("active")
+            rows = (
+                rows.select("*", lanes)
+                .join(self._arcs, self._keys, "left")
+                .where(own | receiver.isNotNull())
+                .withColumn("own", own)
+                .groupBy(*keys, F.coalesce(receiver, "node_key").alias("node_key"))
+                .agg(*aggregates)
+            )
+        return rows
 
 
 def propagate(
@@ -68,12 +81,44 @@ def propagate(
     arcs: DataFrame,
     merge: Callable[[Column], Column],
     message: Column | None = None,
+    values: Sequence[str] = ("value",),
 ) -> DataFrame:
-    """Merge each node's `value` with the `message` of its senders, by default their value.
+    """Merge each node's `values` with the `message` of its senders, by default their own values.
 
-    `merge` is an aggregate that repeated inputs do not change, such as a minimum or a union.
+    `merge` is an aggregate that repeated inputs do not change, such as a minimum or a union. So
+    the frontier can run ahead by itself, and meets the settled rows only when it is stored.
     """
-    own, value = F.col("own"), F.col("value")
-    merged = merge(value if message is None else F.when(own, value).otherwise(message))
-    changed = ~merged.eqNullSafe(F.max(F.when(own, value)))
-    return pass_messages(state, arcs, {"value": merged, "active": changed})
+    keys = [name for name in state.columns if name not in values]
+    routes = Routes(arcs, [name for name in keys if name in arcs.columns])
+    own, bundle = F.col("own"), F.struct(*values)
+
+    def merged(received: Column | None) -> dict[str, Column]:
+        update, changes = {}, []
+        for name in values:
+            kept = F.when(own, F.col(name))
+            update[name] = merge(F.col(name) if received is None else kept.otherwise(received))
+            changes.append(~update[name].eqNullSafe(F.max(kept)))
+        return update | {"active": reduce(or_, changes)}
+
+    def news(reached: DataFrame, settled: DataFrame) -> DataFrame:
+        """The rows that change what is settled; `unsent` if they have yet to pass that on."""
+        sides = F.posexplode(F.array("known", bundle)).alias("side", "bundle")
+        return (
+            reached.join(settled.select(*keys, bundle.alias("known")), keys, "left")
+            .select(*keys, F.col("active").alias("unsent"), sides)
+            .select(*keys, "unsent", (F.col("side") == 0).alias("own"), "bundle.*")
+            .groupBy(*keys, "unsent")
+            .agg(*(value.alias(name) for name, value in merged(None).items()))
+            .where("active")
+            .drop("active")
+        )
+
+    changed = state.withColumn("unsent", F.lit(True)).repartition(*keys)
+    with bucketed_table(state.sparkSession, *keys) as settle:
+        for save in count():
+            settled = settle(changed.withColumn("save", F.lit(save)))
+            frontier = settled.where(F.col("unsent") & (F.col("save") == save)).select(state.columns)
+            if frontier.isEmpty():
+                break
+            changed = news(routes.advance(frontier, merged(message)), settled)
+    return settled.groupBy(*keys).agg(*(merge(F.col(name)).alias(name) for name in values))

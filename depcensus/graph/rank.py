@@ -1,16 +1,18 @@
 """PageRank, flowing from packages to the libraries they use."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.graph.messages import pass_messages, towards_libraries
+from depcensus.graph.messages import Routes, towards_libraries
 from depcensus.operators.skew import join_skewed
 from depcensus.operators.vertices import degrees
-from depcensus.storage import materialize
+from depcensus.storage import materialize, materialize_measured
 
 
 def package_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """Each node's `score`, scaled to a mean of 1, within a relative error of `tolerance`.
+    """Each node's `score`, scaled to a mean of 1, with a relative error near `tolerance`.
 
     Every node starts with one unit and passes on what it has newly received, until no node holds
     more than `tolerance` unsent. Nodes without libraries would share their score evenly among
@@ -23,15 +25,24 @@ def package_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     own = F.col("own")
     received = F.col("unsent") * F.col("share")
     unsent = F.sum(F.when(~own, received).when(F.col("active"), 0.0).otherwise(F.col("unsent")))
-    scores = pass_messages(
-        nodes.select("node_key", F.lit(1.0).alias("score"), F.lit(1.0).alias("unsent")),
-        join_skewed(towards_libraries(links), shares, "node_key"),
-        {
-            "score": F.sum(F.when(own, F.col("score")).otherwise(received)),
-            "unsent": unsent,
-            "active": unsent > tolerance,
-        },
-    )
+    update = {
+        "score": F.sum(F.when(own, F.col("score")).otherwise(received)),
+        "unsent": unsent,
+        "active": unsent > tolerance,
+    }
+    routes = Routes(join_skewed(towards_libraries(links), shares, "node_key"))
+    gains = [nodes.select("node_key", F.lit(1.0).alias("score"))]
+    senders = nodes.withColumn("unsent", F.lit(1.0))
+    while True:
+        frontier = senders.select("node_key", F.lit(0.0).alias("score"), "unsent")
+        reached, measured = materialize_measured(
+            routes.advance(frontier, update), active=F.count_if("active")
+        )
+        gains.append(reached.select("node_key", "score"))
+        if not measured["active"]:
+            break
+        senders = reached.where("active")
+    scores = reduce(DataFrame.union, gains).groupBy("node_key").agg(F.sum("score").alias("score"))
     mean = scores.select(F.avg("score")).scalar()
     return scores.join(nodes, "node_key").select(
         "node_key", (F.col("score") / mean).alias("score"), F.col("in_degree").alias("dependents")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depcensus.graph.cycles import contract_cycles
 from depcensus.graph.hubs import cut_at_hub
 from depcensus.graph.messages import propagate, towards_dependents, towards_libraries
 from depcensus.operators.skew import join_skewed
@@ -18,52 +19,66 @@ _SKETCH_SIZE_LOG = 11
 def transitive_counts(links: DataFrame) -> DataFrame:
     """Exact numbers of each node's direct and indirect dependents and libraries.
 
-    What a node reaches is kept as words of 64 libraries each, numbered by popularity so that the
-    words are dense. Pairs that a hub joins are added as a plain number. The work still follows
-    the number of other reachable pairs; `estimate_dependents` follows the number of links.
+    A cycle group counts as one unit with the weight of its members. What a unit reaches is kept
+    as words of 64 units of equal weight, numbered by popularity so that the words are dense. Pairs
+    that a hub joins are added as a plain number. The work still follows the number of other
+    reachable pairs of units; `estimate_dependents` follows the number of links.
     """
-    cut = cut_at_hub(links)
-    nodes, sides = materialize_measured(
-        degrees(links)
+    members, between_units = contract_cycles(links)
+    cut = cut_at_hub(between_units)
+    weight = F.col("weight")
+    units, sides = materialize_measured(
+        members.groupBy(F.col("unit").alias("node_key"))
+        .agg(F.count("*").alias("weight"), F.sum("in_degree").alias("in_degree"))
         .join(_marked(cut.above, "above"), "node_key", "left")
         .join(_marked(cut.below, "below"), "node_key", "left")
         .fillna(False)
-        .orderBy("below", F.desc("in_degree"), "node_key")
-        .withColumn("number", F.monotonically_increasing_id())
-        .withColumn("word", F.expr(f"number div {_WORD_BITS}"))
-        .withColumn("bit", (F.col("number") % _WORD_BITS).cast("int")),
-        above=F.count_if("above"),
-        below=F.count_if("below"),
+        .orderBy("below", "weight", F.desc("in_degree"), "node_key")
+        .transform(_with_word_and_bit),
+        **{side: F.zeroifnull(F.sum(F.when(F.col(side), weight))) for side in ("above", "below")},
     )
     via_hub = _marked(cut.above, "below")
     reached = materialize(
-        join_skewed(_reached_words(nodes, cut.links), via_hub, via_hub.columns, "left_anti")
+        join_skewed(_reached_words(units, cut.links), via_hub, via_hub.columns, "left_anti")
     )
-    outward = reached.groupBy("node_key").agg(F.sum(F.bit_count("value")).alias("reaches"))
+    outward = reached.groupBy("node_key").agg(F.sum(F.bit_count("value") * weight).alias("reaches"))
     inward = (
-        reached.groupBy("word", "value")
-        .count()
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
-        .where(F.getbit("value", "bit") == 1)
+        join_skewed(reached, units.select("node_key", weight.alias("senders")), "node_key")
+        .groupBy("word", "value")
+        .agg(F.sum("senders").alias("senders"))
+        .transform(_set_bits)
         .groupBy("word", "bit")
-        .agg(F.sum("count").alias("reached_by"))
+        .agg(F.sum("senders").alias("reached_by"))
     )
 
     def others(searched: str, own_side: str, far_side: str) -> Column:
         itself = (F.col("in_degree") > 0).cast("int")
         return F.zeroifnull(searched) + F.col(own_side).cast("int") * sides[far_side] - itself
 
-    return (
-        nodes.join(outward, "node_key", "left")
+    counts = (
+        units.join(outward, "node_key", "left")
         .join(inward, ["word", "bit"], "left")
         .select(
-            "node_key",
-            F.col("in_degree").alias("direct_dependents"),
+            F.col("node_key").alias("unit"),
             others("reached_by", "below", "above").alias("all_dependents"),
-            F.col("out_degree").alias("direct_libraries"),
             others("reaches", "above", "below").alias("all_libraries"),
         )
     )
+    return join_skewed(members, counts, "unit").select(
+        "node_key",
+        F.col("in_degree").alias("direct_dependents"),
+        "all_dependents",
+        F.col("out_degree").alias("direct_libraries"),
+        "all_libraries",
+    )
+
+
+def reached_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """(node_key, target) wherever a node is one of the distinct `targets`, or leads to it."""
+    numbered = materialize(_with_word_and_bit(targets))
+    start = numbered.select(F.col("target").alias("node_key"), "word", _own_bit())
+    words = propagate(start, towards_dependents(links), F.bit_or)
+    return join_skewed(_set_bits(words), numbered, ["word", "bit"]).select("node_key", "target")
 
 
 def estimate_dependents(dated_links: DataFrame) -> DataFrame:
@@ -124,17 +139,31 @@ def _reached_words(nodes: DataFrame, links: DataFrame) -> DataFrame:
         join_skewed(towards_dependents(links), receivers, "receiver", how)
         for how in ("left_semi", "left_anti")
     )
-    own_bit = F.expr("shiftleft(1L, bit)").alias("value")
-    start = libraries.select("node_key", "below", "word", own_bit)
+    start = libraries.select("node_key", "below", "weight", "word", _own_bit())
     of_libraries = propagate(start, to_libraries, F.bit_or)
     of_others = (
         join_skewed(to_others, of_libraries, "node_key")
-        .groupBy(F.col("receiver").alias("node_key"), "below", "word")
+        .groupBy(F.col("receiver").alias("node_key"), "below", "weight", "word")
         .agg(F.bit_or("value").alias("value"))
     )
     return of_libraries.unionByName(of_others)
 
 
+def _with_word_and_bit(nodes: DataFrame) -> DataFrame:
+    numbered = nodes.withColumn("number", F.monotonically_increasing_id())
+    bit = (F.col("number") % _WORD_BITS).cast("int")
+    return numbered.withColumns({"word": F.expr(f"number div {_WORD_BITS}"), "bit": bit})
+
+
+def _own_bit() -> Column:
+    return F.expr("shiftleft(1L, bit)").alias("value")
+
+
+def _set_bits(words: DataFrame) -> DataFrame:
+    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+    return bits.where(F.getbit("value", "bit") == 1)
+
+
 def _marked(nodes: DataFrame, flag: str) -> DataFrame:
     return nodes.withColumn(flag, F.lit(True))
 

@@ -8,9 +8,13 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from depcensus.graph import communities, components, cycles, rank, reach
 from depcensus.graph.hubs import cut_at_hub
+from depcensus.graph.messages import Routes, both_ways, propagate
+from depcensus.operators.skew import HOT_ROWS_SETTING
+from depcensus.session import temporary_settings
 from tests.builders import bag, grouped, rows_of
 
 
@@ -60,6 +64,28 @@ def test_transitive_counts(graph, links):
     assert rows_of(reach.transitive_counts(graph(links))) == bag(expected)
 
 
+def test_a_ring_with_chords_is_searched_as_one_unit(graph, monkeypatch):
+    ring = {(f"r{n}", f"r{(2 * n + step) % 500}") for n in range(500) for step in (1, 2)}
+    links = {(a, b) for a, b in ring if a != b} | {("top", "r0"), ("r0", "bottom")}
+    closures, search = [], reach._reached_words
+    monkeypatch.setattr(reach, "_reached_words", lambda *a: closures.append(search(*a)) or closures[0])
+    counts = rows_of(reach.transitive_counts(graph(links)), "all_dependents", "all_libraries")
+    assert counts == {(500, 500): 500, (0, 501): 1, (501, 0): 1}
+    assert closures[0].count() == 5
+
+
+def test_settled_rows_and_arcs_are_not_shuffled(spark, graph, table, monkeypatch):
+    links = graph({*pairwise(f"n{n}" for n in range(10)), *((f"p{n}", "hub") for n in range(200))})
+    start = table([("n0", 1), *((f"p{n}", 1) for n in range(200))], "node_key string, value int")
+    steps, advance = [], Routes.advance
+    monkeypatch.setattr(Routes, "advance", lambda *a: steps.append(advance(*a)) or steps[-1])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "1"}
+    with temporary_settings(spark, settings):
+        assert propagate(start, both_ways(links), F.max).count() == 211
+        assert "Bucketed: false (disabled" not in steps[-1]._jdf.queryExecution().toString()
+    assert len(steps) == 3 and steps[-1].count() < 10
+
+
 def test_only_a_heavy_hub_is_cut_out(graph):
     assert cut_at_hub(graph(LINKS)).above.isEmpty()
     above = hops_from("hub", grouped(map(reversed, THROUGH_HUB)))
