@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from depcensus.functions.binding import let
+
 PARTS = ("major", "minor", "patch")
 
 # One version with at most one operator, such as ^1.2.3.
@@ -54,6 +56,42 @@ def admits(version: Column, own: Column, newer: Column) -> Column:
     return (own == newer) | ((operator == "~") & same_minor) | ((operator == "^") & within_caret)
 
 
+def admitted_range(version: Column) -> Column:
+    """The triples that a plain range accepts: from `least` up to, and not including, `beyond`."""
+    operator = F.left(F.trim(version), F.lit(1))
+
+    def bounds(own: Column) -> Column:
+        def triple(*numbers: Column | int) -> Column:
+            return F.struct(*(F.lit(n).alias(part) for n, part in zip(numbers, PARTS, strict=True)))
+
+        is_caret = operator == "^"
+        beyond = (
+            F.when(is_caret & (own.major > 0), triple(own.major + 1, 0, 0))
+            .when((operator == "~") | is_caret & (own.minor > 0), triple(own.major, own.minor + 1, 0))
+            .otherwise(triple(own.major, own.minor, own.patch + 1))
+        )
+        return F.struct(beyond.alias("beyond"), own.alias("least"))
+
+    return let(version_triple(version), bounds)
+
+
+def fewest_versions(ranges: Column) -> Column:
+    """How many versions it takes for each of some `admitted_range`s to accept one.
+
+    In the order of their ends, a range needs another if it begins at or beyond the last one taken.
+    """
+
+    def tally(versions: Column, beyond: Column) -> Column:
+        return F.struct(versions.alias("versions"), beyond.alias("beyond"))
+
+    def take(so_far: Column, wanted: Column) -> Column:
+        is_served = wanted.least < so_far.beyond
+        return F.when(is_served, so_far).otherwise(tally(so_far.versions + 1, wanted.beyond))
+
+    nothing = tally(F.lit(0), F.get(ranges, -1).beyond)
+    return F.aggregate(F.sort_array(ranges), nothing, take).versions
+
+
 def bump_kind(old: Column, new: Column) -> Column:
     """How one triple became another: major, minor, patch, downgrade, same or unclear."""
     return (

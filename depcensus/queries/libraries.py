@@ -4,8 +4,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depcensus.analytics import adoption, similarity, together, versioning
+from depcensus.analytics import adoption, risks, similarity, together, versioning
 from depcensus.operators.intervals import dependency_spells
+from depcensus.operators.vertices import package_vertices
 from depcensus.plans.publish import store_adopter_sketches
 from depcensus.queries import inputs
 from depcensus.queries.documents import dependency_intervals
@@ -65,6 +66,17 @@ def outdated_dependencies(spark: SparkSession, data_dir: str, day: date = REPORT
     return versioning.outdated(dependency_intervals(spark, data_dir), day)
 
 
+def version_conflicts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """Find the libraries that a package must install in several versions."""
+    return risks.version_conflicts(inputs.events(spark, data_dir), day)
+
+
+def dormant_libraries(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """Find libraries that are still used although they have not changed for over a year."""
+    vertices = package_vertices(inputs.package_docs(spark, data_dir))
+    return risks.dormant_libraries(inputs.events(spark, data_dir), vertices, day)
+
+
 def library_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which libraries replace which, from commits that remove one and add another."""
     return together.migrations(inputs.events(spark, data_dir))
