@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import sys
 from argparse import Namespace as Args
 from datetime import UTC, datetime
 from typing import Any
@@ -15,7 +16,8 @@ from depcensus.operators.healing import heal_manifests
 from depcensus.plans import ingest, landing, normalise, publish
 from depcensus.queries.catalog import named_queries
 from depcensus.sinks.database import UsageDatabase
-from depcensus.sinks.files import write_pretty_documents, write_table
+from depcensus.sinks.files import write_csv, write_pretty_documents, write_table
+from depcensus.sinks.manifest_store import ManifestStore
 from depcensus.sinks.usage_table import UsageTable
 from depcensus.sources.tables import read_table
 from depcensus.streaming.activity import CrawlRequests, HourlyActivity, PushBursts, PushLandingLag
@@ -49,6 +51,24 @@ def run_normalise(spark: SparkSession, args: Args) -> None:
     print(f"Read {result.repositories} repositories.")
 
 
+def run_normalise_tree(spark: SparkSession, args: Args) -> None:
+    """Normalise repositories that also keep manifests in subfolders, each as its own package."""
+    normalise.normalise_tree(inputs.snapshot_tree(spark, args.source), args.output)
+
+
+def run_compact(spark: SparkSession, args: Args) -> None:
+    """Add landed files to a store that holds each distinct manifest once."""
+    ManifestStore(spark, args.output).add(inputs.snapshot_files(spark, args.source, args.pattern))
+
+
+def run_manifest(spark: SparkSession, args: Args) -> None:
+    """Print the manifest of one file from a store."""
+    content = ManifestStore(spark, args.store).manifest(args.repo, args.file_name)
+    if content is None:
+        raise SystemExit("depcensus: that file holds no manifest")
+    sys.stdout.buffer.write(content)
+
+
 def run_validate(spark: SparkSession, args: Args) -> None:
     """Give every snapshot file a status, and quarantine the unusable ones."""
     files = inputs.snapshot_files(spark, args.source, args.pattern)
@@ -89,26 +109,29 @@ def run_ingest_files(spark: SparkSession, args: Args) -> None:
 def run_backfill(spark: SparkSession, args: Args) -> None:
     """Extend the usage table into the past from its oldest day."""
     documents = inputs.package_docs(spark, args.documents)
-    span = ingest.backfill(documents, _usage_table(spark, args), args.days)
+    if database := _database(spark, args):
+        span = ingest.backfill_database(documents, database, args.days)
+    else:
+        span = ingest.backfill(documents, _usage_table(spark, args), args.days)
     print(f"Stored {span.first} to {span.last}.")
 
 
 def run_chain(spark: SparkSession, args: Args) -> None:
     """Go from snapshots to the usage table; without a source, restart from the documents."""
     files = inputs.snapshot_files(spark, args.source, args.pattern) if args.source else None
-    table = _usage_table(spark, args)
-    print(ingest.run_chain(files, args.output, table, args.start_day, args.days))
+    table, database = _usage_table(spark, args), _database(spark, args)
+    print(ingest.run_chain(files, args.output, table, args.start_day, args.days, database=database))
 
 
 def run_serve(spark: SparkSession, args: Args) -> None:
     """Answer one search text as JSON, or a whole search log into a folder."""
-    usage = _usage_table(spark, args).read()
+    table, database = _usage_table(spark, args), _database(spark, args)
     if args.search is not None:
-        for answer in publish.answer_search(args.search, usage).toJSON().collect():
+        for answer in publish.answer_search(args.search, database or table.read()).toJSON().collect():
             print(answer)
     else:
         searches = read_table(spark, args.searches, "search_log")
-        publish.answer_searches(searches, usage, _required(args, "output"))
+        publish.answer_searches(searches, (database or table).read(), _required(args, "output"))
 
 
 def run_export_graph(spark: SparkSession, args: Args) -> None:
@@ -132,11 +155,14 @@ def run_table(spark: SparkSession, args: Args) -> None:
         case "create":
             table.create()
         case "drop":
-            table.drop()
+            if former := table.drop():
+                print(f"The former days are still in {former}.")
         case "dump":
             print(table.dump(_required(args, "folder"), datetime.now(UTC).date()))
         case "restore":
             table.restore(_required(args, "folder"))
+        case "list" if args.output:
+            write_csv(table.read(), args.output, "usage")
         case "list":
             for row in table.read().toLocalIterator():
                 print(*row, sep="\t")
@@ -174,6 +200,11 @@ def run_publish_archive(spark: SparkSession, args: Args) -> None:
     print(f"The archive holds {landing.publish_archive(downloads, args.output).count()} hours.")
 
 
+def run_ingest_archive(spark: SparkSession, args: Args) -> None:
+    """Turn downloaded activity files into the activity table, quarantining corrupt lines."""
+    landing.ingest_archive(inputs.activity_events(spark, args.downloads), args.output)
+
+
 def run_stream(spark: SparkSession, args: Args) -> None:
     """Keep a table current from arriving files, resuming where the last run stopped."""
     job_class, *tables = STREAMS[args.job]
@@ -184,7 +215,10 @@ def run_stream(spark: SparkSession, args: Args) -> None:
         job = job_class(args.output, watched)
     else:
         job = job_class(args.output)
-    streams = [inputs.arrivals(spark, _required(args, table), table) for table in tables]
+    streams = [
+        inputs.arrivals(spark, _required(args, table), table, args.files_per_batch)
+        for table in tables
+    ]
     job.start(*streams, interval=args.interval).awaitTermination()
     if args.export:
         write_table(job.read(spark), args.output, "current.parquet")

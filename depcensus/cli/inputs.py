@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depcensus import schemas
 from depcensus.sinks.files import read_documents
 from depcensus.sources import landing
 from depcensus.sources.archive import read_archive
@@ -16,6 +17,13 @@ def snapshot_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return landing.read_snapshot_folder(spark, path, pattern)
 
 
+def snapshot_tree(spark: SparkSession, path: str) -> DataFrame:
+    """The paths and bodies of snapshots, from a table or from any depth of a landing folder."""
+    if _is_table(path):
+        return spark.read.schema(schemas.SNAPSHOT_PATH).parquet(path)
+    return landing.read_snapshot_tree(spark, path)
+
+
 def repo_files(spark: SparkSession, path: str) -> DataFrame:
     """Repository metadata from a table or a landing folder."""
     if _is_table(path):
@@ -51,13 +59,13 @@ def activity_events(spark: SparkSession, path: str) -> DataFrame:
     return read_archive(spark, path)
 
 
-def arrivals(spark: SparkSession, path: str, table: str) -> DataFrame:
+def arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
     """The rows of `table` that arrive at a path, as a stream."""
     if table == "snapshot_files" and not _is_table(path):
-        return landing.stream_snapshot_folder(spark, path)
+        return landing.stream_snapshot_folder(spark, path, files_per_batch=files_per_batch)
     if table == "activity_events" and not _is_table(path):
-        return read_archive(spark, path, streaming=True)
-    return stream_table(spark, path, table)
+        return read_archive(spark, path, streaming=True, files_per_batch=files_per_batch)
+    return stream_table(spark, path, table, files_per_batch)
 
 
 def _is_table(path: str) -> bool:

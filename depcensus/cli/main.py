@@ -17,6 +17,7 @@ from depcensus.storage import work_scope
 
 _DOCUMENTS = "a document table (*.parquet), or the output folder of `normalise`"
 _LANDING = "a landing folder, or its table (*.parquet)"
+_ALSO_STORE = "also store the days in this relational database"
 
 AddCommand = Callable[..., ArgumentParser]
 
@@ -67,14 +68,26 @@ def _crawl_commands(add: AddCommand) -> None:
     refresh.add_argument("--responses", required=True, help="the table of metadata responses")
     refresh.add_argument("--compact", action="store_true", help="write JSON without indentation")
 
-    archive = add("publish-archive", commands.run_publish_archive, needs_output=True)
-    archive.add_argument("downloads", help="a folder of hourly files, or their table (*.parquet)")
+    for archive in (
+        add("publish-archive", commands.run_publish_archive, needs_output=True),
+        add("ingest-archive", commands.run_ingest_archive, needs_output=True),
+    ):
+        archive.add_argument("downloads", help="a folder of hourly files, or a table (*.parquet)")
+
+    _snapshot_options(add("compact", commands.run_compact, needs_output=True))
+    manifest = add("manifest", commands.run_manifest)
+    manifest.add_argument("store", help="the output folder of `compact`")
+    manifest.add_argument("repo", help="owner/name")
+    manifest.add_argument("file_name")
 
 
 def _snapshot_commands(add: AddCommand) -> None:
     _snapshot_options(add("validate", commands.run_validate, needs_output=True))
     _snapshot_options(add("heal", commands.run_heal, needs_output=True))
 
+    tree = add("normalise-tree", commands.run_normalise_tree, needs_output=True)
+    tree.add_argument("source", help="a landing folder, or a table of path and body (*.parquet)")
+
     normalise = add("normalise", commands.run_normalise)
     _snapshot_options(normalise)
     normalise.add_argument("--output", help="where to write; without it nothing is written")
@@ -101,15 +114,18 @@ def _usage_commands(add: AddCommand) -> None:
     backfill.add_argument("documents", help=_DOCUMENTS)
     backfill.add_argument("--days", type=_positive, default=30, help="default: %(default)s")
     _table_options(backfill)
+    _database_options(backfill, "extend the table in this relational database instead")
 
     chain = add("chain", commands.run_chain, needs_output=True)
     _snapshot_options(chain, nargs="?")
     _day_options(chain, days=30)
     _table_options(chain)
+    _database_options(chain, _ALSO_STORE)
 
     table = add("table", commands.run_table)
     table.add_argument("action", choices=["create", "drop", "dump", "restore", "list"])
     table.add_argument("--folder", help="where to put a dated dump, or the dump to restore")
+    table.add_argument("--output", help="list into CSV files here, in place of printing")
     _table_options(table)
 
     stream = add("stream", commands.run_stream, needs_output=True)
@@ -117,6 +133,9 @@ def _usage_commands(add: AddCommand) -> None:
     stream.add_argument("--snapshot-files", help=_LANDING)
     stream.add_argument("--activity-events", help="an archive folder, or its table (*.parquet)")
     stream.add_argument("--package-docs", help="a folder in which Parquet documents arrive")
+    stream.add_argument(
+        "--files-per-batch", type=_positive, default=10_000, help="default: %(default)s"
+    )
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--interval", help="keep running, looking e.g. every '1 minute'")
     ending.add_argument(
@@ -133,6 +152,7 @@ def _reading_commands(add: AddCommand) -> None:
     asked.add_argument("--searches", help="the table of logged searches")
     serve.add_argument("--output", help="the folder for the answers to --searches")
     _table_options(serve)
+    _database_options(serve, "answer from this relational database instead")
 
     export = add("export-graph", commands.run_export_graph, needs_output=True)
     export.add_argument("documents", help=_DOCUMENTS)
@@ -184,7 +204,11 @@ def _counting_options(command: ArgumentParser, days: int, rule: str) -> None:
     _day_options(command, days)
     _rule_option(command, rule)
     _table_options(command)
-    command.add_argument("--jdbc-url", help="also store the days in this relational database")
+    _database_options(command, _ALSO_STORE)
+
+
+def _database_options(command: ArgumentParser, effect: str) -> None:
+    command.add_argument("--jdbc-url", help=effect)
     command.add_argument("--jdbc-table", default="package_usage", help="default: %(default)s")
 
 

@@ -7,7 +7,8 @@ import shlex
 import pytest
 
 from depcensus.cli.main import main
-from tests.builders import bag, envelope, rows_of, snapshot, uses
+from depcensus.sinks.database import UsageDatabase
+from tests.builders import bag, envelope, rows_of, snapshot, uses, write_landing_folder
 
 DAY = 86_400
 
@@ -33,9 +34,7 @@ def landing(tmp_path):
         snapshot(DAY, envelope('{"name": "sloppy",}'), "cid/app"),
         ("ann/app", "repository.json", '{"meta": {"etag": "e1"}}', None),
     ]
-    for repo, file_name, body, _ in files:
-        (tmp_path / "landing" / repo).mkdir(parents=True, exist_ok=True)
-        (tmp_path / "landing" / repo / file_name).write_text(body)
+    write_landing_folder(tmp_path / "landing", files)
     return tmp_path / "landing"
 
 
@@ -92,6 +91,20 @@ def test_the_chain_and_the_upkeep_of_its_table(run, landing, target, tmp_path):
     assert run("table list --table restored") == ""
 
 
+def test_a_database_is_filled_extended_and_served(spark, run, landing, target, tmp_path):
+    database = f"--jdbc-url '{UsageDatabase.working_copy(spark).url}'"
+    run(f"chain {landing} --output {tmp_path} --start-day 1970-01-04 --days 2 {target} {database}")
+    run(f"backfill {tmp_path} --days 3 {database}")
+    assert json.loads(run(f"serve --search lib {database}"))["stats"]["usage"] == [0, 1, 2, 1]
+    run(f"table list --output {tmp_path}/listed {target}")
+    assert spark.read.csv(f"{tmp_path}/listed/usage", header=True).count() == 6
+
+
+def test_a_manifest_is_read_back_from_the_store(run, landing, tmp_path):
+    run(f"compact {landing} --output {tmp_path}/store")
+    assert json.loads(run(f"manifest {tmp_path}/store ann/app {snapshot(DAY, '')[1]}")) == uses(lib="1")
+
+
 def test_a_crawl_is_planned_from_plain_files(spark, run, landing, tmp_path):
     (tmp_path / "watched.txt").write_text("ann/app\n\ndee/new\n")
     watched = f"--watch-list {tmp_path}/watched.txt --host host"
