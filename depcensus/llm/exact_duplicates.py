@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depcensus.llm.blocks import flat_bytes
@@ -22,6 +22,7 @@ from depcensus.llm.tasks import ship_package
 from depcensus.session import shuffle_partitions
 from depcensus.storage import materialize
 
+_KEYS_PER_SHARD = 500_000
 _ENTRY = "digest binary, keep_id bigint, locator bigint, group_size bigint"
 
 
@@ -33,13 +34,18 @@ class DigestIndex:
     shards: int
 
     @classmethod
-    def build(cls, history: DataFrame, keys_per_shard: int = 500_000) -> "DigestIndex":
+    def build(cls, history: DataFrame) -> "DigestIndex":
         """Index the distinct texts of `history`; of equal ones, the largest `doc_id` wins."""
-        spark = history.sparkSession
+        return cls.of_fingerprints(_fingerprints(history))
+
+    @classmethod
+    def of_fingerprints(cls, prints: DataFrame) -> "DigestIndex":
+        """Index (doc_id, digest, locator) rows."""
+        spark = prints.sparkSession
         ship_package(spark)
-        shards = max(shuffle_partitions(spark), history.count() // keys_per_shard + 1)
+        shards = max(shuffle_partitions(spark), prints.count() // _KEYS_PER_SHARD + 1)
         slots = (
-            _distinct_texts(_fingerprints(history))
+            _distinct_texts(prints)
             .withColumn("shard", share("digest", shards))
             .groupBy("shard")
             .applyInArrow(_fill_slots, f"{_ENTRY}, shard bigint, slot bigint, levels array<binary>")
@@ -75,23 +81,36 @@ def match_history(arrivals: DataFrame, history: DataFrame, index: DigestIndex) -
     that winner's text is no longer in `history`, the arrival counts as new.
     """
     prints = materialize(_fingerprints(arrivals))
-    groups = _resolve(prints, arrivals, history, index)
+    rows = join_groups(prints, _resolve(prints, arrivals, history, index), "digest")
     earlier = F.col("earlier")
-    return _verdicts(prints, groups, F.col("group_size") + earlier, may_stay=earlier == 0)
+    return _verdicts(rows, F.col("group_size") + earlier, may_stay=earlier == 0)
 
 
 def find_exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept, text_sha256, locator.
 
-    Of identical texts the largest id stays, so the upper half of the ids serves as the history,
-    and every row is looked up in it. A null text equals the empty one. A null id loses to any
-    other, and rows that repeat the winning id and text are all `kept`.
+    Of identical texts the largest id stays. So the upper half of the ids is indexed as the history,
+    and the other rows are matched against it. A null text equals the empty one. A null id loses to
+    any other, and rows that repeat the winning id and text are all `kept`.
     """
     prints = materialize(_fingerprints(documents))
     middle = prints.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
-    history = documents.where(F.col("doc_id") >= F.lit(middle))
-    groups = _resolve(prints, documents, history, DigestIndex.build(history))
-    return _verdicts(prints, groups, F.col("group_size"), may_stay=F.lit(True))
+    is_history = (F.col("doc_id") >= F.lit(middle)).eqNullSafe(True)
+    index = DigestIndex.of_fingerprints(prints.where(is_history))
+    history, arrivals = documents.where(is_history), documents.where(~is_history)
+    arrived = _resolve(prints.where(~is_history), arrivals, history, index)
+
+    def text_in(half: Column | bool) -> Column:
+        return F.struct("digest", F.lit(half).alias("is_history")).alias("text")
+
+    halves = (
+        groups.select(text_in(half), "keep_id", "group_size")
+        for half, groups in ((True, index.slots), (False, arrived))
+    )
+    in_both = F.sum("group_size").over(Window.partitionBy("text.digest", "keep_id"))
+    groups = DataFrame.union(*halves).withColumn("in_both", in_both)
+    rows = join_groups(prints.select("*", text_in(is_history)), groups, "text")
+    return _verdicts(rows, F.col("in_both"), may_stay=F.lit(True))
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -118,12 +137,7 @@ def _resolve(
 ) -> DataFrame:
     """For each distinct text: its winner, and its copies here and `earlier`."""
     texts = materialize(_distinct_texts(prints))
-    hits = materialize(index.look_up(texts))
-    is_winner = F.col("asked") == F.col("locator")
-    members = hits.where(is_winner).unionByName(
-        _with_equal_bytes(hits.where(~is_winner), documents, history)
-    )
-    members = members.select(
+    members = _with_equal_bytes(index.look_up(texts), documents, history).select(
         "digest", F.col("keep_id").alias("winner"), F.col("group_size").alias("earlier")
     )
     keep_id = F.when(F.col("earlier").isNull(), F.col("keep_id")).otherwise(F.col("winner"))
@@ -140,12 +154,12 @@ def _with_equal_bytes(hits: DataFrame, documents: DataFrame, history: DataFrame)
     winners = history.select(locator().alias("found"), content.alias("theirs"))
     is_found = F.col("found") == F.col("locator")
     winners = winners.join(hits.select("locator"), is_found, "semi")
-    equal = asking.join(winners, is_found & (F.col("ours") == F.col("theirs")), "semi")
-    return equal.drop("ours")
+    is_equal = is_found & (F.col("ours") == F.col("theirs"))
+    return asking.distinct().join(winners.distinct(), is_equal, "semi").drop("ours")
 
 
-def _verdicts(prints: DataFrame, groups: DataFrame, size: Column, may_stay: Column) -> DataFrame:
-    return join_groups(prints, groups, "digest").select(
+def _verdicts(rows: DataFrame, size: Column, may_stay: Column) -> DataFrame:
+    return rows.select(
         "doc_id",
         "keep_id",
         size.alias("group_size"),

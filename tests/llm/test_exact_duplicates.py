@@ -24,6 +24,7 @@ def test_the_hash_is_minimal_perfect_and_small(size):
 def test_the_largest_id_of_equal_texts_stays(documents, nothing_is_small):
     texts = [*ODD_TEXTS, "early", "early", *["hot"] * 40, *ODD_TEXTS, "late", "late", "late "]
     rows = [*enumerate(texts), (None, "hot"), (None, "nameless"), *[(99, "twice")] * 2, (99, "hot")]
+    rows += rows[3:5]
     expected = []
     for doc_id, text in rows:
         ids = [other for other, copy in rows if (copy or "") == (text or "")]
@@ -44,8 +45,8 @@ def test_a_saved_index_removes_only_repeats_whose_bytes_are_still_there(spark, d
     history = [(1, "old"), (2, "old"), (3, "rewritten")]
     DigestIndex.build(documents(history)).save(str(tmp_path / "index"))
     index = DigestIndex.load(spark, str(tmp_path / "index"))
-    arrivals = documents([(10, "old"), (11, "new"), (12, "new"), (13, "rewritten")])
+    arrivals = documents([*[(10, "old")] * 2, (11, "new"), (12, "new"), (13, "rewritten")])
     verdicts = match_history(arrivals, documents([*history[:2], (3, "since changed")]), index)
     assert rows_of(verdicts, "doc_id", "keep_id", "group_size", "kept") == bag(
-        [(10, 2, 3, False), (11, 12, 2, False), (12, 12, 2, True), (13, 13, 1, True)]
+        [*[(10, 2, 4, False)] * 2, (11, 12, 2, False), (12, 12, 2, True), (13, 13, 1, True)]
     )
