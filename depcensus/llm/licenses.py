@@ -38,8 +38,8 @@ class LicenseClassifier:
     intercepts: list[float]
     templates: dict[str, list[list[str]]]
 
-    def log_odds(self, paragraphs: DataFrame, *keys: str) -> DataFrame:
-        """(keys, grams, logits) for the paragraphs whose `grams` hold any known n-gram."""
+    def log_odds(self, paragraphs: DataFrame) -> DataFrame:
+        """Add `logits` to the distinct rows whose `grams` hold any known n-gram."""
         table = _constant_rows(
             paragraphs.sparkSession,
             [{"gram": gram, "weights": weights} for gram, weights in self.weights.items()],
@@ -47,10 +47,11 @@ class LicenseClassifier:
         )
         sums = [F.sum(F.col("weights")[i]) + base for i, base in enumerate(self.intercepts)]
         return (
-            paragraphs.select(*keys, F.explode("grams").alias("gram"))
+            paragraphs.distinct()
+            .withColumn("gram", F.explode("grams"))
             .join(F.broadcast(table), "gram")
-            .groupBy(*keys)
-            .agg(F.collect_list("gram").alias("grams"), F.array(*sums).alias("logits"))
+            .groupBy(paragraphs.columns)
+            .agg(F.array(*sums).alias("logits"))
         )
 
 
@@ -98,8 +99,8 @@ def scan_licenses(
     paragraphs = _paragraphs(documents, paragraph_break).where(
         F.exists("words", lambda word: word.isin(cues))
     )
-    paragraphs = paragraphs.withColumn("grams", _grams(F.col("words")))
-    scored = classifier.log_odds(paragraphs, "number", "doc_id", "paragraph")
+    grams = _known_grams(list(classifier.weights))
+    scored = classifier.log_odds(paragraphs.select("doc_id", "paragraph", grams))
 
     best = F.array_position("logits", F.array_max("logits")).cast("int") - 1
     family = F.lit(list(CLASSES))[best]
@@ -128,9 +129,8 @@ def scan_licenses(
 
 
 def _paragraphs(documents: DataFrame, paragraph_break: str) -> DataFrame:
-    numbered = documents.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text")
     parts = F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "words")
-    paragraphs = numbered.select("number", "doc_id", parts)
+    paragraphs = documents.select("doc_id", parts)
     return computed_once(paragraphs.withColumn("words", _words(F.col("words"))), "words")
 
 
@@ -144,6 +144,10 @@ def _grams(words: Column) -> Column:
     return F.array_union(words, pairs)
 
 
+def _known_grams(vocabulary: list[str]) -> Column:
+    return F.filter(_grams(F.col("words")), lambda gram: gram.isin(vocabulary)).alias("grams")
+
+
 def _coverage(grams: Column, templates: Column) -> Column:
     """The largest share of any one template's n-grams that is among `grams`."""
     shares = F.transform(templates, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
@@ -170,11 +174,10 @@ def _background(
 ) -> list[list[str]]:
     """The known n-grams of sampled paragraphs that come close to no template."""
     sample = documents.where(share("doc_id", max(documents.count(), 1)) < max_paragraphs)
-    known = F.filter(_grams(F.col("words")), lambda gram: gram.isin(vocabulary))
     every_template = _constant(sum(templates.values(), []), "array<array<string>>")
     rows = (
         _paragraphs(sample, "\n")
-        .select(F.xxhash64("words").alias("draw"), known.alias("grams"))
+        .select(F.xxhash64("words").alias("draw"), _known_grams(vocabulary))
         .orderBy("draw")
         .limit(max_paragraphs)
         .where(_coverage(F.col("grams"), every_template) < LEAST_COVERAGE / 2)
@@ -203,7 +206,7 @@ def _calibrated(classifier: LicenseClassifier, held_out: DataFrame) -> LicenseCl
         "logits", lambda logit, i: (logit + (i == 0).cast("int") * F.col("shift")) / F.col("heat")
     )
     _, heat, shift = max(
-        classifier.log_odds(held_out, "number", "label")
+        classifier.log_odds(held_out)
         .withColumn("heat", F.explode(F.lit(list(_TEMPERATURES))))
         .withColumn("shift", F.explode(F.lit(list(_UNKNOWN_SHIFTS))))
         .groupBy("heat", "shift")

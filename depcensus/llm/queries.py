@@ -43,7 +43,7 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence families that each document states, and the paragraphs that state them."""
-    documents = load_documents(spark, data_dir)
+    documents = load_table(spark, data_dir, "documents")
     return scan_licenses(documents, fit_license_classifier(documents))
 
 
@@ -64,7 +64,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda at: at.kind.isin(*kinds))
 
-    return find_personal_data(load_documents(spark, data_dir)).select(
+    return find_personal_data(load_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),

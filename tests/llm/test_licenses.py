@@ -40,6 +40,7 @@ def test_unseen_wordings_and_odd_rows(documents):
     rows = [*enumerate(UNSEEN), *((None, text) for text in ODD_TEXTS), (0, next(iter(UNSEEN)))]
     found = scan_licenses(documents(rows), classifier).collect()
     assert len(found) == len(rows)
-    assert {row.doc_id: row.licenses for row in found} == {None: [], **dict(enumerate(UNSEEN.values()))}
+    expected = {None: [], **dict(enumerate(UNSEEN.values()))}
+    assert {row.doc_id: row.licenses for row in found} == expected
     assert [f.paragraph for row in found if row.doc_id == 6 for f in row.findings] == [0, 2]
     assert scan_licenses(documents([]), classifier).isEmpty()
