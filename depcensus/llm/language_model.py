@@ -114,7 +114,8 @@ def score_texts(
     )
     scored = per_text(documents, lambda x: _score(x, *shared.value), result_type, _BLOCK_BYTES)
     rows = documents.select("doc_id", scored.alias("scored"))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scored.*"))
+    number = F.monotonically_increasing_id().alias("row")
+    rows = materialize(rows.select(number, "doc_id", "scored.*"))
     rare = (
         join_skewed(rows.select("row", F.explode("rare").alias("word")), unigrams.counts, "word")
         .groupBy("row")

@@ -167,7 +167,8 @@ def _around_cells(probes: DataFrame, profiles: DataFrame, load: Column) -> DataF
     asked = profiles.join(loads, "cell").select(
         "cell", "node", F.lit(False), F.explode(_numbers(F.col("tiles")))
     )
-    return asking.union(asked).select(F.xxhash64("cell", "number").alias("tile"), "node", "is_probe")
+    tile = F.xxhash64("cell", "number").alias("tile")
+    return asking.union(asked).select(tile, "node", "is_probe")
 
 
 def _in_cells(profiles: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def cut_into_pieces(
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(
+    text = F.make_valid_utf8("text").alias("text")
+    return documents.select(F.col("doc_id").cast("bigint"), text).mapInArrow(
         tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     )
 

@@ -87,7 +87,8 @@ class PieceModel:
         texts = cut_bytes(data, ends[running_total(ids.value_lengths().fill_null(0).to_numpy())])
         if not self._proto.normalizer_spec.add_dummy_prefix:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        has_prefix = pc.starts_with(texts, " ")
+        return pc.if_else(has_prefix, pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
     @cached_property
     def _proto(self) -> ModelProto:
@@ -115,7 +116,7 @@ class PieceModel:
 
     @cached_property
     def _splits(self) -> np.ndarray:
-        """For each pair of bytes: whether a character begins between them, and no piece has both."""
+        """For each pair of bytes: whether it spans two characters and occurs in no piece."""
         splits = np.ones((256, 256), bool)
         splits[:, 0x80:0xC0] = False
         for pair in {pair for text in self._ids for pair in pairwise(text.encode())}:

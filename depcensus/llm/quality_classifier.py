@@ -55,7 +55,7 @@ def fit_quality_classifier(
         return cut_bytes(passages.ravel(), offsets * _FEATURES)
 
     sample = labelled_sample(documents, labels, max_rows)
-    bags = sample.select("draw", "quality", per_text(sample, packed_passages, "binary").alias("bag"))
+    bags = sample.withColumn("bag", per_text(sample, packed_passages, "binary")).drop("text")
     bags = bags.withColumn("passages", F.octet_length("bag") / (4 * _FEATURES))
     bags = materialize(bags.where(F.col("passages") <= max_passages))
     so_far = F.sum(F.sum("passages")).over(Window.orderBy("draw")).alias("so_far")

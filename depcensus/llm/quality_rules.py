@@ -78,8 +78,8 @@ def _verdict(documents: DataFrame, forest: Forest) -> Column:
         fields |= {"base_failed": failed, "kept": ~failed & (score >= 0.5), "score": score}
         return pa.record_batch(fields).to_struct_array()
 
-    reported = ", ".join(f"{name} bigint" for name in _REPORTED)
-    return per_text(documents, judge, f"{reported}, base_failed boolean, kept boolean, score double")
+    totals = ", ".join(f"{name} bigint" for name in _REPORTED)
+    return per_text(documents, judge, f"{totals}, base_failed boolean, kept boolean, score double")
 
 
 def _features(counts: dict[str, np.ndarray]) -> np.ndarray:

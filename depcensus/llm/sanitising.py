@@ -95,8 +95,9 @@ def _replacements(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
     pairs = (
         neighbours.groupBy("entity", "term")
-        .agg(F.count_distinct("number").alias("with_both"), F.count_distinct("context").alias("ways"))
-        .where(F.col("ways") >= policy.least_contexts)
+        .agg(F.count_distinct("number"), F.count_distinct("context"))
+        .toDF("entity", "term", "with_both", "contexts")
+        .where(F.col("contexts") >= policy.least_contexts)
     )
     pairs = join_skewed(pairs, entities, "entity")
     pairs = _with_frequencies(pairs, documents, policy.stem_length)

@@ -55,8 +55,8 @@ def overwrite(text: Column, spans: Column) -> Column:
     """The text with each span replaced by the span's value."""
 
     def joined(ordered: Column) -> Column:
-        between = gaps(text, ordered).value
-        return F.concat_ws("", F.zip_with(between, ordered.value, lambda a, b: F.concat_ws("", a, b)))
+        pairs = F.zip_with(gaps(text, ordered).value, ordered.value, lambda a, b: F.array(a, b))
+        return F.array_join(F.flatten(pairs), "")
 
     return F.when(F.size(spans) > 0, let(F.sort_array(spans), joined)).otherwise(text)
 

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from depcensus.llm.tables import load_table
 from depcensus.storage import materialize
-from tests.llm.corpora import ODD_TEXTS, by_id, data_folder, edited, junk, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    data_folder,
+    edited,
+    junk,
+    prose,
+    with_clashing_columns,
+)
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):

@@ -25,7 +25,7 @@ def base_statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     times = Counter(triples)
-    repeated = {i + step for i, triple in enumerate(triples) if times[triple] > 1 for step in range(3)}
+    repeated = {i + n for i, triple in enumerate(triples) if times[triple] > 1 for n in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -57,7 +57,7 @@ def test_constraints_hold_even_against_the_data():
     random = np.random.default_rng(0)
     features = random.random((1_500, 3))
     labels = np.sin(9 * features[:, 0]) + features[:, 0] - features[:, 1] > features[:, 2] - 0.5
-    free, bound = (fit_forest(features, labels * 1, ways, trees=20) for ways in ([0] * 3, [1, -1, 0]))
+    free, bound = (fit_forest(features, labels * 1, ways) for ways in ([0] * 3, [1, -1, 0]))
     assert np.mean((free.probability(features) > 0.5) == labels) > 0.93
     for change in [0.1, 0, 0], [0, -0.1, 0]:
         assert (bound.probability(features + change) >= bound.probability(features)).all()

@@ -60,9 +60,10 @@ def test_revealing_terms_go_and_clean_texts_stay(documents, nothing_is_small):
         words = "call write visit thank".split()
         return [f"Please {word} {first} {last} at {address} today. {last} waits." for word in words]
 
+    # Many words begin like the first name, but none like the last.
+    revealing = letters("Plinia", "Zyxwold", "pz@example.org")
     cases = [
-        # Many words begin like the first name, but none like the last.
-        *zip(letters("Plinia", "Zyxwold", "pz@example.org"), letters("pl…", "[REDACTED]", "[EMAIL]")),
+        *zip(revealing, letters("pl…", "[REDACTED]", "[EMAIL]"), strict=True),
         *[("Quorble wrote to q@example.org", "Quorble wrote to [EMAIL]")] * 4,
         ("🙂 4111111111111111 10.0.0.1, +1 555 010 0199.", "🙂 [JOINED_CARD] [IP], [PHONE]."),
         ("from 1.2.3.4@example.org on", "from [IP][EMAIL] on"),

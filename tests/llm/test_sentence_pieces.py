@@ -46,8 +46,8 @@ def test_unigram_ids_are_the_librarys_across_blocks_and_pools(documents, monkeyp
     encoded = encode_pieces(documents(rows), PieceModel(definition), block_bytes=400)
     expected = [(doc_id, library.encode(text or ""), True) for doc_id, text in rows]
     assert rows_of(encoded) == bag(expected)
-    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", encoded._jdf.queryExecution().toString())
-    assert set(shuffles) == {"pool", "asker"}
+    plan = encoded._jdf.queryExecution().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"pool", "asker"}
 
 
 def test_odd_ids_and_empty_tables(documents, table):
