@@ -8,6 +8,7 @@ from depcensus.sources import landing
 from depcensus.sources.archive import read_archive
 from depcensus.sources.package_files import matching_files, read_package_folder
 from depcensus.sources.tables import read_table, read_watch_list, stream_table
+from depcensus.storage import materialize
 
 
 def snapshot_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
@@ -42,7 +43,8 @@ def package_docs(spark: SparkSession, path: str) -> DataFrame:
     """Package documents from a table, or from the output folder of a normalising run."""
     if _is_table(path):
         return read_table(spark, path, "package_docs")
-    return read_documents(spark, path)
+    # Every job reads its documents several times, and this parses them once.
+    return materialize(read_documents(spark, path))
 
 
 def crawl_requests(spark: SparkSession, path: str, host: str) -> DataFrame:

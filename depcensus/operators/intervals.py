@@ -58,11 +58,14 @@ def ordered_histories(events: DataFrame) -> DataFrame:
 
 def dependency_intervals(events: DataFrame) -> DataFrame:
     """The interval rule: when a package held a dependency at one version. None overlap."""
-    return (
-        _lasting_events(events, Groups.measure(events, *HISTORY))
-        .where(holds())
-        .select(*HISTORY, F.col("time").alias("valid_from"), "valid_to", "version")
-    )
+    return _intervals(events, Groups.measure(events, *HISTORY))
+
+
+def document_intervals(documents: DataFrame) -> DataFrame:
+    """`dependency_intervals` of documents, which finds hot histories without unnesting events."""
+    entries = dependency_entries(documents)
+    histories = Groups.measure(entries, *HISTORY, weight=F.array_size("usage"))
+    return _intervals(usable_events(documents), histories)
 
 
 def dependency_spells(events: DataFrame) -> DataFrame:
@@ -149,6 +152,11 @@ def _is_usable(event: Column) -> Column:
     return event.event.isNotNull() & event.time.rlike(_EPOCH_SECONDS)
 
 
+def _intervals(events: DataFrame, histories: Groups) -> DataFrame:
+    held = _lasting_events(events, histories).where(holds())
+    return held.select(*HISTORY, F.col("time").alias("valid_from"), "valid_to", "version")
+
+
 def _lasting_events(events: DataFrame, histories: Groups) -> DataFrame:
     """The last event of each second of a history, with the next event's time as `valid_to`."""
     # Repeats last no time and drop out by themselves, but a mass of them could not be sliced.

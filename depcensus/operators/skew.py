@@ -38,16 +38,17 @@ class Groups:
     largest: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str) -> "Groups":
+    def measure(cls, rows: DataFrame, *keys: str, weight: Column | int = 1) -> "Groups":
         """Find the groups that exceed one task's fair share, reading only the key columns.
 
         Rows are counted per hash bucket, so what is shuffled and fetched depends on the number
-        of tasks and not on the data. The result also serves any subset of `rows`.
+        of tasks and not on the data. The result also serves any subset of `rows`. A row that will
+        be unnested can count with the `weight` of its elements.
         """
         spark = rows.sparkSession
         tasks = shuffle_partitions(spark)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-        sizes = dict(rows.groupBy(bucket).count().collect())
+        sizes = dict(rows.groupBy(bucket).agg(F.zeroifnull(F.sum(F.lit(weight)))).collect())
         floor = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
         share = max(floor, sum(sizes.values()) // tasks)
         hot = [number for number, size in sizes.items() if size > share]
