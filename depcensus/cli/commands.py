@@ -127,7 +127,8 @@ def run_serve(spark: SparkSession, args: Args) -> None:
     """Answer one search text as JSON, or a whole search log into a folder."""
     table, database = _usage_table(spark, args), _database(spark, args)
     if args.search is not None:
-        for answer in publish.answer_search(args.search, database or table.read()).toJSON().collect():
+        answers = publish.answer_search(args.search, database or table.read())
+        for answer in answers.toJSON().collect():
             print(answer)
     else:
         searches = read_table(spark, args.searches, "search_log")
@@ -222,6 +223,9 @@ def run_stream(spark: SparkSession, args: Args) -> None:
     job.start(*streams, interval=args.interval).awaitTermination()
     if args.export:
         write_table(job.read(spark), args.output, "current.parquet")
+    if args.list_superseded:
+        for folder in job.superseded(spark):
+            print(folder)
 
 
 def run_query(spark: SparkSession, args: Args) -> None:

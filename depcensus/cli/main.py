@@ -136,6 +136,9 @@ def _usage_commands(add: AddCommand) -> None:
     stream.add_argument(
         "--files-per-batch", type=_positive, default=10_000, help="default: %(default)s"
     )
+    stream.add_argument(
+        "--list-superseded", action="store_true", help="at the end, name the folders that can go"
+    )
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--interval", help="keep running, looking e.g. every '1 minute'")
     ending.add_argument(

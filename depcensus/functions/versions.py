@@ -65,9 +65,10 @@ def admitted_range(version: Column) -> Column:
             return F.struct(*(F.lit(n).alias(part) for n, part in zip(numbers, PARTS, strict=True)))
 
         is_caret = operator == "^"
+        keeps_minor = (operator == "~") | (is_caret & (own.minor > 0))
         beyond = (
             F.when(is_caret & (own.major > 0), triple(own.major + 1, 0, 0))
-            .when((operator == "~") | is_caret & (own.minor > 0), triple(own.major, own.minor + 1, 0))
+            .when(keeps_minor, triple(own.major, own.minor + 1, 0))
             .otherwise(triple(own.major, own.minor, own.patch + 1))
         )
         return F.struct(beyond.alias("beyond"), own.alias("least"))

@@ -117,7 +117,8 @@ def propagate(
     with bucketed_table(state.sparkSession, *keys) as settle:
         for save in count():
             settled = settle(changed.withColumn("save", F.lit(save)))
-            frontier = settled.where(F.col("unsent") & (F.col("save") == save)).select(state.columns)
+            is_due = F.col("unsent") & (F.col("save") == save)
+            frontier = settled.where(is_due).select(state.columns)
             if frontier.isEmpty():
                 break
             changed = news(routes.advance(frontier, merged(message)), settled)

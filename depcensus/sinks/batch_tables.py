@@ -101,11 +101,11 @@ class AppendTable:
         commit = max(c for c in self._commits(spark) if before is None or c.batch_id < before)
         if parts is None and matching is not None and commit.folders:
             parts = self.parts_of(matching)
-        folders = [(batch, part) for batch, part in commit.folders if parts is None or part in parts]
+        folders = [(n, part) for n, part in commit.folders if parts is None or part in parts]
         rows = self._scan(spark, folders)
         if matching is not None:
             rows = join_skewed(rows, matching, matching.columns, "left_semi").select(rows.columns)
-        return self._current(rows, len({batch for batch, _ in folders})).drop("batch_id")
+        return self._current(rows, len({n for n, _ in folders})).drop("batch_id")
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts into which some rows fall."""
@@ -128,7 +128,8 @@ class AppendTable:
 
     def _commits(self, spark: SparkSession) -> list[_Commit]:
         """The empty table and the kept commits, in order. A half-written one does not count."""
-        commits = [_Commit(-1, int(spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(spark)))))]
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(spark))))
+        commits = [_Commit(-1, buckets)]
         for batch_id in range(_KEPT_COMMITS):
             with suppress(json.JSONDecodeError):
                 commits.append(_Commit(**json.loads(read_marker(spark, self._marker(batch_id)))))

@@ -48,7 +48,7 @@ class ManifestStore:
         self._append(entries.drop("content").sortWithinPartitions(_FILE_KEY), "index")
 
     def files(self) -> DataFrame:
-        """Each file's status and blob, the blob's `copies`, and whether its checksum is `intact`."""
+        """Each file's status and blob, the blob's `copies`, and whether it arrived `intact`."""
         index = self._table("index").drop("body")
         copies = index.groupBy("blob_id").agg(F.count("*").alias("copies"))
         counted = join_skewed(index, copies, "blob_id", "left")

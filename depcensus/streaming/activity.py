@@ -46,7 +46,8 @@ class CrawlRequests(StreamJob):
         return pushed.toDF("watch_key", "hour_start", "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = materialize(join_skewed(batch, self.watched, "watch_key", "left_semi").distinct())
+        watched_pushes = join_skewed(batch, self.watched, "watch_key", "left_semi")
+        relevant = materialize(watched_pushes.distinct())
         self.seen.append(relevant, batch_id)
         touched = relevant.select("watch_key", "hour_start").distinct()
         requests = (

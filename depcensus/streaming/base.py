@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depcensus.functions.arrays import count_below
 from depcensus.functions.dates import in_utc
+from depcensus.sinks.batch_tables import AppendTable
 from depcensus.sources.landing import empty_snapshots, is_folder_stream
 from depcensus.sources.tables import stream_reader
 from depcensus.storage import (
@@ -63,6 +64,11 @@ class StreamJob(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """The maintained table as of the last complete batch."""
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders of all its tables that earlier runs left and no reader needs."""
+        tables = (value for value in vars(self).values() if isinstance(value, AppendTable))
+        return [folder for table in tables for folder in table.superseded(spark)]
+
     def _claim_folder(self, spark: SparkSession) -> None:
         marker = f"{self.folder}/_job"
         if not (owner := read_marker(spark, marker)):
@@ -113,12 +119,13 @@ def _files_taken(spark: SparkSession, checkpoint: str, source: int, batch_id: in
     """(uri, landed_at) for the files that a checkpoint assigns to one source in one batch."""
 
     def log_offset(batch: int) -> int:
-        # After a version and the settings, the file has one line per source; a dash before any data.
+        # After a version and the settings comes one line per source, a dash before any data.
         line = read_marker(spark, f"{checkpoint}/offsets/{batch}").splitlines()[2 + source :][:1]
         return json.loads(line[0])["logOffset"] if line and line != ["-"] else -1
 
     done, reached = log_offset(batch_id - 1), log_offset(batch_id)
-    logs = [f"{checkpoint}/sources/{source}/{{{n},{n}.compact}}" for n in range(done + 1, reached + 1)]
+    offsets = range(done + 1, reached + 1)
+    logs = [f"{checkpoint}/sources/{source}/{{{n},{n}.compact}}" for n in offsets]
     entries = spark.read.json(logs, "path string, timestamp bigint, batchId bigint")
     return entries.where(F.col("batchId") > done).select(
         F.col("path").alias("uri"), in_utc(F.timestamp_millis("timestamp")).alias("landed_at")

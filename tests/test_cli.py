@@ -102,7 +102,8 @@ def test_a_database_is_filled_extended_and_served(spark, run, landing, target, t
 
 def test_a_manifest_is_read_back_from_the_store(run, landing, tmp_path):
     run(f"compact {landing} --output {tmp_path}/store")
-    assert json.loads(run(f"manifest {tmp_path}/store ann/app {snapshot(DAY, '')[1]}")) == uses(lib="1")
+    repo, file_name, *_ = snapshot(DAY, "")
+    assert json.loads(run(f"manifest {tmp_path}/store {repo} {file_name}")) == uses(lib="1")
 
 
 def test_a_crawl_is_planned_from_plain_files(spark, run, landing, tmp_path):
@@ -125,7 +126,8 @@ def test_a_crawl_is_planned_from_plain_files(spark, run, landing, tmp_path):
 
 
 def test_a_landing_folder_is_a_stream(spark, run, landing, tmp_path):
-    run(f"stream snapshot-ingest --snapshot-files {landing} --output {tmp_path}/job")
+    options = f"--output {tmp_path}/job --files-per-batch 4 --list-superseded"
+    assert run(f"stream snapshot-ingest --snapshot-files {landing} {options}") == ""
     manifests = spark.read.parquet(f"{tmp_path}/job/manifests")
     assert rows_of(manifests, "repo") == {("ann/app",): 2, ("bob/c++ 100%",): 2}
 

@@ -54,6 +54,13 @@ def undirected(links):
     return grouped([*links, *map(reversed, links)])
 
 
+def results_of(monkeypatch, owner, name):
+    """A list that gets what a function returns from now on."""
+    results, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given: results.append(function(*given)) or results[-1])
+    return results
+
+
 @pytest.mark.parametrize("links", [LINKS, THROUGH_HUB], ids=["no hub to cut at", "cut at a hub"])
 def test_transitive_counts(graph, links):
     def counts(node, neighbours):
@@ -67,8 +74,7 @@ def test_transitive_counts(graph, links):
 def test_a_ring_with_chords_is_searched_as_one_unit(graph, monkeypatch):
     ring = {(f"r{n}", f"r{(2 * n + step) % 500}") for n in range(500) for step in (1, 2)}
     links = {(a, b) for a, b in ring if a != b} | {("top", "r0"), ("r0", "bottom")}
-    closures, search = [], reach._reached_words
-    monkeypatch.setattr(reach, "_reached_words", lambda *a: closures.append(search(*a)) or closures[0])
+    closures = results_of(monkeypatch, reach, "_reached_words")
     counts = rows_of(reach.transitive_counts(graph(links)), "all_dependents", "all_libraries")
     assert counts == {(500, 500): 500, (0, 501): 1, (501, 0): 1}
     assert closures[0].count() == 5
@@ -77,8 +83,7 @@ def test_a_ring_with_chords_is_searched_as_one_unit(graph, monkeypatch):
 def test_settled_rows_and_arcs_are_not_shuffled(spark, graph, table, monkeypatch):
     links = graph({*pairwise(f"n{n}" for n in range(10)), *((f"p{n}", "hub") for n in range(200))})
     start = table([("n0", 1), *((f"p{n}", 1) for n in range(200))], "node_key string, value int")
-    steps, advance = [], Routes.advance
-    monkeypatch.setattr(Routes, "advance", lambda *a: steps.append(advance(*a)) or steps[-1])
+    steps = results_of(monkeypatch, Routes, "advance")
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "1"}
     with temporary_settings(spark, settings):
         assert propagate(start, both_ways(links), F.max).count() == 211

@@ -64,7 +64,8 @@ def test_commits_of_one_second_are_ordered_by_id(parsed):
 def test_healing_recovers_the_changes_of_a_sloppy_commit(spark, table, tmp_path):
     sloppy = envelope('{"dependencies": {"a": "2",}}')
     unreadable = {"dependencies": "none"}
-    bodies = [uses(a="1"), sloppy, unreadable, uses(a="2", b="1"), BROKEN, uses(b="1"), DELETED_BODY]
+    bodies = [uses(a="1"), sloppy, unreadable, uses(a="2", b="1")]
+    bodies += [BROKEN, uses(b="1"), DELETED_BODY]
     files = [snapshot(second, body) for second, body in enumerate(bodies)]
     table(files, "snapshot_files", tmp_path / "snapshot_files.parquet")
     assert rows_of(dependency_events_healed(spark, str(tmp_path)), *CHANGE) == bag(
@@ -178,7 +179,8 @@ def test_all_nameless_repositories_share_one_document(table, small_groups_are_ho
     nameless = [{"dependencies": {"a": str(second)}} for second in range(20)]
     files = [snapshot(*state, f"owner/{n}") for n in range(30) for state in enumerate(nameless)]
     (unknown,) = normalise(table(files, "snapshot_files")).documents.collect()
-    assert [int(listed.time) for listed in unknown.dependencies[0].usage] == sorted([*range(20)] * 30)
+    times = [int(listed.time) for listed in unknown.dependencies[0].usage]
+    assert times == sorted([*range(20)] * 30)
 
 
 def test_each_folder_of_a_monorepo_has_its_own_history(spark, tmp_path):

@@ -291,7 +291,8 @@ def test_crawl_coverage(result):
 def test_usage_table_gaps(result):
     counts = {1: None, 2: 5, 3: 0, 5: None, 7: 8, 9: None}
     stored = [("a", june(day), count) for day, count in counts.items()]
-    assert result("usage_table_gaps", stored_usage=stored) == bag([("a", june(4), june(6), 3, 0, 8)])
+    gap = "a", june(4), june(6), 3, 0, 8
+    assert result("usage_table_gaps", stored_usage=stored) == bag([gap])
 
 
 def test_top_used_packages(result):
@@ -353,7 +354,10 @@ def test_search_demand(result):
 
 def test_missing_archive_hours(result):
     names = ["2016-06-01-22.json.gz", "2016-06-02-1.json.gz", *["2016-06-02-0.json.gz.tmp"] * 2]
-    missing = [(datetime(2016, 6, 1, 23), "2016-06-01-23", 0), (datetime(2016, 6, 2), "2016-06-02-0", 2)]
+    missing = [
+        (datetime(2016, 6, 1, 23), "2016-06-01-23", 0),
+        (datetime(2016, 6, 2), "2016-06-02-0", 2),
+    ]
     lines = [line(1, NOON, filed=name) for name in names]
     assert result("missing_archive_hours", activity_events=lines) == bag(
         (hour, f"{name}.json.gz", f"http://archive.example/{name}.json.gz", partial)

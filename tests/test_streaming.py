@@ -114,7 +114,8 @@ def test_an_empty_file_counts_alike_in_batch_and_stream(spark, tmp_path):
     write_landing_folder(landing, [snapshot(*file, "bob/c++ 100%") for file in enumerate(bodies)])
     parsed = parse_snapshots(read_snapshot_folder(spark, str(landing)))
     expected = rows_of(history.package_events(history.compare_snapshots(parsed)))
-    events = DependencyEvents(f"{tmp_path}/events").drain(stream_snapshot_folder(spark, str(landing)))
+    arrivals = stream_snapshot_folder(spark, str(landing))
+    events = DependencyEvents(f"{tmp_path}/events").drain(arrivals)
     assert rows_of(events) == expected and len(expected) == 1
 
     ingest = SnapshotIngest(f"{tmp_path}/ingest")
