@@ -18,7 +18,8 @@ _SPLITS = (
     | np.outer(byte_class(string.ascii_letters), byte_class(".,;:!?)#*$%&"))
 ).ravel()
 
-_MOST_REMEMBERED_WORDS = 500_000
+_MEMORY_BYTES = 96 << 20
+_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 128
 
 
@@ -31,6 +32,7 @@ class WordwiseTokenizer:
     def __init__(self, definition: str) -> None:
         self._tokenizer, self._token_bytes = _load(definition)
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts end to end, and the offsets that delimit each text."""
@@ -44,12 +46,14 @@ class WordwiseTokenizer:
         return ids.view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _MOST_REMEMBERED_WORDS:
-            self._known.clear()
+        if self._known_bytes > _MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
         words, chainable = python_bytes(distinct), []
         for word in words:
             if word in self._known:
                 continue
+            # A byte of text gives at most one id of four bytes.
+            self._known_bytes += _ENTRY_BYTES + 5 * len(word)
             if word[:1].isspace() and 32 < word[-1] < 127:
                 chainable.append(word)
             else:

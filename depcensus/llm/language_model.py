@@ -22,6 +22,7 @@ from depcensus.storage import materialize, materialize_measured
 
 _BLOCK_BYTES = 2 << 20
 _EVENTS_PER_TASK = 2_000_000
+_SHORT_WORD_BYTES = 64
 _STRIPE_LENGTH = 1 << 15
 
 
@@ -35,13 +36,14 @@ class Unigrams:
     ends: int
 
     def most_frequent(self, limit: int) -> pa.Table:
-        """At most `limit` words: all whose count reaches some power of two."""
-        sizes = self.counts.groupBy(F.length(F.bin("count"))).count().collect()
+        """At most `limit` short words: all whose count reaches some power of two."""
+        short = self.counts.where(F.octet_length("word") <= _SHORT_WORD_BYTES)
+        sizes = short.groupBy(F.length(F.bin("count"))).count().collect()
         fetched, least = 0, self.words + 1
         for digits, size in sorted(sizes, reverse=True):
             if (fetched := fetched + size) <= limit:
                 least = 1 << digits - 1
-        return self.counts.where(F.col("count") >= least).toArrow().combine_chunks()
+        return short.where(F.col("count") >= least).toArrow().combine_chunks()
 
 
 def count_unigrams(training: DataFrame) -> Unigrams:

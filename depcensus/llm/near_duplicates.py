@@ -8,7 +8,7 @@ signatures share a bucket. A bucket is never expanded into pairs:
 2. In a bucket that still spans several components, the nodes outside its largest one are compared
    with all others, in tiles of bounded size. So no link between different components is lost.
 
-In both rounds signatures choose the candidates, and the full sets decide.
+In both passes signatures choose the candidates, and the full sets decide.
 """
 
 from pyspark.sql import Column, DataFrame
