@@ -87,6 +87,7 @@ def propagate(
 
     `merge` is an aggregate that repeated inputs do not change, such as a minimum or a union. So
     the frontier can run ahead by itself, and meets the settled rows only when it is stored.
+    Changes are appended to those, so a node's settled value is the merge of all its rows.
     """
     keys = [name for name in state.columns if name not in values]
     routes = Routes(arcs, [name for name in keys if name in arcs.columns])
@@ -97,7 +98,7 @@ def propagate(
         for name in values:
             kept = F.when(own, F.col(name))
             update[name] = merge(F.col(name) if received is None else kept.otherwise(received))
-            changes.append(~update[name].eqNullSafe(F.max(kept)))
+            changes.append(~update[name].eqNullSafe(merge(kept)))
         return update | {"active": reduce(or_, changes)}
 
     def news(reached: DataFrame, settled: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from depcensus.graph import communities, components, cycles, rank, reach
+from depcensus.graph import communities, components, cycles, messages, rank, reach
 from depcensus.graph.hubs import cut_at_hub
-from depcensus.graph.messages import Routes, both_ways, propagate
+from depcensus.graph.messages import Routes, both_ways, propagate, towards_libraries
 from depcensus.operators.skew import HOT_ROWS_SETTING
 from depcensus.session import temporary_settings
 from tests.builders import bag, grouped, rows_of
@@ -91,6 +91,16 @@ def test_settled_rows_and_arcs_are_not_shuffled(spark, graph, table, monkeypatch
     assert len(steps) == 3 and steps[-1].count() < 10
 
 
+def test_a_value_that_is_lowered_many_times_stops_going_around_a_ring(graph, table, monkeypatch):
+    path = [f"n{n}" for n in (*range(12), 6)]
+    start = table([(node, n) for n, node in enumerate(path[:-1])], "node_key string, value int")
+    steps = results_of(monkeypatch, Routes, "advance")
+    monkeypatch.setattr(messages, "count", lambda: range(6))
+    settled = propagate(start, towards_libraries(graph(pairwise(path))), F.min)
+    assert rows_of(settled, "value") == {(0,): 12}
+    assert len(steps) == 3
+
+
 def test_only_a_heavy_hub_is_cut_out(graph):
     assert cut_at_hub(graph(LINKS)).above.isEmpty()
     above = hops_from("hub", grouped(map(reversed, THROUGH_HUB)))
