@@ -47,9 +47,13 @@ class Routes:
         is_hot = Groups.measure(arcs, *address).is_hot
         tasks = shuffle_partitions(arcs.sparkSession)
         self._lanes = F.lit(1) if is_hot is None else F.when(is_hot, tasks).otherwise(1)
-        self._keys = [*address, "lane"]
+        # Without lanes in the key, a step's result already lies where the next step needs it.
+        keys = address if is_hot is None else [*address, "lane"]
+        senders = {key: f"from_{key}" for key in keys}
+        self._is_sender = [F.col(key) == F.col(name) for key, name in senders.items()]
         in_lanes = arcs.withColumn("lane", F.pmod(F.hash("receiver"), self._lanes))
-        self._arcs = materialize_bucketed(in_lanes.repartition(*self._keys), *self._keys)
+        stored = in_lanes.withColumnsRenamed(senders).drop("lane").repartition(*senders.values())
+        self._arcs = materialize_bucketed(stored, *senders.values())
 
     def advance(self, frontier: DataFrame, update: Mapping[str, Column]) -> DataFrame:
         """The rows of `frontier`, and those that they reach, after a few steps.
@@ -67,7 +71,7 @@ class Routes:
         for _ in range(_STEPS_PER_SAVE):
             rows = (
                 rows.select("*", lanes)
-                .join(self._arcs, self._keys, "left")
+                .join(self._arcs, [*self._is_sender, ~own], "left")
                 .where(own | receiver.isNotNull())
                 .withColumn("own", own)
                 .groupBy(*keys, F.coalesce(receiver, "node_key").alias("node_key"))
