@@ -5,7 +5,7 @@ as numbers into the block's own list of words. Only those lists travel: to the t
 a word, and back to the block as compressed ids. The texts themselves are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count, pairwise
 
 import numpy as np
@@ -62,6 +62,7 @@ def encode_pieces(
         for batch in batches:
             for rows in block_ranges(batch["text"], block_bytes):
                 yield _numbered_block(next(numbers), batch[rows], shared.value)
+                pa.default_memory_pool().release_unused()
 
     def spell_out(block: pa.Table, answers: pa.Table) -> pa.Table:
         lexicon, parts = _lexicon(answers), block_ranges(block["numbers"].combine_chunks())
@@ -129,8 +130,10 @@ def _word_lists(words: pa.Array, shards: np.ndarray) -> pa.Array:
 def _answers(blocks: DataFrame, shared: Broadcast) -> DataFrame:
     """The ids of every block's words, in `packed` portions with the block as `asker`."""
 
-    def by_library(words: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.encode_word, words.to_pylist()), pa.list_(pa.int32()))
+    def by_library(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = list(map(shared.value.encode_word, batch["word"].to_pylist()))
+            yield from _packed_answers([batch.append_column("ids", pa.array(ids))])
 
     lists = blocks.select(F.col("block").alias("asker"), F.inline("words"))
     listed, askers = lists.agg(F.zeroifnull(F.sum("count")), F.count_distinct("asker")).first()
@@ -146,15 +149,12 @@ def _answers(blocks: DataFrame, shared: Broadcast) -> DataFrame:
     )
     is_long = F.col("shard") >= _SHARDS
     usual = segment_words(words.where(~is_long), shared.value, ["pool", "shard"], "requests")
-    long = words.where(is_long).withColumn("ids", F.arrow_udf(by_library, "array<int>")("word"))
-    first, second = (
-        solved.select("requests", "ids").mapInArrow(_packed_answers, "asker bigint, packed binary")
-        for solved in (usual, long)
-    )
-    return first.union(second)
+    schema = "asker bigint, packed binary"
+    by_lattice = usual.select("requests", "ids").mapInArrow(_packed_answers, schema)
+    return by_lattice.union(words.where(is_long).mapInArrow(by_library, schema))
 
 
-def _packed_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each asker in a batch: how many words, their numbers, their lengths and their ids."""
     for batch in batches:
         askers, numbers = (field.to_numpy() for field in batch["requests"].flatten().flatten())
