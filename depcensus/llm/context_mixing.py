@@ -27,6 +27,8 @@ _GATES = _CONFIDENCES**2 * 8
 _STEEPEST = 12
 _CELLS = 256 * (2 * _STEEPEST + 1)
 _PSEUDO_COUNT = np.float32(0.3)
+_DAMPING = 50
+_LONGEST_STEP = 0.05
 _EVENTS_PER_STEP = 2_000
 
 _END, _SPACE = ord("\n"), ord(" ")
@@ -140,14 +142,16 @@ class _GatedRegression:
             return np.bincount(gates.ravel(), values.ravel(), len(self._seen))
 
         self._seen += by_gate(np.broadcast_to(times, bits.shape))
-        self._curvature *= 0.995
-        for i, weighted in enumerate(inputs * (times * chance * (1 - chance))):
+        # The loss is flat around a confident mistake, where a plain Newton step would run away.
+        bend = np.maximum(chance * (1 - chance), (bits - chance) ** 2)
+        for i, weighted in enumerate(inputs * (times * bend)):
             for j in range(i + 1):
                 self._curvature[:, i, j] += by_gate(weighted * inputs[j])
                 self._curvature[:, j, i] = self._curvature[:, i, j]
         slope = np.column_stack([by_gate(row) for row in inputs * (times * (bits - chance))])
-        step = np.linalg.solve(self._curvature + 20 * np.eye(len(inputs)), slope[..., None])
-        self.weights += step[..., 0].T.clip(-0.2, 0.2)
+        damped = self._curvature + _DAMPING * np.eye(len(inputs))
+        step = np.linalg.solve(damped, slope[..., None])[..., 0].T
+        self.weights += step / np.maximum(1, np.linalg.norm(step, axis=0) / _LONGEST_STEP)
 
     def evidence(self) -> np.ndarray:
         return np.vstack([self.weights * self._seen, self._seen]).ravel()

@@ -12,7 +12,7 @@ from depcensus.llm.context_mixing import SLOTS, OnlineLearner, add_counts, event
 from depcensus.llm.language_model import count_unigrams, fit_mixing_model, score_texts
 from depcensus.llm.queries import language_model_scores
 from tests.builders import bag, rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, data_folder, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, data_folder, prose, stored_texts, words_of
 
 
 def tokens(text):
@@ -25,18 +25,22 @@ def baseline(text, counts):
     return len(tokens(text)), sum(token in counts for token in tokens(text)), score
 
 
-@pytest.fixture(scope="module")
-def before_and_after_learning():
-    events, times = np.unique(events_of(pa.array(map(prose, range(300))))[0], return_counts=True)
+def before_and_after_learning(texts, seed=0):
+    events, times = np.unique(events_of(pa.array(texts))[0], return_counts=True)
     counts = np.zeros(2 * SLOTS)
     add_counts(counts, events, times)
     learner = OnlineLearner(counts.astype(np.float32))
     before = learner.model(learner.evidence())
-    order = np.random.default_rng(0).permutation(len(events))
+    order = np.random.default_rng(seed).permutation(len(events))
     learner.learn(events[order], times[order])
     return before, learner.model(learner.evidence())
 
 
+@pytest.fixture(scope="module")
+def model():
+    return before_and_after_learning(map(prose, range(300)))[1]
+
+
 def test_held_out_prose_is_likelier_than_its_reverse(spark, tmp_path):
     texts = [*ODD_TEXTS, *map(prose, range(200))]
     held_out = [n for n in range(len(texts)) if zlib.crc32(b"%d" % n) % 5 == 1]
@@ -52,11 +56,11 @@ def test_held_out_prose_is_likelier_than_its_reverse(spark, tmp_path):
     assert rows[plain].bits_per_byte < 2.6 and rows[reverse].bits_per_byte > 5
 
 
-def test_rare_words_are_counted_like_frequent_ones(documents, before_and_after_learning):
+def test_rare_words_are_counted_like_frequent_ones(documents, model):
     rows = [*enumerate(map(prose, range(20))), (None, prose(30)), *[(1, None)] * 2]
     counts = Counter(token for _, text in rows[:15] for token in tokens(text))
     unigrams = count_unigrams(documents(rows[:15]))
-    scored = score_texts(documents(rows), before_and_after_learning[1], unigrams, frequent_words=25)
+    scored = score_texts(documents(rows), model, unigrams, frequent_words=25)
     assert rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score") == bag(
         (doc_id, *baseline(text, counts)) for doc_id, text in rows
     )
@@ -70,19 +74,21 @@ def test_without_training_every_byte_costs_eight_bits(documents):
     assert score_texts(documents([]), *models).isEmpty()
 
 
-def test_learnt_weights_beat_the_plain_mean(before_and_after_learning):
-    unseen = pa.array(map(prose, range(1_000, 1_020)))
-    before, after = (model.code_lengths(unseen)[0].sum() for model in before_and_after_learning)
+@pytest.mark.parametrize("seed", range(6))
+def test_learnt_weights_beat_the_plain_mean_in_any_order_of_events(data_dir, seed):
+    texts = list(stored_texts(data_dir).values())
+    models = before_and_after_learning(texts[:800], seed)
+    before, after = (model.code_lengths(pa.array(texts[800:]))[0].sum() for model in models)
     assert after < 0.98 * before
 
 
-def test_the_probabilities_of_the_next_byte_add_up_to_one(before_and_after_learning):
+def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     for event in events_of(pa.array(["anbe ciquire 日"]))[0]:
-        bits = before_and_after_learning[1].event_bits(event >> 8 << 8 | np.arange(256, dtype="u8"))
+        bits = model.event_bits(event >> 8 << 8 | np.arange(256, dtype="u8"))
         assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_a_score_does_not_depend_on_neighbouring_texts(before_and_after_learning):
-    model, texts = before_and_after_learning[1], [prose(1), *ODD_TEXTS[1:], "a", "", "be"]
+def test_a_score_does_not_depend_on_neighbouring_texts(model):
+    texts = [prose(1), *ODD_TEXTS[1:], "a", "", "be"]
     alone = [model.code_lengths(pa.array([text]))[0][0] for text in texts]
     assert model.code_lengths(pa.array(texts))[0] == pytest.approx(alone)
