@@ -7,6 +7,7 @@ A multinomial logistic regression over word unigrams and bigrams names a paragra
 import json
 import random
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.binding import let
 from depcensus.llm.license_notices import FUNCTION_WORDS, GRANTS, LOOKALIKES, NAMES, PHRASES
-from depcensus.llm.relations import share
+from depcensus.llm.relations import locator, share
 from depcensus.operators.layout import computed_once
-from depcensus.storage import materialize
+from depcensus.operators.skew import join_skewed
+from depcensus.storage import materialize, materialize_measured
 
 CLASSES = ("unknown", *sorted({*NAMES, *PHRASES}))
 
@@ -89,48 +91,80 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: `doc_id`, its confirmed `licenses`, and the `findings` behind them.
 
-    A finding is a paragraph, numbered from 0, whose likeliest class is a family. It is confirmed
-    if the paragraph covers a template of that family. `paragraph_break` is a pattern. Null and
-    empty texts have no findings; rows that share an id, or have none, share their findings.
+    A finding is a paragraph, numbered from 0, with a family that the classifier names for it; a
+    dual licence gives two. It is confirmed if the paragraph covers a template of that family.
+    `paragraph_break` is a pattern. Null and empty texts have no findings. Each row is judged by
+    its own text, even if ids are null or repeated.
     """
     wording = {gram for texts in classifier.templates.values() for text in texts for gram in text}
     cues = sorted(gram for gram in wording - FUNCTION_WORDS if " " not in gram)
+    located = documents.select("doc_id", locator().alias("locator"), "text")
     # A paragraph without any cue covers no template, so nothing is lost by not scoring it.
-    paragraphs = _paragraphs(documents, paragraph_break).where(
+    paragraphs = _paragraphs(located, paragraph_break, "locator").where(
         F.exists("words", lambda word: word.isin(cues))
     )
     grams = _known_grams(list(classifier.weights))
-    scored = classifier.log_odds(paragraphs.select("doc_id", "paragraph", grams))
-
-    best = F.array_position("logits", F.array_max("logits")).cast("int") - 1
-    family = F.lit(list(CLASSES))[best]
-    templates = _constant(classifier.templates, "map<string, array<array<string>>>")
-    coverage = _coverage(F.col("grams"), templates[family])
-    finding = F.struct(
-        "paragraph",
-        family.alias("family"),
-        F.exp(_log_probability(F.col("logits"), best)).alias("probability"),
-        coverage.alias("coverage"),
-        (coverage >= LEAST_COVERAGE).alias("confirmed"),
-    )
     found = (
-        scored.where(best > 0)
-        .groupBy(F.col("doc_id").alias("found_id"))
-        .agg(F.sort_array(F.collect_set(finding)).alias("findings"))
+        _findings(paragraphs.select("locator", "paragraph", grams), classifier)
+        .groupBy("locator")
+        .agg(F.sort_array(F.collect_list("finding")).alias("findings"))
     )
     findings = F.coalesce("findings", F.array())
     confirmed = F.filter(findings, lambda one: one.confirmed).family
     return (
-        documents.select("doc_id")
-        .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+        join_skewed(located.drop("text"), found, "locator", "left")
         .select("doc_id", F.sort_array(F.array_distinct(confirmed)), findings)
         .toDF("doc_id", "licenses", "findings")
     )
 
 
-def _paragraphs(documents: DataFrame, paragraph_break: str) -> DataFrame:
+def _findings(paragraphs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
+    """(locator, finding) for each family that a (locator, paragraph, grams) row is classified as.
+
+    A paragraph that covers templates of further families is classified again without the wording
+    of those found. So there are as many passes as one paragraph states licences.
+    """
+    templates = _constant(classifier.templates, "map<string, array<array<string>>>")
+    best = F.array_position("logits", F.array_max("logits")).cast("int") - 1
+    family = F.lit(list(CLASSES))[best]
+    named = F.array_append("named", family)
+
+    def coverage(of: Column) -> Column:
+        return _coverage(F.array_union("grams", "explained"), templates[of])
+
+    finding = F.struct(
+        "paragraph",
+        family.alias("family"),
+        F.exp(_log_probability(F.col("logits"), best)).alias("probability"),
+        coverage(family).alias("coverage"),
+        (coverage(family) >= LEAST_COVERAGE).alias("confirmed"),
+    )
+    own_wording = F.array_intersect("grams", F.flatten(templates[family]))
+    others = F.array_except(F.map_keys(templates), named)
+    outcome = [
+        finding.alias("finding"),
+        F.array_except("grams", own_wording).alias("grams"),
+        F.concat("explained", own_wording).alias("explained"),
+        named.alias("named"),
+        F.exists(others, lambda other: coverage(other) >= LEAST_COVERAGE).alias("has_more"),
+    ]
+
+    nothing = F.array().cast("array<string>")
+    waiting, passes = paragraphs.withColumns({"explained": nothing, "named": nothing}), []
+    while True:
+        scored = classifier.log_odds(waiting).where((best > 0) & ~F.array_contains("named", family))
+        judged, measures = materialize_measured(
+            scored.select("locator", "paragraph", *outcome), unfinished=F.count_if("has_more")
+        )
+        passes.append(judged.select("locator", "finding"))
+        if not measures["unfinished"]:
+            return reduce(DataFrame.union, passes)
+        waiting = judged.where("has_more").select(waiting.columns)
+
+
+def _paragraphs(documents: DataFrame, paragraph_break: str, *keep: str) -> DataFrame:
     parts = F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "words")
-    paragraphs = documents.select("doc_id", parts)
+    paragraphs = documents.select(*keep, parts)
     return computed_once(paragraphs.withColumn("words", _words(F.col("words"))), "words")
 
 

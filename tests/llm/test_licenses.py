@@ -1,5 +1,7 @@
 """Licence scans on wordings that the classifier was not trained on."""
 
+from collections import Counter
+
 from depcensus.llm.licenses import fit_license_classifier, scan_licenses
 from depcensus.llm.queries import license_scan
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, stored_texts
@@ -13,6 +15,14 @@ UNSEEN = {
     "Copyright 2015 Example Ltd. All Rights Reserved.": ["proprietary"],
     "Code under the BSD 3-Clause License.\n\nText under CC BY-NC 4.0.": ["BSD", "CC-BY-NC"],
     prose(1, 30_000).replace("\n", " ") + " Released under the Mozilla Public License.": ["MPL"],
+    "Dual licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "Licensed under the Mozilla Public License, the GPL or the LGPL.": ["GPL", "LGPL", "MPL"],
+    "Copyright 2015 Example Ltd. All rights reserved. Licensed under the MIT License.": [
+        "MIT",
+        "proprietary",
+    ],
+    "Shared under a Creative Commons Attribution-NonCommercial license.": ["CC-BY-NC"],
     "Apache helicopters flew over MIT.": [],
     "Licensed under the Homemade Jam License.": [],
     "The public reserved all its rights.": [],
@@ -37,10 +47,13 @@ def test_every_notice_of_the_corpus_is_found_and_nothing_else(spark, data_dir):
 
 def test_unseen_wordings_and_odd_rows(documents):
     classifier = fit_license_classifier(documents([]))
-    rows = [*enumerate(UNSEEN), *((None, text) for text in ODD_TEXTS), (0, next(iter(UNSEEN)))]
+    first, second, *_ = UNSEEN
+    rows = [*enumerate(UNSEEN), (0, first), (0, second), (None, first), (None, second)]
+    rows += [(None, text) for text in ODD_TEXTS]
     found = scan_licenses(documents(rows), classifier).collect()
-    assert len(found) == len(rows)
-    expected = {None: [], **dict(enumerate(UNSEEN.values()))}
-    assert {row.doc_id: row.licenses for row in found} == expected
+    assert Counter((row.doc_id, *row.licenses) for row in found) == Counter(
+        (doc_id, *UNSEEN.get(text, [])) for doc_id, text in rows
+    )
+    assert all(len(row.findings) == 1 for row in found if row.doc_id == 0)
     assert [f.paragraph for row in found if row.doc_id == 6 for f in row.findings] == [0, 2]
     assert scan_licenses(documents([]), classifier).isEmpty()
