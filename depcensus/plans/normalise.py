@@ -31,11 +31,13 @@ def normalise(
     *,
     bridge_gaps: bool = False,
     deleted_is_empty: bool = False,
+    store_filed: bool = False,
 ) -> Normalised:
     """Build the package documents, and write them and the quarantine if `output` is given.
 
     The raw files are read and parsed once. Everything after that works on a table of what each
-    commit changed, which is a small fraction of their size.
+    commit changed, which is a small fraction of their size. A caller that goes on to read the
+    result's `filed` asks to `store_filed`, so that those rows are derived only once.
     """
     parsed = snapshots.parse_snapshots(spread(files))
     compared, measured = materialize_measured(
@@ -46,7 +48,8 @@ def normalise(
         ),
         repositories=F.count_if(F.col("snapshot_no") == 0),
     )
-    filed = materialize(history.filed_events(compared))
+    filed = history.filed_events(compared)
+    filed = materialize(filed) if store_filed else filed
     built = documents.build_documents(filed)
     quarantine = snapshots.unusable(compared)
     if output:
@@ -69,7 +72,7 @@ def normalise_tree(files: DataFrame, output: str) -> DataFrame:
         "body",
         F.lit(None).cast("timestamp_ntz").alias("landed_at"),
     )
-    result = normalise(in_folders)
+    result = normalise(in_folders, store_filed=True)
     path = F.concat_ws("/", "repo", "file_name").alias("path")
     write_quarantine(result.quarantine.select(path, "status", "url"), output)
     write_documents(result.documents, output)
