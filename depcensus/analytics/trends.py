@@ -33,29 +33,34 @@ def series_gaps(usage: DataFrame) -> DataFrame:
 def top_used(usage: DataFrame, places: int = 20) -> DataFrame:
     """Each day's most used packages, with their share and their place the day before.
 
-    No day is ranked in full. A leader's earlier place is the number of packages that were not
-    behind it, counted in one pass over the table.
+    No day is ranked in full. The next day's leaders cut it into stretches, and one pass counts
+    the packages and the usage of each. Their sums give the earlier places and the day's total.
     """
     used = usage.where(F.col("usage_count") > 0)
     leaders = materialize(
         top_per_group(used, ["usage_date"], [F.desc("usage_count"), "package_id"], places)
     )
     day_before = leaders.select("package_id", F.date_sub("usage_date", 1).alias("usage_date"))
-    standings = used.join(day_before, ["package_id", "usage_date"], "left_semi").withColumnsRenamed(
-        {"package_id": "leader", "usage_count": "leader_count"}
+    standing = F.struct((-F.col("usage_count")).alias("negated_count"), "package_id")
+    cuts = (
+        used.join(day_before, ["package_id", "usage_date"], "left_semi")
+        .groupBy("usage_date")
+        .agg(F.sort_array(F.collect_list(standing)).alias("cuts"))
     )
-    tied = F.col("usage_count") == F.col("leader_count")
-    not_behind = (F.col("usage_count") > F.col("leader_count")) | (
-        tied & (F.col("package_id") <= F.col("leader"))
+    ahead = F.size(F.filter("cuts", lambda cut: cut < standing))
+    stretches = materialize(
+        join_skewed(used, cuts, "usage_date", "left")
+        .withColumn("stretch", ahead)
+        .groupBy("usage_date", "stretch", F.get("cuts", "stretch").package_id.alias("package_id"))
+        .agg(F.count("*").alias("packages"), F.sum("usage_count").alias("total"))
     )
-    earlier_places = (
-        join_skewed(used, standings, "usage_date")
-        .where(not_behind)
-        .withColumn("usage_date", F.date_add("usage_date", 1))
-        .groupBy("usage_date", F.col("leader").alias("package_id"))
-        .agg(F.count("*").cast("int").alias("previous_place"))
-    )
-    totals = used.groupBy("usage_date").agg(F.sum("usage_count").alias("total"))
+    not_behind = F.sum("packages").over(Window.partitionBy("usage_date").orderBy("stretch"))
+    earlier_places = stretches.select(
+        F.date_add("usage_date", 1).alias("next_day"),
+        "package_id",
+        not_behind.cast("int").alias("previous_place"),
+    ).withColumnRenamed("next_day", "usage_date")
+    totals = stretches.groupBy("usage_date").agg(F.sum("total").alias("total"))
     return (
         leaders.join(totals, "usage_date")
         .join(earlier_places, ["usage_date", "package_id"], "left")
