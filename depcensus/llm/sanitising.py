@@ -5,9 +5,9 @@ are the identifiers that a document mentions. A term discloses the share
 
     PMI(entity; term) / IC(entity),  where IC(entity) = -log p(entity),
 
-of an entity's information, with all probabilities counted over the whole corpus (Sánchez and
-Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016). Everything
-here is a DataFrame expression.
+of an entity's information, with all probabilities counted over the corpus's distinct texts
+(Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016).
+Everything here is a DataFrame expression.
 """
 
 from dataclasses import dataclass
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from depcensus.functions.binding import let
 from depcensus.llm.identifiers import identifier_spans, identity
-from depcensus.llm.relations import locator, lookup_table
+from depcensus.llm.relations import lookup_table
 from depcensus.llm.spans import gaps, matches, overwrite
 from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import join_skewed
-from depcensus.storage import materialize
+from depcensus.storage import materialize, materialize_measured
 
 _TERM = r"[\p{L}\p{M}]+"
 _REMOVED = "[REDACTED]"
@@ -31,14 +31,12 @@ _REMOVED = "[REDACTED]"
 class DisclosurePolicy:
     """When a term is too revealing, and what takes its place.
 
-    A term co-occurs with an entity if it is among the `window` terms on either side. It must do
-    so in `least_contexts` different surroundings, so that neither chance nor copies of one passage
-    count as evidence. From `threshold` on it is generalised to its first `stem_length` letters,
-    or removed if even those are rare enough to disclose as much.
+    A term co-occurs with an entity if a text holds both, however far apart. It must do so in
+    `least_contexts` different texts. From `threshold` on it is generalised to its first
+    `stem_length` letters, or removed if even those are rare enough to disclose as much.
     """
 
     threshold: float = 0.8
-    window: int = 8
     least_contexts: int = 3
     stem_length: int = 2
 
@@ -80,78 +78,95 @@ def _with_spans(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         terms = F.flatten(F.transform(gaps(text, F.sort_array(found)), revealing_terms))
         return F.when(replacements.isNull(), masks).otherwise(F.concat(masks, terms))
 
-    rows = documents.select(locator().alias("locator"), F.struct("*").alias("row"))
-    rows = rows.join(lookup_table(_replacements(documents, policy)), "locator", "left")
+    rows = documents.select(_digest(), F.struct("*").alias("row"))
+    rows = join_skewed(rows, lookup_table(_replacements(documents, policy)), "digest", "left")
     spans = let(identifier_spans(text), all_spans).alias("spans")
     return computed_once(rows.select("row", spans), "spans")
 
 
 def _replacements(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """(locator, replacements): a map from each of a document's revealing terms to its stand-in."""
-    mentions = materialize(_mentions(documents, policy.window))
-    neighbours = mentions.select(
-        "number", "locator", "entity", F.xxhash64("terms").alias("context"), F.explode("terms")
-    ).withColumnRenamed("col", "term")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
-    pairs = (
-        neighbours.groupBy("entity", "term")
-        .agg(F.count_distinct("number"), F.count_distinct("context"))
-        .toDF("entity", "term", "with_both", "contexts")
-        .where(F.col("contexts") >= policy.least_contexts)
+    """(digest, replacements): a map from each of a text's revealing terms to its stand-in."""
+    texts = documents.select(_digest(), "text")
+    copies, measures = materialize_measured(
+        texts.groupBy("digest").agg(F.count("*").alias("copies")), total=F.count("*")
     )
-    pairs = join_skewed(pairs, entities, "entity")
-    pairs = _with_frequencies(pairs, documents, policy.stem_length)
-
-    total = F.lit(documents.count())
+    total = F.lit(measures["total"])
     information = F.log(total / F.col("with_entity"))
     allowed = policy.threshold * information
-    disclosed = F.log(F.col("with_both") / F.col("with_term")) + information
+
+    def reveals(with_both: Column) -> Column:
+        disclosed = F.log(with_both / F.col("with_term")) + information
+        return (with_both >= policy.least_contexts) & (information > 0) & (disclosed >= allowed)
+
+    mentions = materialize(_mentions(texts))
+    counts = materialize(_term_counts(texts, copies))
+    terms = join_skewed(mentions.select("digest", F.explode("terms").alias("term")), counts, "term")
+    # A pair is in no more texts than its rarer half, so this drops none that could reveal.
+    candidates = materialize(
+        join_skewed(terms, _entities(mentions), "digest").where(
+            reveals(F.least("with_term", "with_entity"))
+        )
+    )
+    pairs = (
+        candidates.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("with_both"))
+        .where(reveals(F.col("with_both")))
+    )
+
+    stem = F.substring("term", 1, policy.stem_length).alias("stem")
+    stems = counts.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
     # No term tells more about anything than its own information content.
     stem_is_safe = F.log(total / F.col("with_stem")) < allowed
     stand_in = F.when(stem_is_safe, F.concat("stem", F.lit("…"))).otherwise(_REMOVED)
-    risks = pairs.where((information > 0) & (disclosed >= allowed)).select(
+    risks = join_skewed(pairs.select("*", stem), stems, "stem").select(
         "entity", "term", stem_is_safe.alias("is_mild"), stand_in.alias("stand_in")
     )
     return (
-        join_skewed(neighbours, risks, ["entity", "term"])
-        .groupBy("locator", "term")
+        join_skewed(candidates, risks, ["entity", "term"])
+        .groupBy("digest", "term")
         .agg(F.min_by("stand_in", "is_mild").alias("stand_in"))
-        .groupBy("locator")
+        .groupBy("digest")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "stand_in"))).alias("replacements"))
     )
 
 
-def _mentions(documents: DataFrame, window: int) -> DataFrame:
-    """(number, locator, entity, terms) per identifier. A window ends at the next identifier."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """(digest, entities, terms) for each distinct text that holds an identifier."""
     text = F.col("text")
+    entities = F.transform(identifier_spans(text), lambda at: F.xxhash64(identity(at)))
+    return (
+        computed_once(texts.withColumn("entities", F.array_distinct(entities)), "entities")
+        .where(F.size("entities") > 0)
+        .select("digest", "entities", _terms(text).alias("terms"))
+        .dropDuplicates(["digest"])
+    )
 
-    def with_contexts(found: Column) -> Column:
-        def mention(between: Column, at: Column, i: Column) -> Column:
-            before = F.slice(F.reverse(between[i]), 1, window)
-            terms = F.array_union(before, F.slice(between[i + 1], 1, window))
-            return F.struct(F.xxhash64(identity(at)).alias("entity"), terms.alias("terms"))
 
-        listed = let(
-            F.transform(gaps(text, found).value, _terms),
-            lambda between: F.transform(found, lambda at, i: mention(between, at, i)),
-        )
-        return F.when(F.size(found) > 0, listed)
+def _entities(mentions: DataFrame) -> DataFrame:
+    """(digest, entity, with_entity), where entities that are in just the same texts are one.
+
+    The same terms reveal them all, so a long list of addresses is paired with its terms only once.
+    """
+    listed = mentions.select("digest", F.explode("entities").alias("identifier"))
+    entities = listed.groupBy("identifier").agg(
+        F.bit_xor("digest").alias("entity"), F.count("*").alias("with_entity")
+    )
+    return join_skewed(listed, entities, "identifier").drop("identifier").distinct()
 
-    numbered = documents.select(
-        F.monotonically_increasing_id().alias("number"), locator().alias("locator"), "text"
+
+def _term_counts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """(term, with_term): how many distinct texts hold it. The copies of a text share one vote."""
+    return (
+        join_skewed(texts, lookup_table(copies.where("copies > 1")), "digest", "left")
+        .select("copies", F.explode(_terms(F.col("text"))).alias("term"))
+        .groupBy("term")
+        .agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).cast("bigint").alias("with_term"))
     )
-    listed = let(F.sort_array(identifier_spans(text)), with_contexts)
-    return numbered.select("number", "locator", F.inline_outer(listed)).where("entity IS NOT NULL")
 
 
-def _with_frequencies(pairs: DataFrame, documents: DataFrame, stem_length: int) -> DataFrame:
-    """Add how many documents hold the term, and how many at least hold a term of its stem."""
-    terms = documents.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    counts = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
-    counts = counts.withColumn("stem", F.substring("term", 1, stem_length))
-    stems = counts.groupBy("stem").agg(F.max("with_term").alias("with_stem"))
-    return join_skewed(join_skewed(pairs, counts, "term"), stems, "stem")
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))

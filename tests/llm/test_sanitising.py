@@ -76,3 +76,26 @@ def test_revealing_terms_go_and_clean_texts_stay(documents, nothing_is_small):
     sanitised = sanitise(stored)
     assert sanitised.columns == stored.columns
     assert rows_of(sanitised, "doc_id", "text") == bag(after)
+
+
+def sanitised_among_others(documents, texts, common_words):
+    others = [f"{common_words} {prose(n, 5)}" for n in range(200)]
+    rows = by_id(sanitise(documents(list(enumerate(texts + others)))))
+    results = [rows[n].text for n in range(len(rows))]
+    assert results[len(texts) :] == others
+    return results[: len(texts)]
+
+
+def test_a_name_is_paired_with_every_identifier_of_its_text(documents):
+    def letters(far, mostly_far, behind, addresses, phone):
+        first, second, *own = addresses
+        return [
+            *(f"Dear {far}, {'and so on ' * n}{first}" for n in range(5, 8)),
+            *(f"Dear {mostly_far}, {'and so on ' * n}{second}" for n in range(10)),
+            *(f"Dear {behind}, {address}, {phone}" for address in own),
+        ]
+
+    addresses = [f"{n}@example.org" for n in range(5)]
+    before = letters("Zyxwold", "Vrexley", "Wumbert", addresses, "+1 555 010 0199")
+    after = letters(*["[REDACTED]"] * 3, ["[EMAIL]"] * 5, "[PHONE]")
+    assert sanitised_among_others(documents, before, "Dear and so on") == after
