@@ -7,7 +7,8 @@ are the identifiers that a document mentions. A term discloses the share
 
 of an entity's information, with all probabilities counted over the corpus's distinct texts
 (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016).
-Everything here is a DataFrame expression.
+The PMI is smoothed as if one more text held the term alone, so that rare pairs, which may have met
+by chance, weigh less. Everything here is a DataFrame expression.
 """
 
 from dataclasses import dataclass
@@ -31,13 +32,12 @@ _REMOVED = "[REDACTED]"
 class DisclosurePolicy:
     """When a term is too revealing, and what takes its place.
 
-    A term co-occurs with an entity if a text holds both, however far apart. It must do so in
-    `least_contexts` different texts. From `threshold` on it is generalised to its first
-    `stem_length` letters, or removed if even those are rare enough to disclose as much.
+    A term co-occurs with an entity if a text holds both, however far apart and however seldom.
+    From `threshold` on it is generalised to its first `stem_length` letters, or removed if even
+    those are rare enough to disclose as much.
     """
 
     threshold: float = 0.8
-    least_contexts: int = 3
     stem_length: int = 2
 
 
@@ -95,8 +95,8 @@ def _replacements(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     allowed = policy.threshold * information
 
     def reveals(with_both: Column) -> Column:
-        disclosed = F.log(with_both / F.col("with_term")) + information
-        return (with_both >= policy.least_contexts) & (information > 0) & (disclosed >= allowed)
+        disclosed = F.log(with_both / (F.col("with_term") + 1)) + information
+        return (information > 0) & (disclosed >= allowed)
 
     mentions = materialize(_mentions(texts))
     counts = materialize(_term_counts(texts, copies))

@@ -64,9 +64,10 @@ def test_revealing_terms_go_and_clean_texts_stay(documents, nothing_is_small):
     revealing = letters("Plinia", "Zyxwold", "pz@example.org")
     cases = [
         *zip(revealing, letters("pl…", "[REDACTED]", "[EMAIL]"), strict=True),
-        *[("Quorble wrote to q@example.org", "Quorble wrote to [EMAIL]")] * 4,
+        # In this corpus even "wrote", "to", "from" and "on" occur beside one address only.
+        *[("Quorble wrote to q@example.org", "qu… [REDACTED] to… [EMAIL]")] * 4,
         ("🙂 4111111111111111 10.0.0.1, +1 555 010 0199.", "🙂 [JOINED_CARD] [IP], [PHONE]."),
-        ("from 1.2.3.4@example.org on", "from [IP][EMAIL] on"),
+        ("from 1.2.3.4@example.org on", "[REDACTED] [IP][EMAIL] on…"),
         *((text, text) for text in ODD_TEXTS),
         *((f"Please wait at home today, one waits. {prose(n, 5)}",) * 2 for n in range(100)),
     ]
@@ -99,3 +100,17 @@ def test_a_name_is_paired_with_every_identifier_of_its_text(documents):
     before = letters("Zyxwold", "Vrexley", "Wumbert", addresses, "+1 555 010 0199")
     after = letters(*["[REDACTED]"] * 3, ["[EMAIL]"] * 5, "[PHONE]")
     assert sanitised_among_others(documents, before, "Dear and so on") == after
+
+
+def test_names_seen_once_or_twice_or_in_one_signature_go(documents):
+    def letters(once, twice, signer, addresses):
+        signature = f"{'and so on ' * 3}{signer} {addresses[2]}"
+        return [
+            f"Dear {once} {addresses[0]}",
+            *(f"Dear {twice} {addresses[1]} {ending}" for ending in ("and so", "so on")),
+            *(f"{'Dear ' * n}{signature}" for n in range(20)),
+        ]
+
+    before = letters("Zyxwold", "Vrexley", "Wumbert", [f"{n}@example.org" for n in range(3)])
+    after = letters(*["[REDACTED]"] * 3, ["[EMAIL]"] * 3)
+    assert sanitised_among_others(documents, before, "Dear and so on") == after
