@@ -1,4 +1,4 @@
-"""Predicting text bit by bit, by logistic mixing of several hashed contexts.
+"""Predicting text bit by bit, by logistic mixing of several exactly counted contexts.
 
 The design follows Mahoney, "Adaptive weighing of context models for lossless data compression"
 (2005). Each context gives the log odds of the next bit from its counts. A mixer, whose weights
@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from depcensus.llm.blocks import dense_ids, flat_bytes, scramble, segment_sums
+from depcensus.llm.blocks import dense_ids, flat_bytes, run_edges, running_total, segment_sums
 from depcensus.llm.boosting import sigmoid
 
-# For each predictor: the bytes of its context, and the logarithm of its table's size.
-CONTEXTS = ((1, 16), (3, 20), (5, 21), (7, 21))
-SLOTS = sum(1 << bits for _, bits in CONTEXTS)
+# For each predictor: the bytes of its context.
+CONTEXTS = (1, 3, 5, 7)
 
 _CONFIDENCES = 8
 _GATES = _CONFIDENCES**2 * 8
@@ -33,11 +32,10 @@ _EVENTS_PER_STEP = 2_000
 
 _END, _SPACE = ord("\n"), ord(" ")
 _HISTORY_MASKS = np.array([(1 << 8 * (length + 1)) - 1 for length in range(8)], np.uint64)
-# Indexed by (place of a bit, byte): the bit, the bits before it after a 1, and those in its nibble.
+# Indexed by (place of a bit, byte): the bit, and the bits before it after a 1.
 _PLACES = np.arange(8)[:, None]
 _BIT = (np.arange(256) >> 7 - _PLACES & 1).astype(np.float32)
 _PREFIX = (np.arange(256) | 256) >> 8 - _PLACES
-_NIBBLE_PREFIX = _PREFIX & (1 << _PLACES % 4) - 1 | 1 << _PLACES % 4
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,17 +58,41 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows & _HISTORY_MASKS[reach], np.append(0, np.flatnonzero(data == _END) + 1)
 
 
-def add_counts(counts: np.ndarray, events: np.ndarray, times: np.ndarray) -> None:
-    """Count the bits of events in a flat table of (zeros, ones) per slot."""
-    cells = 2 * _slots(events) + _BIT[:, events.astype(np.uint8)].astype(np.intp)
-    np.add.at(counts, cells.ravel(), np.broadcast_to(times.astype(float), cells.shape).ravel())
+@dataclass(frozen=True)
+class ContextCounts:
+    """Every context of one `length` with its next byte, sorted, and the count `before` each."""
+
+    length: int
+    keys: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, length: int, events: np.ndarray, times: np.ndarray) -> "ContextCounts":
+        """Count events by their last `length` bytes of history."""
+        keys = events & _HISTORY_MASKS[length]
+        order = np.argsort(keys)
+        edges = run_edges(keys[order])
+        return cls(length, keys[order[edges[:-1]]], running_total(times[order])[edges])
+
+    def bit_counts(self, events: np.ndarray) -> np.ndarray:
+        """By (value, place of the bit, event): how often it followed the same context and bits."""
+        keys, back = np.unique(events & _HISTORY_MASKS[self.length], return_inverse=True)
+        low = self.before[self.keys.searchsorted(keys >> 8 << 8)]
+        high = self.before[self.keys.searchsorted(keys | 255, "right")]
+        counts = np.empty((2, 8, len(keys)), np.float32)
+        for place in range(8):
+            bits = keys >> 7 - place
+            middle = self.before[self.keys.searchsorted((bits | 1) << 7 - place)]
+            counts[0, place], counts[1, place] = middle - low, high - middle
+            low, high = np.where(bits & 1, (middle, high), (low, middle))
+        return counts.take(back, axis=2)
 
 
 @dataclass(frozen=True)
 class MixingModel:
     """The bit counts of all contexts, the mixer's weights by gate, and the map's corrections."""
 
-    counts: np.ndarray
+    counts: list[ContextCounts]
     weights: np.ndarray
     corrections: np.ndarray
 
@@ -78,12 +100,14 @@ class MixingModel:
         """For each text: the bits that the model needs for it, and the bytes it was read as."""
         events, offsets = events_of(texts)
         places, distinct = dense_ids(events)
-        steps = range(0, len(distinct), _EVENTS_PER_STEP)
-        bits = np.concatenate([self.event_bits(distinct[i : i + _EVENTS_PER_STEP]) for i in steps])
-        return segment_sums(bits[places], offsets), np.diff(offsets)
+        return segment_sums(self.event_bits(distinct)[places], offsets), np.diff(offsets)
 
     def event_bits(self, events: np.ndarray) -> np.ndarray:
         """Minus the binary logarithm of each event's probability."""
+        steps = np.array_split(events, len(events) // _EVENTS_PER_STEP + 1)
+        return np.concatenate([self._step_bits(step) for step in steps])
+
+    def _step_bits(self, events: np.ndarray) -> np.ndarray:
         byte = events.astype(np.uint8)
         mixed = _mix(self.weights, *_opinions(self.counts, events))
         refined = mixed + self.corrections.take(_cells(mixed, byte))
@@ -94,7 +118,7 @@ class MixingModel:
 class OnlineLearner:
     """Learns the mixer and the map from a stream of events that `counts` already includes."""
 
-    def __init__(self, counts: np.ndarray) -> None:
+    def __init__(self, counts: list[ContextCounts]) -> None:
         self._counts = counts
         self._mixer = _GatedRegression(len(CONTEXTS), _GATES, 1 / len(CONTEXTS))
         self._map = _GatedRegression(1, _CELLS, 0.0)
@@ -161,27 +185,11 @@ class _GatedRegression:
         return ((self.weights + weighted) / (1 + seen)).astype(np.float32)
 
 
-def _slots(events: np.ndarray) -> np.ndarray:
-    """The slot by (context, place of the bit, event). Those of a nibble lie close together."""
-    byte = events.astype(np.uint8)
-    nodes, second_nibble = _NIBBLE_PREFIX[:, byte], (byte >> 4 | 16).astype(np.uint64)
-    slots, table = np.empty((len(CONTEXTS), 8, len(events)), np.intp), 0
-    for own, (length, bits) in zip(slots, CONTEXTS, strict=True):
-        context = events & _HISTORY_MASKS[length] & ~_HISTORY_MASKS[0]
-        own[:4] = scramble(context | 1) >> 64 - bits
-        own[4:] = scramble(context | second_nibble) >> 64 - bits
-        own ^= nodes
-        own += table
-        table += 1 << bits
-    return slots
-
-
 def _opinions(
-    counts: np.ndarray, events: np.ndarray, left_out: np.ndarray | None = None
+    counts: list[ContextCounts], events: np.ndarray, left_out: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each context's log odds for each bit of each event, and the gate of each bit."""
-    pairs = counts.view(np.complex64).take(_slots(events))
-    zeros, ones = pairs.real + _PSEUDO_COUNT, pairs.imag + _PSEUDO_COUNT
+    zeros, ones = np.stack([own.bit_counts(events) for own in counts], axis=1) + _PSEUDO_COUNT
     if left_out is not None:
         zeros -= 1 - left_out
         ones -= left_out

@@ -5,7 +5,7 @@ score does not depend on its neighbours, and held-out texts teach nothing.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,16 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depcensus.llm.blocks import Words, running_total, segment_sums
-from depcensus.llm.context_mixing import SLOTS, MixingModel, OnlineLearner, add_counts, events_of
+from depcensus.llm.blocks import Words, dense_ids, running_total, segment_sums
+from depcensus.llm.context_mixing import CONTEXTS, ContextCounts, OnlineLearner, events_of
+from depcensus.llm.relations import share
 from depcensus.llm.tasks import map_texts, per_text
 from depcensus.operators.skew import join_skewed
-from depcensus.storage import materialize, materialize_measured
+from depcensus.storage import materialize_measured
 
 _BLOCK_BYTES = 2 << 20
-_EVENTS_PER_TASK = 2_000_000
+_EVENTS_PER_SHARD = 500_000
 _SHORT_WORD_BYTES = 64
-_STRIPE_LENGTH = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -38,12 +38,33 @@ class Unigrams:
     def most_frequent(self, limit: int) -> pa.Table:
         """At most `limit` short words: all whose count reaches some power of two."""
         short = self.counts.where(F.octet_length("word") <= _SHORT_WORD_BYTES)
-        sizes = short.groupBy(F.length(F.bin("count"))).count().collect()
-        fetched, least = 0, self.words + 1
-        for digits, size in sorted(sizes, reverse=True):
-            if (fetched := fetched + size) <= limit:
-                least = 1 << digits - 1
-        return short.where(F.col("count") >= least).toArrow().combine_chunks()
+        return _most_frequent(short, limit).toArrow().combine_chunks()
+
+
+@dataclass(frozen=True)
+class CorpusModel:
+    """A mixing model whose `counts` (event, count) stay in Spark and grow with the corpus.
+
+    Only the counts of the `shortest` context and the learners' summed `evidence` are fetched.
+    """
+
+    counts: DataFrame
+    distinct_events: int
+    shortest: ContextCounts
+    evidence: np.ndarray
+
+    def event_bits(self, events: DataFrame, expected: int) -> DataFrame:
+        """(event, bits) for any distinct events. Their `expected` number only sizes the work."""
+        evidence = self.evidence
+
+        def predict(counts: list[ContextCounts], shard: pa.Table) -> dict:
+            wanted = np.sort(_events(shard)[shard["count"].to_numpy() == 0])
+            bits = OnlineLearner(counts).model(evidence).event_bits(wanted)
+            return {"event": wanted.view(np.int64), "bits": bits.astype(float)}
+
+        rows = self.counts.union(events.select("event", F.lit(0)))
+        size = self.distinct_events + expected
+        return _map_shards(rows, size, self.shortest, predict, "event bigint, bits double")
 
 
 def count_unigrams(training: DataFrame) -> Unigrams:
@@ -62,7 +83,7 @@ def count_unigrams(training: DataFrame) -> Unigrams:
     return Unigrams(counts, **totals, ends=training.count())
 
 
-def fit_mixing_model(training: DataFrame) -> MixingModel:
+def fit_mixing_model(training: DataFrame) -> CorpusModel:
     """Count every event of all texts, then learn online how to mix the contexts' predictions.
 
     Each task learns from its share of the events, in an order fixed by their hashes, and the
@@ -71,53 +92,66 @@ def fit_mixing_model(training: DataFrame) -> MixingModel:
 
     def block_counts(texts: pa.Array) -> dict:
         events, times = np.unique(events_of(texts)[0], return_counts=True)
-        return {"event": events.view(np.int64), "times": times}
-
-    def count_bits(stream: Iterator[tuple]) -> np.ndarray:
-        table = np.zeros(2 * SLOTS)
-        for events, times in stream:
-            add_counts(table, events, times)
-        return table
-
-    def learn(stream: Iterator[tuple]) -> np.ndarray:
-        learner = OnlineLearner(shared.value)
-        for events, times in stream:
-            learner.learn(events, times)
-        return learner.evidence()
-
-    partial = map_texts(training, block_counts, "event bigint, times bigint", _BLOCK_BYTES)
-    counted, measures = materialize_measured(
-        partial.groupBy("event").agg(F.sum("times").alias("times")), distinct=F.count("*")
-    )
-    tasks = measures["distinct"] // _EVENTS_PER_TASK + 1
-    counts = _sum_over_tasks(counted.coalesce(tasks), count_bits, 2 * SLOTS)
-    shared = training.sparkSession.sparkContext.broadcast(counts)
-    streams = counted.repartition(tasks, "event").sortWithinPartitions(F.xxhash64("event"))
-    untrained = OnlineLearner(counts)
-    evidence = _sum_over_tasks(streams, learn, len(untrained.evidence()))
-    shared.destroy()
-    return untrained.model(evidence)
+        return {"event": events.view(np.int64), "count": times}
+
+    def learn(counts: list[ContextCounts], shard: pa.Table) -> dict:
+        shard, learner = shard.sort_by("draw"), OnlineLearner(counts)
+        learner.learn(_events(shard), shard["count"].to_numpy())
+        evidence = learner.evidence()
+        return {"place": np.arange(len(evidence)), "value": evidence}
+
+    total = F.sum("count").alias("count")
+    partial = map_texts(training, block_counts, "event bigint, count bigint", _BLOCK_BYTES)
+    counts, measures = materialize_measured(partial.groupBy("event").agg(total), size=F.count("*"))
+    last_bytes = F.pmod("event", F.lit(256 ** (CONTEXTS[0] + 1))).alias("event")
+    pairs = counts.groupBy(last_bytes).agg(total).toArrow()
+    shortest = ContextCounts.of(CONTEXTS[0], _events(pairs), pairs["count"].to_numpy())
+
+    drawn = counts.withColumn("draw", F.xxhash64("event"))
+    learnt = _map_shards(drawn, measures["size"], shortest, learn, "place bigint, value double")
+    places, sums = learnt.groupBy("place").sum("value").toArrow().columns
+    evidence = OnlineLearner([]).evidence()
+    evidence[places.to_numpy()] = sums.to_numpy()
+    return CorpusModel(counts, measures["size"], shortest, evidence)
 
 
 def score_texts(
-    documents: DataFrame, model: MixingModel, unigrams: Unigrams, frequent_words: int = 200_000
+    documents: DataFrame,
+    model: CorpusModel,
+    unigrams: Unigrams,
+    frequent_words: int = 200_000,
+    frequent_events: int = 2_000_000,
 ) -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, base_score, score, bits_per_byte.
 
     A text is its lower-cased words and one end, so a null or empty text is that end alone. `score`
     is its log10 probability under `model`, and `base_score` that under unigrams smoothed by one
-    half. Up to `frequent_words` are looked up inside the tasks. Only the rarer ones are joined to
-    their counts, so no frequent word is shuffled. Ids may be null or repeated.
+    half. Up to `frequent_words` and `frequent_events` are looked up inside the tasks. Only the
+    rarer ones are joined, with the same result, so nothing frequent is shuffled. Ids may be null
+    or repeated.
     """
-    frequent = unigrams.most_frequent(frequent_words)
-    shared = documents.sparkSession.sparkContext.broadcast((model, frequent))
+    expected = min(frequent_events, model.distinct_events)
+    priced = model.event_bits(_most_frequent(model.counts, frequent_events), expected)
+    frequent = priced.toArrow().sort_by("event"), unigrams.most_frequent(frequent_words)
+    shared = documents.sparkSession.sparkContext.broadcast(frequent)
     result_type = (
-        "bits double, n_bytes bigint, n_words bigint, known bigint, lift double, rare array<string>"
+        "bits double, n_bytes bigint, rare_events array<bigint>, "
+        "n_words bigint, known bigint, lift double, rare array<string>"
     )
     scored = per_text(documents, lambda x: _score(x, *shared.value), result_type, _BLOCK_BYTES)
     rows = documents.select("doc_id", scored.alias("scored"))
     number = F.monotonically_increasing_id().alias("row")
-    rows = materialize(rows.select(number, "doc_id", "scored.*"))
+    rows, measures = materialize_measured(
+        rows.select(number, "doc_id", "scored.*"), events=F.zeroifnull(F.sum(F.size("rare_events")))
+    )
+    events = rows.select("row", F.explode("rare_events").alias("event"))
+    prices = model.event_bits(events.select("event").distinct(), measures["events"])
+    # A shuffle join, because an estimate of what Python returns is no ground for a broadcast.
+    rare_bits = (
+        join_skewed(events, prices.hint("merge"), "event")
+        .groupBy("row")
+        .agg(F.sum("bits").alias("rare_bits"))
+    )
     rare = (
         join_skewed(rows.select("row", F.explode("rare").alias("word")), unigrams.counts, "word")
         .groupBy("row")
@@ -131,26 +165,26 @@ def score_texts(
     unseen = math.log10(0.5 / (unigrams.words + unigrams.ends + 0.5 * kinds))
     n_tokens = F.col("n_words") + 1
     lift = F.col("lift") + F.zeroifnull("rare_lift") + math.log10(2 * unigrams.ends + 1)
-    return rows.join(rare, "row", "left").select(
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
+    rows = rows.join(rare, "row", "left").join(rare_bits, "row", "left")
+    return rows.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known") + F.zeroifnull("rare_known") + end_is_known).alias("n_known"),
         (n_tokens * unseen + lift).alias("base_score"),
-        (-math.log10(2) * F.col("bits")).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-math.log10(2) * bits).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
-def _score(texts: pa.Array, model: MixingModel, frequent: pa.Table) -> pa.Array:
-    bits, n_bytes = model.code_lengths(texts)
+def _score(texts: pa.Array, priced: pa.Table, frequent: pa.Table) -> pa.Array:
     words = Words.of(pc.ascii_lower(texts))
     places = pc.index_in(words.vocabulary, frequent["word"].cast(pa.string()))
     counts = frequent["count"].take(places).fill_null(0).to_numpy()
     is_rare = (counts == 0)[words.ids]
     rare = words.vocabulary.take(words.ids[is_rare])
     fields = {
-        "bits": bits,
-        "n_bytes": n_bytes,
+        **_frequent_bits(texts, priced),
         "n_words": np.diff(words.offsets),
         "known": segment_sums(~is_rare, words.offsets),
         "lift": segment_sums(np.log10(2 * counts + 1)[words.ids], words.offsets),
@@ -159,32 +193,57 @@ def _score(texts: pa.Array, model: MixingModel, frequent: pa.Table) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
-def _sum_over_tasks(
-    counted: DataFrame, fold: Callable[[Iterator[tuple]], np.ndarray], length: int
-) -> np.ndarray:
-    """The sum of the vectors that `fold` makes of each task's (events, times).
+def _frequent_bits(texts: pa.Array, priced: pa.Table) -> dict:
+    """For each text: the bits of its events in the sorted (event, bits), and its other events."""
+    events, offsets = events_of(texts)
+    ids, distinct = dense_ids(events.view(np.int64))
+    known = priced["event"].to_numpy()
+    places = known.searchsorted(distinct)
+    found = places < len(known)
+    found[found] = known[places[found]] == distinct[found]
+    bits = np.zeros(len(distinct))
+    bits[found] = priced["bits"].to_numpy()[places[found]]
+    rare = np.flatnonzero(~found[ids])
+    return {
+        "bits": segment_sums(bits[ids], offsets),
+        "n_bytes": np.diff(offsets),
+        "rare_events": pa.ListArray.from_arrays(rare.searchsorted(offsets), distinct[ids[rare]]),
+    }
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows: all whose `count` reaches some power of two."""
+    digits = F.length(F.bin("count"))
+    fetched = 0
+    for length, size in sorted(counts.groupBy(digits).count().collect(), reverse=True):
+        if (fetched := fetched + size) > limit:
+            return counts.where(F.col("count") >= 1 << length)
+    return counts
 
-    The vectors are added in stripes by other tasks, so only their sum is ever fetched.
-    """
 
-    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = fold((b["event"].to_numpy().view("u8"), b["times"].to_numpy()) for b in batches)
-        for start in range(0, length, _STRIPE_LENGTH):
-            yield _stripe(start, vector[start : start + _STRIPE_LENGTH])
+def _map_shards(
+    rows: DataFrame,
+    size: int,
+    shortest: ContextCounts,
+    function: Callable[[list[ContextCounts], pa.Table], dict],
+    schema: str,
+) -> DataFrame:
+    """The rows that `function` makes of each shard of about `size` (event, count) rows in all.
+
+    Events are dealt by the second shortest context, in which every longer one ends. So a shard
+    holds the whole corpus's counts for all those contexts of its events.
+    """
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.float64(0)
-        for batch in batches:
-            total += sum(np.frombuffer(values.as_buffer(), "f4") for values in batch["values"])
-        yield _stripe(batch["start"][0].as_py(), total)
+    def with_counts(shard: pa.Table) -> pa.Table:
+        events, times = _events(shard), shard["count"].to_numpy()
+        longer = [ContextCounts.of(length, events, times) for length in CONTEXTS[1:]]
+        return pa.table(function([shortest, *longer], shard))
 
-    schema = "start bigint, values binary"
-    summed = counted.mapInArrow(stripes, schema).groupBy("start").applyInArrow(add_up, schema)
-    vector = np.zeros(length, np.float32)
-    for start, values in zip(*summed.toArrow().columns, strict=True):
-        vector[start.as_py() :][:_STRIPE_LENGTH] = np.frombuffer(values.as_buffer(), "f4")
-    return vector
+    shards = size // _EVENTS_PER_SHARD + 1
+    context = F.pmod(F.shiftright("event", 8), F.lit(256 ** CONTEXTS[1]))
+    dealt = rows.withColumn("shard", share(context, shards)).repartition(shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(with_counts, schema)
 
 
-def _stripe(start: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "values": [values.astype("f4").tobytes()]})
+def _events(rows: pa.Table) -> np.ndarray:
+    return rows["event"].to_numpy().view(np.uint64)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from depcensus.llm.context_mixing import SLOTS, OnlineLearner, add_counts, events_of
+from depcensus.llm import language_model
+from depcensus.llm.context_mixing import CONTEXTS, ContextCounts, OnlineLearner, events_of
 from depcensus.llm.language_model import count_unigrams, fit_mixing_model, score_texts
 from depcensus.llm.queries import language_model_scores
 from tests.builders import bag, rows_of
@@ -27,9 +28,7 @@ def baseline(text, counts):
 
 def before_and_after_learning(texts, seed=0):
     events, times = np.unique(events_of(pa.array(texts))[0], return_counts=True)
-    counts = np.zeros(2 * SLOTS)
-    add_counts(counts, events, times)
-    learner = OnlineLearner(counts.astype(np.float32))
+    learner = OnlineLearner([ContextCounts.of(length, events, times) for length in CONTEXTS])
     before = learner.model(learner.evidence())
     order = np.random.default_rng(seed).permutation(len(events))
     learner.learn(events[order], times[order])
@@ -56,10 +55,10 @@ def test_held_out_prose_is_likelier_than_its_reverse(spark, tmp_path):
     assert rows[plain].bits_per_byte < 2.6 and rows[reverse].bits_per_byte > 5
 
 
-def test_rare_words_are_counted_like_frequent_ones(documents, model):
+def test_rare_words_are_counted_like_frequent_ones(documents):
     rows = [*enumerate(map(prose, range(20))), (None, prose(30)), *[(1, None)] * 2]
     counts = Counter(token for _, text in rows[:15] for token in tokens(text))
-    unigrams = count_unigrams(documents(rows[:15]))
+    model, unigrams = fit_mixing_model(documents(rows[:15])), count_unigrams(documents(rows[:15]))
     scored = score_texts(documents(rows), model, unigrams, frequent_words=25)
     assert rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score") == bag(
         (doc_id, *baseline(text, counts)) for doc_id, text in rows
@@ -92,3 +91,23 @@ def test_a_score_does_not_depend_on_neighbouring_texts(model):
     texts = [prose(1), *ODD_TEXTS[1:], "a", "", "be"]
     alone = [model.code_lengths(pa.array([text]))[0][0] for text in texts]
     assert model.code_lengths(pa.array(texts))[0] == pytest.approx(alone)
+
+
+def test_contexts_never_share_counts_however_many_there_are():
+    seen, unseen = np.random.default_rng(0).integers(0, 2**64, (2, 600_000), np.uint64)
+    counts = ContextCounts.of(7, seen, np.ones(len(seen), int))
+    assert not counts.bit_counts(unseen).any()
+    zeros, ones = counts.bit_counts(seen)
+    assert (ones == np.unpackbits(seen.astype(np.uint8)[None], axis=0)).all()
+    assert (zeros == 1 - ones).all()
+
+
+def test_shards_and_joined_events_score_like_one_table_of_all_counts(documents, model, monkeypatch):
+    monkeypatch.setattr(language_model, "_EVENTS_PER_SHARD", 20_000)
+    training = documents(list(enumerate(map(prose, range(300)))))
+    fitted, texts = fit_mixing_model(training), [*map(prose, range(295, 305)), *ODD_TEXTS[1:]]
+    scored = score_texts(
+        documents(list(enumerate(texts))), fitted, count_unigrams(training), frequent_events=2_000
+    )
+    bits, n_bytes = OnlineLearner(model.counts).model(fitted.evidence).code_lengths(pa.array(texts))
+    assert [row.bits_per_byte for row in sorted(scored.collect())] == pytest.approx(bits / n_bytes)
