@@ -25,6 +25,8 @@ CLASSES = ("unknown", *sorted({*NAMES, *PHRASES}))
 
 # The share of a template's n-grams that a paragraph must hold to confirm a prediction.
 LEAST_COVERAGE = 0.9
+# A line ends its paragraph if it is blank or ends a sentence; any other line may have been wrapped.
+PARAGRAPH_BREAK = r"(?<=[.!?\n])[ \t\r]*+\n"
 
 _EXAMPLES_PER_FAMILY = 160
 # The candidates for calibration: a temperature for all log odds, and a shift of `unknown`'s.
@@ -87,7 +89,7 @@ def fit_license_classifier(documents: DataFrame, max_paragraphs: int = 1_000) ->
 
 
 def scan_licenses(
-    documents: DataFrame, classifier: LicenseClassifier, paragraph_break: str = "\n"
+    documents: DataFrame, classifier: LicenseClassifier, paragraph_break: str = PARAGRAPH_BREAK
 ) -> DataFrame:
     """One row per input row: `doc_id`, its confirmed `licenses`, and the `findings` behind them.
 

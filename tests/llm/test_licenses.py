@@ -1,5 +1,6 @@
 """Licence scans on wordings that the classifier was not trained on."""
 
+import textwrap
 from collections import Counter
 
 from depcensus.llm.licenses import fit_license_classifier, scan_licenses
@@ -57,3 +58,21 @@ def test_unseen_wordings_and_odd_rows(documents):
     assert all(len(row.findings) == 1 for row in found if row.doc_id == 0)
     assert [f.paragraph for row in found if row.doc_id == 6 for f in row.findings] == [0, 2]
     assert scan_licenses(documents([]), classifier).isEmpty()
+
+
+def test_wrapped_notices_are_found_wherever_their_lines_break(documents):
+    notices = {
+        "You can modify it under the terms of the GNU General Public License.": ["GPL"],
+        "Distributed under the terms of the GNU Lesser General Public License.": ["LGPL"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy.": ["MIT"],
+        "Shared under a Creative Commons Attribution-NonCommercial license.": ["CC-BY-NC"],
+    }
+    cases = [
+        (line_break.join(textwrap.wrap(notice, width)), families)
+        for notice, families in notices.items()
+        for width in range(16, 73, 4)
+        for line_break in ("\n", "\r\n * ")
+    ]
+    rows = documents([(n, text) for n, (text, _) in enumerate(cases)])
+    found = by_id(scan_licenses(rows, fit_license_classifier(documents([]))))
+    assert [(text, found[n].licenses) for n, (text, _) in enumerate(cases)] == cases
