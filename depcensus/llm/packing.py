@@ -1,15 +1,16 @@
 """Packing tokenized documents into as few training sequences of a fixed length as possible."""
 
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depcensus.llm.bin_search import pack_bins
-from depcensus.llm.blocks import block_ranges, cut_bytes, running_total, segment_numbers
+from depcensus.llm.bin_search import improve, pack_bins
+from depcensus.llm.blocks import block_ranges, cut_bytes, run_edges, running_total, segment_numbers
 from depcensus.llm.byte_pairs import WordwiseTokenizer, check_definition
 from depcensus.llm.relations import share
 from depcensus.llm.tasks import ship_package
@@ -18,6 +19,7 @@ from depcensus.storage import materialize_measured
 SEQUENCE_TOKENS = 2048
 
 _BLOCK_BYTES = 4 << 20
+_PLACES = "number bigint, length bigint, leader bigint, at bigint, fill bigint"
 
 
 def cut_into_pieces(
@@ -55,8 +57,9 @@ def pack_pieces(
     """Add each piece's `sequence_id` and its `offset` there, replacing columns of those names.
 
     A full piece is a sequence by itself. The others are dealt at random to shards, so that each
-    has the corpus's mix of lengths, and a task packs a shard from the lengths alone. A shard of
-    the default size fills thousands of sequences and leaves about one of them partly empty.
+    has the corpus's mix of lengths, and a task packs a shard from the lengths alone. The underfull
+    sequences of all shards are then dealt by their fill and searched again, until their number stops
+    falling or they have all met in one shard.
     """
     spark = pieces.sparkSession
     ship_package(spark)
@@ -71,21 +74,32 @@ def pack_pieces(
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("number")
-        numbers, lengths = shard["number"].to_numpy(), shard["length"].to_numpy()
-        bins = pack_bins(lengths.tolist(), capacity)
-        order, edges = np.concatenate(bins), running_total(np.array(list(map(len, bins))))
-        first, starts = edges[segment_numbers(edges)], running_total(lengths[order])[:-1]
-        placed = numbers[order]
-        return pa.table({"number": placed, "leader": placed[first], "at": starts - starts[first]})
+        return _places(shard, pack_bins(shard["length"].to_pylist(), capacity))
+
+    def improve_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("leader", "ascending"), ("at", "ascending")])
+        edges = run_edges(shard["leader"].to_numpy()).tolist()
+        bins = [list(range(start, end)) for start, end in zip(edges, edges[1:])]
+        return _places(shard, improve(bins, shard["length"].to_pylist(), capacity))
 
-    shards = measures["short"] // pieces_per_shard + 1
     short = numbered.where(F.col("row.length") < capacity)
-    places = (
-        short.select("number", "row.length", share("number", shards).alias("shard"))
-        .repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack_shard, "number bigint, leader bigint, at bigint")
-    )
+    is_loose, is_first = F.col("fill") < capacity, F.col("at") == 0
+    shards = measures["short"] // pieces_per_shard + 1
+    dealt = short.select("number", "row.length", share("number", shards).alias("shard"))
+    search, settled, given = pack_shard, [], None
+    while True:
+        packed, counts = materialize_measured(
+            dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(search, _PLACES),
+            loose_pieces=F.count_if(is_loose),
+            underfull=F.count_if(is_loose & is_first),
+        )
+        if shards == 1 or counts["underfull"] < 2 or counts["underfull"] == given:
+            break
+        settled.append(packed.where(~is_loose))
+        dealt, search = _dealt_by_fill(packed.where(is_loose), pieces_per_shard), improve_shard
+        shards, given = counts["loose_pieces"] // pieces_per_shard + 1, counts["underfull"]
+
+    places = reduce(DataFrame.union, settled, packed)
     full = numbered.where(F.col("row.length") == capacity).select("row", "number", F.lit(0))
     placed = short.join(places, "number").select("row", "leader", "at").union(full)
     return placed.select("row.*", F.col("leader").alias("sequence_id"), F.col("at").alias("offset"))
@@ -102,6 +116,32 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_by_fill(places: DataFrame, pieces_per_shard: int) -> DataFrame:
+    """Add a `shard` that keeps each bin whole and brings the emptiest bins together."""
+    emptier = F.sum("count").over(Window.orderBy("fill")) - F.col("count")
+    # There are no more fills than a sequence has tokens.
+    fills = places.groupBy("fill").count().withColumn("emptier", emptier)
+    rank = F.col("emptier") + F.pmod(F.xxhash64("leader"), F.col("count"))
+    shard = F.floor(rank / pieces_per_shard).alias("shard")
+    return places.join(F.broadcast(fills), "fill").select(*places.columns, shard)
+
+
+def _places(shard: pa.Table, bins: list[list[int]]) -> pa.Table:
+    """For each piece: the `leader` that opens its bin, where it lies, and the bin's `fill`."""
+    order, edges = np.concatenate(bins), running_total(np.array(list(map(len, bins))))
+    numbers, lengths = shard["number"].to_numpy()[order], shard["length"].to_numpy()[order]
+    own, starts = segment_numbers(edges), running_total(lengths)
+    return pa.table(
+        {
+            "number": numbers,
+            "length": lengths.astype(np.int64),
+            "leader": numbers[edges[own]],
+            "at": starts[:-1] - starts[edges[own]],
+            "fill": np.diff(starts[edges])[own],
+        }
+    )
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int
 ) -> pa.RecordBatch:

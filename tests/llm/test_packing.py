@@ -67,6 +67,12 @@ def test_odd_rows_come_back_whole_from_the_sequences_of_many_shards(documents):
     assert all(sequences[r.sequence_id][4 * r.offset :].startswith(r.ids) for r in collected)
 
 
+def test_underfull_sequences_of_different_shards_are_merged(table):
+    rows = pack_pieces(table([(1,)] * 128, "length bigint"), 16, pieces_per_shard=30).collect()
+    assert len(rows) == 128 and count_gapless_sequences(rows, 16) == 8
+    assert pack_pieces(table([], "length bigint")).isEmpty()
+
+
 def test_exchanges_empty_a_bin_that_best_fit_needs():
     sizes = [4, 4, 3, 3, 3, 3]
     assert len(best_fit(sizes, 10)) == 3
