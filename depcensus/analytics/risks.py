@@ -9,8 +9,9 @@ from depcensus.functions import versions
 from depcensus.functions.dates import SECONDS_PER_DAY, midnight
 from depcensus.functions.names import node_key
 from depcensus.graph.cycles import contract_cycles
-from depcensus.graph.reach import reached_targets
+from depcensus.graph.trees import differing_demands
 from depcensus.operators.intervals import dependency_intervals, held_as_of, valid_on
+from depcensus.operators.layout import computed_once
 from depcensus.operators.skew import join_skewed
 from depcensus.operators.vertices import ENDS, with_keys
 from depcensus.storage import materialize
@@ -35,29 +36,21 @@ def version_conflicts(events: DataFrame, day: date) -> DataFrame:
     )
     is_disputed = F.max("range.least") >= F.min("range.beyond")
     disputed = demands.groupBy("library").agg(is_disputed.alias("disputed")).where("disputed")
-    by_unit = materialize(
+    counted_once = F.when(F.col("place") == 0, F.col("requirers")).otherwise(0)
+    by_unit = (
         join_skewed(join_skewed(demands, disputed, "library", "left_semi"), packages, "package")
-        .groupBy(F.col("unit").alias("target"), "library")
+        .groupBy("unit", "library")
         .agg(F.count_distinct("package").alias("requirers"), F.collect_set("range").alias("ranges"))
-    )
-    trees = reached_targets(between_units, by_unit.select("target").distinct())
-    conflicts = (
-        join_skewed(trees, by_unit, "target")
         .select("*", F.posexplode("ranges").alias("place", "range"))
-        .groupBy(F.col("node_key").alias("unit"), "library")
-        .agg(
-            F.sum(F.when(F.col("place") == 0, F.col("requirers"))).alias("requirers"),
-            versions.fewest_versions(F.collect_set("range")).alias("versions_needed"),
-        )
-        .where(F.col("versions_needed") > 1)
+        .select("unit", "library", counted_once.alias("requirers"), "range")
     )
-    direct = links.select(*ENDS, F.lit(True)).toDF("package", "library", "direct")
     return (
-        join_skewed(packages, conflicts, "unit")
+        differing_demands(links, packages, between_units, materialize(by_unit))
         .where("package != library")
-        .join(direct, ["package", "library"], "left")
+        .withColumn("versions_needed", versions.fewest_versions(F.col("ranges")))
+        .transform(computed_once, "versions_needed")
+        .where(F.col("versions_needed") > 1)
         .select("package", "library", "requirers", "versions_needed", "direct")
-        .fillna(False)
     )
 
 

@@ -118,8 +118,10 @@ def propagate(
             .drop("active")
         )
 
-    changed = state.withColumn("unsent", F.lit(True)).repartition(*keys)
-    with bucketed_table(state.sparkSession, *keys) as settle:
+    # A step deals out its rows with the node last. Buckets in another order would be shuffled.
+    buckets = [*(name for name in keys if name != "node_key"), "node_key"]
+    changed = state.withColumn("unsent", F.lit(True)).repartition(*buckets)
+    with bucketed_table(state.sparkSession, *buckets) as settle:
         for save in count():
             settled = settle(changed.withColumn("save", F.lit(save)))
             is_due = F.col("unsent") & (F.col("save") == save)

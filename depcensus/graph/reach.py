@@ -74,11 +74,20 @@ def transitive_counts(links: DataFrame) -> DataFrame:
 
 
 def reached_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """(node_key, target) wherever a node is one of the distinct `targets`, or leads to it."""
-    numbered = materialize(_with_word_and_bit(targets))
-    start = numbered.select(F.col("target").alias("node_key"), "word", _own_bit())
+    """(node_key, target) wherever a node belongs to a target, or leads to a node that does.
+
+    `targets` are sets of nodes, numbered from 0, and are given as such pairs too.
+    """
+    word, bit = F.expr(f"target div {_WORD_BITS}"), (F.col("target") % _WORD_BITS).cast("int")
+    start = (
+        targets.withColumn("bit", bit)
+        .select("node_key", word.alias("word"), _own_bit())
+        .groupBy("node_key", "word")
+        .agg(F.bit_or("value").alias("value"))
+    )
     words = propagate(start, towards_dependents(links), F.bit_or)
-    return join_skewed(_set_bits(words), numbered, ["word", "bit"]).select("node_key", "target")
+    target = F.col("word") * _WORD_BITS + F.col("bit")
+    return _set_bits(words).select("node_key", target.alias("target"))
 
 
 def estimate_dependents(dated_links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from functools import cache
 from itertools import pairwise
@@ -91,6 +92,30 @@ def test_settled_rows_and_arcs_are_not_shuffled(spark, graph, table, monkeypatch
     assert len(steps) == 3 and steps[-1].count() < 10
 
 
+def test_settled_rows_with_a_second_key_are_not_shuffled(spark, graph, table, monkeypatch):
+    plans, bucketed_table = [], messages.bucketed_table
+
+    @contextmanager
+    def recording(*given):
+        with bucketed_table(*given) as append:
+            yield lambda rows: plans.append(rows._jdf.queryExecution().toString()) or append(rows)
+
+    monkeypatch.setattr(messages, "bucketed_table", recording)
+    start = table([("a", 0, 1)], "node_key string, word int, value int")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        settled = propagate(start, towards_libraries(graph({("a", "b")})), F.max)
+        assert rows_of(settled) == bag([("a", 0, 1), ("b", 0, 1)])
+    scans = [line for line in plans[-1].splitlines() if "FileScan" in line and "unsent" not in line]
+    assert scans and all("Bucketed: true" in scan for scan in scans)
+
+
+def test_reached_targets_beyond_one_word(graph, table):
+    targets = [(node, number % 130) for number, node in enumerate(NODES)]
+    expected = {(user, target) for node, target in targets for user in hops_from(node, DEPENDENTS)}
+    found = reach.reached_targets(graph(LINKS), table(targets, "node_key string, target long"))
+    assert rows_of(found) == bag(expected)
+
+
 def test_a_value_that_is_lowered_many_times_stops_going_around_a_ring(graph, table, monkeypatch):
     path = [f"n{n}" for n in (*range(12), 6)]
     start = table([(node, n) for n, node in enumerate(path[:-1])], "node_key string, value int")
