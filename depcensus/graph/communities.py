@@ -3,13 +3,15 @@
 A parallel form of the method of Blondel et al., "Fast unfolding of communities in large networks"
 (2008). Nodes move to the neighbouring community that raises modularity most; then communities
 become the nodes of a smaller graph, and so on while modularity still rises.
+
+Nodes go by numbers in the order of their keys, which keeps the many shuffles small.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depcensus.graph.components import connected_components, name_groups
@@ -29,7 +31,7 @@ _PERCENT_MOVING = 60
 class _Level:
     """A weighted graph, and the modularity it has if each node is a community.
 
-    `arcs` hold every edge in both directions, with the `degree` of their source.
+    `arcs` hold every edge in both directions, with the `degree` and the `turns` of their source.
     """
 
     nodes: DataFrame
@@ -38,7 +40,7 @@ class _Level:
     modularity: float
 
     @classmethod
-    def of(cls, arcs: DataFrame) -> "_Level":
+    def of(cls, arcs: DataFrame, names: DataFrame, height: int) -> "_Level":
         """Sum up parallel arcs. Loops count towards degrees, and are then left out."""
         arcs = materialize(arcs.groupBy(*ENDS).agg(F.sum("weight").alias("weight")))
         is_loop = F.col("src_key") == F.col("dst_key")
@@ -52,7 +54,9 @@ class _Level:
             modularity=F.sum("inside") / volume - F.sum(F.pow("degree", 2)) / F.pow(volume, 2),
         )
         nodes = nodes.drop("inside")
-        between = join_skewed(arcs.where(~is_loop), nodes, "src_key")
+        named = nodes.join(_shuffled(names.withColumnRenamed("node_key", "src_key")), "src_key")
+        sources = named.select("src_key", "degree", _turns(height).alias("turns"))
+        between = join_skewed(arcs.where(~is_loop), _shuffled(sources), "src_key")
         return cls(
             nodes.toDF("node_key", "degree"), between, totals["volume"], totals["modularity"] or 0.0
         )
@@ -67,22 +71,35 @@ def package_communities(links: DataFrame) -> DataFrame:
 
     Who moves when is decided by hashes, so the same links always give the same division.
     """
-    both_ways = links.select(*ENDS).union(links.select(*reversed(ENDS))).distinct()
-    ground = level = _Level.of(both_ways.withColumn("weight", F.lit(1)))
+    numbers = materialize(
+        links.select(F.explode(F.array(*ENDS)).alias("node_key"))
+        .distinct()
+        .orderBy("node_key")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    names = numbers.toDF("name", "node_key")
+    ends = "src_number", "dst_number"
+    numbered = with_vertex_column(links, _shuffled(numbers), "number")
+    edges = numbered.select(F.least(*ends), F.greatest(*ends)).toDF(*ENDS).distinct()
+    directions = F.array(F.array(*ENDS), F.array(*reversed(ENDS)))
+    both_ways = edges.select(F.explode(F.array_distinct(directions)).alias("arc"))
+    arcs = both_ways.select(F.col("arc")[0], F.col("arc")[1], F.lit(1)).toDF(*ENDS, "weight")
+    ground = level = _Level.of(arcs, names, 0)
     members, best = ground.singletons(), ground.modularity
-    seeds = count()
-    while True:
+    for height in count(1):
+        level = replace(level, arcs=materialize(level.arcs))
         division = level.singletons()
-        for _ in range(_MOVES_PER_LEVEL):
-            division = materialize(_move(level, division, next(seeds)))
-        merged = with_vertex_column(level.arcs, division, "community")
-        level = _Level.of(_community_arcs(merged, division))
+        for turn in range(_MOVES_PER_LEVEL):
+            division = materialize(_move(level, division, turn))
+        one_way = level.arcs.where(F.col("src_key") < F.col("dst_key"))
+        merged = with_vertex_column(one_way, _shuffled(division), "community")
+        level = _Level.of(_community_arcs(merged, division), names, height)
         gain = level.modularity - best
         log.debug("one more level changes modularity by %.3f", gain)
         if gain > 0:
             best = level.modularity
             parents = division.select("node_key", "community").toDF("community", "parent")
-            members = join_skewed(members, parents, "community").select(
+            members = join_skewed(members, _shuffled(parents), "community").select(
                 "node_key", "degree", F.col("parent").alias("community")
             )
         if gain < _LEAST_GAIN:
@@ -90,20 +107,39 @@ def package_communities(links: DataFrame) -> DataFrame:
 
     log.info("communities reach a modularity of %.3f", max(best, 0))
     if best <= 0:
-        pieces = connected_components(ground.nodes, links)
+        pieces = connected_components(ground.nodes, ground.arcs)
         members = pieces.withColumnRenamed("component", "community")
-    named = name_groups(materialize(members), "community", "community_size")
+    members = members.join(_shuffled(names), "node_key").withColumn("node_key", F.col("name"))
+    named = name_groups(_shuffled(materialize(members.drop("name"))), "community", "community_size")
     return named.select("node_key", "community", "community_size", "degree")
 
 
-def _move(level: _Level, division: DataFrame, seed: int) -> DataFrame:
+def _shuffled(nodes: DataFrame) -> DataFrame:
+    """Keep a join with a table of nodes from being a broadcast.
+
+    Such a table looks small on disk, so Spark would send it through the driver for every move.
+    """
+    return nodes.hint("merge")
+
+
+def _turns(height: int) -> Column:
+    """A bit for each move of a level, set if the node with that `name` takes part."""
+
+    def bit(turn: int) -> Column:
+        draw = F.xxhash64("name", F.lit(height * _MOVES_PER_LEVEL + turn))
+        return F.when(F.pmod(draw, F.lit(100)) < _PERCENT_MOVING, 1 << turn).otherwise(0)
+
+    return sum(map(bit, range(_MOVES_PER_LEVEL)))
+
+
+def _move(level: _Level, division: DataFrame, turn: int) -> DataFrame:
     """Let a share of the nodes each pick the best among its own and its neighbours' communities."""
     volumes = division.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = join_skewed(division, volumes, "community")
-    is_moving = F.pmod(F.xxhash64("src_key", F.lit(seed)), F.lit(100)) < _PERCENT_MOVING
+    placed = join_skewed(division, _shuffled(volumes), "community")
+    is_moving = F.getbit("turns", F.lit(turn)) == 1
     offers = join_skewed(
         level.arcs.where(is_moving).withColumnRenamed("src_key", "node_key"),
-        placed.drop("degree").withColumnRenamed("node_key", "dst_key"),
+        _shuffled(placed.drop("degree").withColumnRenamed("node_key", "dst_key")),
         "dst_key",
     )
     stays = F.col("stays")
@@ -118,9 +154,11 @@ def _move(level: _Level, division: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _community_arcs(arcs: DataFrame, division: DataFrame) -> DataFrame:
+def _community_arcs(edges: DataFrame, division: DataFrame) -> DataFrame:
     """The arcs between communities. What a community's degree has beyond them is its loop."""
-    leaving = arcs.where(F.col("src_community") != F.col("dst_community"))
+    leaving = edges.where(F.col("src_community") != F.col("dst_community"))
     home, away, weight = "src_community", "dst_community", F.col("weight")
-    moved = leaving.select(F.stack(F.lit(2), home, away, weight, home, home, -weight))
+    there = home, away, weight, home, home, -weight
+    back = away, home, weight, away, away, -weight
+    moved = leaving.select(F.stack(F.lit(4), *there, *back))
     return division.select("community", "community", "degree").union(moved).toDF(*ENDS, "weight")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from depcensus import storage
 from depcensus.graph import communities, components, cycles, messages, rank, reach
 from depcensus.graph.hubs import cut_at_hub
 from depcensus.graph.messages import Routes, both_ways, propagate, towards_libraries
@@ -228,3 +229,18 @@ def test_a_star_is_one_community(graph):
     star = {(f"p{n}", "hub") for n in range(6)} | {("hub", "p0")}
     rows = communities.package_communities(graph(star)).collect()
     assert modularity_of(rows, star) == 0
+
+
+def test_communities_broadcast_no_table(graph, monkeypatch):
+    plans, store = [], storage._store
+
+    def recording(rows, folder):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, folder)
+
+    monkeypatch.setattr(storage, "_store", recording)
+    links = {*pairwise("abca"), *pairwise("xyzx"), ("a", "x")}
+    rows = storage.materialize(communities.package_communities(graph(links))).collect()
+    assert modularity_of(rows, links) > 0.3
+    assert not [plan for plan in plans if "Broadcast" in plan]
