@@ -13,7 +13,7 @@ from collections.abc import Container, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depcensus.operators.skew import join_skewed
@@ -159,13 +159,23 @@ class KeyedTable(AppendTable):
     """A table in which a batch replaces all rows of some `keys`, which decide a row's part.
 
     A batch appends only what it changed, and readers take each key from the last batch that has it.
+    With `few_rows_per_key` that takes a single scan, which brings all rows of a key to one task.
+    Without it, the keys are scanned apart and joined, so that a hot key can be split.
     """
 
     def __init__(
-        self, path: str, schema: str, keys: Sequence[str], part: str, consolidate_every: int = 32
+        self,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        part: str,
+        consolidate_every: int = 32,
+        *,
+        few_rows_per_key: bool = False,
     ) -> None:
         super().__init__(path, f"{schema}, change string", part, consolidate_every)
         self.keys = keys
+        self._few_rows_per_key = few_rows_per_key
 
     def replace(
         self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None
@@ -186,7 +196,11 @@ class KeyedTable(AppendTable):
 
     def _current(self, rows: DataFrame, batches: int) -> DataFrame:
         columns = rows.drop("change").columns
-        if batches > 1:
+        if batches > 1 and self._few_rows_per_key:
+            last_batch = F.max("batch_id").over(Window.partitionBy(*self.keys))
+            rows = rows.dropna(subset=list(self.keys)).withColumn("_last_batch", last_batch)
+            rows = rows.where(F.col("batch_id") == F.col("_last_batch"))
+        elif batches > 1:
             latest = rows.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
             rows = join_skewed(rows, latest, latest.columns, "left_semi")
         return rows.where(F.col("change") != _CLEARED).select(columns)

@@ -31,12 +31,14 @@ class UsageRefresh(StreamJob):
             "event string, version string",
             HISTORY,
             by_hash(*HISTORY),
+            few_rows_per_key=True,
         )
         self.usage = KeyedTable(
             f"{folder}/usage",
             "node_key string, usage_date date, package_id string, usage_count int",
             ["node_key", "usage_date"],
             by_hash("node_key"),
+            few_rows_per_key=True,
         )
 
     def prepare(self, documents: DataFrame) -> DataFrame:
@@ -51,32 +53,39 @@ class UsageRefresh(StreamJob):
         deciding = deciding_rows(pooled, HISTORY, EVENT_ORDER, self.days)
         after = self.deciding.replace(deciding, batch_id)
 
-        names = package_vertices(batch).select(
+        vertices = package_vertices(batch)
+        names = vertices.select(
             "node_key",
             F.explode(F.lit(self.days)).alias("usage_date"),
-            F.col("label").alias("package_id"),
-            F.lit(0).alias("usage_count"),
+            "label",
+            F.lit(0).alias("gain"),
         )
-        stored = self.usage.read(spark, before=batch_id, matching=names.select(*self.usage.keys))
-        row = F.struct("package_id", "usage_count")
-        parts = stored.withColumn("stored", row)
-        for part in names, self._edges(after, 1), self._edges(before, -1):
-            parts = parts.unionByName(part, allowMissingColumns=True)
-        merged = parts.groupBy(*self.usage.keys).agg(
-            F.min("package_id").alias("package_id"),
-            F.sum("usage_count").cast("int").alias("usage_count"),
-            F.max("stored").alias("stored"),
+        changes = (
+            names.unionByName(self._edges(before, after), allowMissingColumns=True)
+            .groupBy(*self.usage.keys)
+            .agg(F.min("label").alias("label"), F.sum("gain").alias("gain"))
         )
-        self.usage.replace(merged.where(~row.eqNullSafe(F.col("stored"))).drop("stored"), batch_id)
+        stored = self.usage.read(spark, before=batch_id, matching=vertices.select("node_key"))
+        label = F.least("package_id", "label")
+        count = (F.zeroifnull("usage_count") + F.col("gain")).cast("int")
+        changed = (
+            changes.join(stored, self.usage.keys, "left")
+            .where((F.col("gain") != 0) | ~label.eqNullSafe(F.col("package_id")))
+            .select(*self.usage.keys, label.alias("package_id"), count.alias("usage_count"))
+        )
+        self.usage.replace(changed, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return reportable(self.usage.read(spark)).select("package_id", "usage_date", "usage_count")
 
-    def _edges(self, deciding: DataFrame, sign: int) -> DataFrame:
-        """The signed number of edges that deciding events give each vertex on each day."""
+    def _edges(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The edges that each vertex gains on each day between two sets of deciding events."""
+        signed = after.withColumn("sign", F.lit(1)).unionByName(
+            before.withColumn("sign", F.lit(-1))
+        )
         return (
-            rows_in_force(deciding, HISTORY, self.days)
+            rows_in_force(signed, [*HISTORY, "sign"], self.days)
             .where(holds())
             .groupBy(node_key("dependency").alias("node_key"), F.col("as_of").alias("usage_date"))
-            .agg((F.count("*") * sign).alias("usage_count"))
+            .agg(F.sum("sign").alias("gain"))
         )

@@ -1,10 +1,12 @@
 """Streaming jobs across restarts, with late, repeated and redelivered input."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from depcensus.functions.dates import DaySpan, midnight
 from depcensus.operators import history
@@ -25,6 +27,31 @@ def at(minutes):
     return NOON + timedelta(minutes=minutes)
 
 
+def scans_of(frame):
+    """How many scans of a plan open each file."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    nodes = (leaves.apply(n) for n in range(leaves.size()))
+    tables = (node.relation() for node in nodes if node.nodeName() == "LogicalRelation")
+    return Counter(file for table in tables for file in table.inputFiles())
+
+
+def most_scans(scans, folder):
+    return max((count for file, count in scans.items() if f"{folder}/" in file), default=0)
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """How many scans have opened each file, in all the plans that wrote Parquet."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def count_and_write(writer, *args, **options):
+        counts.update(scans_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -66,9 +93,12 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_ignored(spark, fold
     assert appended.read(spark).count() == 2
 
 
-def test_keys_are_replaced_and_cleared_across_consolidation(spark, table, folder):
+@pytest.mark.parametrize("few_rows", [False, True])
+def test_keys_are_replaced_and_cleared_across_consolidation(spark, table, folder, few_rows):
     schema = "key string, value int"
-    keyed = KeyedTable(folder, schema, ["key"], by_hash("0"), consolidate_every=2)
+    keyed = KeyedTable(
+        folder, schema, ["key"], by_hash("0"), consolidate_every=2, few_rows_per_key=few_rows
+    )
     batches = [("aabc", ""), ("d", "b"), ("a", "ad"), ("b", "")]
     for batch_id, (written, cleared) in enumerate(batches):
         rows = table([(key, batch_id) for key in written], schema)
@@ -77,6 +107,17 @@ def test_keys_are_replaced_and_cleared_across_consolidation(spark, table, folder
     assert rows_of(keyed.read(spark, before=2)) == bag([("a", 0), ("a", 0), ("c", 0), ("d", 1)])
 
 
+@pytest.mark.parametrize("few_rows", [False, True])
+def test_a_null_key_does_not_outlast_the_next_batch(spark, table, folder, few_rows):
+    schema = "key string, value int"
+    keyed = KeyedTable(folder, schema, ["key"], by_hash("key"), few_rows_per_key=few_rows)
+    first = [(None, 0), ("a", None), ("a", None)]
+    keyed.replace(table(first, schema), 0)
+    assert rows_of(keyed.read(spark)) == bag(first)
+    keyed.replace(table([("b", 1)], schema), 1)
+    assert rows_of(keyed.read(spark)) == bag([("a", None), ("a", None), ("b", 1)])
+
+
 def test_only_a_crowded_part_is_rewritten_and_its_old_folders_expire(spark, table, tmp_path):
     def opened():
         return AppendTable(str(tmp_path), "at timestamp_ntz", by_day("at"), consolidate_every=2)
@@ -169,6 +210,33 @@ def test_a_later_document_lowers_a_count_and_changes_a_label(deliver, folder):
     assert rows_of(usage) == bag(expected)
 
 
+def test_refreshing_usage_scans_each_stored_file_once(deliver, folder, scans):
+    days = DaySpan.ending(date(2016, 6, 30), 2)
+    job = UsageRefresh(folder, days)
+    for time, word in enumerate(["new", "removed", "new"]):
+        scans.clear()
+        usage = deliver(job, package_docs=[document("app", {"lib": [event(word, time)]})])
+    assert most_scans(scans, job.deciding.path) == most_scans(scans, job.usage.path) == 1
+    assert most_scans(scans_of(usage), folder) == 1
+    assert rows_of(usage, "package_id", "usage_count") == {("app", 0): 2, ("lib", 1): 2}
+
+
+def test_usage_is_refreshed_from_nameless_empty_and_repeated_documents(deliver, folder):
+    job = UsageRefresh(folder, DaySpan.ending(date(2016, 6, 30), 2))
+    adopted = [event("new", 1, version=None, commit=None)]
+    # Made up for the test: documents that lack names, lists, words and times.
+    odd = [
+        document(None, {"orphan": adopted}),
+        ("bare", None, None),
+        document("app", {None: adopted, "idle": None, "vague": [event(None, 1), event("new", "")]}),
+        document("app", {"lib": adopted, "l-ib": adopted, "null": adopted, "": adopted}),
+    ]
+    for documents in odd + odd, [], [*odd, document("LIB", {"lib": adopted})]:
+        usage = deliver(job, package_docs=documents)
+    counts = {"orphan": 0, "bare": 0, "app": 0, "idle": 0, "vague": 0, "LIB": 3, "": 1}
+    assert rows_of(usage, "package_id", "usage_count") == dict.fromkeys(counts.items(), 2)
+
+
 def test_a_crawl_request_is_updated_and_never_repeated(table, deliver, folder):
     job = CrawlRequests(folder, table([("host", "Ann/App"), ("host", "ann/app")], "crawl_requests"))
     deliver(job, activity_events=[line(1, NOON), line(2, NOON, "not/watched")])
