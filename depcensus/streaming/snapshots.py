@@ -50,7 +50,8 @@ class DependencyEvents(StreamJob):
     """Keeps the dependency events of all files seen so far.
 
     A late file can change events before and after it, and even the package's name. So the events
-    of each repository in a batch are derived again from its stored, already parsed snapshots.
+    of each repository in a batch are derived again, from the batch's snapshots and the stored,
+    already parsed ones of earlier batches.
     """
 
     def __init__(self, folder: str) -> None:
@@ -74,8 +75,10 @@ class DependencyEvents(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.snapshots.append(batch, batch_id)
         touched = batch.select("repo").distinct()
-        known = self.snapshots.read(batch.sparkSession, matching=touched)
-        events = history.package_events(materialize(history.compare_snapshots(known)))
+        earlier = self.snapshots.read(batch.sparkSession, before=batch_id, matching=touched)
+        known = earlier.unionByName(batch.where(F.col("repo").isNotNull()))
+        usable = history.compare_snapshots(known).where("usable").drop("file_name", "status", "url")
+        events = history.package_events(materialize(usable))
         self.events.replace(events, batch_id, cleared=touched)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -191,6 +191,38 @@ def test_a_late_file_withdraws_renumbers_and_renames_events(deliver, folder):
     )
 
 
+def test_deriving_events_does_not_read_the_batch_back(deliver, folder, scans):
+    job = DependencyEvents(folder)
+    for batch_id in range(2):
+        events = deliver(job, snapshot_files=[snapshot(batch_id, uses(a=str(batch_id)))])
+        assert most_scans(scans, f"{job.snapshots.path}/batch_id={batch_id}") == 0
+    assert most_scans(scans, f"{job.snapshots.path}/batch_id=0") == 1
+    assert rows_of(events, "snapshot_no", "event") == bag([(0, "new"), (1, "updated")])
+
+
+def test_a_hot_history_is_ordered_across_batches(deliver, folder, small_groups_are_hot):
+    job, files = DependencyEvents(folder), [snapshot(n, uses(a=str(n))) for n in range(40)]
+    deliver(job, snapshot_files=files[1::2])
+    events = deliver(job, snapshot_files=files[::2])
+    assert rows_of(events, "snapshot_no", "version") == bag((n, str(n)) for n in range(40))
+
+
+def test_events_are_derived_from_ownerless_broken_and_repeated_files(deliver, folder):
+    job, repeated = DependencyEvents(folder), snapshot(2, uses(a="2"))
+    # Made up for the test: files that lack a repository, a body or a proper name.
+    odd = [
+        snapshot(1, uses(b="1"), None),
+        snapshot(1, None, "no/body"),
+        ("ann/app", "misnamed.json", *repeated[2:]),
+        ("ann/app", None, *repeated[2:]),
+    ]
+    for files in [repeated, repeated, *odd], [], [repeated, *odd, snapshot(3, uses(a=None))]:
+        events = deliver(job, snapshot_files=files)
+    assert rows_of(events, "repo", "snapshot_no", "event", "version") == bag(
+        [("ann/app", 0, "new", "2"), ("ann/app", 3, "updated", None)]
+    )
+
+
 def test_live_usage_follows_the_newest_commit_and_not_the_last_arrival(deliver, folder):
     job = LiveUsage(folder)
     deliver(job, snapshot_files=[snapshot(5, uses(a="1", A="1")), snapshot(5, uses(b="1"), "gone")])
