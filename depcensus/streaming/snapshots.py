stream_live_usage: find each batch's newest manifests once

Symptom: Each batch looked up its repositories' stored manifests three times, with two scans each, and chose the newest twice. The count table was scanned twice as well, and half its rows were removal marks that removed nothing.
Evidence: On 137,095 files the job ran 86 stages with 55 exchanges; its third batch scanned the same 8,544 stored manifests six times.
Fix: The lookup is kept for the length of the batch, and the newest manifests are reused as they were written. Both tables are read in a single scan, and only a count that fell gets a removal mark.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 701 -> 621 s, shuffle 0.30 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.07 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 105 -> 72 MB; at 6 GB of input CPU 1749 -> 1571 s, shuffle 1.90 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 28.31 -> 18.58 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 748 -> 586 s, shuffle 0.30 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.07 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 105 -> 72 MB.

@@ -94,10 +94,18 @@ class LiveUsage(StreamJob):
     def __init__(self, folder: str) -> None:
         super().__init__(folder)
         self.newest = KeyedTable(
-            f"{folder}/newest", f"{_FILE}, libraries array<string>", ["repo"], by_hash("repo")
+            f"{folder}/newest",
+            f"{_FILE}, libraries array<string>",
+            ["repo"],
+            by_hash("repo"),
+            few_rows_per_key=True,
         )
         self.counts = KeyedTable(
-            f"{folder}/counts", "library string, repo_count bigint", ["library"], by_hash("library")
+            f"{folder}/counts",
+            "library string, repo_count bigint",
+            ["library"],
+            by_hash("library"),
+            few_rows_per_key=True,
         )
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -108,14 +116,16 @@ class LiveUsage(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = self.newest.read(spark, before=batch_id, matching=batch.select("repo").distinct())
-        after = last_per_key(before.unionByName(batch), ["repo"], history.COMMIT_ORDER)
-        self.newest.replace(after, batch_id)
+        repos = batch.select("repo").distinct()
+        before = materialize(self.newest.read(spark, before=batch_id, matching=repos))
+        newest = last_per_key(before.unionByName(batch), ["repo"], history.COMMIT_ORDER)
+        after = self.newest.replace(newest, batch_id)
 
         changes = materialize(_summed(_uses(after, 1), _uses(before, -1)))
         touched = changes.select("library")
         counts = _summed(self.counts.read(spark, before=batch_id, matching=touched), changes)
-        self.counts.replace(counts, batch_id, cleared=touched)
+        # Only a count that fell can have reached zero, and so be missing from `counts`.
+        self.counts.replace(counts, batch_id, cleared=changes.where(F.col("repo_count") < 0))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.counts.read(spark)

@@ -231,6 +231,38 @@ def test_live_usage_follows_the_newest_commit_and_not_the_last_arrival(deliver,
     assert counts.collect() == [("a", 2)]
 
 
+def test_live_usage_scans_each_stored_file_once(deliver, folder, scans):
+    job = LiveUsage(folder)
+    for second, library in enumerate("aba"):
+        scans.clear()
+        counts = deliver(job, snapshot_files=[snapshot(second, uses(**{library: "1"}))])
+    assert most_scans(scans, job.newest.path) == most_scans(scans, job.counts.path) == 1
+    assert most_scans(scans_of(counts), folder) == 1
+    assert counts.collect() == [("a", 1)]
+
+
+def test_live_usage_counts_ownerless_broken_and_repeated_files(deliver, folder):
+    job, repeated = LiveUsage(folder), snapshot(1, uses(a=None))
+    # Made up for the test: files that lack a repository or a body.
+    ownerless, broken = snapshot(1, uses(b="1"), None), snapshot(2, None)
+    for files in [repeated, repeated, ownerless], [broken], [], [repeated, ownerless]:
+        counts = deliver(job, snapshot_files=files)
+    assert rows_of(counts) == bag([("a", 1), ("b", 2)])
+
+
+def test_live_usage_resumes_between_its_two_tables(deliver, folder, monkeypatch):
+    def fail(*args, **options):
+        raise InterruptedError("stopped by the test")
+
+    job = LiveUsage(folder)
+    deliver(job, snapshot_files=[snapshot(1, uses(a="1", b="1")), snapshot(1, uses(b="1"), "kept")])
+    with monkeypatch.context() as patch:
+        patch.setattr(job.counts, "replace", fail)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            deliver(job, snapshot_files=[snapshot(2, uses(c="1"))])
+    assert rows_of(deliver(job, snapshot_files=[])) == bag([("b", 1), ("c", 1)])
+
+
 def test_a_later_document_lowers_a_count_and_changes_a_label(deliver, folder):
     before, last = date(2016, 6, 29), date(2016, 6, 30)
     job, adopted = UsageRefresh(folder, DaySpan(before, last)), {"lib": [event("new", 1)]}
